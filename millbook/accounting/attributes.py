@@ -15,7 +15,7 @@ from millbook.stock.layers import RAW_MATERIALS
 
 def _area_accounts(tables: Tables) -> DataFrame:
     """The material `account_id` of each org's stock areas."""
-    areas = tables.orgs.selectExpr("org_id", "org_code", "inline(subinventories) AS (subinventory, account_id)")
+    areas = tables.setup.orgs.selectExpr("org_id", "org_code", "inline(subinventories) AS (subinventory, account_id)")
     return only_match(areas, ["org_id", "org_code", "subinventory"]).drop("matches")
 
 

@@ -10,6 +10,7 @@ from millbook.functions.accounts import account_text
 from millbook.functions.dates import month_bounds, month_label
 from millbook.functions.filters import on_days
 from millbook.functions.money import total
+from millbook.manufacturing.batches import batch_txns
 from millbook.operators.joins import join_skewed
 from millbook.sources.tables import Tables
 
@@ -31,9 +32,8 @@ def wip_entries(tables: Tables, month: str) -> DataFrame:
 
     The month selects batches. All their issues and completions count, whenever they were booked.
     """
-    setup, txns = tables.setup, tables.material_txns.where("batch_id IS NOT NULL")
-    sign_offs = setup.of_class(txns.where(on_days("txn_ts", *month_bounds(month))), "BATCH COMP")
-    moves = setup.of_class(txns, "WIP ISSUE", "WIP COMP")
+    sign_offs = batch_txns(tables, "BATCH COMP").where(on_days("txn_ts", *month_bounds(month)))
+    moves = batch_txns(tables, "WIP ISSUE", "WIP COMP")
     moves = join_skewed(moves, sign_offs.select("batch_id").distinct(), "batch_id", "left_semi")
     lines = tables.acct_lines.where(f"{FINAL_JOURNAL} AND ({_WIP_POSTING})").where(
         F.col("account.segment4").isin(*tables.settings.wip_accounts)

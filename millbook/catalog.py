@@ -14,6 +14,7 @@ from millbook.inventory import jobs as inventory
 from millbook.manufacturing import jobs as manufacturing
 from millbook.models import jobs as models
 from millbook.receipts import jobs as receipts
+from millbook.streaming import interfaces as streams
 
 AREAS = (
     "inventory",
@@ -46,7 +47,6 @@ JOBS = {
     job.__name__: job
     for job in (
         inventory.post_inventory,
-        inventory.try_inventory,
         inventory.load_opening_balances,
         receipts.post_receipts,
         receipts.reconcile_receipts,
@@ -56,6 +56,7 @@ JOBS = {
         receipts.fail_orphan_receipts,
         receipts.retire_resent_receipts,
         receipts.backfill_receipts,
+        streams.reconcile_streamed_receipts,
         costing.stage_cost_files,
         costing.import_process_costs,
         costing.import_discrete_costs,

@@ -12,7 +12,6 @@ from millbook.costing.unit_costs import ITEM_ORG
 from millbook.feeds.intake import take_files
 from millbook.feeds.layouts import DISCRETE_COST, PROCESS_COST, Layout
 from millbook.feeds.parsing import loaded
-from millbook.plans.scratch import materialize
 from millbook.sources.store import Run
 
 RAW_STAGING = "cost_feed_staging"
@@ -54,8 +53,8 @@ def import_discrete_costs(run: Run, *, source: str, archive: str | None = None,
 
 def copy_process_to_discrete(run: Run, *, period: str) -> None:
     """Send the period's process costs of bulk items to the discrete orgs as pending costs."""
-    copies = materialize(bulk_costs_for_discrete_orgs(run.tables, period))
-    run.replace(DISCRETE_STAGING, run.stamp(copies), scope="copied")
+    copies = run.stamp(bulk_costs_for_discrete_orgs(run.tables, period))
+    copies = run.replace(DISCRETE_STAGING, copies, scope="copied").result()
     run.count(copies, **_VALIDATION_TOTALS)
     _send_pending(run, copies.where("status = 'VALID'").select(*ITEM_ORG, "resource_code", "cost"))
 
@@ -74,8 +73,7 @@ def copy_discrete_by_element(run: Run, *, period: str, org: str | None = None, i
 
 
 def _validate_and_stage(run: Run, records: DataFrame, layout: Layout, staging: str) -> DataFrame:
-    validated = materialize(validate_cost_records(loaded(records), run.tables, layout))
-    run.append(staging, run.stamp(validated))
+    validated = run.append(staging, run.stamp(validate_cost_records(loaded(records), run.tables, layout))).result()
     run.count(validated, **_VALIDATION_TOTALS)
     return validated
 
@@ -85,8 +83,7 @@ def _send_pending(run: Run, costs: DataFrame) -> None:
 
 
 def _post(run: Run, changes: DataFrame, period: str, **totals: str) -> None:
-    changes = materialize(changes)
+    changes = run.append(CHANGES, run.stamp(changes.withColumn("period_code", F.lit(period)))).result()
     posted = changes.where("action IN ('INSERTED', 'UPDATED')")
     run.replace("item_costs", post_process_costs(posted, run.tables.item_costs, period))
-    run.append(CHANGES, run.stamp(changes.withColumn("period_code", F.lit(period))))
     run.count(changes, inserted="action = 'INSERTED'", updated="action = 'UPDATED'", **totals)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millbook.costing.unit_costs import unit_costs
 from millbook.functions.money import total
+from millbook.manufacturing.batches import batch_txns
 from millbook.operators.joins import join_skewed
 from millbook.plans.scratch import materialize
 from millbook.sources.tables import Tables
@@ -14,9 +15,9 @@ from millbook.sources.tables import Tables
 
 def _batch_flows(tables: Tables) -> DataFrame:
     """The positive net `quantity` of each item that a batch put out (`is_output`) or took in."""
-    moves = tables.setup.of_class(tables.material_txns.where("batch_id IS NOT NULL"), "WIP ISSUE", "WIP COMP")
     return (
-        moves.withColumn("is_output", F.expr("txn_class = 'WIP COMP'"))
+        batch_txns(tables, "WIP ISSUE", "WIP COMP")
+        .withColumn("is_output", F.expr("txn_class = 'WIP COMP'"))
         .groupBy("batch_id", "item_id", "is_output")
         .agg(F.expr("sum(IF(is_output, quantity, -quantity)) AS quantity"))
         .where("quantity > 0")
@@ -64,9 +65,10 @@ def roll_up_costs(tables: Tables, period: str, levels: int = 10) -> DataFrame:
         .agg(F.expr("double(max(component_cost)) AS cost"))
         .join(made, "item_id", "left_anti")
     )
+    made_inputs = materialize(join_skewed(inputs, made, "item_id", "left_semi"))
     contributions = made.withColumn("cost", F.lit(0.0))
-    for _ in range(levels):
-        arriving = materialize(_one_level_up(arriving.where("cost <> 0"), inputs, shares))
+    for level in range(levels):
+        arriving = materialize(_one_level_up(arriving.where("cost <> 0"), made_inputs if level else inputs, shares))
         if arriving.isEmpty():
             break
         contributions = contributions.unionByName(arriving, allowMissingColumns=True)

@@ -70,19 +70,19 @@ def with_unit_cost(rows: DataFrame, tables: Tables, basis: str) -> DataFrame:
     return join_skewed(keyed, costs, [*ITEM_ORG, "_cost_period"]).drop("_is_discrete", "_cost_period")
 
 
-def items_with_cost_coverage(tables: Tables) -> DataFrame:
-    """`org_items` with `coverage`: when the item has a non-zero accounting cost. See `is_costed`.
+def cost_coverage(tables: Tables) -> DataFrame:
+    """Per item and org, `coverage`: when it has a non-zero accounting cost. See `is_costed`.
 
-    The interfaces check item and cost in one join this way. The list is at most as long as the calendar.
+    Kept with the item, it lets the interfaces check item and cost in one join. Its list of periods is at
+    most as long as the calendar.
     """
     calendar = tables.setup.codes("PERIOD").selectExpr("code AS period_code", "code AS calendar_period")
     costs = unit_costs(tables, ["accounting_cost"]).where("accounting_cost <> 0")
-    coverage = (
+    return (
         tables.setup.attach(costs, calendar, "period_code")
         .groupBy(*ITEM_ORG)
         .agg(F.expr("struct(bool_or(is_discrete) AS always, collect_set(calendar_period) AS periods) AS coverage"))
     )
-    return tables.org_items.join(coverage, list(ITEM_ORG), "left")
 
 
 def is_costed(coverage: str) -> str:

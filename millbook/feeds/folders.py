@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from millbook.operators.joins import join_skewed
+from millbook.operators.merge import no_rows
 from millbook.sources.files import ANY_FILE_AGE, Location
 
 LINES_PER_PIECE = 1_000_000
@@ -39,7 +40,7 @@ def scan_folder(spark: SparkSession, folder: str, patterns: Iterable[str]) -> Da
     if not Location(spark, folder).exists():
         raise FileNotFoundError(folder)
     if not Location(spark, glob).matches_anything():
-        return spark.createDataFrame([], _SCANNED)
+        return no_rows(spark, _SCANNED)
     return _scan(spark.read, glob)
 
 

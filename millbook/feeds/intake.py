@@ -52,7 +52,7 @@ def archive_files(run: Run, lines: DataFrame, archive: str | None) -> None:
     """Copy the files to a new folder below `archive`. It can serve as a drop folder to replay the run."""
     if archive is not None:
         folder = f"{archive}/{run.context.started_at:%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:12]}"
-        run.also(lambda: write_files(lines, folder))
+        run.start(lambda: write_files(lines, folder))
 
 
 def logged_lines(tables: Tables, *layouts: Layout) -> DataFrame:

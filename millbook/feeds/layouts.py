@@ -17,6 +17,7 @@ class Text:
     """Text of at most `max_bytes` in UTF-8."""
 
     max_bytes: int
+    sql_type = "string"
     problem = "LENGTH"
 
     def read(self, cell: str) -> Column:
@@ -39,6 +40,7 @@ class Number:
 class Day:
     """A day written DD-MON-YYYY or DD-MON-YY."""
 
+    sql_type = "date"
     problem = "DATE"
 
     def read(self, cell: str) -> Column:

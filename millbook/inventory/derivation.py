@@ -27,10 +27,13 @@ LEGACY_FIELDS = {
     "dst_segment5": "pallet",
 }
 
+# What posting takes from the set-up and item tables.
+LOOKED_UP = ("org_id", "dest_org_id", "item_id", "subinventory", "type_code", "txn_class", "account_segments")
+
 
 def clean_text(staged: DataFrame) -> DataFrame:
-    """Trim all text, and give the legacy fields their real names."""
-    text = [name for name, kind in staged.dtypes if kind == "string"]
+    """Trim all text that was sent, and give the legacy fields their real names."""
+    text = [name for name, kind in staged.dtypes if kind == "string" and name not in LOOKED_UP]
     return staged.withColumns({name: trimmed(name) for name in text}).withColumnsRenamed(LEGACY_FIELDS)
 
 
@@ -79,9 +82,15 @@ def derive_fields(staged: DataFrame, setup: Setup, org_items: DataFrame, *item_c
     rows = _with_location(clean_text(staged), setup, items, "source_warehouse", "")
     rows = _with_location(rows, setup, items, "dest_warehouse", "dest_")
     accounts = setup.codes("REASON").select("code", split_account("description").alias("account_segments"))
-    return setup.look_up(_with_type(rows, setup), "reason_code", accounts).withColumns(
+    rows = setup.look_up(_with_type(rows, setup), "reason_code", accounts)
+    return with_batch_details(rows.withColumn("item_id", F.col("item.item_id")))
+
+
+def with_batch_details(cleaned: DataFrame) -> DataFrame:
+    """Read the numbers and dates that came as text; junk gives null. A sign-off always completes its batch."""
+    return cleaned.withColumns(
         {
-            "item_id": F.col("item.item_id"),
+            "batch_size": F.expr("try_cast(batch_size AS decimal(18,3))"),
             "pallet": F.expr(r"IF(pallet RLIKE r'^\d{1,18}\z', try_cast(pallet AS bigint), NULL)"),
             "batch_complete": F.expr("IF(txn_class = 'BATCH COMP', 'Y', batch_complete)"),
             "completion_date": iso_date("batch_completion_date"),

@@ -11,7 +11,7 @@ from millbook.feeds.intake import take_files
 from millbook.feeds.layouts import ONHAND
 from millbook.feeds.parsing import loaded
 from millbook.inventory.posting import outbox_rows
-from millbook.inventory.validation import as_staged, judge_new_rows, next_staging, requeue_errors
+from millbook.inventory.validation import as_staged, judge_new_rows, next_staging, requeue_errors, with_fixes
 from millbook.plans.scratch import materialize
 from millbook.sources.store import Run
 
@@ -19,19 +19,18 @@ STAGING = "inv_staging"
 OUTBOX = "inventory_outbox"
 ERRORS = "inventory_errors"
 ARCHIVE = "inventory_archive"
-TRIAL_ACCEPTED = "inventory_trial_accepted"
-TRIAL_REJECTED = "inventory_trial_rejected"
 OPENING_STAGING = "opening_balance_staging"
 
-_TOTALS = {"total": "true", "valid": "status = 'PROCESSED'", "errors": "status = 'ERROR'"}
-
 # Fields of the on-hand feed that the outbox knows under another name.
 OPENING_TO_OUTBOX = {"uom": "transaction_uom", "txn_date": "transaction_date", "lot": "lot_number"}
 
 
 def post_inventory(run: Run, *, reprocess: bool = False) -> None:
     """Judge the new staging rows and post the accepted ones. `reprocess` first requeues earlier failures."""
-    staging = run.tables.inv_staging.withColumn("previous_status", F.col("status_flag"))
+    staging = run.tables.inv_staging
+    if reprocess and run.store.has(STAGING):
+        staging = with_fixes(staging, run.inputs.inv_staging)
+    staging = staging.withColumn("previous_status", F.col("status_flag"))
     if reprocess:
         staging = requeue_errors(staging)
     judged = judge_and_post(run, staging)
@@ -40,14 +39,6 @@ def post_inventory(run: Run, *, reprocess: bool = False) -> None:
     archive_rows(run, rows=run.stamp(outbox_rows(judged, run.tables.setup)))
 
 
-def try_inventory(run: Run) -> None:
-    """Judge the new staging rows and keep the accepted and the rejected apart, without posting any."""
-    judged = materialize(judge_new_rows(run.tables.inv_staging, run.tables).select("staged", "status", "errors"))
-    run.replace(TRIAL_ACCEPTED, as_staged(judged.where("status = 'PROCESSED'")))
-    run.replace(TRIAL_REJECTED, rejects(judged))
-    run.count(judged, **_TOTALS)
-
-
 def load_opening_balances(run: Run, *, source: str, archive: str | None = None, pattern: str | None = None) -> None:
     """Pass new on-hand files to the outbox as they are. The host does the business checks."""
     balances = run.stamp(loaded(take_files(run, ONHAND, source, archive, pattern)).drop("feed"))
@@ -71,7 +62,7 @@ def judge_and_post(run: Run, staging: DataFrame) -> DataFrame:
     """Append the outbox rows of the acceptable new rows, report the totals, and return all judged rows."""
     judged = materialize(judge_new_rows(staging, run.tables))
     run.append(OUTBOX, run.stamp(outbox_rows(judged, run.tables.setup)))
-    run.count(judged, **_TOTALS)
+    run.count(judged, total="true", valid="status = 'PROCESSED'", errors="status = 'ERROR'")
     return judged
 
 

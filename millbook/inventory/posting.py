@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millbook.functions.accounts import SEGMENTS
-from millbook.inventory.derivation import types_for_any_status
-from millbook.inventory.validation import ARRIVAL, DISPATCH
+from millbook.inventory.derivation import LOOKED_UP, clean_text, types_for_any_status, with_batch_details
+from millbook.inventory.validation import ARRIVAL, DISPATCH, WAITING
 from millbook.sources.setup import Setup
 from millbook.stock.layers import IN_TRANSIT, YIELD_MEMO
 
@@ -25,8 +25,10 @@ POSTING_COLUMNS = (
     "quantity",
 )
 
-# What the host receives along with it.
+# What the host receives along with it. Mode 3 asks it to post in the background.
 _DETAIL_COLUMNS = (
+    f"bigint({WAITING}) AS process_flag",
+    "bigint(3) AS txn_mode",
     "item_id",
     "transaction_uom",
     "source_code",
@@ -36,7 +38,7 @@ _DETAIL_COLUMNS = (
     "vendor_lot_number",
     "shipment_number",
     "batch_complete",
-    "try_cast(batch_size AS decimal(18,3)) AS batch_size",
+    "batch_size",
     "completion_date",
     "producing_org",
     "legacy_type",
@@ -59,7 +61,8 @@ def outbox_rows(judged: DataFrame, setup: Setup) -> DataFrame:
     mirror_types = types_for_any_status(setup).selectExpr(
         "reason_code", "transaction_code AS mirror_code", "type_code AS mirror_type"
     )
-    accepted = judged.where("status = 'PROCESSED'").withColumn("mirror_code", F.expr(_MIRROR_CODE))
+    accepted = judged.where("status = 'PROCESSED'").select("staged.*", *LOOKED_UP)
+    accepted = with_batch_details(clean_text(accepted)).withColumn("mirror_code", F.expr(_MIRROR_CODE))
     area = f"""
         CASE WHEN leg = 'MIRROR' THEN '{IN_TRANSIT}'
              WHEN reason_code IN ('WC', 'BC') THEN '{YIELD_MEMO}'

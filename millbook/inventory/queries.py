@@ -14,9 +14,9 @@ from millbook.functions.accounts import join_segments
 from millbook.inventory import controls, jobs
 from millbook.inventory.derivation import IS_NEW, derive_fields
 from millbook.inventory.posting import POSTING_COLUMNS
-from millbook.inventory.validation import judge_new_rows, rejects_by_rule
+from millbook.inventory.validation import as_staged, judge_new_rows, rejects_by_rule
 from millbook.settings import BOOKS_DATE, RunContext
-from millbook.sources.exports import write_extract
+from millbook.sources.exports import write_apart, write_extract
 from millbook.sources.store import Store
 from millbook.sources.tables import Tables
 
@@ -70,10 +70,12 @@ def derive_inventory_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_inventory_txns(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Accept or reject each new staging row, naming every rule it breaks."""
-    store = Store(spark, output)
-    store.execute(jobs.try_inventory, Tables(spark, data_dir))
-    judged = store.read(jobs.TRIAL_ACCEPTED).unionByName(store.read(jobs.TRIAL_REJECTED))
+    """Accept or reject each new staging row, naming every rule it breaks.
+
+    A trial run: accepted and rejected rows are written to separate folders, and nothing is posted.
+    """
+    tables = Tables(spark, data_dir)
+    judged = write_apart(as_staged(judge_new_rows(tables.inv_staging, tables)), output, by="status_flag")
     return judged.selectExpr("source_header_id", "status_flag AS status", "errors")
 
 

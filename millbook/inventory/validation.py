@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millbook.costing.unit_costs import is_costed, items_with_cost_coverage
+from millbook.costing.unit_costs import cost_coverage, is_costed
 from millbook.functions.rules import Rule, broken_rules, error_text
-from millbook.inventory.derivation import IS_NEW, derive_fields
-from millbook.operators.merge import stack
+from millbook.functions.text import trimmed
+from millbook.inventory.derivation import IS_NEW, LOOKED_UP, derive_fields
+from millbook.operators.merge import stack, upsert
 from millbook.sources.tables import Tables
 
 ARRIVAL = "(reason_code = 'TI' AND transaction_code = 'A')"
@@ -53,6 +54,14 @@ RULES = (
 )
 
 
+def with_fixes(staging: DataFrame, sent: DataFrame) -> DataFrame:
+    """Take the values of rejected rows anew from the sender's table, where people may have fixed them."""
+    rejected = F.expr("status_flag = 'ERROR'")
+    state = ("status_flag", "error_description", "outbox")
+    fixed = sent.drop(*state).join(staging.where(rejected).select("source_header_id", *state), "source_header_id")
+    return upsert(staging, fixed, ["source_header_id"], within=rejected)
+
+
 def requeue_errors(staging: DataFrame) -> DataFrame:
     """Make rejected rows new again, and let rows that failed in the host's outbox wait again."""
     failed_in_outbox = F.col("outbox.process_flag") == FAILED
@@ -67,17 +76,21 @@ def requeue_errors(staging: DataFrame) -> DataFrame:
 
 
 def judge_new_rows(staging: DataFrame, tables: Tables) -> DataFrame:
-    """The new rows with their derived fields, the `errors` they have and a `status`, PROCESSED or ERROR.
+    """For each new row: what was looked up for it, its `errors`, and its `status`, PROCESSED or ERROR.
 
-    The row as it was staged travels along in the struct `staged`, which spares `next_staging` a join.
+    The row itself travels along untouched in the struct `staged`, which spares later steps a join.
     """
     new = staging.where(IS_NEW).withColumn("staged", F.struct("*"))
-    derived = derive_fields(new, tables.setup, items_with_cost_coverage(tables), "coverage")
+    numbers = tables.org_items.select("item_id", "item_number").distinct()
+    costed = cost_coverage(tables).join(numbers, "item_id").drop("item_id")
+    # A destination may have a cost for an item that it doesn't carry; such rows have no item_id.
+    items = tables.org_items.join(costed, ["org_id", "item_number"], "full")
+    derived = derive_fields(new, tables.setup, items, "coverage")
     return (
         tables.setup.with_period(derived, "transaction_date")
         .withColumn("errors", broken_rules(RULES, SCREENS))
         .withColumn("status", F.expr("IF(size(errors) = 0, 'PROCESSED', 'ERROR')"))
-        .drop("item", "dest_item")
+        .select("staged", *LOOKED_UP, "errors", "status")
     )
 
 
@@ -102,10 +115,10 @@ def rejects_by_rule(judged: DataFrame) -> DataFrame:
     """
     return (
         judged.withColumn("rule", F.explode("errors"))
-        .groupBy(F.expr("upper(source_warehouse) AS source_warehouse"), "rule")
+        .groupBy(F.upper(trimmed("staged.source_warehouse")).alias("source_warehouse"), "rule")
         .agg(
             F.expr("count(*) AS rejected"),
             F.expr("count_if(size(errors) = 1) AS only_error"),
-            F.expr("min(transaction_date) AS oldest_ts"),
+            F.expr("min(staged.transaction_date) AS oldest_ts"),
         )
     )

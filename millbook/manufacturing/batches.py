@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millbook.accounting.lines import DISCRETE_STOCK_LINE, FINAL_JOURNAL, PROCESS_STOCK_LINE, STOCK_LINE
-from millbook.costing.unit_costs import with_unit_cost
+from millbook.costing.unit_costs import ITEM_ORG, with_unit_cost
 from millbook.functions.accounts import account_text
 from millbook.functions.filters import equal_to, on_days
 from millbook.functions.money import extended, total
 from millbook.operators.aggregates import last_per_key
 from millbook.operators.joins import join_skewed
 from millbook.operators.merge import stack
+from millbook.plans.scratch import materialize
 from millbook.sources.tables import Tables
 
 PRODUCT = ("batch_id", "item_id")
 PRODUCT_LOT = (*PRODUCT, "lot")
 VARIANCE_COLUMNS = ("yield_qty", "batch_size", "unit_cost", "status", "total_difference", "yield_var", "usage_var")
-REPORT_ORDER = ("batch_id", "section", "item_id", "txn_id")
+ACTIVITY_COLUMNS = ("txn_id", *PRODUCT, "txn_class", "quantity", "amount", "wip_account")
+REPORT_ORDER = ("batch_id", "section", "item_number", "item_id", "txn_id")
 
 
 def batch_txns(tables: Tables, *classes: str) -> DataFrame:
@@ -93,7 +95,7 @@ def wip_activity(tables: Tables, yields: DataFrame) -> DataFrame:
         .join(booked, "txn_id", "left")
         .join(accounts, "txn_id", "left")
         .withColumn("amount", F.expr(f"CAST({amount} AS decimal(38,9))"))
-        .select("txn_id", *PRODUCT, "txn_class", "quantity", "amount", "wip_account")
+        .select(*ACTIVITY_COLUMNS, "txn_ts", "type_code", "org_id", "producing_org", "uom")
     )
 
 
@@ -136,29 +138,38 @@ def batch_variances(yields: DataFrame, activity: DataFrame) -> DataFrame:
 
 
 def variance_report(
-    yields: DataFrame,
-    activity: DataFrame,
     tables: Tables,
+    date_from: date | None = None,
+    date_to: date | None = None,
+    batch: str | None = None,
     txn_class: str | None = None,
     item: str | None = None,
     complete: str | None = None,
 ) -> DataFrame:
     """Activity and variance rows in one table; `REPORT_ORDER` puts each batch's activity first.
 
-    The parameters choose what is shown and never change a variance. `complete` keeps the batches with a
-    product that has this flag, where N also stands for a flag that was left empty.
+    `txn_class` and `item` choose the rows shown and never change a variance. `complete` keeps the batches
+    with a product that has this flag, where N also stands for a flag that was left empty.
     """
+    setup = tables.setup
+    yields = materialize(batch_yields(tables, date_from, date_to, batch))
+    activity = materialize(wip_activity(tables, yields))
     variances = batch_variances(yields, activity).selectExpr(
-        "'VARIANCE' AS section", *PRODUCT, "'BATCH COMP' AS txn_class", "batch_complete", *VARIANCE_COLUMNS
+        "*", "'VARIANCE' AS section", "'BATCH COMP' AS txn_class", "completed_ts AS txn_ts"
     )
-    rows = stack([activity.selectExpr("'ACTIVITY' AS section", "*"), variances])
+    rows = stack([activity.selectExpr("*", "'ACTIVITY' AS section"), variances])
     if complete is not None:
         flagged = yields.where(F.coalesce("batch_complete", F.lit("N")) == complete)
         rows = join_skewed(rows, flagged.select("batch_id").distinct(), "batch_id", "left_semi")
-    if item is not None:
-        ids = tables.org_items.where(equal_to(item_number=item)).select("item_id").distinct()
-        rows = join_skewed(rows, ids, "item_id", "left_semi")
-    return rows.where(equal_to(txn_class=txn_class))
+    rows = join_skewed(rows, tables.org_items.select(*ITEM_ORG, "item_number"), ITEM_ORG)
+    rows = setup.look_up(rows, "type_code", setup.codes("TXN_TYPE").selectExpr("code", "description AS type_name"))
+    what = ("txn_id", "txn_ts", "txn_class", "type_name", "org_code", "producing_org", "item_id", "item_number")
+    moved = ("uom", "quantity", "amount", "wip_account")
+    return (
+        setup.with_org(rows, "org_code", how="left")
+        .where(equal_to(txn_class=txn_class, item_number=item))
+        .select("batch_id", "section", *what, *moved, "batch_complete", *VARIANCE_COLUMNS)
+    )
 
 
 def unsigned_batches(tables: Tables, run_date: date) -> DataFrame:

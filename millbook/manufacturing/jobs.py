@@ -21,10 +21,9 @@ def maintain_operations(run: Run, *, source: str, archive: str | None = None) ->
     """Load new operation files: first create operations and resources, then apply the usage updates."""
     creations = loaded(take_files(run, CREATE_OPERATION, source, archive))
     updates = loaded(take_files(run, UPDATE_OPERATION, source, archive))
-    judged = materialize(operations.judge_new_resources(creations, run.tables))
+    judged = run.replace(CREATE_STAGING, run.stamp(operations.judge_new_resources(creations, run.tables))).result()
     resources = operations.with_new_resources(run.tables.operation_resources, judged)
     matched = materialize(operations.match_usage_updates(resources, updates))
-    run.replace(CREATE_STAGING, run.stamp(judged))
     run.replace(UPDATE_STAGING, run.stamp(operations.judge_usage_updates(updates, matched)))
     run.replace(RESOURCES, operations.apply_usage_updates(resources, matched))
     run.count(judged, created="size(errors) = 0", errors="size(errors) > 0")
@@ -41,5 +40,5 @@ def recompute_yield_usage(run: Run, *, period: str) -> None:
     """Recompute the yield-loss usage of operations from yield factors and the period's material costs."""
     usages = materialize(operations.yield_usages(run.tables, period))
     run.replace(RESOURCES, operations.apply_yield_usages(run.tables.operation_resources, usages))
-    run.replace(SKIPPED_ITEMS, usages.where("ambiguous").select("item_number", "lowest_cost", "highest_cost"))
+    run.replace(SKIPPED_ITEMS, operations.ambiguous_items(usages))
     run.count(usages, items="true", errors="ambiguous")

@@ -129,6 +129,11 @@ def yield_usages(tables: Tables, period: str) -> DataFrame:
     )
 
 
+def ambiguous_items(usages: DataFrame) -> DataFrame:
+    """The items that are skipped, with the range of their costs."""
+    return usages.where("ambiguous").select("item_number", "lowest_cost", "highest_cost")
+
+
 def apply_yield_usages(resources: DataFrame, usages: DataFrame) -> DataFrame:
     """Set the yield-loss usage of operations. Of several items in one number, the greatest wins.
 

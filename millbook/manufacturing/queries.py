@@ -19,7 +19,13 @@ from millbook.manufacturing.absorption import (
     earned_totals,
     spreadsheet_lines,
 )
-from millbook.manufacturing.operations import RESOURCE_KEY, YIELD_RESOURCE, judge_new_resources
+from millbook.manufacturing.operations import (
+    RESOURCE_KEY,
+    YIELD_RESOURCE,
+    ambiguous_items,
+    judge_new_resources,
+    yield_usages,
+)
 from millbook.operators.merge import stack
 from millbook.operators.ordered import nulls_last
 from millbook.plans.scratch import materialize
@@ -66,6 +72,11 @@ def recompute_yield_usage(
     return yield_rows.selectExpr("oprn_no", "activity", "item_number", "old_usage", "resource_usage AS new_usage")
 
 
+def yield_cost_conflicts(spark: SparkSession, data_dir: str, *, period: str = BOOKS_PERIOD) -> DataFrame:
+    """List the items whose yield-loss usage can't be recomputed, because their material cost is ambiguous."""
+    return ambiguous_items(yield_usages(Tables(spark, data_dir), period))
+
+
 def batch_yield(
     spark: SparkSession, data_dir: str, *, date_from: date | None = SIGN_OFFS_FROM, date_to: date | None = BOOKS_DATE
 ) -> DataFrame:
@@ -78,7 +89,8 @@ def batch_wip_activity(
 ) -> DataFrame:
     """The material issues and completions of signed-off batches, with amount and work-in-process account."""
     tables = Tables(spark, data_dir)
-    return batches.wip_activity(tables, materialize(batches.batch_yields(tables, date_from, date_to)))
+    yields = materialize(batches.batch_yields(tables, date_from, date_to))
+    return batches.wip_activity(tables, yields).select(*batches.ACTIVITY_COLUMNS)
 
 
 def yield_usage_variance(
@@ -97,15 +109,19 @@ def yield_usage_variance(
 
     The CSV report also lists each batch's issues and completions; only the variance rows are returned.
     """
-    tables = Tables(spark, data_dir)
-    scope = dict(date_from=date_from, date_to=date_to, batch=batch)
-    shown = dict(txn_class=txn_class, item=item, complete=complete)
-    yields = materialize(batches.batch_yields(tables, **scope))
-    report = batches.variance_report(yields, materialize(batches.wip_activity(tables, yields)), tables, **shown)
-    written = write_report(report, output, batches.REPORT_ORDER, scope | shown, as_csv=True)
+    asked = dict(date_from=date_from, date_to=date_to, batch=batch, txn_class=txn_class, item=item, complete=complete)
+    report = batches.variance_report(Tables(spark, data_dir), **asked)
+    written = write_report(report, output, batches.REPORT_ORDER, asked, as_csv=True)
     return written.where("section = 'VARIANCE'").select(*batches.PRODUCT, *batches.VARIANCE_COLUMNS)
 
 
+def yield_usage_listing(
+    spark: SparkSession, data_dir: str, *, date_from: date | None = SIGN_OFFS_FROM, date_to: date | None = BOOKS_DATE
+) -> DataFrame:
+    """All rows of the yield and usage report: each batch's issues and completions, and its variances."""
+    return batches.variance_report(Tables(spark, data_dir), date_from, date_to)
+
+
 def open_wip_aging(spark: SparkSession, data_dir: str, *, run_date: date = BOOKS_DATE) -> DataFrame:
     """List batches that moved stock but were never signed off, with the value tied up in them."""
     return batches.unsigned_batches(Tables(spark, data_dir), run_date)

@@ -6,7 +6,6 @@ from datetime import date
 
 from millbook.models.receipt_risk import area_under_curve, predict_risk, risk_examples
 from millbook.models.yields import predict_yields, prediction_errors, yield_examples
-from millbook.plans.scratch import materialize
 from millbook.sources.store import Run
 
 YIELD_PREDICTIONS = "yield_predictions"
@@ -18,14 +17,13 @@ RISK_QUALITY = "receipt_model_quality"
 def learn_yields(run: Run, *, train_before: date) -> None:
     """Learn batch yields from the sign-offs before a day, and predict the later ones."""
     columns = ("txn_id", "batch_id", "item_id", "actual_ratio", "predicted_ratio", "baseline_ratio")
-    predictions = materialize(predict_yields(yield_examples(run.tables), train_before).select(*columns))
-    run.replace(YIELD_PREDICTIONS, predictions.drop("baseline_ratio"))
+    predictions = predict_yields(yield_examples(run.tables), train_before).select(*columns)
+    predictions = run.replace(YIELD_PREDICTIONS, predictions).result()
     run.append(YIELD_QUALITY, run.stamp(prediction_errors(predictions)))
 
 
 def learn_receipt_risk(run: Run, *, train_before: date) -> None:
     """Learn from the receipt events before a day which ones fail, and score the later ones."""
     predictions = predict_risk(risk_examples(run.tables.receipt_events), train_before)
-    risks = materialize(predictions.select("event_id", "failed", "risk"))
-    run.replace(RECEIPT_RISKS, risks)
+    risks = run.replace(RECEIPT_RISKS, predictions.select("event_id", "failed", "risk")).result()
     run.append(RISK_QUALITY, run.stamp(area_under_curve(risks)))

@@ -17,7 +17,7 @@ def batch_yield_model(
     """Learn the yield to expect of a batch; return actual and predicted ratio of each later sign-off."""
     store = Store(spark, output)
     store.execute(jobs.learn_yields, Tables(spark, data_dir), train_before=train_before)
-    return store.read(jobs.YIELD_PREDICTIONS)
+    return store.read(jobs.YIELD_PREDICTIONS).drop("baseline_ratio")
 
 
 def receipt_failure_model(

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_NEEDLES = 500_000
+
 
 def join_skewed(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join in which `rows` may have hot keys and `other` may be of any size.
@@ -46,13 +48,14 @@ def join_contained(
     Each text is cut into its distinct substrings of the lengths that needles have, which turns a nested
     loop into an equi-join. A needle that occurs twice in a text matches it once.
     """
-    lengths = needles.agg(F.collect_set(F.length(needle))).scalar()
-    starts = f"sequence(1, length({text}) - _width + 1)"
+    widths, size = needles.selectExpr(f"collect_set(length({needle}))", "count(*)").first()
+    substrings = f"transform(sequence(1, length({text}) - _width + 1), start -> substr({text}, start, _width))"
     pieces = (
-        rows.withColumn("_widths", lengths)
-        .withColumn("_width", F.explode("_widths"))
+        rows.withColumn("_width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
         .where(f"_width <= length({text})")
-        .withColumn(needle, F.expr(f"explode(array_distinct(transform({starts}, i -> substr({text}, i, _width))))"))
-        .drop("_widths", "_width")
+        .withColumn(needle, F.expr(f"explode(array_distinct({substrings}))"))
+        .drop("_width")
     )
+    # Left to itself, Spark takes the pieces to be as small as the rows they come from, and may broadcast them.
+    needles = F.broadcast(needles) if size <= BROADCAST_NEEDLES else needles.hint("merge")
     return join_skewed(pieces, needles, [*on, needle], "inner")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from millbook.operators.joins import join_skewed
 
@@ -15,6 +15,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, and it drops whatever depends on the rows."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], within: Column) -> DataFrame:
     """Let each change replace all rows with its key, or add it if there are none.
 

@@ -41,15 +41,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
 
 
+def write_and_read(rows: DataFrame, folder: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write the rows to a new Parquet folder and return a scan of it, in their own session or in `spark`."""
+    rows.write.parquet(folder)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once and return a plain scan of them, in their own session or in `spark`."""
+    """Compute the rows once, into a scratch folder, and return a plain scan of them."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
     made = _made_in_scope.get()
     if made is not None:
         made.append(Location(spark, path))
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_and_read(rows, path, spark)
 
 
 @contextmanager

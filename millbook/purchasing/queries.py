@@ -56,9 +56,14 @@ def invoice_price_variance(
     """Supplier invoices against order price and exchange rate, newest first."""
     asked = dict(period=period, vendor_from=vendor_from, vendor_to=vendor_to)
     asked |= dict(category_from=category_from, category_to=category_to)
-    report = variances.invoice_variances(Tables(spark, data_dir), **asked).drop("vendor_num")
+    report = variances.invoice_variances(Tables(spark, data_dir), **asked)
     order = [F.desc_nulls_last("invoice_date"), "po_rate", "shipment_id", "invoice_pos"]
-    return write_report(report, output, order, asked)
+    return write_report(report, output, order, asked).drop(*variances.INVOICE_CONTEXT)
+
+
+def invoice_variance_totals(spark: SparkSession, data_dir: str, *, period: str | None = None) -> DataFrame:
+    """Invoice price and exchange rate variances per item and purchasing category, with a grand total."""
+    return variances.invoice_totals(variances.invoice_variances(Tables(spark, data_dir), period))
 
 
 def landed_cost_variance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millbook.costing.unit_costs import ITEM_ORG, unit_costs
 from millbook.functions.filters import equal_to, on_days
 from millbook.functions.money import total
+from millbook.operators.aggregates import subtotals
 from millbook.operators.joins import join_skewed
 from millbook.operators.merge import stack
 from millbook.operators.ordered import rank_rows
@@ -30,6 +31,19 @@ PURCHASE_SORTS = {
     "buyer": ("buyer", "item_number", "rcv_txn_id"),
 }
 
+# What the written invoice report shows of each shipment besides the figures.
+INVOICE_CONTEXT = (
+    "vendor_num",
+    "category",
+    "item_id",
+    "line_num",
+    "ship_location",
+    "uom",
+    "currency",
+    "charge_account",
+    "variance_account",
+)
+
 _PO_LABEL = "IF(po_type IN ('BLANKET', 'PLANNED'), concat(po_num, ' - ', coalesce(string(release_num), '')), po_num)"
 _ENTRY_TYPE = "CASE sign(invoice.quantity) WHEN 1 THEN 'ENTRY' WHEN -1 THEN 'REVERSAL' ELSE 'ADJUSTMENT' END"
 
@@ -82,7 +96,6 @@ def invoice_variances(tables: Tables, period: str | None = None, **ranges: str |
         "invoice.invoice_num",
         "invoice.invoice_date",
         "period_code",
-        "vendor_num",
         "vendor_name",
         f"{_PO_LABEL} AS po_label",
         f"{_ENTRY_TYPE} AS entry_type",
@@ -93,9 +106,17 @@ def invoice_variances(tables: Tables, period: str | None = None, **ranges: str |
         "coalesce(invoice.rate, 1) AS invoice_rate",
         "IF(invoice.rate IS NULL, invoice.price_var, invoice.base_price_var) AS price_variance",
         "invoice.rate_var AS rate_variance",
+        *INVOICE_CONTEXT,
     )
 
 
+def invoice_totals(invoices: DataFrame) -> DataFrame:
+    """Invoice variances summed per item within its category, per category and in all."""
+    levels = {"ITEM": ("category", "item_id"), "CATEGORY": ("category",), "TOTAL": ()}
+    sums = [total(name, 6).alias(name) for name in ("price_variance", "rate_variance")]
+    return subtotals(invoices, "row_level", levels, [F.expr("count(invoice_pos) AS invoices"), *sums])
+
+
 def landed_cost_variances(tables: Tables) -> DataFrame:
     """Each delivery with a landed cost, valued at its revision."""
     deliveries = tables.receipt_history.where("txn_type = 'DELIVER' AND landed_cost IS NOT NULL")

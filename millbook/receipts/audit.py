@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from millbook.functions.text import fixed_width
 from millbook.operators.joins import join_skewed
-from millbook.receipts.events import PENDING, count_lines
 
 
 def _phase_totals(rows: DataFrame, phase: str) -> DataFrame:
@@ -25,9 +24,7 @@ def _phase_totals(rows: DataFrame, phase: str) -> DataFrame:
 
 def audit_totals(verdicts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Events and lines that passed and failed per phase. In validation a line shares its event's fate."""
-    validated = verdicts.where("selected").select(
-        F.expr("accepted AS passed"), F.expr("1 AS events"), count_lines(f"line.status IN {PENDING}").alias("lines")
-    )
+    validated = verdicts.where("selected").selectExpr("accepted AS passed", "1 AS events", "pending_lines AS lines")
     imported = outcomes.where("was_sent").selectExpr(
         "new_status = 'I' AS passed", "int(line_pos = 0) AS events", "int(line_pos > 0) AS lines"
     )

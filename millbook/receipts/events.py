@@ -15,7 +15,8 @@ PENDING = ("U", "E")
 RECEIVING_TYPES = ("RECEIVE", "DELIVER")
 
 IS_RECEIPT = "event_type <=> 'RECEIPT'"
-HAS_LINES = "coalesce(array_size(receipt_lines), 0) > 0"
+# Counting one field's values lets Parquet skip the others.
+HAS_LINES = "coalesce(array_size(receipt_lines.status), 0) > 0"
 
 LINE_KEY = ("event_id", "line_pos")
 ORDER_KEY = ("po_num", "line_num", "shipment_num")
@@ -41,20 +42,22 @@ def pending_lines(events: DataFrame, fields: Sequence[str], *event_columns: str)
 
 
 def count_lines(condition: str) -> Column:
-    """How many of an event's lines meet a SQL condition on `line`."""
-    return F.expr(f"bigint(coalesce(array_size(filter(receipt_lines, line -> {condition})), 0))")
+    """How many of an event's lines meet a SQL condition on `line.status` and `line.txn_type`."""
+    lines = "arrays_zip(receipt_lines.status, receipt_lines.txn_type)"
+    return F.expr(f"bigint(coalesce(array_size(filter({lines}, line -> {condition})), 0))")
 
 
 def with_statuses(
     events: DataFrame, event: Column, header: Column, line: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """Set new statuses on all three levels; a null keeps the old one.
+    """Set new statuses on all three levels; a null keeps the old one. `line` gets each line and its position.
 
-    `line` is given each line and its position.
+    What is sent anew loses the host's refusal of the attempt before.
     """
 
     def changed(record: Column, status: Column) -> Column:
-        return record.withField("status", F.coalesce(status, record["status"]))
+        refusal = F.when(~status.eqNullSafe("P"), record["import_error"])
+        return record.withField("status", F.coalesce(status, record["status"])).withField("import_error", refusal)
 
     return events.withColumns(
         {
@@ -65,6 +68,24 @@ def with_statuses(
     )
 
 
-def with_status_throughout(events: DataFrame, status: Column) -> DataFrame:
-    """Where `status` is not null, give it to the event, its header and its pending lines."""
-    return with_statuses(events, status, status, lambda line, _: F.when(line["status"].isin(*PENDING), status))
+def with_changes(events: DataFrame, changes: DataFrame, header_too: bool = False) -> DataFrame:
+    """Overwrite fields of single lines with the other columns of `changes`, which has one row per line.
+
+    With `header_too`, `line_pos` 0 stands for the header. The changes collected for an event are at most
+    as many as the lines that its one row already holds.
+    """
+    fields = [name for name in changes.columns if name not in LINE_KEY]
+    entries = F.collect_list(F.struct("line_pos", F.struct(*fields)))
+    per_event = changes.groupBy("event_id").agg(F.map_from_entries(entries).alias("changes"))
+
+    def changed(record: Column, position: Column) -> Column:
+        change, updated = F.try_element_at("changes", position), record
+        for name in fields:
+            updated = updated.withField(name, change[name])
+        return F.when(change.isNotNull(), updated).otherwise(record)
+
+    lines = F.transform("receipt_lines", lambda line, index: changed(line, index + 1))
+    parts = {"receipt_lines": F.when(F.isnotnull("changes"), lines).otherwise(F.col("receipt_lines"))}
+    if header_too:
+        parts["receipt_header"] = changed(F.col("receipt_header"), F.lit(0))
+    return events.join(per_event, "event_id", "left").withColumns(parts).drop("changes")

@@ -6,8 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millbook.plans.scratch import materialize
 from millbook.receipts import jobs
 from millbook.receipts.audit import imported_receipts, refused_header_lines
+from millbook.receipts.corrections import allocate_corrections, shortfalls
 from millbook.receipts.errors import LOG_COLUMNS
 from millbook.receipts.events import LINE_KEY, PENDING, pending_lines
 from millbook.receipts.matching import MATCH_FIELDS, explain_matches, match_shipments
@@ -159,3 +161,10 @@ def allocate_receipt_corrections(spark: SparkSession, data_dir: str, *, output:
     store = Store(spark, output)
     store.execute(jobs.try_corrections, Tables(spark, data_dir))
     return store.read(jobs.TRIAL_ALLOCATIONS)
+
+
+def receipt_correction_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find corrections that pass their own check but would take back less than they ask for."""
+    tables = Tables(spark, data_dir)
+    corrections = materialize(pending_corrections(tables).where("verdict = 'OK'"))
+    return shortfalls(corrections, allocate_corrections(corrections, tables.receipt_history))

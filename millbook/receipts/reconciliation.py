@@ -6,16 +6,26 @@ even when the event fails, so a retry sends only the refused ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millbook.receipts.errors import log_entries
-from millbook.receipts.events import LINE_KEY, lines_of, with_statuses
+from millbook.receipts.events import LINE_KEY, lines_of, with_changes, with_statuses
+
+# One import error of the host. A line_pos of 0 stands for the header.
+REFUSAL_SCHEMA = "event_id bigint, line_pos int, import_error string"
 
 _HEADER_ERROR = "receipt_header.import_error"
 _LINE_REFUSED = "exists(receipt_lines, line -> line.status <=> 'P' AND line.import_error IS NOT NULL)"
-EVENT_REFUSED = f"({_HEADER_ERROR} IS NOT NULL OR {_LINE_REFUSED} <=> true)"
-_NEXT_ATTEMPTS = f"IF(status = 'P' AND {EVENT_REFUSED}, coalesce(attempts, 0) + 1, attempts)"
+_EVENT_REFUSED = f"({_HEADER_ERROR} IS NOT NULL OR {_LINE_REFUSED} <=> true)"
+_NEXT_ATTEMPTS = f"IF(status = 'P' AND {_EVENT_REFUSED}, coalesce(attempts, 0) + 1, attempts)"
+
+
+def with_refusals(events: DataFrame, refusals: DataFrame) -> DataFrame:
+    """Enter the host's refusals into the sent events. Of several for one header or line, one is kept."""
+    sent = import_outcomes(events).where("was_sent").select(*LINE_KEY)
+    first = refusals.groupBy(*LINE_KEY).agg(F.expr("min(import_error) AS import_error"))
+    return with_changes(events, first.join(sent, list(LINE_KEY), "left_semi"), header_too=True)
 
 
 def import_outcomes(events: DataFrame) -> DataFrame:
@@ -25,7 +35,7 @@ def import_outcomes(events: DataFrame) -> DataFrame:
     whole = sent.selectExpr(
         "event_id",
         "0 AS line_pos",
-        f"IF({EVENT_REFUSED}, 'E', 'I') AS new_status",
+        f"IF({_EVENT_REFUSED}, 'E', 'I') AS new_status",
         f"{_NEXT_ATTEMPTS} AS attempts",
         f"{_HEADER_ERROR} AS error",
         "true AS was_sent",
@@ -50,11 +60,11 @@ def import_outcomes(events: DataFrame) -> DataFrame:
 def apply_import_outcomes(events: DataFrame) -> DataFrame:
     """All events, the sent ones now imported or failed. The header follows its event, as a retry needs."""
 
-    def line_status(line, _):
+    def line_status(line: Column, _position: Column) -> Column:
         refused = F.isnotnull(F.coalesce(line["import_error"], F.col(_HEADER_ERROR)))
         return F.when(F.expr("status = 'P'") & (line["status"] == "P"), F.when(refused, "E").otherwise("I"))
 
-    status = F.expr(f"IF(status = 'P', IF({EVENT_REFUSED}, 'E', 'I'), NULL)")
+    status = F.expr(f"IF(status = 'P', IF({_EVENT_REFUSED}, 'E', 'I'), NULL)")
     return with_statuses(events.withColumn("attempts", F.expr(_NEXT_ATTEMPTS)), status, status, line_status)
 
 

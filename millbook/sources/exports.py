@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millbook.plans.scratch import materialize, scratch_path
+from millbook.plans.scratch import materialize, scratch_path, write_and_read
 from millbook.sources.files import Location
 
 PARAMETERS_FILE = "_parameters.json"
@@ -62,12 +62,18 @@ def write_report(
         written = materialize(rows)
         write_csv(written.orderBy(*order), folder)
     else:
-        rows.orderBy(*order).write.parquet(folder)
-        written = spark.read.schema(rows.schema).parquet(folder)
+        written = write_and_read(rows.orderBy(*order), folder)
     write_parameters(spark, folder, parameters)
     return written
 
 
+def write_apart(rows: DataFrame, folder: str | None, by: str) -> DataFrame:
+    """Write Parquet with one subfolder per value of a column, and return a scan of all of them."""
+    folder = folder or scratch_path(rows.sparkSession, "report")
+    rows.write.partitionBy(by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def write_listing(
     rows: DataFrame,
     folder: str | None,

@@ -14,8 +14,9 @@ class Setup:
     """The set-up tables don't grow with the business, so they are broadcast once checked to be `small`."""
 
     def __init__(self, orgs: DataFrame, lookups: DataFrame, small: bool) -> None:
-        self.orgs = orgs
-        self.lookups = lookups
+        # In one partition, small tables are grouped and joined with each other without any shuffle.
+        self.orgs = orgs.coalesce(1) if small else orgs
+        self.lookups = lookups.coalesce(1) if small else lookups
         self.small = small
 
     def attach(self, rows: DataFrame, codes: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

@@ -12,8 +12,9 @@ import copy
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millbook.operators.aggregates import count_where
-from millbook.operators.merge import add_unseen
-from millbook.plans.scratch import scratch_path, temporary_results
+from millbook.operators.merge import add_unseen, no_rows
+from millbook.plans.scratch import scratch_path, temporary_results, write_and_read
 from millbook.settings import RunContext
 from millbook.sources.files import Location
 from millbook.sources.schemas import INBOUND_KEYS, SCHEMAS
@@ -37,6 +38,8 @@ SUCCESS, WARNING, FAILURE = 0, 1, 2
 
 AUDIT_COLUMNS = ("run_id", "run_by", "run_at")
 
+_PARALLEL_ACTIONS = 8
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -89,6 +92,10 @@ class Store:
         schema = StructType.fromJson({"fields": list(self._state["tables"][table]["fields"].values())})
         return self.spark.read.schema(schema).parquet(*self.folders(table, written_by))
 
+    def read_or_empty(self, table: str, schema: str) -> DataFrame:
+        """The table now, or no rows of the given schema while no run has written it."""
+        return self.read(table) if self.has(table) else no_rows(self.spark, schema)
+
     def current(self, tables: Tables) -> Tables:
         """The input tables as earlier runs left them, with the inbound rows that have arrived since."""
         changed = {}
@@ -99,12 +106,11 @@ class Store:
         return tables.replacing(**changed) if changed else tables
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and of stopped runs, which housekeeping may clear."""
+        """Folders of replaced versions and of stopped runs, which housekeeping may clear between runs."""
         unused = []
-        for table in self.root.names():
-            if not table.startswith("_"):
-                present = {f"{self.root.uri}/{table}/{name}" for name in (self.root / table).names()}
-                unused += sorted(present - set(self.folders(table)))
+        for table in self._state["tables"]:
+            present = {f"{self.root.uri}/{table}/{name}" for name in (self.root / table).names()}
+            unused += sorted(present - set(self.folders(table)))
         return unused
 
     def execute(
@@ -116,28 +122,36 @@ class Store:
         self.refresh()
         if key not in self._state["runs"]:
             following = copy.deepcopy(self._state)
-            following["version"] += 1
-            run = Run(self, job.__name__, tables, context, following["tables"])
-            with temporary_results():
+            with temporary_results(), ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
+                run = Run(self, job.__name__, tables, context, following["tables"], pool)
                 job(run, **options)
-                following["runs"][key] = {"version": following["version"], "counts": run.finish()}
-            (self.root / f"_versions/{following['version']:010d}.json").publish_text(json.dumps(following))
+                following["runs"][key] = {"version": run.version, "counts": run.finish()}
+            following["version"] = run.version
+            (self.root / f"_versions/{run.version:010d}.json").publish_text(json.dumps(following))
             self._state = following
         log.info("%s: %s", key, self._state["runs"][key])
         return RunResult(context.run_id, **self._state["runs"][key])
 
 
 class Run:
-    """What a job sees: its inputs, and the outputs it declares. These are written when the job returns."""
+    """What a job sees: its inputs, and the means to write its outputs.
+
+    Writes start at once and go on side by side while the job plans its next step. A job that needs the
+    written rows again takes them from the returned future, and so doesn't compute them twice.
+    """
 
-    def __init__(self, store: Store, job: str, inputs: Tables, context: RunContext, listing: dict) -> None:
+    def __init__(
+        self, store: Store, job: str, inputs: Tables, context: RunContext, listing: dict, pool: Executor
+    ) -> None:
         self.store = store
         self.job = job
         self.version = store.version + 1
         self.inputs = inputs
         self.context = context
         self._listing = listing
-        self._actions: list[Callable[[], dict[str, int] | None]] = []
+        self._pool = pool
+        self._actions: list[Future] = []
+        self._counts: list[Future[dict[str, int]]] = []
 
     @cached_property
     def tables(self) -> Tables:
@@ -150,36 +164,36 @@ class Run:
         values = (F.lit(self.context.run_id), F.lit(self.context.user), started_at)
         return rows.withColumns(dict(zip(AUDIT_COLUMNS, values, strict=True)))
 
-    def append(self, table: str, rows: DataFrame, scope: str | None = None) -> None:
+    def append(self, table: str, rows: DataFrame, scope: str | None = None) -> Future[DataFrame]:
         """Add rows to a table. They may bring new columns."""
         entry = self._listing.setdefault(table, {"fields": {}, "parts": []})
         folder = f"{self.version:010d}-{uuid.uuid4().hex[:12]}"
         entry["fields"].update({field.name: field.jsonValue() for field in rows.schema})
         entry["parts"].append({"folder": folder, "version": self.version, "scope": scope})
-        self.also(lambda: rows.write.parquet(f"{self.store.root.uri}/{table}/{folder}"))
+        return self.start(lambda: write_and_read(rows, f"{self.store.root.uri}/{table}/{folder}"))
 
-    def replace(self, table: str, rows: DataFrame, scope: str | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame, scope: str | None = None) -> Future[DataFrame]:
         """Write the table's next version, or replace only the rows that were written under `scope`."""
         if scope is None:
             self._listing.pop(table, None)
         elif entry := self._listing.get(table):
             entry["parts"] = [part for part in entry["parts"] if part["scope"] != scope]
-        self.append(table, rows, scope)
+        return self.append(table, rows, scope)
 
     def count(self, rows: DataFrame, **conditions: str) -> None:
         """Add to the run's control totals the number of rows that meet each SQL condition."""
-        self.also(lambda: count_where(rows, **conditions))
+        self._counts.append(self.start(lambda: count_where(rows, **conditions)))
 
-    def also(self, action: Callable[[], dict[str, int] | None]) -> None:
-        """Declare any other Spark action that must succeed before the run is published."""
-        self._actions.append(action)
+    def start(self, action: Callable[[], object]) -> Future:
+        """Start any Spark action that must succeed before the run is published."""
+        self._actions.append(self._pool.submit(inheritable_thread_target(self.store.spark)(action)))
+        return self._actions[-1]
 
     def finish(self) -> dict[str, int]:
-        """Carry out the declared actions side by side, and return the control totals."""
-        in_job_group = inheritable_thread_target(self.store.spark)
-        totals: dict[str, int] = {}
-        with ThreadPoolExecutor() as pool:
-            for outcome in [pool.submit(in_job_group(action)) for action in self._actions]:
-                for name, count in (outcome.result() or {}).items():
-                    totals[name] = totals.get(name, 0) + count
-        return totals
+        """Wait for all actions, and return the control totals."""
+        for action in self._actions:
+            action.result()
+        totals: Counter[str] = Counter()
+        for counts in self._counts:
+            totals.update(counts.result())
+        return dict(totals)

@@ -20,7 +20,11 @@ from millbook.streaming.runner import KeyedTable, for_each_batch
 OPERATION_FEEDS = (CREATE_OPERATION, UPDATE_OPERATION)
 OPERATION_RECORDS = "operation_records"
 INVALID_COSTS = "process_cost_invalid"
-MATERIAL_COSTS = KeyedTable("process_material_costs", ITEM_ORG)
+MATERIAL_COSTS = KeyedTable(
+    "process_material_costs",
+    ITEM_ORG,
+    "item_id bigint, org_id bigint, file_name string, line_no bigint, material_cost decimal(18,6), versions bigint",
+)
 
 
 def operation_file_stream(source: str, store: Store, archive: str | None = None) -> DataStreamWriter:
@@ -39,6 +43,13 @@ def stage_operation_batch(run: Run, *, batch: DataFrame, archive: str | None) ->
         run.append(OPERATION_RECORDS, run.stamp(loaded(records)))
 
 
+def operation_records(store: Store) -> DataFrame:
+    """All records staged so far, with the fields of both layouts."""
+    fields = CREATE_OPERATION.fields | UPDATE_OPERATION.fields
+    typed = ", ".join(f"{name} {kind.sql_type}" for name, kind in fields.items())
+    return store.read_or_empty(OPERATION_RECORDS, f"file_name string, line_no bigint, feed string, {typed}")
+
+
 def process_cost_stream(source: str, store: Store, tables: Tables, archive: str | None = None) -> DataStreamWriter:
     """Keep `MATERIAL_COSTS` up to date from the process cost files that arrive in `source`."""
     scanned = watch_folder(store.spark, source, [PROCESS_COST.file_pattern])
@@ -53,7 +64,5 @@ def upsert_cost_batch(run: Run, *, batch: DataFrame, archive: str | None) -> Non
     validated = validate_cost_records(loaded(records), run.tables, PROCESS_COST)
     run.append(INVALID_COSTS, run.stamp(validated.where("status = 'ERROR'")))
     costs = latest_material_costs(validated)
-    if run.store.has(MATERIAL_COSTS.name):
-        both = costs.unionByName(MATERIAL_COSTS.read(run.store, only=costs.select(*ITEM_ORG)))
-        costs = last_per_key(both, ITEM_ORG, FILE_ORDER, versions=F.sum("versions"))
-    MATERIAL_COSTS.upsert(run, costs)
+    both = costs.unionByName(MATERIAL_COSTS.read(run.store, only=costs.select(*ITEM_ORG)))
+    MATERIAL_COSTS.upsert(run, last_per_key(both, ITEM_ORG, FILE_ORDER, versions=F.sum("versions")))

@@ -68,7 +68,7 @@ def stream_operation_files(spark: SparkSession, data_dir: str, *, portions: int
     lines = logged_lines(Tables(spark, data_dir), *file_feeds.OPERATION_FEEDS)
     store, archive = Store(spark), scratch_path(spark, "archive")
     replay_files(lines, partial(file_feeds.operation_file_stream, store=store, archive=archive), portions)
-    return store.read(file_feeds.OPERATION_RECORDS).selectExpr(
+    return file_feeds.operation_records(store).selectExpr(
         *FILE_ORDER,
         "feed",
         "oprn_no",

@@ -16,10 +16,26 @@ from millbook.sources.tables import Tables
 from millbook.stock.layers import MOVES_GOODS
 from millbook.streaming.runner import KeyedTable, for_each_batch
 
-STOCK_BALANCES = KeyedTable("stock_balances", ("org_id", "item_id", "subinventory"))
-RESEND_REGISTER = KeyedTable("receipt_line_register", RESEND_KEY)
-BATCH_LOTS = KeyedTable("batch_lots", PRODUCT_LOT)
-BATCH_STATUS = KeyedTable("batch_status", ("batch_id",))
+STOCK_BALANCES = KeyedTable(
+    "stock_balances",
+    ("org_id", "item_id", "subinventory"),
+    "org_id bigint, item_id bigint, subinventory string, balance decimal(38,3), txns bigint, last_txn_ts timestamp_ntz",
+)
+RESEND_REGISTER = KeyedTable(
+    "receipt_line_register",
+    RESEND_KEY,
+    """receipt_num string, po_num string, line_num int, shipment_num int,
+       copies bigint, imported boolean, kept_event_id bigint""",
+)
+BATCH_LOTS = KeyedTable(
+    "batch_lots",
+    PRODUCT_LOT,
+    """batch_id string, item_id bigint, lot string,
+       signed_ts timestamp_ntz, yield_qty decimal(38,3), completed_qty decimal(38,3)""",
+)
+BATCH_STATUS = KeyedTable(
+    "batch_status", ("batch_id",), "batch_id string, completed_qty decimal(38,3), yield_qty decimal(38,3), state string"
+)
 
 _BATCH_STATE = """
     CASE WHEN yield_qty IS NULL THEN 'UNSIGNED'
@@ -91,8 +107,7 @@ def update_batch_status(run: Run, *, batch: DataFrame) -> None:
         "IF(txn_class = 'BATCH COMP', quantity, NULL) AS yield_qty",
         "true AS changed",
     )
-    if run.store.has(BATCH_LOTS.name):
-        lots = lots.unionByName(BATCH_LOTS.read(run.store, only=lots.select("batch_id")), allowMissingColumns=True)
+    lots = lots.unionByName(BATCH_LOTS.read(run.store, only=lots.select("batch_id")), allowMissingColumns=True)
     sums = [
         total("completed_qty", 3).alias("completed_qty"),
         F.expr("CAST(sum(yield_qty) AS decimal(38,3)) AS yield_qty"),
