@@ -1,7 +1,8 @@
 -- The frozen costs of finished goods by class for each process org.
 WITH elements AS (
     SELECT item_id, cost_element, resource_code,
-           coalesce(max(item_cost) FILTER (cost_level = 1), 0) + coalesce(min(item_cost) FILTER (cost_level = 2), 0) AS cost
+           coalesce(max(item_cost) FILTER (cost_level = 1), 0)
+           + coalesce(min(item_cost) FILTER (cost_level = 2), 0) AS cost
     FROM item_costs WHERE cost_kind = 'DISCRETE' AND cost_type = 'Frozen' AND item_cost <> 0
     GROUP BY ALL
 ), mapping(element, resource, mapped) AS (

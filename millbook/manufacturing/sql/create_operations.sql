@@ -7,7 +7,8 @@ WITH derived AS (
            (SELECT CASE WHEN count(DISTINCT cost_class) = 1 THEN max(cost_class) END FROM operation_resources o
             WHERE o.resource_code = r.resource_code) AS cost_class,
            EXISTS (SELECT 1 FROM operation_resources o
-                   WHERE o.oprn_no = r.oprn_no AND o.activity = r.activity AND o.resource_code = r.resource_code) AS known
+                   WHERE o.oprn_no = r.oprn_no AND o.activity = r.activity
+                     AND o.resource_code = r.resource_code) AS known
     FROM operation_records r LEFT JOIN orgs USING (org_code) WHERE feed = 'create_operation'
 ), checked AS (
     SELECT *, list_filter([CASE WHEN oprn_no IS NULL OR activity IS NULL THEN 'NAME' END,

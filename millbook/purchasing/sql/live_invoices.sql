@@ -5,7 +5,8 @@ WITH sizes AS (
 SELECT shipment_id, invoice_pos::INTEGER AS invoice_pos, invoice,
        CASE WHEN match_option = 'R' THEN r.size ELSE 1 END AS from_size,
        CASE WHEN match_option = 'R' THEN nullif(o.size, 0) ELSE 1 END AS to_size
-FROM (SELECT shipment_id, match_option, uom, unnest(invoices) AS invoice, generate_subscripts(invoices, 1) AS invoice_pos
+FROM (SELECT shipment_id, match_option, uom,
+             unnest(invoices) AS invoice, generate_subscripts(invoices, 1) AS invoice_pos
       FROM po_shipments)
 LEFT JOIN sizes r ON r.code = invoice.receipt_uom
 LEFT JOIN sizes o ON o.code = uom

@@ -59,13 +59,14 @@ def with_statuses(
         refusal = F.when(~status.eqNullSafe("P"), record["import_error"])
         return record.withField("status", F.coalesce(status, record["status"])).withField("import_error", refusal)
 
-    return events.withColumns(
-        {
-            "status": F.coalesce(event, F.col("status")),
-            "receipt_header": changed(F.col("receipt_header"), header),
-            "receipt_lines": F.transform("receipt_lines", lambda each, index: changed(each, line(each, index + 1))),
-        }
-    )
+    # The lines come first and apart. In one projection, their lambda would see the new event and header.
+    lines = F.transform("receipt_lines", lambda each, index: changed(each, line(each, index + 1)))
+    levels = {
+        "status": F.coalesce(event, F.col("status")),
+        "receipt_header": changed(F.col("receipt_header"), header),
+        "receipt_lines": F.col("_lines"),
+    }
+    return events.withColumn("_lines", lines).withColumns(levels).drop("_lines")
 
 
 def with_changes(events: DataFrame, changes: DataFrame, header_too: bool = False) -> DataFrame:

@@ -4,8 +4,8 @@ WITH pairs AS (
     SELECT event_id, line_pos, shipment_id,
            CASE WHEN shipment_id IS NULL THEN 1
                 WHEN (s.line_num = l.line_num) IS NOT TRUE THEN 2
-                WHEN po_type = 'BLANKET' AND (s.release_num = l.release_num AND release_approval = 'APPROVED') IS NOT TRUE
-                THEN 3
+                WHEN po_type = 'BLANKET'
+                     AND (s.release_num = l.release_num AND release_approval = 'APPROVED') IS NOT TRUE THEN 3
                 WHEN (s.shipment_num = l.shipment_num) IS NOT TRUE THEN 4
                 ELSE 5 END AS depth
     FROM event_lines l LEFT JOIN po_shipments s ON s.po_num = l.po_num AND approval = 'APPROVED'

@@ -2,7 +2,8 @@
 -- uses: correction_draws
 WITH areas AS (
     SELECT item_id, max(k.description) AS area
-    FROM org_items JOIN orgs USING (org_id) JOIN lookups k ON lookup_type = 'SUBINV' AND lower(code) = lower(catalog_group)
+    FROM org_items JOIN orgs USING (org_id)
+    JOIN lookups k ON lookup_type = 'SUBINV' AND lower(code) = lower(catalog_group)
     WHERE org_id = master_org_id GROUP BY ALL HAVING count(*) = 1
 )
 SELECT event_id, line_pos, NULL::BIGINT AS parent_txn_id, 'RECEIVE' AS txn_type, shipment_id, quantity,

@@ -5,7 +5,8 @@ WITH chosen AS (
                AND coalesce(attempts, 0) < 5) IS TRUE AS taken
     FROM judged_events
 ), tried AS (
-    SELECT *, CASE WHEN retired THEN 'G' WHEN taken AND faulty THEN 'E' WHEN taken THEN 'P' ELSE status END AS new_status,
+    SELECT *, CASE WHEN retired THEN 'G' WHEN taken AND faulty THEN 'E' WHEN taken THEN 'P'
+                   ELSE status END AS new_status,
            CASE WHEN taken AND faulty THEN coalesce(attempts, 0) + 1 ELSE attempts END AS tries
     FROM chosen
 )

@@ -1,7 +1,8 @@
 -- Dates, supplier and broken rules of pending headers.
 -- uses: legacy_days
 WITH headers AS (
-    SELECT event_id, unnest(receipt_header) FROM receipt_events WHERE status IN ('U', 'E') AND receipt_header IS NOT NULL
+    SELECT event_id, unnest(receipt_header) FROM receipt_events
+    WHERE status IN ('U', 'E') AND receipt_header IS NOT NULL
 )
 SELECT event_id, e.day AS expected_date, e.day - 1 AS shipped_date, v.description AS vendor_name, v.tag AS site_code,
        list_filter([CASE WHEN record_id IS NULL THEN 'RECORD_ID' END,
