@@ -1,4 +1,4 @@
-"""Everything that can be run by name: the ready-made queries and the jobs."""
+"""Everything that can be run by name: the ready-made queries, the jobs and the streams."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from millbook.inventory import jobs as inventory
 from millbook.manufacturing import jobs as manufacturing
 from millbook.models import jobs as models
 from millbook.receipts import jobs as receipts
-from millbook.streaming import interfaces as streams
+from millbook.streaming import file_feeds, interfaces, registers
 
 AREAS = (
     "inventory",
@@ -56,7 +56,7 @@ JOBS = {
         receipts.fail_orphan_receipts,
         receipts.retire_resent_receipts,
         receipts.backfill_receipts,
-        streams.reconcile_streamed_receipts,
+        interfaces.reconcile_streamed_receipts,
         costing.stage_cost_files,
         costing.import_process_costs,
         costing.import_discrete_costs,
@@ -71,3 +71,15 @@ JOBS = {
         models.learn_receipt_risk,
     )
 }
+
+# The table whose rows each stream takes, or None if it watches a drop folder of CSV files.
+STREAM_INPUTS = {
+    interfaces.inventory_stream: "inv_staging",
+    interfaces.receipt_stream: "receipt_events",
+    registers.resend_register_stream: "receipt_events",
+    registers.stock_balance_stream: "material_txns",
+    registers.batch_status_stream: "material_txns",
+    file_feeds.operation_file_stream: None,
+    file_feeds.process_cost_stream: None,
+}
+STREAMS = {stream.__name__: stream for stream in STREAM_INPUTS}

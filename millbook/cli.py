@@ -1,25 +1,26 @@
-"""The command line: `millbook run JOB ...` and `millbook query NAME ...`.
+"""The command line: `millbook run JOB`, `millbook query NAME` and `millbook stream NAME`.
 
-The options of a job or query are its keyword parameters, so the two can't drift apart.
+The options of a command are the keyword parameters of its function, so the two can't drift apart.
 """
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from millbook.catalog import JOBS, QUERIES
+from millbook.catalog import JOBS, QUERIES, STREAM_INPUTS, STREAMS
 from millbook.plans.session import build_session
 from millbook.settings import RunContext
 from millbook.sources.store import FAILURE, SUCCESS, Store
 from millbook.sources.tables import Tables
+from millbook.streaming.runner import catch_up, watch_table
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ def _keyword_parameters(function: Callable) -> list[inspect.Parameter]:
     return [each for each in inspect.signature(function).parameters.values() if each.kind == each.KEYWORD_ONLY]
 
 
-def _add_commands(parser: argparse.ArgumentParser, functions: dict[str, Callable], shared: argparse.ArgumentParser):
+def _add_commands(parser: ArgumentParser, functions: dict[str, Callable], shared: ArgumentParser) -> None:
     commands = parser.add_subparsers(required=True, metavar="NAME")
     for name, function in functions.items():
         purpose = inspect.getdoc(function)
@@ -48,28 +49,36 @@ def _add_commands(parser: argparse.ArgumentParser, functions: dict[str, Callable
                 command.add_argument(flag, type=_READERS[kind], default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    data = argparse.ArgumentParser(add_help=False)
+def build_parser() -> ArgumentParser:
+    data = ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of the input tables")
 
-    for_jobs = argparse.ArgumentParser(add_help=False, parents=[data])
-    for_jobs.add_argument("--store", required=True, help="folder of the tables that jobs write")
+    writing = ArgumentParser(add_help=False, parents=[data])
+    writing.add_argument("--store", required=True, help="folder of the tables that jobs and streams write")
+
+    for_jobs = ArgumentParser(add_help=False, parents=[writing])
     for_jobs.add_argument("--run-id", help="give the id of a stopped run to restart it")
     for_jobs.add_argument("--run-date", type=date.fromisoformat, help="the business day; default: today")
     for_jobs.set_defaults(handler=_run_job)
 
-    for_queries = argparse.ArgumentParser(add_help=False, parents=[data])
+    for_queries = ArgumentParser(add_help=False, parents=[data])
     for_queries.add_argument("--save", help="new folder for the result as Parquet; without it the first rows are shown")
     for_queries.set_defaults(handler=_run_query)
 
-    parser = argparse.ArgumentParser(prog="millbook", description="Inventory and cost accounting on Spark.")
-    kinds = parser.add_subparsers(required=True, metavar="run|query")
+    for_streams = ArgumentParser(add_help=False, parents=[writing])
+    for_streams.add_argument("--source", required=True, help="folder in which the stream's files arrive")
+    for_streams.add_argument("--every", help="keep running at this interval, as in '1 minute'; default: catch up once")
+    for_streams.set_defaults(handler=_run_stream)
+
+    parser = ArgumentParser(prog="millbook", description="Inventory and cost accounting on Spark.")
+    kinds = parser.add_subparsers(required=True, metavar="run|query|stream")
     _add_commands(kinds.add_parser("run", help="run a job that changes the store"), JOBS, for_jobs)
     _add_commands(kinds.add_parser("query", help="run a ready-made query or report"), QUERIES, for_queries)
+    _add_commands(kinds.add_parser("stream", help="process files as they arrive"), STREAMS, for_streams)
     return parser
 
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace, options: dict[str, object]) -> int:
+def _run_job(spark: SparkSession, arguments: Namespace, options: dict[str, object]) -> int:
     given = {name: value for name in ("run_id", "run_date") if (value := getattr(arguments, name))}
     store, tables = Store(spark, arguments.store), Tables(spark, arguments.data)
     result = store.execute(arguments.function, tables, RunContext(**given), **options)
@@ -77,7 +86,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace, options: dict[s
     return result.return_code
 
 
-def _run_query(spark: SparkSession, arguments: argparse.Namespace, options: dict[str, object]) -> int:
+def _run_query(spark: SparkSession, arguments: Namespace, options: dict[str, object]) -> int:
     rows = arguments.function(spark, arguments.data, **options)
     if arguments.save:
         rows.write.parquet(arguments.save)
@@ -86,6 +95,17 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace, options: dict
     return SUCCESS
 
 
+def _run_stream(spark: SparkSession, arguments: Namespace, options: dict[str, object]) -> int:
+    table = STREAM_INPUTS[arguments.function]
+    source = arguments.source if table is None else watch_table(spark, table, arguments.source)
+    writer = arguments.function(source, Store(spark, arguments.store), Tables(spark, arguments.data), **options)
+    if arguments.every:
+        writer.trigger(processingTime=arguments.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+    return SUCCESS
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Exit with 0 if all went through, 1 if a job set rows aside, and 2 on failure."""
     arguments = build_parser().parse_args(argv)

@@ -16,7 +16,7 @@ from millbook.operators.joins import join_skewed
 from millbook.operators.merge import no_rows
 from millbook.sources.files import ANY_FILE_AGE, Location
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 100_000
 FILE_IDENTITY = ("path", "modified_at")
 _SCANNED = "path string, modified_at timestamp, split_start bigint, value string"
 

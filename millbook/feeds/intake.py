@@ -34,8 +34,9 @@ def take_files(
     scanned = with_positions(scan_folder(run.store.spark, source, [pattern or layout.file_pattern]))
     if run.store.has(taken):
         scanned = join_skewed(scanned, run.store.read(taken), FILE_IDENTITY, "left_anti")
-    lines = number_lines(materialize(scanned))
-    run.append(taken, run.stamp(lines.select(*FILE_IDENTITY).distinct()))
+    scanned = materialize(scanned)
+    run.append(taken, run.stamp(scanned.select(*FILE_IDENTITY).distinct()))
+    lines = number_lines(scanned)
     archive_files(run, lines, archive)
     return screen_records(run, parse_records(lines, layout), layout)
 

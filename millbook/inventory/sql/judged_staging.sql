@@ -15,7 +15,8 @@ WITH judged AS (
                     CASE WHEN dest_warehouse IS NOT NULL AND dest_org_id IS NULL THEN 'DEST_ORG' END,
                     CASE WHEN dest_org_id IS NOT NULL AND dest_subinventory IS NULL THEN 'DEST_SUBINVENTORY' END,
                     CASE WHEN dest_org_id IS NOT NULL AND kind IN ('TI/A', 'TO/D')
-                          AND coalesce(dc.accounting_cost, 0) = 0 THEN 'DEST_COST' END], lambda code: code IS NOT NULL) END AS errors
+                          AND coalesce(dc.accounting_cost, 0) = 0 THEN 'DEST_COST' END
+                ], lambda code: code IS NOT NULL) END AS errors
     FROM derived_staging d
     LEFT JOIN periods p ON transaction_date::DATE BETWEEN p.start_date AND p.end_date
     LEFT JOIN period_costs c ON c.item_id = d.item_id AND c.org_id = d.org_id AND c.period_code = p.period_code

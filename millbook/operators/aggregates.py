@@ -8,24 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def subtotals(
-    rows: DataFrame, level: str, levels: dict[object, Sequence[str]], measures: Sequence[Column]
-) -> DataFrame:
+def subtotals(rows: DataFrame, level: str, levels: dict[object, Sequence[str]], measures: list[Column]) -> DataFrame:
     """Aggregate at several levels in one pass. `levels` maps each label to the keys that it groups by.
 
-    Unlike `rollup`, a level without keys gives its row even when there is no input.
+    Grouping sets give no rows for no input. A blank row is added so that a grand total always appears.
     """
     keys = list(dict.fromkeys(key for group in levels.values() for key in group))
-    copies = (
-        F.struct(F.lit(label).alias(level), *(F.when(F.lit(key in group), F.col(key)).alias(key) for key in keys))
+    grouping_ids = {
+        label: sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in group)
         for label, group in levels.items()
+    }
+    label = F.coalesce(*(F.when(F.grouping_id() == number, F.lit(label)) for label, number in grouping_ids.items()))
+    wanted = F.bool_or("_real") | (F.grouping_id() == 2 ** len(keys) - 1)
+    blank = rows.sparkSession.range(0, 1, 1, 1).selectExpr("false AS _real")
+    totals = (
+        rows.withColumn("_real", F.lit(True))
+        .unionByName(blank, allowMissingColumns=True)
+        .groupingSets([list(group) for group in levels.values()], *keys)
+        .agg(label.alias(level), wanted.alias("_wanted"), *measures)
+        .where("_wanted")
     )
-    expanded = rows.select(F.inline(F.array(*copies)), *(name for name in rows.columns if name not in keys))
-    for label, group in levels.items():
-        if not group:
-            seed = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(label).alias(level))
-            expanded = expanded.unionByName(seed, allowMissingColumns=True)
-    return expanded.groupBy(level, *keys).agg(*measures)
+    return totals.select(level, *(name for name in totals.columns if name not in (level, "_wanted")))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Column) -> DataFrame:

@@ -23,18 +23,17 @@ def _sum_before(window: WindowSpec) -> Column:
     return F.coalesce(F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def _in_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Order, amount: Column
-) -> tuple[DataFrame, WindowSpec]:
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, amount: Column) -> tuple[DataFrame, WindowSpec]:
     """The rows with `_earlier`, their group's total in earlier ranges, and the window over one range."""
+    ranged = rows.repartitionByRange(*keys, *order).withColumns({"_range": F.spark_partition_id(), "_amount": amount})
     # Range bounds come from a sample, so they are fixed on disk before two readers depend on them.
-    ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumns({"_range": F.spark_partition_id(), "_amount": amount})
-    ).withColumn("_group", F.struct(*keys) if keys else F.isnull("_range"))
+    # As a struct, a group joins even where its keys are null.
+    ranged = materialize(ranged.withColumn("_group", F.struct(*keys) if keys else F.lit(0)))
+    across_ranges = Window.partitionBy("_group").orderBy("_range")
     earlier = (
         ranged.groupBy("_group", "_range")
         .agg(F.sum("_amount").alias("_amount"))
-        .select("_group", "_range", _sum_before(Window.partitionBy("_group").orderBy("_range")).alias("_earlier"))
+        .select("_group", "_range", _sum_before(across_ranges).alias("_earlier"))
     )
     one_range = Window.partitionBy("_group", "_range").orderBy(*order)
     return join_skewed(ranged, earlier, ["_group", "_range"], "inner"), one_range

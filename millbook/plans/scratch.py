@@ -17,8 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millbook.sources.files import Location
 
+
+class _OwnFolder(Location):
+    """A folder under a name that was just made up. These are the only folders the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
+
+    def create_until_exit(self) -> None:
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+
+
 _application_folders: dict[str, str] = {}
-_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[list[_OwnFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,14 +46,18 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path in this application's own scratch folder, which goes when the application ends."""
+def _fresh_folder(spark: SparkSession, label: str) -> _OwnFolder:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        folder = Location(spark, shared_root(spark)) / f"millbook-{uuid.uuid4().hex}"
-        folder.make_temporary_folder()
+        folder = _OwnFolder(spark, shared_root(spark), "millbook")
+        folder.create_until_exit()
         _application_folders[application] = folder.uri
-    return f"{_application_folders[application]}/{label}-{uuid.uuid4().hex}"
+    return _OwnFolder(spark, _application_folders[application], label)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh path in this application's own scratch folder, which goes when the application ends."""
+    return _fresh_folder(spark, label).uri
 
 
 def write_and_read(rows: DataFrame, folder: str, spark: SparkSession | None = None) -> DataFrame:
@@ -49,22 +68,20 @@ def write_and_read(rows: DataFrame, folder: str, spark: SparkSession | None = No
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, into a scratch folder, and return a plain scan of them."""
-    spark = spark or rows.sparkSession
-    path = scratch_path(spark, "step")
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(Location(spark, path))
-    return write_and_read(rows, path, spark)
+    folder = _fresh_folder(rows.sparkSession, "step")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return write_and_read(rows, folder.uri, spark)
 
 
 @contextmanager
 def temporary_results() -> Iterator[None]:
     """Remove what `materialize` wrote inside the block when it ends, so that streams don't pile it up."""
-    made: list[Location] = []
+    made: list[_OwnFolder] = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            folder.discard()
+            folder.remove()

@@ -11,15 +11,14 @@ from millbook.operators.joins import join_skewed
 
 def _phase_totals(rows: DataFrame, phase: str) -> DataFrame:
     """An EVENT and a LINE row from rows with `passed` and the number of `events` and `lines` they stand for."""
-    sums = (
-        f"'{unit}', coalesce(sum({size}), 0), coalesce(sum(IF(passed, {size}, 0)), 0)"
-        for unit, size in (("EVENT", "events"), ("LINE", "lines"))
-    )
-    return (
-        rows.selectExpr(f"array({', '.join(f'struct({unit})' for unit in sums)}) AS units")
-        .selectExpr(f"'{phase}' AS phase", "inline(units) AS (unit, total, passed)")
-        .withColumn("failed", F.expr("total - passed"))
+    sums = rows.selectExpr(
+        "sum(events) AS all_events",
+        "sum(events) FILTER (WHERE passed) AS passed_events",
+        "sum(lines) AS all_lines",
+        "sum(lines) FILTER (WHERE passed) AS passed_lines",
     )
+    per_unit = "stack(2, 'EVENT', all_events, passed_events, 'LINE', all_lines, passed_lines) AS (unit, total, passed)"
+    return sums.fillna(0).selectExpr(f"'{phase}' AS phase", per_unit).withColumn("failed", F.expr("total - passed"))
 
 
 def audit_totals(verdicts: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -56,14 +56,3 @@ class Location:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self.uri)
-
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri)
-        self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
-
-    def discard(self) -> None:
-        """Remove a scratch folder that this run made."""
-        self._system.delete(self._path, True)

@@ -103,7 +103,7 @@ class Store:
             changed[name] = self.read(name).select(*StructType.fromDDL(SCHEMAS[name]).names)
             if name in INBOUND_KEYS:
                 changed[name] = add_unseen(changed[name], tables.read(name), INBOUND_KEYS[name])
-        return tables.replacing(**changed) if changed else tables
+        return tables.replacing(**changed)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and of stopped runs, which housekeeping may clear between runs."""

@@ -12,8 +12,9 @@ from millbook.sources.files import Location
 from millbook.sources.schemas import SCHEMAS
 from millbook.sources.setup import Setup
 
-# The set-up tables are broadcast only while their Parquet files stay below this size together.
-SETUP_BROADCAST_BYTES = 4 * 1024 * 1024
+# The set-up tables are broadcast only up to this size on disk, or, if given as DataFrames, this many rows.
+SETUP_BROADCAST_BYTES = 2 * 1024 * 1024
+SETUP_BROADCAST_ROWS = 200_000
 
 
 def _table(name: str) -> property:
@@ -56,7 +57,7 @@ class Tables:
         self._opened: dict[str, DataFrame] = {}
 
     def replacing(self, **frames: DataFrame) -> Tables:
-        """The same tables, but for the named ones."""
+        """The same tables, but for the named ones. Files are listed anew."""
         return Tables(self.spark, self._data_dir, self.settings, **(self._given | frames))
 
     def read(self, name: str) -> DataFrame:
@@ -69,11 +70,7 @@ class Tables:
     @cached_property
     def setup(self) -> Setup:
         """Orgs and set-up codes, ready to be attached to large tables."""
-        names = ("orgs", "lookups")
-        small = self._given.keys().isdisjoint(names) and (
-            sum(Location(self.spark, self._path(name)).size() for name in names) <= SETUP_BROADCAST_BYTES
-        )
-        return Setup(self.orgs, self.lookups, small)
+        return Setup(self.orgs, self.lookups, small=self._is_small("orgs") and self._is_small("lookups"))
 
     @cached_property
     def master_items(self) -> DataFrame:
@@ -81,6 +78,11 @@ class Tables:
         master = self.orgs.where("org_id = master_org_id").select("org_id")
         return self.setup.attach(self.org_items, master, "org_id", "left_semi")
 
+    def _is_small(self, name: str) -> bool:
+        if name in self._given:
+            return self._given[name].count() <= SETUP_BROADCAST_ROWS
+        return Location(self.spark, self._path(name)).size() <= SETUP_BROADCAST_BYTES
+
     def _path(self, name: str) -> str:
         if self._data_dir is None:
             raise LookupError(f"Table {name} was not given, and there is no data folder to read it from")

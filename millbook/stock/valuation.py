@@ -15,7 +15,6 @@ from millbook.sources.tables import Tables
 from millbook.stock.layers import stock_layers
 
 POSITION_KEY = ("org_code", "item_number", "subinventory")
-ORG, ITEM, AREA, GRAND_TOTAL = 1, 2, 3, 4
 
 
 def valued_stock(
@@ -50,11 +49,11 @@ def valued_stock(
 
 
 def valuation_with_totals(stock: DataFrame) -> DataFrame:
-    """The valued stock on four levels: org, item, subinventory and grand total."""
-    levels = {ORG: POSITION_KEY[:1], ITEM: POSITION_KEY[:2], AREA: POSITION_KEY, GRAND_TOTAL: ()}
+    """The valued stock on four levels: 1 org, 2 item, 3 subinventory and 4 grand total."""
+    levels = {1: POSITION_KEY[:1], 2: POSITION_KEY[:2], 3: POSITION_KEY, 4: ()}
     measures = [
         total("quantity", 3).alias("quantity"),
-        F.expr(f"IF(row_level = {AREA}, max(unit_cost), NULL) AS unit_cost"),
+        F.expr("IF(grouping(subinventory) = 0, max(unit_cost), NULL) AS unit_cost"),
         total("total_value", 9).alias("total_value"),
     ]
     positions = stock.select(*POSITION_KEY, "quantity", "unit_cost", "total_value")

@@ -27,10 +27,9 @@ MATERIAL_COSTS = KeyedTable(
 )
 
 
-def operation_file_stream(source: str, store: Store, archive: str | None = None) -> DataStreamWriter:
+def operation_file_stream(source: str, store: Store, tables: Tables, *, archive: str | None = None) -> DataStreamWriter:
     """Take the operation files that arrive in `source` into typed staging, and archive them."""
     scanned = watch_folder(store.spark, source, [layout.file_pattern for layout in OPERATION_FEEDS])
-    tables = Tables(store.spark)
     return for_each_batch(scanned, stage_operation_batch, store, tables, prepare=with_positions, archive=archive)
 
 
@@ -50,7 +49,7 @@ def operation_records(store: Store) -> DataFrame:
     return store.read_or_empty(OPERATION_RECORDS, f"file_name string, line_no bigint, feed string, {typed}")
 
 
-def process_cost_stream(source: str, store: Store, tables: Tables, archive: str | None = None) -> DataStreamWriter:
+def process_cost_stream(source: str, store: Store, tables: Tables, *, archive: str | None = None) -> DataStreamWriter:
     """Keep `MATERIAL_COSTS` up to date from the process cost files that arrive in `source`."""
     scanned = watch_folder(store.spark, source, [PROCESS_COST.file_pattern])
     return for_each_batch(scanned, upsert_cost_batch, store, tables, prepare=with_positions, archive=archive)

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.costing.unit_costs import ITEM_ORG
-from millbook.feeds.intake import logged_lines
 from millbook.feeds.layouts import PROCESS_COST
 from millbook.feeds.parsing import FILE_ORDER
 from millbook.inventory.jobs import OUTBOX
@@ -17,7 +15,6 @@ from millbook.inventory.posting import POSTING_COLUMNS
 from millbook.plans.scratch import scratch_path
 from millbook.receipts.jobs import LINE_OUTBOX
 from millbook.settings import BOOKS_DATE
-from millbook.sources.store import Store
 from millbook.sources.tables import Tables
 from millbook.streaming import file_feeds, interfaces, registers
 from millbook.streaming.replay import PORTIONS, replay_files, replay_table
@@ -25,18 +22,16 @@ from millbook.streaming.replay import PORTIONS, replay_files, replay_table
 
 def stream_inventory_interface(spark: SparkSession, data_dir: str, *, portions: int = PORTIONS) -> DataFrame:
     """Run the inventory interface continuously on newly staged rows; return the accumulated outbox."""
-    tables, store = Tables(spark, data_dir), Store(spark)
-    replay_table(tables, "inv_staging", partial(interfaces.inventory_stream, store=store, tables=tables), portions)
+    store = replay_table(Tables(spark, data_dir), "inv_staging", interfaces.inventory_stream, portions)
     return store.read(OUTBOX).select(*POSTING_COLUMNS)
 
 
 def stream_receipt_interface(
     spark: SparkSession, data_dir: str, *, portions: int = PORTIONS, run_date: date = BOOKS_DATE
 ) -> DataFrame:
-    """Run the receipt interface continuously; return each event's final state and its outbox rows."""
-    tables, store = Tables(spark, data_dir), Store(spark)
-    stream = partial(interfaces.receipt_stream, store=store, tables=tables, run_date=run_date)
-    replay_table(tables, "receipt_events", stream, portions)
+    """Run the receipt interface continuously; return each event's final state and number of outbox rows."""
+    tables = Tables(spark, data_dir)
+    store = replay_table(tables, "receipt_events", interfaces.receipt_stream, portions, run_date=run_date)
     sent = store.read(LINE_OUTBOX).groupBy("event_id").agg(F.expr("count(*) AS outbox_rows"))
     states = interfaces.receipt_states(store).select("event_id", "receipt_header.receipt_num", "status", "attempts")
     return states.join(sent, "event_id", "left").fillna({"outbox_rows": 0})
@@ -44,30 +39,26 @@ def stream_receipt_interface(
 
 def stream_receipt_resends(spark: SparkSession, data_dir: str, *, portions: int = PORTIONS) -> DataFrame:
     """Keep a running register of receipt lines, so that a resend is recognized however late it comes."""
-    tables, store = Tables(spark, data_dir), Store(spark)
-    replay_table(tables, "receipt_events", partial(registers.resend_register_stream, store=store), portions)
+    store = replay_table(Tables(spark, data_dir), "receipt_events", registers.resend_register_stream, portions)
     return registers.RESEND_REGISTER.read(store)
 
 
 def stream_stock_balances(spark: SparkSession, data_dir: str, *, portions: int = PORTIONS) -> DataFrame:
     """Keep running stock balances per org, item and subinventory as movements are posted."""
-    tables, store = Tables(spark, data_dir), Store(spark)
-    replay_table(tables, "material_txns", partial(registers.stock_balance_stream, store=store), portions)
+    store = replay_table(Tables(spark, data_dir), "material_txns", registers.stock_balance_stream, portions)
     return registers.STOCK_BALANCES.read(store)
 
 
 def stream_batch_mismatches(spark: SparkSession, data_dir: str, *, portions: int = PORTIONS) -> DataFrame:
     """Watch batches as movements arrive, and show whose signed-off yield disagrees with their output."""
-    tables, store = Tables(spark, data_dir), Store(spark)
-    replay_table(tables, "material_txns", partial(registers.batch_status_stream, store=store, tables=tables), portions)
+    store = replay_table(Tables(spark, data_dir), "material_txns", registers.batch_status_stream, portions)
     return registers.BATCH_STATUS.read(store)
 
 
 def stream_operation_files(spark: SparkSession, data_dir: str, *, portions: int = PORTIONS) -> DataFrame:
     """Watch a drop folder, take each operation file exactly once into typed staging, and archive it."""
-    lines = logged_lines(Tables(spark, data_dir), *file_feeds.OPERATION_FEEDS)
-    store, archive = Store(spark), scratch_path(spark, "archive")
-    replay_files(lines, partial(file_feeds.operation_file_stream, store=store, archive=archive), portions)
+    stream, archive = file_feeds.operation_file_stream, scratch_path(spark, "archive")
+    store = replay_files(Tables(spark, data_dir), file_feeds.OPERATION_FEEDS, stream, portions, archive=archive)
     return file_feeds.operation_records(store).selectExpr(
         *FILE_ORDER,
         "feed",
@@ -81,7 +72,5 @@ def stream_operation_files(spark: SparkSession, data_dir: str, *, portions: int
 
 def stream_process_cost_upserts(spark: SparkSession, data_dir: str, *, portions: int = PORTIONS) -> DataFrame:
     """Apply process cost files as they arrive; an old file arriving late never overwrites a newer cost."""
-    tables, store = Tables(spark, data_dir), Store(spark)
-    stream = partial(file_feeds.process_cost_stream, store=store, tables=tables)
-    replay_files(logged_lines(tables, PROCESS_COST), stream, portions)
+    store = replay_files(Tables(spark, data_dir), [PROCESS_COST], file_feeds.process_cost_stream, portions)
     return file_feeds.MATERIAL_COSTS.read(store).select(*ITEM_ORG, "material_cost", *FILE_ORDER, "versions")

@@ -44,14 +44,14 @@ _BATCH_STATE = """
     END"""
 
 
-def stock_balance_stream(txns: DataFrame, store: Store) -> DataStreamWriter:
+def stock_balance_stream(txns: DataFrame, store: Store, tables: Tables) -> DataStreamWriter:
     """Keep `STOCK_BALANCES` up to date from a stream of stock movements."""
     balances = (
         txns.where(MOVES_GOODS)
         .groupBy("org_id", "item_id", F.expr("coalesce(subinventory, 'NONE') AS subinventory"))
         .agg(total("quantity", 3).alias("balance"), F.expr("count(*) AS txns"), F.expr("max(txn_ts) AS last_txn_ts"))
     )
-    return for_each_batch(balances, save_stock_balances, store, Tables(store.spark))
+    return for_each_batch(balances, save_stock_balances, store, tables)
 
 
 def save_stock_balances(run: Run, *, batch: DataFrame) -> None:
@@ -59,7 +59,7 @@ def save_stock_balances(run: Run, *, batch: DataFrame) -> None:
     STOCK_BALANCES.upsert(run, batch)
 
 
-def resend_register_stream(events: DataFrame, store: Store) -> DataStreamWriter:
+def resend_register_stream(events: DataFrame, store: Store, tables: Tables) -> DataStreamWriter:
     """Keep `RESEND_REGISTER` up to date: per line key, how many events hold it and which of them counts."""
     copies = """
         sort_array(transform(
@@ -81,7 +81,7 @@ def resend_register_stream(events: DataFrame, store: Store) -> DataStreamWriter:
             F.expr("coalesce(max(IF(imported, event_id, NULL)), max(event_id)) AS kept_event_id"),
         )
     )
-    return for_each_batch(register, save_resend_register, store, Tables(store.spark))
+    return for_each_batch(register, save_resend_register, store, tables)
 
 
 def save_resend_register(run: Run, *, batch: DataFrame) -> None:

@@ -2,12 +2,13 @@ import json
 
 import pytest
 
-from millbook.catalog import JOBS, QUERIES
+from millbook.catalog import JOBS, QUERIES, STREAMS
 from millbook.cli import main
-from tests.company import numbered, rows_of, staged, txn
+from millbook.inventory.jobs import ERRORS, OUTBOX
+from tests.company import numbered, rows_of, staged, txn, write_rows
 
 
-@pytest.mark.parametrize(("kind", "names"), [("run", JOBS), ("query", QUERIES)])
+@pytest.mark.parametrize(("kind", "names"), [("run", JOBS), ("query", QUERIES), ("stream", STREAMS)])
 def test_help_lists_everything(capsys, kind, names):
     with pytest.raises(SystemExit):
         main([kind, "--help"])
@@ -31,3 +32,12 @@ def test_a_query_takes_typed_options_and_saves_its_result(spark, company_dir, tm
 def test_a_failed_job_returns_two(company_dir, tmp_path):
     where = ["--data", company_dir(), "--store", str(tmp_path)]
     assert main(["run", "import_discrete_costs", *where, "--source", str(tmp_path / "missing")]) == 2
+
+
+def test_a_stream_catches_up_and_takes_no_file_twice(company_dir, store, tmp_path):
+    rows = numbered("source_header_id", staged(), staged(reason_code=None))
+    write_rows("inv_staging", rows, tmp_path / "landing/first.parquet")
+    where = ["--data", company_dir(), "--store", store.root.uri, "--source", str(tmp_path / "landing")]
+    assert [main(["stream", "inventory_stream", *where]) for _ in range(2)] == [0, 0]
+    store.refresh()
+    assert [rows_of(store.read(table), "source_header_id") for table in (OUTBOX, ERRORS)] == [[(1,)], [(2,)]]
