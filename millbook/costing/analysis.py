@@ -33,7 +33,10 @@ def valued_txns(tables: Tables) -> DataFrame:
 
 
 def cost_sheet(tables: Tables) -> DataFrame:
-    """Process costs per item, org and period, one column per class, with the change since the last one."""
+    """Process costs per item, org and period, one column per class, with the change since the last one.
+
+    A period without a start date sorts last.
+    """
     periods = tables.setup.codes("PERIOD").selectExpr("code AS period_code", "start_date")
     details = tables.setup.attach(tables.item_costs.where(LIVE_PROCESS), periods, "period_code", "inner")
     by_class = (
@@ -46,10 +49,9 @@ def cost_sheet(tables: Tables) -> DataFrame:
         .groupBy(*ITEM_ORG, "period_code", "start_date")
         .agg(*by_class, total("item_cost", 6).alias("total_cost"))
     )
-    # The window holds one row per period at most. A period without a start follows no other.
+    # The window holds one row per period at most.
     previous = "lag(total_cost) OVER (PARTITION BY item_id, org_id ORDER BY start_date NULLS LAST, period_code)"
-    change = F.expr(f"IF(start_date IS NULL, NULL, total_cost - {previous})")
-    return sheet.withColumn("cost_change", change).drop("start_date")
+    return sheet.withColumn("cost_change", F.expr(f"total_cost - {previous}")).drop("start_date")
 
 
 def method_gaps(tables: Tables, period: str, tolerance: Decimal = Decimal("0.05")) -> DataFrame:

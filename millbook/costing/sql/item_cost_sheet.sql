@@ -1,7 +1,7 @@
 -- Process costs by class, and the change since the nearest earlier costed period.
 -- uses: periods
 WITH details AS (
-    SELECT DISTINCT item_id, org_id, period_code, start_date, cost_class, item_cost
+    SELECT DISTINCT item_id, org_id, period_code, coalesce(start_date, 'infinity') AS start_date, cost_class, item_cost
     FROM item_costs JOIN periods USING (period_code)
     WHERE cost_kind = 'PROCESS' AND delete_mark = 0
 ), sheet AS (

@@ -86,7 +86,12 @@ def wip_activity(tables: Tables, yields: DataFrame) -> DataFrame:
         .groupBy("txn_id")
         .agg(F.expr(f"coalesce({process_value}, 0) + coalesce({discrete_value}, 0) AS booked_value"))
     )
-    accounts = tables.acct_lines.where(on_wip_account).groupBy("txn_id").agg(F.min(account_text()).alias("wip_account"))
+    accounts = (
+        tables.acct_lines.where(on_wip_account)
+        .select("txn_id", account_text().alias("account"))
+        .groupBy("txn_id")
+        .agg(F.expr("min(account) AS wip_account"))
+    )
     moves = batch_txns(tables, "WIP ISSUE", "WIP COMP")
     moves = join_skewed(moves, yields.select("batch_id").distinct(), "batch_id", "left_semi")
     amount = "IF(txn_class = 'WIP ISSUE', coalesce(booked_value, 0), -abs(quantity * unit_cost))"

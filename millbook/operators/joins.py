@@ -49,12 +49,13 @@ def join_contained(
     loop into an equi-join. A needle that occurs twice in a text matches it once.
     """
     widths, size = needles.selectExpr(f"collect_set(length({needle}))", "count(*)").first()
-    substrings = f"transform(sequence(1, length({text}) - _width + 1), start -> substr({text}, start, _width))"
     pieces = (
         rows.withColumn("_width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
         .where(f"_width <= length({text})")
-        .withColumn(needle, F.expr(f"explode(array_distinct({substrings}))"))
-        .drop("_width")
+        .withColumn("_start", F.expr(f"explode(sequence(1, length({text}) - _width + 1))"))
+        .withColumn(needle, F.expr(f"substr({text}, _start, _width)"))
+        .where(f"_start = instr({text}, {needle})")
+        .drop("_width", "_start")
     )
     # Left to itself, Spark takes the pieces to be as small as the rows they come from, and may broadcast them.
     needles = F.broadcast(needles) if size <= BROADCAST_NEEDLES else needles.hint("merge")

@@ -89,7 +89,7 @@ class Store:
         """The table now, or one run's share of it. Rows older than a column show null in it."""
         if not self.has(table):
             raise LookupError(f"No run has written {table} to {self.root.uri}")
-        schema = StructType.fromJson({"fields": list(self._state["tables"][table]["fields"].values())})
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in self._state["tables"][table]["columns"].items())
         return self.spark.read.schema(schema).parquet(*self.folders(table, written_by))
 
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
@@ -165,10 +165,12 @@ class Run:
         return rows.withColumns(dict(zip(AUDIT_COLUMNS, values, strict=True)))
 
     def append(self, table: str, rows: DataFrame, scope: str | None = None) -> Future[DataFrame]:
-        """Add rows to a table. They may bring new columns."""
-        entry = self._listing.setdefault(table, {"fields": {}, "parts": []})
+        """Add rows to a table. They may bring new columns, but not a new type for a known one."""
+        entry = self._listing.setdefault(table, {"columns": {}, "parts": []})
+        for name, kind in rows.dtypes:
+            if entry["columns"].setdefault(name, kind) != kind:
+                raise TypeError(f"{table}.{name} is {entry['columns'][name]}, not {kind}")
         folder = f"{self.version:010d}-{uuid.uuid4().hex[:12]}"
-        entry["fields"].update({field.name: field.jsonValue() for field in rows.schema})
         entry["parts"].append({"folder": folder, "version": self.version, "scope": scope})
         return self.start(lambda: write_and_read(rows, f"{self.store.root.uri}/{table}/{folder}"))
 

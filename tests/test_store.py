@@ -56,6 +56,15 @@ def test_older_rows_show_null_in_added_columns(spark, store):
     assert rows_of(store.read("latest")) == [(1, None), (9, "new")]
 
 
+def test_a_column_can_not_change_its_type(spark, store):
+    def retype(run):
+        run.append("latest", spark.range(1).selectExpr("string(id) AS id"))
+
+    store.execute(add_numbers, Tables(spark), numbers=(1, 2))
+    with pytest.raises(TypeError, match="latest.id is bigint"):
+        store.execute(retype, Tables(spark))
+
+
 def test_a_run_that_was_overtaken_is_not_published(spark, store):
     def overtaken(run):
         run.append("log", spark.range(5, 6))
