@@ -18,6 +18,7 @@ from millbook.functions.filters import equal_to
 from millbook.operators.joins import join_skewed
 from millbook.sources.tables import Tables
 
+# The item categories that take part, and the cost class under which a finished good is received.
 BULK_GOODS = "process_category LIKE '%_Bulk_%'"
 FINISHED_GOODS = "process_category LIKE '%Discrete_%'"
 FINISHED_GOODS_CLASS = "FG_MTL"

@@ -18,6 +18,7 @@ from millbook.sources.files import ANY_FILE_AGE, Location
 
 LINES_PER_PIECE = 100_000
 FILE_IDENTITY = ("path", "modified_at")
+_IDENTITY_FIELDS = ("_metadata.file_path AS path", "_metadata.file_modification_time AS modified_at")
 _SCANNED = "path string, modified_at timestamp, split_start bigint, value string"
 
 
@@ -26,26 +27,29 @@ def _glob(folder: str, patterns: Iterable[str]) -> str:
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, glob: str) -> DataFrame:
-    return reader.text(glob, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_modification_time AS modified_at",
-        "_metadata.file_block_start AS split_start",
-        "value",
-    )
+    lines = reader.text(glob, lineSep="\n", recursiveFileLookup=True)
+    return lines.selectExpr(*_IDENTITY_FIELDS, "_metadata.file_block_start AS split_start", "value")
 
 
-def scan_folder(spark: SparkSession, folder: str, patterns: Iterable[str]) -> DataFrame:
-    """The raw lines of the files whose names match a pattern."""
+def scan_folder(spark: SparkSession, folder: str, patterns: Iterable[str], taken: DataFrame | None = None) -> DataFrame:
+    """The raw lines, `with_positions`, of the files that match a pattern and are not among the `taken`."""
     glob = _glob(folder, patterns)
     if not Location(spark, folder).exists():
         raise FileNotFoundError(folder)
     if not Location(spark, glob).matches_anything():
-        return no_rows(spark, _SCANNED)
-    return _scan(spark.read, glob)
+        return with_positions(no_rows(spark, _SCANNED))
+    if taken is None:
+        return with_positions(_scan(spark.read, glob))
+    # Listing reads no content, and Spark doesn't open files that are older than the oldest new one.
+    listed = spark.read.load(glob, "binaryFile", recursiveFileLookup=True).selectExpr(*_IDENTITY_FIELDS)
+    new = listed.join(taken, list(FILE_IDENTITY), "left_anti")
+    oldest_new = F.lit(new.selectExpr("unix_micros(min(modified_at))").first()[0]).cast("bigint")
+    recent = _scan(spark.read, glob).where(F.col("modified_at") >= F.timestamp_micros(oldest_new))
+    return join_skewed(with_positions(recent), taken, FILE_IDENTITY, "left_anti")
 
 
 def watch_folder(spark: SparkSession, folder: str, patterns: Iterable[str]) -> DataFrame:
-    """`scan_folder` as a stream that delivers each file once, however late it arrives."""
+    """The raw lines of matching files as a stream that delivers each file once, however late it arrives."""
     return _scan(spark.readStream.options(**ANY_FILE_AGE), _glob(folder, patterns))
 
 
@@ -83,7 +87,6 @@ def number_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "position + shift AS line_no",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-        *FILE_IDENTITY,
     )
 
 

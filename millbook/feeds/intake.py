@@ -8,10 +8,9 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 
-from millbook.feeds.folders import FILE_IDENTITY, number_lines, scan_folder, with_positions, write_files
+from millbook.feeds.folders import FILE_IDENTITY, number_lines, scan_folder, write_files
 from millbook.feeds.layouts import Layout
 from millbook.feeds.parsing import parse_records, quarantined
-from millbook.operators.joins import join_skewed
 from millbook.plans.scratch import materialize, scratch_path
 from millbook.sources.store import Run
 from millbook.sources.tables import Tables
@@ -30,12 +29,10 @@ def take_files(
     The files stay where they are. Their paths and modification times are recorded with the run's other
     outputs, so a file counts as taken exactly when its records are posted.
     """
-    taken = f"{run.job}_files"
-    scanned = with_positions(scan_folder(run.store.spark, source, [pattern or layout.file_pattern]))
-    if run.store.has(taken):
-        scanned = join_skewed(scanned, run.store.read(taken), FILE_IDENTITY, "left_anti")
-    scanned = materialize(scanned)
-    run.append(taken, run.stamp(scanned.select(*FILE_IDENTITY).distinct()))
+    ledger = f"{run.job}_files"
+    taken = run.store.read(ledger) if run.store.has(ledger) else None
+    scanned = materialize(scan_folder(run.store.spark, source, [pattern or layout.file_pattern], taken))
+    run.append(ledger, run.stamp(scanned.select(*FILE_IDENTITY).distinct()))
     lines = number_lines(scanned)
     archive_files(run, lines, archive)
     return screen_records(run, parse_records(lines, layout), layout)

@@ -51,15 +51,13 @@ def types_for_any_status(setup: Setup) -> DataFrame:
 def _with_type(rows: DataFrame, setup: Setup) -> DataFrame:
     """Add `type_code` and `txn_class` if exactly one type fits, by the row's status or by any."""
     codes = ["reason_code", "transaction_code"]
-    found = "struct(matches, type_code, txn_class)"
+    found = "struct(type_code, txn_class)"
     general = types_for_any_status(setup).selectExpr(*codes, f"{found} AS general")
     specific = only_match(_types(setup), [*codes, "status_code"])
     specific = specific.selectExpr(*codes, "status_code", f"{found} AS specific")
     both = setup.attach(setup.attach(rows, general, codes), specific, [*codes, "status_code"])
-    only_type = F.expr("CASE WHEN specific IS NULL THEN general WHEN general IS NULL THEN specific END")
-    return both.withColumns({"type_code": only_type["type_code"], "txn_class": only_type["txn_class"]}).drop(
-        "general", "specific"
-    )
+    fitting = "CASE WHEN specific IS NULL THEN general WHEN general IS NULL THEN specific END AS fitting"
+    return both.selectExpr("*", fitting).select("*", "fitting.*").drop("general", "specific", "fitting")
 
 
 def _with_location(rows: DataFrame, setup: Setup, items: DataFrame, warehouse: str, prefix: str) -> DataFrame:

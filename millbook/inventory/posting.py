@@ -49,6 +49,9 @@ _DETAIL_COLUMNS = (
     *(f"get(account_segments, {index}) AS {segment}" for index, segment in enumerate(SEGMENTS)),
 )
 
+# The legacy reasons that report a yield and move no goods.
+_YIELD_REASONS = ("WC", "BC")
+
 _MIRROR_CODE = f"CASE WHEN {ARRIVAL} THEN 'D' WHEN {DISPATCH} THEN 'A' END"
 
 
@@ -65,7 +68,7 @@ def outbox_rows(judged: DataFrame, setup: Setup) -> DataFrame:
     accepted = with_batch_details(clean_text(accepted)).withColumn("mirror_code", F.expr(_MIRROR_CODE))
     area = f"""
         CASE WHEN leg = 'MIRROR' THEN '{IN_TRANSIT}'
-             WHEN reason_code IN ('WC', 'BC') THEN '{YIELD_MEMO}'
+             WHEN reason_code IN {_YIELD_REASONS} THEN '{YIELD_MEMO}'
              ELSE subinventory END"""
     return (
         setup.attach(accepted, mirror_types, ["reason_code", "mirror_code"])

@@ -12,6 +12,7 @@ from millbook.inventory.derivation import IS_NEW, LOOKED_UP, derive_fields
 from millbook.operators.merge import stack, upsert
 from millbook.sources.tables import Tables
 
+# Legacy codes. Reasons: TI transfer in, TO transfer out, RB, RS and PA production. Codes: A add, D deduct.
 ARRIVAL = "(reason_code = 'TI' AND transaction_code = 'A')"
 DISPATCH = "(reason_code = 'TO' AND transaction_code = 'D')"
 TRANSFER = f"({ARRIVAL} OR {DISPATCH})"

@@ -19,6 +19,8 @@ from millbook.plans.scratch import materialize
 from millbook.sources.tables import Tables
 
 RESOURCE_KEY = ("oprn_no", "activity", "resource_code")
+
+# The resource that carries an operation's yield loss, and the host's status code for a usable operation.
 YIELD_RESOURCE = "YIELD_RES"
 APPROVED_FOR_USE = 700
 

@@ -25,9 +25,9 @@ class Setup:
             return rows.join(F.broadcast(codes), on if isinstance(on, str) else list(on), how)
         return join_skewed(rows, codes, on, how)
 
-    def look_up(self, rows: DataFrame, key: Column | str, codes: DataFrame, how: str = "left") -> DataFrame:
-        """Add the columns of `codes` from the row whose `code` equals the key expression."""
-        keyed = rows.withColumn("_code", F.expr(key) if isinstance(key, str) else key)
+    def look_up(self, rows: DataFrame, key: str, codes: DataFrame, how: str = "left") -> DataFrame:
+        """Add the columns of `codes` from the row whose `code` equals the SQL expression `key`."""
+        keyed = rows.withColumn("_code", F.expr(key))
         return self.attach(keyed, codes.withColumnRenamed("code", "_code"), "_code", how).drop("_code")
 
     def codes(self, lookup_type: str) -> DataFrame:
