@@ -17,13 +17,13 @@ from millbook.receipts import jobs as receipts
 from millbook.streaming import file_feeds, interfaces, registers
 
 AREAS = (
-    "inventory",
-    "receipts",
+    "stock",
+    "purchasing",
     "feeds",
     "costing",
     "manufacturing",
-    "stock",
-    "purchasing",
+    "inventory",
+    "receipts",
     "accounting",
     "streaming",
     "models",
