@@ -47,11 +47,14 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish(text.encode("utf-8"))
+
+    def publish(self, content: bytes) -> None:
         """Create the file so that readers see all of it or nothing. An existing file is an error."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
