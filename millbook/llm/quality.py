@@ -32,17 +32,19 @@ class Signal:
     """The ratio of two text counts.
 
     `least_spread` stands in for the spread of a group whose documents nearly all have one value, usually 0.
-    Without it, the first symbol in such a group would be an outlier.
+    Without it, the first symbol in such a group would be an outlier. `padding` is added to the denominator,
+    so that one repeated line or one long number doesn't condemn a short text.
     """
 
     name: str
     numerator: str
     denominator: str
     least_spread: float
+    padding: int = 0
     two_sided: bool = False
 
     def of(self, counts: Column) -> Column:
-        return F.try_divide(counts[self.numerator], counts[self.denominator])
+        return F.try_divide(counts[self.numerator], counts[self.denominator] + self.padding)
 
 
 @dataclass(frozen=True)
@@ -55,11 +57,12 @@ class QualityRules:
 
     signals: tuple[Signal, ...] = (
         Signal("word_length", "word_chars", "n_words", 0.5, two_sided=True),
-        Signal("symbols", "n_symbols", "n_words", 0.025),
-        Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.075),
-        Signal("repeated_words", "n_repeat_words", "n_words", 0.05),
+        Signal("symbols", "n_symbols", "n_words", 0.025, padding=20),
+        Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.075, padding=3),
+        Signal("repeated_words", "n_repeat_words", "n_words", 0.05, padding=50),
+        Signal("echoes", "n_echoes", "n_words", 0.04, padding=20),
         Signal("capitals", "n_capitals", "word_chars", 0.05),
-        Signal("digits", "n_digits", "word_chars", 0.075),
+        Signal("digits", "n_digits", "word_chars", 0.05, padding=200),
     )
     tail: float = 0.15
     reach: float = 4.0

@@ -21,6 +21,7 @@ from millbook.llm.quality import judge_quality
 from millbook.llm.repeats import remove_repeats
 from millbook.llm.sentence_pieces import encode_texts
 from millbook.llm.simhash import near_duplicate_groups
+from millbook.llm.text_counts import BASE_COUNTS
 from millbook.llm.token_pieces import cut_into_pieces
 from millbook.llm.top_k import top_k_search
 
@@ -67,9 +68,8 @@ def copied_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its counts, whether the quality rules keep it, and the signals that are out of line."""
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_quality(read_table(spark, data_dir, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
+    return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

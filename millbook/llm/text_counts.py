@@ -7,11 +7,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 
-from millbook.llm.arrays import offsets_of, segment_numbers
+from millbook.llm.arrays import changes, offsets_of, segment_numbers
 from millbook.llm.corpus import whole_text
 from millbook.llm.tasks import cut_bytes, flat_bytes, text_function
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_digits")
+BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+COUNTS = (*BASE_COUNTS, "n_lines", "n_echoes", "n_capitals", "n_digits")
 REPEAT_WINDOW = 8
 
 
@@ -33,6 +34,7 @@ def text_counts(spark: SparkSession) -> Column:
     - `n_symbols`, `n_capitals`, `n_digits`: characters among `#*$%&|<>`, A to Z, and 0 to 9
     - `n_lines`: lines with a word, and `n_dup_lines`: those of them that equal an earlier line
     - `n_repeat_words`: words inside an eight-word window that the text has more than once
+    - `n_echoes`: words that equal the word before
     """
     return text_function(spark, _count, ", ".join(f"{name} long" for name in COUNTS))(whole_text())
 
@@ -62,6 +64,7 @@ def _count(texts: pa.Array) -> pa.StructArray:
         "n_dup_lines": [len(own) - len(set(own)) for own in lines],
         "n_repeat_words": _words_in_repeats(words, n_words),
         "n_lines": [len(own) for own in lines],
+        "n_echoes": per_text(starts[~changes(words, segment_numbers(n_words))]),
         "n_capitals": bytes_among(_CAPITAL),
         "n_digits": bytes_among(_DIGIT),
     }
