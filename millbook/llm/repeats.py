@@ -20,12 +20,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millbook.llm.arrays import changes, offsets_of, portions, ranges, runs
+from millbook.llm.arrays import changes, offsets_of, portions, ranges, runs, scramble
 from millbook.llm.run_index import RunLengthIndex
 from millbook.llm.shared_passages import Routing
 from millbook.llm.tasks import flat_bytes, prepare_cluster, whole_groups
@@ -34,7 +35,7 @@ from millbook.plans.scratch import materialize
 
 # A home with more distinct passages than this is routed again.
 CROWDED_HOME = 64
-_INDEXED_AT_ONCE = 1 << 20
+_INDEXED_AT_ONCE = 1 << 19
 _TEXT_KEY = ["doc_id", "version"]
 
 
@@ -69,11 +70,11 @@ def _repeated_spans(texts: DataFrame, routings: Sequence[Routing]) -> DataFrame:
 
     if finer:
         crowded = materialize(distinct.groupBy("home").count().where(F.col("count") > CROWDED_HOME).select("home"))
-        marks = _marks(join_skewed(stand_ins, crowded, "home", "left_anti"), routing.window)
+        marks = _marks(join_skewed(stand_ins, crowded, "home", "left_anti"), routing)
         rerouted = join_skewed(stand_ins, crowded, "home", "left_semi").drop("home")
         marks = marks.unionByName(_repeated_spans(rerouted, finer))
     else:
-        marks = _marks(stand_ins, routing.window)
+        marks = _marks(stand_ins, routing)
 
     copies = join_skewed(passages.drop("text"), distinct.drop("text"), ["home", "content"], "inner")
     copies = copies.withColumn("stand_in", F.expr("IF(doc_id = first, first, last)"))
@@ -82,7 +83,7 @@ def _repeated_spans(texts: DataFrame, routings: Sequence[Routing]) -> DataFrame:
     return found.selectExpr(*_TEXT_KEY, "start + mark_start AS start", "start + mark_end AS end")
 
 
-def _marks(passages: DataFrame, min_bytes: int) -> DataFrame:
+def _marks(passages: DataFrame, routing: Routing) -> DataFrame:
     """The spans of each passage that an earlier document has in the same home."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,38 +91,61 @@ def _marks(passages: DataFrame, min_bytes: int) -> DataFrame:
             firsts, counts = runs(homes["home"].to_numpy())
             sizes = np.add.reduceat(pc.binary_length(homes["text"]).to_numpy(), firsts)
             for part in portions(sizes, _INDEXED_AT_ONCE):
-                yield from _mark_homes(homes.slice(firsts[part.start], counts[part].sum()), min_bytes).to_batches()
+                yield from _mark_homes(homes.slice(firsts[part.start], counts[part].sum()), routing).to_batches()
 
     in_order = passages.repartition("home").sortWithinPartitions("home", "doc_id")
     return in_order.mapInArrow(mark, "doc_id long, version long, start int, end int")
 
 
-def _mark_homes(passages: pa.Table, min_bytes: int) -> pa.Table:
+def _mark_homes(passages: pa.Table, routing: Routing) -> pa.Table:
     """Passages are sorted by home and doc_id. Halving a home's documents again and again puts each pair once
     on the two sides of a cut, and there the later side is streamed through an index of the earlier side.
+
+    The smallest halves go first. A window that has matched takes no further part, since its earlier copy lies
+    on the same side of every wider cut. Nor does a window take part in a cut whose other side lacks its anchor.
     """
-    home, texts = passages["home"].to_numpy(), passages["text"].combine_chunks()
-    offsets = flat_bytes(texts)[1]
+    home, (data, offsets) = passages["home"].to_numpy(), flat_bytes(passages["text"])
     firsts, counts = runs(home)
     order = np.cumsum(changes(home, passages["doc_id"].to_numpy()))
     order -= np.repeat(order[firsts], counts)
+    text, first_window, windows, anchor = routing.stretches(data, offsets)
+    first_window += offsets[text]
+
+    def windows_of(stretches: np.ndarray | slice) -> np.ndarray:
+        flags = np.zeros(len(data), bool)
+        flags[ranges(first_window[stretches], windows[stretches])] = True
+        return flags
+
+    def spans(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passage, start and size of the bytes under each run of flagged windows."""
+        starts, ends = np.flatnonzero(np.diff(flags, prepend=False)).reshape(-1, 2).T
+        return np.searchsorted(offsets, starts, "right") - 1, starts, ends - starts + routing.window - 1
 
-    long_match = np.zeros(offsets[-1], bool)
+    unmatched = windows_of(slice(None))
     for level in range(int(order.max()).bit_length()):
-        collection = np.cumsum(changes(home, order >> level + 1))
-        is_later = (order >> level & 1).astype(bool)
-        later = np.flatnonzero(is_later)
-        earlier = np.flatnonzero(~is_later & np.isin(collection, collection[later]))
-        index = RunLengthIndex(*flat_bytes(texts.take(earlier)), collection[earlier], min_bytes)
-        lengths = index.matching_statistics(*flat_bytes(texts.take(later)), collection[later])
-        long_match[ranges(offsets[later], np.diff(offsets)[later])[lengths >= min_bytes]] = True
-
-    matched = np.flatnonzero(long_match)
-    passage = np.repeat(np.arange(len(home)), np.diff(np.searchsorted(matched, offsets)))
-    firsts, windows = runs(passage, matched - np.arange(len(matched)))
-    start = (matched[firsts] - offsets[passage[firsts]]).astype(np.int32)
-    marked = passages.select(_TEXT_KEY).take(passage[firsts]).append_column("start", pa.array(start))
-    return marked.append_column("end", pa.array(start + windows + min_bytes - 1, pa.int32()))
+        collection, is_later = np.cumsum(changes(home, order >> level + 1)), (order >> level & 1).astype(bool)
+        still_open = np.flatnonzero(np.logical_or.reduceat(unmatched, first_window))
+        keys, sides = anchor[still_open] + scramble(collection)[text[still_open]], is_later[text[still_open]]
+        passage, start, size = spans(unmatched & windows_of(still_open[_on_both_sides(keys, sides)]))
+        paired, later = _on_both_sides(collection[passage], is_later[passage]), is_later[passage]
+        earlier, later = paired & ~later, paired & later
+        if paired.any():
+            indexed, streamed = (ranges(start[side], size[side]) for side in (earlier, later))
+            index = RunLengthIndex(data[indexed], offsets_of(size[earlier]), collection[passage[earlier]], routing.window)
+            lengths = index.matching_statistics(data[streamed], offsets_of(size[later]), collection[passage[later]])
+            unmatched[streamed[lengths >= routing.window]] = False
+
+    passage, start, size = spans(windows_of(slice(None)) & ~unmatched)
+    start -= offsets[passage]
+    marked = passages.select(_TEXT_KEY).take(passage).append_column("start", pa.array(start, pa.int32()))
+    return marked.append_column("end", pa.array(start + size, pa.int32()))
+
+
+def _on_both_sides(keys: np.ndarray, is_later: np.ndarray) -> np.ndarray:
+    number, distinct = pd.factorize(keys)
+    seen = np.zeros((2, len(distinct)), bool)
+    seen[is_later.astype(int), number] = True
+    return seen.all(axis=0)[number]
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

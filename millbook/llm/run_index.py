@@ -17,7 +17,7 @@ from millbook.llm.arrays import changes, eight_byte_words, offsets_of, ranges, r
 # A symbol is a byte plus 1, or 0 for the end of a text.
 _SYMBOL_BITS = 9
 # Patterns are streamed in strips of this many bytes, which bounds the number of steps.
-_STRIP_BYTES = 512
+_STRIP_BYTES = 256
 
 
 class RunLengthIndex:
@@ -38,27 +38,28 @@ class RunLengthIndex:
         transform = collection << _SYMBOL_BITS | symbols[suffixes - 1]
         first_rows, run_lengths = runs(transform)
         by_symbol = np.argsort(transform[first_rows], kind="stable")
-        self._first_row, run_lengths = first_rows[by_symbol], run_lengths[by_symbol]
-        self._last_row = self._first_row + run_lengths - 1
-        self._head = transform[self._first_row]
-        self._first_sample, self._last_sample = suffixes[self._first_row], suffixes[self._last_row]
+        first_row, run_lengths = first_rows[by_symbol], run_lengths[by_symbol]
+        last_row, head = first_row + run_lengths - 1, transform[first_row]
         # The last-to-first mapping moves all rows of a run by the same distance.
-        self._shift = offsets_of(run_lengths)[:-1] - self._first_row
+        shift = offsets_of(run_lengths)[:-1] - first_row
+        # Side by side, all that a step needs of a run comes with one memory access.
+        self._runs = np.stack((head, first_row, last_row, suffixes[first_row], suffixes[last_row], shift), 1, dtype="i4")
 
         # From a row between two runs of a symbol, the longer match lies on its side of the least common prefix.
-        common = np.append(0, self._text.common_prefixes(suffixes[:-1], self._text, suffixes[1:], depth))
-        later = np.flatnonzero(~changes(self._head))
-        thresholds = np.zeros(len(self._head), np.int64)
-        thresholds[later] = _places_of_minima(common, self._last_row[later - 1] + 1, self._first_row[later])
-        self._rows = len(suffixes)
-        self._serves_from = self._head * self._rows + thresholds
+        row_above = np.zeros_like(suffixes)
+        row_above[suffixes[1:]] = suffixes[:-1]
+        common = self._text.common_prefixes(self._text, row_above, depth)[suffixes]
+        later = np.flatnonzero(~changes(head))
+        thresholds = np.zeros(len(head), np.int64)
+        thresholds[later] = _places_of_minima(common, last_row[later - 1] + 1, first_row[later])
+        self._serves_from = head << 32 | thresholds
 
         self._entry_row = runs(collection)[0]
         self._entry_sample, self._collections = suffixes[self._entry_row], collection[self._entry_row]
 
     @property
     def run_count(self) -> int:
-        return len(self._head)
+        return len(self._runs)
 
     def matching_statistics(self, data: np.ndarray, offsets: np.ndarray, collections: np.ndarray) -> np.ndarray:
         """For each byte of each pattern, how many bytes from there on occur together in the pattern's collection."""
@@ -72,28 +73,29 @@ class RunLengthIndex:
         entry = np.searchsorted(self._collections, collection)
         row, position = self._entry_row[entry], self._entry_sample[entry]
         pointers = np.zeros(len(data), np.int64)
-        for step in range(sizes.max(initial=0) - 1, -1, -1):
-            active = slice(len(sizes) - np.searchsorted(sizes[::-1], step, "right"))
+        first_symbol = (collection << _SYMBOL_BITS) + 1
+        longer = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0))).tolist()
+        for step in reversed(range(len(longer))):
+            active = slice(longer[step])
             at = starts[active] + step
-            symbol = (collection[active] << _SYMBOL_BITS | data[at]) + 1
-            row[active], position[active] = self._prepend(symbol, row[active], position[active])
+            row[active], position[active] = self._prepend(first_symbol[active] + data[at], row[active], position[active])
             # A strip reads into the next one only to get a running start.
             if step < _STRIP_BYTES:
                 pointers[at] = position[active]
         patterns = _Text(data, _bytes_left(np.diff(offsets)))
-        return patterns.common_prefixes(np.arange(len(data)), self._text, pointers, self.depth)
+        return patterns.common_prefixes(self._text, pointers, self.depth)
 
     def _prepend(self, symbol: np.ndarray, row: np.ndarray, position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the row and text position of a best match, those of a best match with `symbol` put in front.
 
         A row outside the runs of that symbol first jumps to the nearer end of one, whose position is sampled.
         """
-        run = np.searchsorted(self._serves_from, symbol * self._rows + row, "right") - 1
-        nearest = np.clip(row, self._first_row[run], self._last_row[run])
-        sample = np.where(row < nearest, self._first_sample[run], self._last_sample[run])
-        moved = np.where(row == nearest, position, sample) - 1
-        occurs = self._head[run] == symbol
-        return np.where(occurs, nearest + self._shift[run], row), np.where(occurs, moved, position)
+        run = self._serves_from.searchsorted(symbol << 32 | row, "right") - 1
+        head, first_row, last_row, first_sample, last_sample, shift = self._runs.take(run, axis=0).T
+        nearest = np.minimum(np.maximum(row, first_row), last_row)
+        sample = np.where(row < first_row, first_sample, np.where(row > last_row, last_sample, position))
+        occurs = head == symbol
+        return np.where(occurs, nearest + shift, row), np.where(occurs, sample - 1, position)
 
 
 class _Text:
@@ -106,8 +108,19 @@ class _Text:
     def words(self) -> np.ndarray:
         return eight_byte_words(self.data)
 
-    def common_prefixes(self, here: np.ndarray, other: _Text, there: np.ndarray, depth: int) -> np.ndarray:
-        """How many bytes agree from each pair of positions, up to `depth`, compared eight at a time."""
+    def common_prefixes(self, other: _Text, pointers: np.ndarray, depth: int) -> np.ndarray:
+        """For each position, how many bytes agree with those from its pointer into `other`, up to `depth`.
+
+        While pointers advance in step over equal bytes, each length is the next one plus 1. So only the last
+        position of such a stretch is measured.
+        """
+        in_step = (self.data == other.data[pointers]) & (self.left > 1) & (other.left[pointers] > 0)
+        in_step[:-1] &= pointers[1:] == pointers[:-1] + 1
+        lasts = np.flatnonzero(~in_step)
+        match_ends = np.repeat(lasts + self._measure(lasts, other, pointers[lasts], depth), np.diff(lasts, prepend=-1))
+        return np.minimum(match_ends - np.arange(len(pointers)), depth)
+
+    def _measure(self, here: np.ndarray, other: _Text, there: np.ndarray, depth: int) -> np.ndarray:
         common = np.minimum(np.minimum(self.left[here], other.left[there]), depth)
         undecided = np.arange(len(here))
         for done in range(0, depth, 8):

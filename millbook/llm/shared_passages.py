@@ -31,7 +31,7 @@ _HASHED_AT_ONCE = 1 << 16
 _HOME_MASK = 0x7FFFFFFF
 
 
-class _Stretches(NamedTuple):
+class Stretches(NamedTuple):
     """Runs of consecutive windows with one anchor: their text, first window, number of windows and anchor."""
 
     text: np.ndarray
@@ -65,6 +65,10 @@ class Routing:
             )
         )
 
+    def stretches(self, data: np.ndarray, offsets: np.ndarray) -> Stretches:
+        """The anchors of texts that lie end to end, each at least a window long."""
+        return Stretches(*map(np.concatenate, zip(*self._stretches(data, offsets), strict=True)))
+
     def _anchors(self, data: np.ndarray) -> np.ndarray:
         """The anchor of the window at each position that has one."""
         words, count = eight_byte_words(data), len(data) - self.anchor_bytes + 1
@@ -80,7 +84,7 @@ class Routing:
             hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
         return hashes
 
-    def _stretches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[_Stretches]:
+    def _stretches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[Stretches]:
         for part in portions(np.diff(offsets), _HASHED_AT_ONCE):
             bounds = offsets[part.start : part.stop + 1] - offsets[part.start]
             anchors = self._anchors(data[offsets[part.start] : offsets[part.stop]])
@@ -91,11 +95,11 @@ class Routing:
             text = np.repeat(np.arange(len(windows_end)), np.diff(np.searchsorted(cuts[:-1], bounds)))
             inside = np.flatnonzero(cuts[:-1] < windows_end[text])
             text, starts = text[inside], cuts[inside]
-            yield _Stretches(text + part.start, starts - bounds[text], cuts[inside + 1] - starts, anchors[starts])
+            yield Stretches(text + part.start, starts - bounds[text], cuts[inside + 1] - starts, anchors[starts])
 
     def _report(self, block: pa.Table, buckets: int) -> pa.Table:
         """One sighting per distinct anchor of the block, however often it occurs, packed by bucket."""
-        text, start, _, anchor = map(np.concatenate, zip(*self._stretches(*flat_bytes(block["text"])), strict=True))
+        text, start, _, anchor = self.stretches(*flat_bytes(block["text"]))
         doc_ids = block["doc_id"].to_numpy()
         places = (scramble(doc_ids).view(np.int64) ^ block["version"].to_numpy())[text] + start // self.home_bytes
         keys = _keys(anchor, buckets)
@@ -111,7 +115,7 @@ class Routing:
         sightings, sender = _unpacked(answers, "bucket")
         shared = pd.Index(sender.astype(np.uint64) << 32 | sightings >> 32)
         data, offsets = flat_bytes(block["text"])
-        text, start, windows, anchor = map(np.concatenate, zip(*self._stretches(data, offsets), strict=True))
+        text, start, windows, anchor = self.stretches(data, offsets)
         homes = np.append((sightings >> 1 & _HOME_MASK).astype(np.int64), -1)[shared.get_indexer(_keys(anchor, buckets))]
 
         firsts = runs(text, homes)[0]
