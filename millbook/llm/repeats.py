@@ -29,9 +29,8 @@ from pyspark.sql import functions as F
 from millbook.llm.arrays import changes, offsets_of, portions, ranges, runs, scramble
 from millbook.llm.run_index import RunLengthIndex
 from millbook.llm.shared_passages import Routing
-from millbook.llm.tasks import flat_bytes, prepare_cluster, whole_groups
+from millbook.llm.tasks import flat_bytes, prepare_cluster, settle, whole_groups
 from millbook.operators.joins import join_skewed
-from millbook.plans.scratch import materialize
 
 # A home with more distinct passages than this is routed again.
 CROWDED_HOME = 64
@@ -52,7 +51,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     fine = Routing(min_bytes, anchor_bytes=min_bytes, home_bytes=4 * min_bytes)
     spans = _repeated_spans(texts.where(F.col("doc_id").isNotNull()), [coarse, fine])
     per_text = spans.groupBy(*_TEXT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    marked = join_skewed(texts, materialize(per_text), _TEXT_KEY).select("doc_id", "text", "spans")
+    marked = join_skewed(texts, settle(per_text), _TEXT_KEY).select("doc_id", "text", "spans")
     return marked.mapInArrow(
         _cut_out, "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
     )
@@ -61,15 +60,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 def _repeated_spans(texts: DataFrame, routings: Sequence[Routing]) -> DataFrame:
     """Rows of (doc_id, version, start, end) that together cover all that the texts repeat from earlier ones."""
     routing, *finer = routings
-    passages = materialize(routing.passages(texts).withColumn("content", F.xxhash64("text")))
+    passages = settle(routing.passages(texts).withColumn("content", F.xxhash64("text")))
     holders = (F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    distinct = materialize(passages.groupBy("home", "content", "text").agg(*holders))
+    distinct = settle(passages.groupBy("home", "content", "text").agg(*holders))
     stand_ins = distinct.select(
         "home", F.explode(F.array_distinct(F.array("first", "last"))), "content", "text"
     ).toDF("home", "doc_id", "version", "text")
 
     if finer:
-        crowded = materialize(distinct.groupBy("home").count().where(F.col("count") > CROWDED_HOME).select("home"))
+        crowded = settle(distinct.groupBy("home").count().where(F.col("count") > CROWDED_HOME).select("home"))
         marks = _marks(join_skewed(stand_ins, crowded, "home", "left_anti"), routing)
         rerouted = join_skewed(stand_ins, crowded, "home", "left_semi").drop("home")
         marks = marks.unionByName(_repeated_spans(rerouted, finer))
@@ -78,7 +77,7 @@ def _repeated_spans(texts: DataFrame, routings: Sequence[Routing]) -> DataFrame:
 
     copies = join_skewed(passages.drop("text"), distinct.drop("text"), ["home", "content"], "inner")
     copies = copies.withColumn("stand_in", F.expr("IF(doc_id = first, first, last)"))
-    marks = materialize(marks.toDF("stand_in", "content", "mark_start", "mark_end"))
+    marks = settle(marks.toDF("stand_in", "content", "mark_start", "mark_end"))
     found = join_skewed(copies, marks, ["stand_in", "content"], "inner")
     return found.selectExpr(*_TEXT_KEY, "start + mark_start AS start", "start + mark_end AS end")
 

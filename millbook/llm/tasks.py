@@ -11,17 +11,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.llm.arrays import portions, runs
-from millbook.plans.scratch import scratch_path
+from millbook.plans.scratch import materialize, scratch_path
 from millbook.plans.session import split_hot_keys
 from millbook.sources.files import Location
 
 # Text that a task works on at once. Its working arrays take some dozens of times as much memory.
 SLICE_BYTES = 2 << 20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _supplied_applications: set[str] = set()
 
 
@@ -41,6 +43,17 @@ def prepare_cluster(spark: SparkSession) -> None:
     _supplied_applications.add(application)
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """`materialize`, and let Spark free the shuffle files at once. The written table makes them useless."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP)
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Slices of at most `limit` bytes of non-null texts. A text is never cut."""
     return portions(pc.binary_length(texts).to_numpy(), limit)
