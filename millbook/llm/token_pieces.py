@@ -9,28 +9,35 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from millbook.llm.arrays import offsets_of, ranges, segment_numbers
 from millbook.llm.corpus import whole_text
+from millbook.llm.merge_rounds import MergeTable
 from millbook.llm.tasks import cut_bytes, flat_bytes, prepare_cluster, text_slices
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 750_000
+# The texts that share one list of distinct words. The more they are, the less there is to tokenize.
+VOCABULARY_BYTES = 48 << 20
 
 _WORDS_PER_CALL = 256
+_MERGED_AT_ONCE = 1 << 16
+# Latin, Greek and Cyrillic letters, which every version of Unicode takes for letters.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The last byte but one of every white-space character beyond ASCII.
 _MAY_PRECEDE_SPACE_END = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
 
 class WordwiseTokenizer:
-    """Gives the ids that the tokenizer gives for whole texts, but asks it only once about each word.
+    """Gives the ids that the tokenizer gives for whole texts, but works out each distinct word only once.
 
     A byte-level tokenizer splits its input by a pattern before it merges anything. Texts are cut here only
     where that pattern is sure to split: where white space begins, and at a comma or full stop after a letter.
+    The pattern leaves a plain word whole, so those get the tokenizer's merges in bulk. It is asked about the rest.
     """
 
     def __init__(self, definition: str) -> None:
@@ -38,30 +45,56 @@ class WordwiseTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts end to end, and the offsets between the texts."""
-        data, text_offsets = flat_bytes(texts)
-        word_offsets = _word_offsets(data, text_offsets)
-        words = cut_bytes(data, word_offsets).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        ids, bounds = flat_bytes(encoded.take(words.indices))
-        return ids.view(ID_TYPE), bounds[np.searchsorted(word_offsets, text_offsets)] // ID_TYPE.itemsize
-
-    def _learn(self, words: list[bytes]) -> None:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            part = words[start : start + _WORDS_PER_CALL]
-            texts = [word.decode() for word in part]
-            (encoding,) = self._tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE)
-            bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(np.fromiter(map(len, part), int)))
-            bounds, content = (bounds * ID_TYPE.itemsize).tolist(), ids.tobytes()
-            self._known.update((word, content[a:b]) for word, a, b in zip(part, bounds, bounds[1:], strict=False))
+        pairs = _merge_pairs(json.loads(definition)["model"])
+        merges = {(vocabulary[left], vocabulary[right]): vocabulary[left + right] for left, right in pairs}
+        ranks = np.zeros_like(self._token_bytes)
+        ranks[list(merges.values())] = np.arange(len(merges))
+        self._merges = MergeTable(merges, ranks)
+        self._byte_ids = np.array([vocabulary[name] for name in _byte_names()])
+
+    def encode(self, slices: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each slice of texts, their ids end to end and the offsets between the texts."""
+        words, first_words = [], []
+        for data, text_offsets in map(flat_bytes, slices):
+            word_offsets = _word_offsets(data, text_offsets)
+            # An empty word at the end keeps a slice of empty texts from vanishing.
+            words.append(cut_bytes(data, np.append(word_offsets, len(data))))
+            first_words.append(np.searchsorted(word_offsets, text_offsets))
+        words = pa.chunked_array(words).dictionary_encode().chunks
+        distinct = words[-1].dictionary
+        plain = pc.match_substring_regex(distinct.cast(pa.large_string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        encoded = pa.concat_arrays([self._tokenize(distinct.filter(~plain)), *self._merged(distinct.filter(plain))])
+        encoded = encoded.take(np.where(plain, np.cumsum(plain) + np.sum(~plain), np.cumsum(~plain)) - 1)
+        for uses, firsts in zip(words, first_words, strict=True):
+            ids, bounds = flat_bytes(encoded.take(uses.indices))
+            yield ids.view(ID_TYPE), bounds[firsts] // ID_TYPE.itemsize
+
+    def _merged(self, words: pa.Array) -> Iterator[pa.Array]:
+        for part in text_slices(words, _MERGED_AT_ONCE):
+            data, offsets = flat_bytes(words[part])
+            ids, bounds = self._merges.apply(self._byte_ids[data], np.diff(offsets))
+            yield cut_bytes(ids.astype(ID_TYPE).view(np.uint8), bounds * ID_TYPE.itemsize)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. A token has as many bytes as its name has characters, which tells where words end."""
+        texts, parts = words.cast(pa.large_string()), []
+        for start in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+            parts.append(np.array(encoding.ids, ID_TYPE))
+        ids = np.concatenate(parts)
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1])
+        return cut_bytes(ids.view(np.uint8), bounds * ID_TYPE.itemsize)
+
+
+def _byte_names() -> list[str]:
+    """A printable byte is named by its Latin-1 character, and the others in turn by those from U+0100."""
+    unprintable = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+    return [chr(256 + unprintable.index(byte) if byte in unprintable else byte) for byte in range(256)]
+
+
+def _merge_pairs(model: dict) -> list[list[str]]:
+    return [pair.split(" ") if isinstance(pair, str) else pair for pair in model.get("merges", [])]
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -79,15 +112,18 @@ def read_byte_level_tokenizer(path: str) -> str:
     """The content of a tokenizer file. One that couldn't be applied word by word is refused."""
     definition = Path(path).read_text(encoding="utf-8")
     parts = json.loads(definition)
-    splitter = parts.get("pre_tokenizer") or {}
-    added = "".join(token["content"] for token in parts.get("added_tokens", []))
+    model, splitter, added = parts["model"], parts.get("pre_tokenizer") or {}, parts.get("added_tokens", [])
+    added_text, merged = "".join(token["content"] for token in added), list(map("".join, _merge_pairs(model)))
     if (
-        (splitter.get("type"), splitter.get("use_regex", True), splitter.get("add_prefix_space"))
-        != ("ByteLevel", True, False)
+        splitter.get("type") != "ByteLevel"
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
         or any(parts.get(step) for step in ("normalizer", "truncation", "padding"))
-        or any(token["lstrip"] or token["rstrip"] for token in parts.get("added_tokens", []))
-        or not added.isascii()
-        or set(added) & set(" \n,.")
+        or any(model.get(x) for x in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix"))
+        or not 0 < len(merged) == len(set(merged))
+        or any(token["lstrip"] or token["rstrip"] or token["content"].isalpha() for token in added)
+        or not added_text.isascii()
+        or set(added_text) & set(" \n,.")
     ):
         raise ValueError(f"{path} is not a plain byte-level tokenizer")
     return definition
@@ -108,9 +144,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
         tokenizer = None
         for batch in batches:
             tokenizer = tokenizer or WordwiseTokenizer(definition.value)
-            for part in text_slices(batch["text"]):
-                ids, offsets = tokenizer.encode(batch["text"][part])
-                yield _pieces(batch["doc_id"][part], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+            for rows in (batch[part] for part in text_slices(batch["text"], VOCABULARY_BYTES)):
+                slices = [rows[part] for part in text_slices(rows["text"])]
+                for own, (ids, offsets) in zip(slices, tokenizer.encode([own["text"] for own in slices]), strict=True):
+                    yield _pieces(own["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")

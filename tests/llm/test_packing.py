@@ -24,6 +24,7 @@ from tests.llm.samples import (
 )
 
 FRAGMENTS = [*" \n\t.,'sa1é!  　\u0085  \x1c", "  ", "the", "<|endoftext|>", "'ll"]
+FRAGMENTS += ["Straße", "λόγος", "мир", "×", "\xad", "aaaaa" * 250]
 texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=30).map("".join)
 
 
@@ -61,8 +62,9 @@ def count_gapless_sequences(rows, capacity):
 @given(batch=st.lists(texts, min_size=1, max_size=6))
 @settings(max_examples=500, deadline=None, database=None)
 def test_tokenizing_by_word_equals_tokenizing_whole_texts(wordwise, ids_of, batch):
-    ids, offsets = wordwise.encode(pa.array(batch))
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [ids_of(text) for text in batch]
+    encoded = wordwise.encode([pa.array(batch[:1]), pa.array([""]), pa.array(batch)])
+    found = [part.tolist() for ids, offsets in encoded for part in np.split(ids, offsets[1:-1])]
+    assert found == [ids_of(text) for text in (batch[0], "", *batch)]
 
 
 def test_a_tokenizer_of_another_kind_is_refused():
