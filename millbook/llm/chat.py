@@ -84,20 +84,24 @@ def loss_text(window: Column) -> Column:
 
 
 def _in_sections(rows: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Add each turn's `section`. Later sections also get `carried` copies of the turns they may have to repeat."""
+    """Add each turn's `section`. Later sections also get `carried` copies of the turns they may have to repeat.
+
+    The first of a section's `opening` turns is the first turn of the conversation.
+    """
     size = budget.section_turns
     lengths = rows.groupBy("conversation").agg(F.ceil(F.count("*") / size).alias("sections"))
     long = materialize(lengths.where("sections > 1"))
-    whole = join_skewed(rows, long, "conversation", "left_anti").selectExpr("*", "0L AS section", "false AS carried")
+    whole = join_skewed(rows, long, "conversation", "left_anti")
+    whole = whole.selectExpr("*", "0L AS section", "false AS carried", "true AS opening")
     if long.isEmpty():
-        return whole.withColumn("opening", F.lit(True))
+        return whole
 
     numbered = join_skewed(rows, long, "conversation", "inner").withColumn("one", F.lit(1))
     numbered = total_before(numbered, ["conversation"], _TURN_ORDER, "one", "place")
     last_needed = f"IF(place = 0 AND role = 'system', sections, (place + {budget.history_turns}) DIV {size})"
-    copies = numbered.selectExpr("*", f"explode(sequence(place DIV {size}, least({last_needed}, sections - 1))) section")
-    divided = copies.selectExpr(*rows.columns, "section", f"section > place DIV {size} AS carried", "place = 0 AS opening")
-    return whole.withColumn("opening", F.lit(True)).unionByName(divided)
+    sections = f"explode(sequence(place DIV {size}, least({last_needed}, sections - 1))) AS section"
+    flags = (f"section > place DIV {size} AS carried", "place = 0 AS opening")
+    return whole.unionByName(numbered.selectExpr("*", sections).selectExpr(*rows.columns, "section", *flags))
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
@@ -162,7 +166,8 @@ def _window(span: Column, budget: WindowBudget) -> Column:
     # The system turn takes the place before the context.
     places = F.sequence(span["context"] - F.col("system"), span["stop"] - 1)
     places = F.transform(places, lambda place: F.when(place >= span["context"], place).otherwise(0))
-    parts = F.transform(places, lambda at: F.concat(F.get("turns", at).header, F.get("turns", at).body, F.lit(TURN_END)))
+    turns = F.transform(places, lambda place: F.get("turns", place))
+    parts = F.transform(turns, lambda turn: F.concat(turn["header"], turn["body"], F.lit(TURN_END)))
     nothing = F.struct(F.lit(0).alias("length"), F.array().cast("array<struct<start: int, end: int>>").alias("spans"))
     n_tokens = _window_tokens(span["context"], span["stop"])
     return F.struct(

@@ -65,7 +65,7 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and the offset in it for each length. Lengths outside 1 to `capacity` get sequence -1."""
     sequence, offset = np.full(len(lengths), -1), np.zeros(len(lengths), np.int64)
     order = np.argsort(lengths, kind="stable")
-    values, firsts, counts = (part.tolist() for part in np.unique(lengths[order], return_index=True, return_counts=True))
+    values, firsts, counts = map(np.ndarray.tolist, np.unique(lengths[order], return_index=True, return_counts=True))
     unplaced = dict(zip(values, firsts, strict=True))
     available = {value: count for value, count in zip(values[::-1], counts[::-1], strict=True) if 0 < value <= capacity}
     opened = 0

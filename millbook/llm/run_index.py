@@ -43,7 +43,8 @@ class RunLengthIndex:
         # The last-to-first mapping moves all rows of a run by the same distance.
         shift = offsets_of(run_lengths)[:-1] - first_row
         # Side by side, all that a step needs of a run comes with one memory access.
-        self._runs = np.stack((head, first_row, last_row, suffixes[first_row], suffixes[last_row], shift), 1, dtype="i4")
+        samples = suffixes[first_row], suffixes[last_row]
+        self._runs = np.stack((head, first_row, last_row, *samples, shift), axis=1, dtype=np.int32)
 
         # From a row between two runs of a symbol, the longer match lies on its side of the least common prefix.
         row_above = np.zeros_like(suffixes)
@@ -78,7 +79,8 @@ class RunLengthIndex:
         for step in reversed(range(len(longer))):
             active = slice(longer[step])
             at = starts[active] + step
-            row[active], position[active] = self._prepend(first_symbol[active] + data[at], row[active], position[active])
+            symbol = first_symbol[active] + data[at]
+            row[active], position[active] = self._prepend(symbol, row[active], position[active])
             # A strip reads into the next one only to get a running start.
             if step < _STRIP_BYTES:
                 pointers[at] = position[active]
@@ -127,7 +129,8 @@ class _Text:
             difference = self.words[here + done] ^ other.words[there + done]
             differing = np.flatnonzero(difference)
             bits, decided = difference[differing], undecided[differing]
-            common[decided] = np.minimum(common[decided], done + (np.bitwise_count(~bits & (bits - 1)) >> 3).astype(int))
+            equal_bytes = np.bitwise_count(~bits & (bits - 1)).astype(int) // 8
+            common[decided] = np.minimum(common[decided], done + equal_bytes)
             going_on = np.flatnonzero((difference == 0) & (common[undecided] > done + 8))
             undecided, here, there = undecided[going_on], here[going_on], there[going_on]
         return common

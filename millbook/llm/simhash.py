@@ -75,7 +75,9 @@ class SimHash:
             "pmod(hash(fingerprint), coalesce(stripes, 1)) AS stripe",
             "explode(sequence(0, coalesce(stripes, 1) - 1)) AS other",
         )
-        tiles = striped.selectExpr("xxhash64(bucket, least(stripe, other), greatest(stripe, other)) AS tile", "fingerprint")
+        # A tile holds two stripes of its bucket, so any two fingerprints of the bucket share one.
+        tile = "xxhash64(bucket, least(stripe, other), greatest(stripe, other)) AS tile"
+        tiles = striped.selectExpr(tile, "fingerprint")
         in_order = tiles.repartition("tile").sortWithinPartitions("tile", "fingerprint")
         return in_order.mapInArrow(self._spanning_links, "node long, parent long")
 

@@ -28,7 +28,8 @@ def test_letters_are_nearly_orthogonal():
 
 def test_odd_rows_and_ties(spark):
     # Made-up languages: two of them are the same, and one has no letters.
-    lessons = [("kala mila", "zz"), ("kala mila", "aa"), ("vrog drov", "mm"), ("123", "00"), ("vrog", None), (None, "nn")]
+    lessons = [("kala mila", "zz"), ("kala mila", "aa"), ("vrog drov", "mm"), ("123", "00")]
+    lessons += [("vrog", None), (None, "nn")]
     prototypes = learn_prototypes(spark.createDataFrame(lessons, "text string, lang string"))
     assert prototypes.languages == ("aa", "mm", "zz")
     rows = [(1, "KALA mila"), (1, "KALA mila"), (None, "drov"), (2, None), (3, "4 %"), (4, "mila " + "vrog " * 600_000)]

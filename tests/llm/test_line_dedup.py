@@ -54,7 +54,8 @@ def test_a_common_footer_stays_but_a_large_group_of_copies_goes(spark):
 
 def test_odd_rows_and_columns(spark):
     long = "\n".join(f"line {number} of a very long text" for number in range(30_000))
-    rows = [(1, A), (1, A), (1, f"{A}\n{B}"), (None, A), (2, None), (3, ""), (4, B), (4, B), (5, long), (6, long + "\nx")]
+    rows = [(1, A), (1, A), (1, f"{A}\n{B}"), (None, A), (2, None), (3, ""), (4, B), (4, B)]
+    rows += [(5, long), (6, long + "\nx")]
     table = with_clashing_columns(documents(spark, rows)).withColumn("n_chars", F.length("text").cast("long"))
     result = remove_copied_lines(table)
     found = result.collect()

@@ -78,7 +78,8 @@ def test_near_copies_crowded_passages_and_odd_rows(spark, size):
     texts += [long, long[1000:150_000] + " end"]
     rng.shuffle(texts)
     twins = prose(rng, 40)
-    rows = [*enumerate(texts), (None, licence), (-5, twins), (-5, twins), (-5, twins + "!"), (2**62, twins)] + [(7, twins)] * 2
+    rows = [*enumerate(texts), (None, licence), (-5, twins), (-5, twins), (-5, twins + "!"), (2**62, twins)]
+    rows += [(7, twins)] * 2
     assert_like_brute_force(with_clashing_columns(documents(spark, rows)), rows, size)
 
 
