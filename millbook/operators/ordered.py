@@ -16,27 +16,39 @@ from millbook.operators.joins import join_skewed
 from millbook.plans.scratch import materialize
 
 Order = Sequence[Column | str]
-_WORK_COLUMNS = ("_group", "_range", "_amount", "_earlier")
+_RANGE = ("_group", "_range")
+_WORK_COLUMNS = (*_RANGE, "_amount", "_earlier")
 
 
 def _sum_before(window: WindowSpec) -> Column:
     return F.coalesce(F.sum("_amount").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, amount: Column) -> tuple[DataFrame, WindowSpec]:
-    """The rows with `_earlier`, their group's total in earlier ranges, and the window over one range."""
-    ranged = rows.repartitionByRange(*keys, *order).withColumns({"_range": F.spark_partition_id(), "_amount": amount})
+def _ranged(rows: DataFrame, keys: Sequence[str], order: Order) -> tuple[DataFrame, WindowSpec, WindowSpec]:
+    """The rows with `_group` and `_range`, the window over one range, and that over a group's ranges."""
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so they are fixed on disk before two readers depend on them.
     # As a struct, a group joins even where its keys are null.
     ranged = materialize(ranged.withColumn("_group", F.struct(*keys) if keys else F.lit(0)))
-    across_ranges = Window.partitionBy("_group").orderBy("_range")
-    earlier = (
-        ranged.groupBy("_group", "_range")
-        .agg(F.sum("_amount").alias("_amount"))
-        .select("_group", "_range", _sum_before(across_ranges).alias("_earlier"))
-    )
-    one_range = Window.partitionBy("_group", "_range").orderBy(*order)
-    return join_skewed(ranged, earlier, ["_group", "_range"], "inner"), one_range
+    return ranged, Window.partitionBy(*_RANGE).orderBy(*order), Window.partitionBy("_group").orderBy("_range")
+
+
+def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Order, amount: Column) -> tuple[DataFrame, WindowSpec]:
+    """The rows with `_earlier`, their group's total in earlier ranges, and the window over one range."""
+    ranged, one_range, across_ranges = _ranged(rows.withColumn("_amount", amount), keys, order)
+    totals = ranged.groupBy(*_RANGE).agg(F.sum("_amount").alias("_amount"))
+    earlier = totals.select(*_RANGE, _sum_before(across_ranges).alias("_earlier"))
+    return join_skewed(ranged, earlier, _RANGE, "inner"), one_range
+
+
+def greatest_so_far(rows: DataFrame, keys: Sequence[str], order: Order, names: Sequence[str]) -> DataFrame:
+    """Replace each named column by its greatest value in the same group, up to and including the row."""
+    ranged, one_range, across_ranges = _ranged(rows, keys, order)
+    before, so_far = (w.rowsBetween(Window.unboundedPreceding, end) for w, end in ((across_ranges, -1), (one_range, 0)))
+    greatest = ranged.groupBy(*_RANGE).agg(*(F.max(name).alias(name) for name in names))
+    earlier = greatest.select(*_RANGE, F.struct(*(F.max(n).over(before).alias(n) for n in names)).alias("_earlier"))
+    replaced = {name: F.greatest(F.col("_earlier")[name], F.max(name).over(so_far)) for name in names}
+    return join_skewed(ranged, earlier, _RANGE, "inner").withColumns(replaced).drop(*_WORK_COLUMNS)
 
 
 def total_before(rows: DataFrame, keys: Sequence[str], order: Order, amount: str, name: str) -> DataFrame:
