@@ -1,7 +1,23 @@
 """Kinds of accounting lines, as SQL conditions. Each stock line is balanced by an offset line."""
 
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+
+from millbook.operators.joins import join_skewed
+
 PROCESS_STOCK_LINE = "(costing = 'PROCESS' AND valuation_type = 'STD' AND line_type = 'INV')"
 DISCRETE_STOCK_LINE = "(costing = 'DISCRETE' AND line_type <> '2')"
 STOCK_LINE = f"({PROCESS_STOCK_LINE} OR {DISCRETE_STOCK_LINE})"
 
 FINAL_JOURNAL = "journal_status = 'F'"
+
+
+def lines_of_txns(lines: DataFrame, txns: DataFrame, **measures: Column) -> DataFrame:
+    """`txn_id` and the measures of the lines that belong to these transactions.
+
+    Accounting lines are the largest table, so they are narrowed and restricted before anything is added up.
+    An inner join keeps the narrowing below the shuffle, and repeats no line because `txn_id` is unique.
+    """
+    narrow = lines.select("txn_id", *(measure.alias(name) for name, measure in measures.items()))
+    return join_skewed(narrow, txns.select("txn_id"), "txn_id", "inner")

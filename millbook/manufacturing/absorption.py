@@ -39,12 +39,10 @@ CSV_FIELDS = ("org_code", "item_form", "item_number", "description", "batch_id",
 # lines by cost element, with the opposite sign.
 _PROCESS_LINE = "valuation_type = 'STD' AND line_type = 'IVA' AND cost_class IN ('RES_COST', 'RES_OH', 'YIELD_RES')"
 _DISCRETE_LINE = f"{DISCRETE_STOCK_LINE} AND element_id IN (3, 5)"
-_EARNED_AS = f"""
-    CASE WHEN process_enabled = 'Y' AND {_PROCESS_LINE}
-         THEN CASE cost_class WHEN 'RES_COST' THEN 'labor' WHEN 'RES_OH' THEN 'overhead' ELSE 'yield_loss' END
-         WHEN process_enabled = 'N' AND {_DISCRETE_LINE}
-         THEN IF(element_id = 3, 'labor', 'overhead')
-    END"""
+_PROCESS_EARNS = f"""
+    IF({_PROCESS_LINE},
+       CASE cost_class WHEN 'RES_COST' THEN 'labor' WHEN 'RES_OH' THEN 'overhead' ELSE 'yield_loss' END, NULL)"""
+_DISCRETE_EARNS = f"IF({_DISCRETE_LINE}, IF(element_id = 3, 'labor', 'overhead'), NULL)"
 
 # An amount that is booked must not net to zero. Labor must be booked, and in a process org overhead too.
 _QUALIFIES = """
@@ -71,35 +69,38 @@ def earned_costs(
         .select(*ITEM_ORG, "org_code", "item_form", "item_number", "description")
     )
     txns = batch_txns(tables, "WIP ISSUE", "WIP COMP").where(on_days("txn_ts", date_from, date_to))
-    earning = setup.with_org(txns, "process_enabled").join(_earned_per_txn(tables), ["txn_id", "process_enabled"])
+    orgs = setup.orgs.where(equal_to(legal_entity=legal_entity, org_code=org)).select("org_id", "process_enabled")
+    txns = setup.attach(txns, orgs, "org_id", "inner")
+    if item is not None:
+        txns = join_skewed(txns, items, ITEM_ORG, "left_semi")
     return (
-        join_skewed(earning, items, ITEM_ORG, "inner")
+        join_skewed(_with_earned_amounts(txns, tables.acct_lines), items, ITEM_ORG, "inner")
         .withColumns({name: F.expr(f"CAST(coalesce({name}, 0) AS decimal(38,6))") for name in _ACCOUNT_OF})
         .selectExpr("*", "labor + overhead AS total_loh", "labor + overhead + yield_loss AS total_earned")
         .select("txn_id", "org_code", "item_form", "item_number", "description", "batch_id", "quantity", *_FIGURES)
     )
 
 
-def _earned_per_txn(tables: Tables) -> DataFrame:
-    """The qualifying amounts of each transaction, for each costing method (`process_enabled`) that has any."""
-    lines = (
-        tables.acct_lines.where(f"({_PROCESS_LINE}) OR ({_DISCRETE_LINE})")
-        .withColumn("process_enabled", F.expr("explode(array('Y', 'N'))"))
-        .withColumn("earned_as", F.expr(_EARNED_AS))
-        .where("earned_as IS NOT NULL")
-        .select(
-            "txn_id",
-            "process_enabled",
-            "earned_as",
-            F.expr("IF(process_enabled = 'Y', base_value, -base_value) AS amount"),
-            account_text().alias("account"),
-        )
+def _with_earned_amounts(txns: DataFrame, acct_lines: DataFrame) -> DataFrame:
+    """The transactions whose amounts qualify under their org's costing method, with those amounts."""
+    txns = txns.select("txn_id", *ITEM_ORG, "batch_id", "quantity", "process_enabled")
+    candidates = acct_lines.where(f"({_PROCESS_LINE}) OR ({_DISCRETE_LINE})").select(
+        "txn_id",
+        "base_value",
+        F.expr(f"{_PROCESS_EARNS} AS in_process"),
+        F.expr(f"{_DISCRETE_EARNS} AS in_discrete"),
+        account_text().alias("account"),
+    )
+    lines = join_skewed(candidates, txns, "txn_id", "inner").selectExpr(
+        "*",
+        "CASE process_enabled WHEN 'Y' THEN in_process WHEN 'N' THEN in_discrete END AS earned_as",
+        "IF(process_enabled = 'Y', base_value, -base_value) AS amount",
     )
     measures = []
     for name, account in _ACCOUNT_OF.items():
         measures.append(F.expr(f"sum(IF(earned_as = '{name}', amount, NULL)) AS {name}"))
         measures.append(F.expr(f"min(IF(earned_as = '{name}', account, NULL)) AS {account}"))
-    return lines.groupBy("txn_id", "process_enabled").agg(*measures).where(_QUALIFIES)
+    return lines.groupBy(*txns.columns).agg(*measures).where(_QUALIFIES)
 
 
 def earned_totals(earned: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millbook.accounting.lines import DISCRETE_STOCK_LINE, FINAL_JOURNAL, PROCESS_STOCK_LINE, STOCK_LINE
+from millbook.accounting.lines import DISCRETE_STOCK_LINE, FINAL_JOURNAL, PROCESS_STOCK_LINE, STOCK_LINE, lines_of_txns
 from millbook.costing.unit_costs import ITEM_ORG, with_unit_cost
 from millbook.functions.accounts import account_text
 from millbook.functions.filters import equal_to, on_days
@@ -79,26 +79,25 @@ def wip_activity(tables: Tables, yields: DataFrame) -> DataFrame:
     on_wip_account = F.expr(f"{FINAL_JOURNAL} AND accounting_class IN ('IVA', 'OFFSET')") & (
         F.col("account.segment4") == tables.settings.batch_wip_account
     )
-    process_value = f"abs(sum(IF({PROCESS_STOCK_LINE}, base_value, NULL)))"
-    discrete_value = f"sum(IF({DISCRETE_STOCK_LINE}, abs(base_value), NULL))"
+    measures = {
+        "process_value": F.expr(f"IF({PROCESS_STOCK_LINE}, base_value, NULL)"),
+        "discrete_value": F.expr(f"IF({DISCRETE_STOCK_LINE}, abs(base_value), NULL)"),
+        "account": F.when(on_wip_account, account_text()),
+    }
+    moves = batch_txns(tables, "WIP ISSUE", "WIP COMP")
+    moves = join_skewed(moves, yields.select("batch_id").distinct(), "batch_id", "left_semi")
     booked = (
-        tables.acct_lines.where(STOCK_LINE)
-        .groupBy("txn_id")
-        .agg(F.expr(f"coalesce({process_value}, 0) + coalesce({discrete_value}, 0) AS booked_value"))
-    )
-    accounts = (
-        tables.acct_lines.where(on_wip_account)
-        .select("txn_id", account_text().alias("account"))
+        lines_of_txns(tables.acct_lines.where(F.expr(STOCK_LINE) | on_wip_account), moves, **measures)
         .groupBy("txn_id")
-        .agg(F.expr("min(account) AS wip_account"))
+        .agg(
+            F.expr("coalesce(abs(sum(process_value)), 0) + coalesce(sum(discrete_value), 0) AS booked_value"),
+            F.expr("min(account) AS wip_account"),
+        )
     )
-    moves = batch_txns(tables, "WIP ISSUE", "WIP COMP")
-    moves = join_skewed(moves, yields.select("batch_id").distinct(), "batch_id", "left_semi")
     amount = "IF(txn_class = 'WIP ISSUE', coalesce(booked_value, 0), -abs(quantity * unit_cost))"
     return (
         join_skewed(moves, yields.select(*PRODUCT, "unit_cost"), PRODUCT)
         .join(booked, "txn_id", "left")
-        .join(accounts, "txn_id", "left")
         .withColumn("amount", F.expr(f"CAST({amount} AS decimal(38,9))"))
         .select(*ACTIVITY_COLUMNS, "txn_ts", "type_code", "org_id", "producing_org", "uom")
     )
@@ -181,7 +180,8 @@ def unsigned_batches(tables: Tables, run_date: date) -> DataFrame:
     """The batches that moved stock but were never signed off, with the value tied up in them."""
     signed = batch_txns(tables, "BATCH COMP").select("batch_id").distinct()
     moves = join_skewed(batch_txns(tables, "WIP ISSUE", "WIP COMP"), signed, "batch_id", "left_anti")
-    values = tables.acct_lines.where(STOCK_LINE).groupBy("txn_id").agg(total("base_value", 6).alias("stock_value"))
+    lines = lines_of_txns(tables.acct_lines.where(STOCK_LINE), moves, base_value=F.col("base_value"))
+    values = lines.groupBy("txn_id").agg(total("base_value", 6).alias("stock_value"))
     return (
         moves.join(values, "txn_id", "left")
         .groupBy("batch_id")

@@ -11,6 +11,7 @@ from millbook.functions.money import total
 from millbook.operators.joins import join_skewed
 from millbook.operators.merge import stack
 from millbook.plans.scratch import materialize
+from millbook.sources.exports import write_apart
 from millbook.sources.tables import Tables
 from millbook.stock.layers import MOVES_GOODS
 
@@ -19,6 +20,7 @@ LOT = ("item_id", "lot")
 _HELD = "txn_class = 'QUALITY HOLD'"
 _ISSUED = "txn_class = 'WIP ISSUE' AND quantity < 0 AND batch_id IS NOT NULL"
 _MADE = "txn_class = 'WIP COMP' AND quantity > 0 AND batch_id IS NOT NULL"
+_IS_LOT = "batch_id IS NULL"
 
 # After this many hops, the lots found so far are rewritten as one table to keep the plan small.
 _HOPS_PER_MERGE = 16
@@ -28,25 +30,30 @@ def affected_lots(tables: Tables) -> DataFrame:
     """Every lot that is held or was made from a held lot, with `hops`, the fewest batches in between.
 
     A breadth-first search goes from lots to the batches they were issued to, and on to the lots that
-    those put out, so a batch's inputs and outputs are never paired. It ends when a hop finds no new lot.
+    those put out, so a batch's inputs and outputs are never paired. Each link is kept once, issues apart from
+    outputs, and no batch is visited twice. The search ends when a hop finds no new lot.
     """
     of_lots = tables.material_txns.where("lot IS NOT NULL")
     moves = tables.setup.of_class(of_lots, "QUALITY HOLD", "WIP ISSUE", "WIP COMP")
-    links = materialize(moves.where(f"({_HELD}) OR ({_ISSUED}) OR ({_MADE})").select("txn_class", "batch_id", *LOT))
+    links = moves.where(f"({_HELD}) OR ({_ISSUED}) OR ({_MADE})").select("batch_id", *LOT, "txn_class")
+    links = write_apart(links.distinct(), None, by="txn_class")
     issues, outputs = links.where("txn_class = 'WIP ISSUE'"), links.where("txn_class = 'WIP COMP'")
-    reached = links.where(_HELD).select(*LOT).distinct()
+    # A row of `reached` names either a lot or a batch, and one table of both keeps it to one write per hop.
+    reached = links.where(_HELD).selectExpr(*LOT, "string(NULL) AS batch_id").distinct()
     found: list[DataFrame] = []
     for hops in count():
-        frontier = materialize(reached.withColumn("hops", F.lit(hops)))
-        found.append(frontier)
+        found.append(materialize(reached.withColumn("hops", F.lit(hops))))
+        frontier = found[-1].where(_IS_LOT)
         if frontier.isEmpty():
             break
         if len(found) > _HOPS_PER_MERGE:
             found = [materialize(stack(found))]
-        batches = join_skewed(issues, frontier, LOT, "left_semi").select("batch_id").distinct()
+        visited = stack(found)
+        batches = join_skewed(issues, frontier.select(*LOT), LOT, "left_semi").select("batch_id").distinct()
+        batches = batches.join(visited.select("batch_id"), "batch_id", "left_anti")
         made = join_skewed(outputs, batches, "batch_id", "left_semi").select(*LOT).distinct()
-        reached = made.join(stack(found), list(LOT), "left_anti")
-    return stack(found)
+        reached = stack([made.join(visited.select(*LOT), list(LOT), "left_anti"), batches])
+    return stack(found).where(_IS_LOT).drop("batch_id")
 
 
 def with_stock_on_hand(lots: DataFrame, txns: DataFrame) -> DataFrame:
