@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from millbook.accounting.close import close_summary
-from millbook.accounting.periods import opening_report, plan_opening, with_period_opened
+from millbook.accounting.periods import opening_report, openings, plan_opening
+from millbook.sources.overlays import OPENED_PERIODS
 from millbook.sources.store import Run
 
 OPENINGS = "period_openings"
@@ -17,12 +18,12 @@ CLOSE_SUMMARY = "period_close_summary"
 def open_period(run: Run, *, period: str) -> None:
     """Open the named inventory period in every process org that is ready for it."""
     plan = plan_opening(run.tables, period)
-    run.replace("orgs", with_period_opened(plan).select(*run.tables.orgs.columns))
+    OPENED_PERIODS.upsert(run, openings(plan))
     run.append(OPENINGS, run.stamp(opening_report(plan).withColumn("period_code", F.lit(period))))
     run.count(plan, opened="action = 'OPENED'", not_ready="action = 'NOT_READY'", unchanged="action = 'UNCHANGED'")
 
 
 def summarize_close(run: Run, *, month: str, sign_offs_from: date | None = None) -> None:
     """Write the month-end pack under its month. A rerun replaces that month and keeps the others."""
-    summary = close_summary(run.tables, month, sign_offs_from)
+    summary = close_summary(run.tables, run.period(month), sign_offs_from)
     run.replace(CLOSE_SUMMARY, summary.withColumn("month", F.lit(month)), scope=month)

@@ -45,9 +45,6 @@ def opening_report(plan: DataFrame) -> DataFrame:
     )
 
 
-def with_period_opened(plan: DataFrame) -> DataFrame:
-    """The orgs with the period added where it was opened, to close on its end date."""
-    opened = """
-        array_append(filter(org_periods, p -> NOT p.period_code <=> wanted),
-                     struct(wanted AS period_code, 'Open' AS status, end_date AS scheduled_close))"""
-    return plan.withColumn("org_periods", F.expr(f"IF(action = 'OPENED', {opened}, org_periods)"))
+def openings(plan: DataFrame) -> DataFrame:
+    """The period in each org where it is opened, to close on its end date."""
+    return plan.where("action = 'OPENED'").selectExpr("org_id", "wanted AS period_code", "end_date AS scheduled_close")

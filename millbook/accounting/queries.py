@@ -10,32 +10,32 @@ from pyspark.sql import functions as F
 from millbook.accounting import jobs
 from millbook.accounting.attributes import listed_supplier_flags, revaluation_accounts, txn_attributes
 from millbook.accounting.ledger import journal_reconciliation, wip_entries
-from millbook.accounting.values import VALUE_SORTS, value_percentiles, values_by_element
+from millbook.accounting.values import VALUE_DETAILS, VALUE_SORTS, value_percentiles, values_by_element
 from millbook.operators.ordered import chosen_order
 from millbook.settings import BOOKS_DATE, BOOKS_PERIOD, SIGN_OFFS_FROM
 from millbook.sources.exports import write_report
 from millbook.sources.store import AUDIT_COLUMNS, Store
-from millbook.sources.tables import Tables
+from millbook.sources.tables import Data, Tables
 
 
-def txn_accounting_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def txn_accounting_attributes(spark: SparkSession, data: Data) -> DataFrame:
     """Derive for every stock movement the attributes by which accounting rules choose its accounts."""
-    return txn_attributes(Tables(spark, data_dir))
+    return txn_attributes(Tables.of(spark, data))
 
 
-def revaluation_account(spark: SparkSession, data_dir: str) -> DataFrame:
+def revaluation_account(spark: SparkSession, data: Data) -> DataFrame:
     """Find the one stock account that each process-costed transaction revalues."""
-    return revaluation_accounts(Tables(spark, data_dir))
+    return revaluation_accounts(Tables.of(spark, data))
 
 
-def listed_supplier_flag(spark: SparkSession, data_dir: str, *, run_date: date = BOOKS_DATE) -> DataFrame:
+def listed_supplier_flag(spark: SparkSession, data: Data, *, run_date: date = BOOKS_DATE) -> DataFrame:
     """Flag stock movements that come from a supplier on the special-accounting list at their date."""
-    return listed_supplier_flags(Tables(spark, data_dir), run_date)
+    return listed_supplier_flags(Tables.of(spark, data), run_date)
 
 
 def transaction_variance(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     date_from: date | None = None,
     date_to: date | None = None,
@@ -52,44 +52,44 @@ def transaction_variance(
     """The value of every stock movement by cost element, under both costing methods."""
     asked = dict(date_from=date_from, date_to=date_to, batch=batch, lot=lot, txn_type=txn_type, item=item)
     asked |= dict(org=org, operating_unit=operating_unit, legal_entity=legal_entity)
-    report = values_by_element(Tables(spark, data_dir), **asked)
-    return write_report(report, output, chosen_order(VALUE_SORTS, sort_by), asked).drop("operating_unit")
+    report = values_by_element(Tables.of(spark, data), **asked)
+    return write_report(report, output, chosen_order(VALUE_SORTS, sort_by), asked).drop(*VALUE_DETAILS)
 
 
-def approx_txn_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_txn_value_percentiles(spark: SparkSession, data: Data) -> DataFrame:
     """Approximate typical and extreme movement values per org and type, to set review thresholds."""
-    return value_percentiles(Tables(spark, data_dir))
+    return value_percentiles(Tables.of(spark, data))
 
 
 def wip_ledger_entries(
-    spark: SparkSession, data_dir: str, *, month: str = "MAY-24", output: str | None = None
+    spark: SparkSession, data: Data, *, month: str = "MAY-24", output: str | None = None
 ) -> DataFrame:
     """Ledger debits and credits on work-in-process accounts for the batches signed off in one month."""
     order = ["account", F.asc_nulls_last(F.to_date("accounting_month", "MMM-yy"))]
-    return write_report(wip_entries(Tables(spark, data_dir), month), output, order, {"month": month})
+    return write_report(wip_entries(Tables.of(spark, data), month), output, order, {"month": month})
 
 
-def subledger_journal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def subledger_journal_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Explain by org and period how much stock value has reached the ledger, and why the rest has not."""
-    return journal_reconciliation(Tables(spark, data_dir))
+    return journal_reconciliation(Tables.of(spark, data))
 
 
-def open_periods(spark: SparkSession, data_dir: str, *, period: str = "JUL-24", output: str | None = None) -> DataFrame:
+def open_periods(spark: SparkSession, data: Data, *, period: str = "JUL-24", output: str | None = None) -> DataFrame:
     """Open an inventory period in every process org that is ready for it; return what happened in each."""
     store = Store(spark, output)
-    result = store.execute(jobs.open_period, Tables(spark, data_dir), period=period)
+    result = store.execute(jobs.open_period, Tables.of(spark, data), period=period)
     return store.read(jobs.OPENINGS, written_by=result).drop("period_code", *AUDIT_COLUMNS)
 
 
 def period_close_summary(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     month: str = BOOKS_PERIOD,
     sign_offs_from: date | None = SIGN_OFFS_FROM,
     output: str | None = None,
 ) -> DataFrame:
     """Stock value, batch variances, purchase variance and unposted rejects side by side for each org."""
-    tables, store = Tables(spark, data_dir), Store(spark, output)
+    tables, store = Tables.of(spark, data), Store(spark, output)
     result = store.execute(jobs.summarize_close, tables, month=month, sign_offs_from=sign_offs_from)
     return store.read(jobs.CLOSE_SUMMARY, written_by=result).drop("month")

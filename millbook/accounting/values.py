@@ -11,6 +11,7 @@ from millbook.accounting.lines import STOCK_LINE
 from millbook.costing.unit_costs import ITEM_ORG
 from millbook.functions.filters import equal_to, on_days
 from millbook.operators.joins import join_skewed
+from millbook.plans.scratch import materialize
 from millbook.sources.tables import Tables
 
 VALUE_SORTS = {
@@ -22,6 +23,9 @@ VALUE_SORTS = {
     "org": ("org_code", "line_id"),
 }
 
+# What the written report adds for its readers.
+VALUE_DETAILS = ("operating_unit", "uom", "item_type", "reason_code", "batch_size")
+
 _COST_ELEMENT = """
     CASE WHEN element_id = 1 THEN 'Material'
          WHEN element_id = 3 THEN 'Resource'
@@ -57,11 +61,11 @@ def values_by_element(
     )
     costed = tables.item_costs.selectExpr(*ITEM_ORG, "cost_kind AS costing")
     costed = setup.attach(costed, methods, ["org_id", "costing"], "left_semi").distinct()
-    items = tables.org_items.where(equal_to(item_number=item)).select(*ITEM_ORG, "item_number")
+    items = tables.org_items.where(equal_to(item_number=item)).select(*ITEM_ORG, "item_number", "item_type")
     types = (
         setup.codes("TXN_TYPE")
         .where(equal_to(description=txn_type))
-        .selectExpr("code AS type_code", "description AS type_name", "upper(description) AS direction")
+        .selectExpr("code AS type_code", "description AS type_name", "reason_code", "upper(description) AS direction")
     )
     txns = tables.material_txns.where(on_days("txn_ts", date_from, date_to) & equal_to(batch_id=batch, lot=lot))
     txns = join_skewed(txns, items.join(costed, list(ITEM_ORG)), ITEM_ORG, "inner")
@@ -73,7 +77,6 @@ def values_by_element(
         "txn_id",
         "txn_ts",
         "legal_entity",
-        "operating_unit",
         "org_code",
         "item_number",
         "type_name",
@@ -83,22 +86,27 @@ def values_by_element(
         f"{_COST_ELEMENT} AS cost_element",
         "quantity",
         f"{_SIGNED_VALUE} AS total_value",
+        *VALUE_DETAILS,
     )
 
 
 def value_percentiles(tables: Tables, accuracy: int = 1000) -> DataFrame:
     """Median and upper percentiles of the absolute value of transactions, per org and type.
 
-    Each is a value that occurs (to 15 digits), at a rank off by at most the group's size over `accuracy`.
+    Each is a value that occurs, at a rank off by at most the group's size over `accuracy`. The sketch works in
+    doubles, so each estimate is looked up among the group's decimals again.
     """
     values = (
         tables.acct_lines.where(f"{STOCK_LINE} AND base_value IS NOT NULL")
         .groupBy("txn_id")
         .agg(F.expr("CAST(abs(sum(base_value)) AS decimal(38,6)) AS txn_value"))
     )
-    sketch = F.percentile_approx("txn_value", list(_PERCENTILES.values()), accuracy)
-    return (
-        tables.material_txns.join(values, "txn_id")
-        .groupBy("org_id", "type_code")
-        .agg(F.expr("count(*) AS txns"), *(sketch[index].alias(name) for index, name in enumerate(_PERCENTILES)))
+    group = ["org_id", "type_code"]
+    sizes = materialize(tables.material_txns.join(values, "txn_id").select(*group, "txn_value"))
+    sketch = F.percentile_approx(F.col("txn_value").cast("double"), list(_PERCENTILES.values()), accuracy)
+    estimates = sizes.groupBy(*group).agg(sketch.alias("estimates"))
+    exact = (
+        F.expr(f"min(IF(double(txn_value) = estimates[{index}], txn_value, NULL)) AS {name}")
+        for index, name in enumerate(_PERCENTILES)
     )
+    return join_skewed(sizes, estimates, group, "inner").groupBy(*group).agg(F.expr("count(*) AS txns"), *exact)

@@ -14,7 +14,7 @@ from millbook.inventory import jobs as inventory
 from millbook.manufacturing import jobs as manufacturing
 from millbook.models import jobs as models
 from millbook.receipts import jobs as receipts
-from millbook.streaming import file_feeds, interfaces, registers
+from millbook.streaming import file_feeds, intake, interfaces, registers
 
 AREAS = (
     "stock",
@@ -50,6 +50,7 @@ JOBS = {
         inventory.load_opening_balances,
         receipts.post_receipts,
         receipts.reconcile_receipts,
+        receipts.fix_receipts,
         receipts.audit_receipts,
         receipts.try_receipts,
         receipts.try_corrections,
@@ -74,6 +75,7 @@ JOBS = {
 
 # The table whose rows each stream takes, or None if it watches a drop folder of CSV files.
 STREAM_INPUTS = {
+    intake.staging_intake_stream: "inv_landing",
     interfaces.inventory_stream: "inv_staging",
     interfaces.receipt_stream: "receipt_events",
     registers.resend_register_stream: "receipt_events",

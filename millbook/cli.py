@@ -62,12 +62,14 @@ def build_parser() -> ArgumentParser:
     for_jobs.set_defaults(handler=_run_job)
 
     for_queries = ArgumentParser(add_help=False, parents=[data])
+    for_queries.add_argument("--store", help="see the input tables as the jobs of this store have changed them")
     for_queries.add_argument("--save", help="new folder for the result as Parquet; without it the first rows are shown")
     for_queries.set_defaults(handler=_run_query)
 
     for_streams = ArgumentParser(add_help=False, parents=[writing])
     for_streams.add_argument("--source", required=True, help="folder in which the stream's files arrive")
     for_streams.add_argument("--every", help="keep running at this interval, as in '1 minute'; default: catch up once")
+    for_streams.add_argument("--max-bytes", type=int, help="most bytes of files in one batch; the rest wait")
     for_streams.set_defaults(handler=_run_stream)
 
     parser = ArgumentParser(prog="millbook", description="Inventory and cost accounting on Spark.")
@@ -79,15 +81,20 @@ def build_parser() -> ArgumentParser:
 
 
 def _run_job(spark: SparkSession, arguments: Namespace, options: dict[str, object]) -> int:
-    given = {name: value for name in ("run_id", "run_date") if (value := getattr(arguments, name))}
     store, tables = Store(spark, arguments.store), Tables(spark, arguments.data)
-    result = store.execute(arguments.function, tables, RunContext(**given), **options)
+    result = store.execute(arguments.function, tables, RunContext.of(arguments.run_id, arguments.run_date), **options)
     print(json.dumps({"run_id": result.run_id, "return_code": result.return_code, **result.counts}))
     return result.return_code
 
 
 def _run_query(spark: SparkSession, arguments: Namespace, options: dict[str, object]) -> int:
-    rows = arguments.function(spark, arguments.data, **options)
+    tables = Tables(spark, arguments.data)
+    if arguments.store:
+        store = Store(spark, arguments.store)
+        if not store.version:
+            raise FileNotFoundError(f"No job has written to {arguments.store}")
+        tables = store.current(tables)
+    rows = arguments.function(spark, tables, **options)
     if arguments.save:
         rows.write.parquet(arguments.save)
     else:
@@ -96,9 +103,12 @@ def _run_query(spark: SparkSession, arguments: Namespace, options: dict[str, obj
 
 
 def _run_stream(spark: SparkSession, arguments: Namespace, options: dict[str, object]) -> int:
-    table = STREAM_INPUTS[arguments.function]
-    source = arguments.source if table is None else watch_table(spark, table, arguments.source)
-    writer = arguments.function(source, Store(spark, arguments.store), Tables(spark, arguments.data), **options)
+    store, tables = Store(spark, arguments.store), Tables(spark, arguments.data)
+    if table := STREAM_INPUTS[arguments.function]:
+        rows = watch_table(spark, table, arguments.source, arguments.max_bytes)
+        writer = arguments.function(rows, store, tables, **options)
+    else:
+        writer = arguments.function(arguments.source, store, tables, arguments.max_bytes, **options)
     if arguments.every:
         writer.trigger(processingTime=arguments.every).start().awaitTermination()
     else:

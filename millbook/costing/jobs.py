@@ -1,4 +1,8 @@
-"""The costing jobs. Run them with `Store.execute`."""
+"""The costing jobs. Run them with `Store.execute`.
+
+A job with a `period` takes the one that covers its run date unless it is given another, and fails if the
+calendar has no such period.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +11,12 @@ from pyspark.sql import functions as F
 
 from millbook.costing.copies import bulk_costs_for_discrete_orgs, finished_goods_elements, finished_goods_totals
 from millbook.costing.imports import NO_SHAPE, expand_cost_elements, latest_material_costs, validate_cost_records
-from millbook.costing.posting import compare_with_current, post_process_costs
+from millbook.costing.posting import compare_with_current
 from millbook.costing.unit_costs import ITEM_ORG
 from millbook.feeds.intake import take_files
 from millbook.feeds.layouts import DISCRETE_COST, PROCESS_COST, Layout
 from millbook.feeds.parsing import loaded
+from millbook.sources.overlays import POSTED_COSTS
 from millbook.sources.store import Run
 
 RAW_STAGING = "cost_feed_staging"
@@ -32,9 +37,10 @@ def stage_cost_files(run: Run, *, source: str, archive: str | None = None) -> No
 
 
 def import_process_costs(
-    run: Run, *, period: str, source: str, archive: str | None = None, pattern: str | None = None
+    run: Run, *, source: str, period: str | None = None, archive: str | None = None, pattern: str | None = None
 ) -> None:
     """Load new process cost files and upsert their material costs into the period, as class RMW."""
+    period = run.period(period)
     records = take_files(run, PROCESS_COST, source, archive, pattern)
     costs = latest_material_costs(_validate_and_stage(run, records, PROCESS_COST, PROCESS_STAGING))
     costs = costs.selectExpr(*ITEM_ORG, "'RMW' AS cost_class", "material_cost AS new_cost")
@@ -51,21 +57,26 @@ def import_discrete_costs(run: Run, *, source: str, archive: str | None = None,
     run.count(elements, shapeless=shapeless)
 
 
-def copy_process_to_discrete(run: Run, *, period: str) -> None:
+def copy_process_to_discrete(run: Run, *, period: str | None = None) -> None:
     """Send the period's process costs of bulk items to the discrete orgs as pending costs."""
+    period = run.period(period)
     copies = run.stamp(bulk_costs_for_discrete_orgs(run.tables, period))
     copies = run.replace(DISCRETE_STAGING, copies, scope="copied").result()
     run.count(copies, **_VALIDATION_TOTALS)
     _send_pending(run, copies.where("status = 'VALID'").select(*ITEM_ORG, "resource_code", "cost"))
 
 
-def copy_discrete_to_process(run: Run, *, period: str) -> None:
+def copy_discrete_to_process(run: Run, *, period: str | None = None) -> None:
     """Upsert the pending total cost of finished goods into the process orgs that carry them."""
+    period = run.period(period)
     _post(run, compare_with_current(finished_goods_totals(run.tables), run.tables.item_costs, period), period)
 
 
-def copy_discrete_by_element(run: Run, *, period: str, org: str | None = None, item: str | None = None) -> None:
+def copy_discrete_by_element(
+    run: Run, *, period: str | None = None, org: str | None = None, item: str | None = None
+) -> None:
     """Upsert the frozen costs of finished goods into process orgs, class by class."""
+    period = run.period(period)
     changes = compare_with_current(finished_goods_elements(run.tables, org, item), run.tables.item_costs, period)
     changes = changes.withColumn("action", F.expr("IF(known_class, action, 'NOT_PROCESSED')")).drop("known_class")
     skipped = "action = 'NOT_PROCESSED'"
@@ -85,5 +96,5 @@ def _send_pending(run: Run, costs: DataFrame) -> None:
 def _post(run: Run, changes: DataFrame, period: str, **totals: str) -> None:
     changes = run.append(CHANGES, run.stamp(changes.withColumn("period_code", F.lit(period)))).result()
     posted = changes.where("action IN ('INSERTED', 'UPDATED')")
-    run.replace("item_costs", post_process_costs(posted, run.tables.item_costs, period))
+    POSTED_COSTS.upsert(run, posted.selectExpr(*POSTED_COSTS.keys, "new_cost AS item_cost"))
     run.count(changes, inserted="action = 'INSERTED'", updated="action = 'UPDATED'", **totals)

@@ -2,37 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millbook.costing.unit_costs import ITEM_ORG
+from millbook.costing.unit_costs import ITEM_ORG, LIVE_PROCESS
 from millbook.functions.filters import equal_to
-from millbook.operators.merge import upsert
+from millbook.operators.joins import join_skewed
+from millbook.sources.overlays import POSTED_COSTS, POSTING_SLOT
 
 COST_KEY = (*ITEM_ORG, "cost_class")
 
 
-def _posting_slot(period: str) -> dict[str, object]:
-    """What every posted row has in common: it is a live process cost of the period, on this level."""
-    return {"cost_kind": "PROCESS", "period_code": period, "cost_level": 0, "delete_mark": 0}
-
-
-def _in_slot(period: str) -> Column:
-    return equal_to(**_posting_slot(period))
-
-
 def compare_with_current(new_costs: DataFrame, item_costs: DataFrame, period: str) -> DataFrame:
     """Add `action`, UPDATED or INSERTED, and `old_cost`, the highest of the rows to be replaced."""
     current = (
-        item_costs.where(_in_slot(period))
+        item_costs.where(equal_to(period_code=period, **POSTING_SLOT))
         .groupBy(*COST_KEY)
         .agg(F.expr("max(item_cost) AS old_cost"), F.expr("'UPDATED' AS action"))
     )
     return new_costs.join(current, list(COST_KEY), "left").fillna({"action": "INSERTED"})
 
 
-def post_process_costs(changes: DataFrame, item_costs: DataFrame, period: str) -> DataFrame:
-    """The cost table with each change as the one live row of its key. Untouched rows have action KEPT."""
-    slot = {name: F.lit(value) for name, value in _posting_slot(period).items()}
-    new_rows = changes.selectExpr(*COST_KEY, "new_cost AS item_cost", "action").withColumns(slot)
-    return upsert(item_costs.withColumn("action", F.lit("KEPT")), new_rows, COST_KEY, within=_in_slot(period))
+def live_costs_with_actions(item_costs: DataFrame, changes: DataFrame) -> DataFrame:
+    """The live process costs, each with the `action` of the change that posted it, or else KEPT."""
+    actions = changes.select(*POSTED_COSTS.keys, F.lit(POSTING_SLOT["cost_level"]).alias("cost_level"), "action")
+    live = join_skewed(item_costs.where(LIVE_PROCESS), actions, [*POSTED_COSTS.keys, "cost_level"])
+    return live.fillna({"action": "KEPT"}).select(*POSTED_COSTS.keys, "cost_level", "item_cost", "action")

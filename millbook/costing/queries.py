@@ -1,58 +1,72 @@
-"""Ready-made costing queries. `output` is the folder of a job's store; by default a scratch one."""
+"""Ready-made costing queries. `output` is the folder of a job's store; by default a scratch one.
+
+Those that load files take them from `source`, or else lay out the files that `feed_lines` has logged. Give the
+`run_id` of a stopped run to restart it.
+"""
 
 from __future__ import annotations
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millbook.costing import analysis, jobs
 from millbook.costing import unit_costs as costs
 from millbook.costing.imports import numbered_errors, validate_cost_records
+from millbook.costing.posting import live_costs_with_actions
+from millbook.costing.revaluation import REVALUED_SCHEMA, update_and_revalue
 from millbook.costing.rollup import roll_up_costs
-from millbook.costing.unit_costs import BASES, ITEM_ORG, LIVE_PROCESS
-from millbook.feeds.intake import restore_drop_folder
+from millbook.costing.unit_costs import BASES, ITEM_ORG
+from millbook.feeds.intake import drop_folders
 from millbook.feeds.layouts import DISCRETE_COST, PROCESS_COST
 from millbook.feeds.parsing import FILE_ORDER, feed_records, loaded
-from millbook.operators.merge import stack
-from millbook.settings import BOOKS_PERIOD
+from millbook.operators.merge import no_rows, stack
+from millbook.settings import BOOKS_DATE, BOOKS_PERIOD, RunContext
+from millbook.sources.exports import write_report
+from millbook.sources.setup import UnknownPeriodError
 from millbook.sources.store import Store
-from millbook.sources.tables import Tables
+from millbook.sources.tables import Data, Tables
+from millbook.stock.valuation import POSITION_KEY
+
+log = logging.getLogger(__name__)
 
 
-def unit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_costs(spark: SparkSession, data: Data) -> DataFrame:
     """Unit cost of each item in each org by that org's costing method, on the three bases in use."""
-    return costs.unit_costs(Tables(spark, data_dir)).select(*ITEM_ORG, "period_code", *BASES)
+    return costs.unit_costs(Tables.of(spark, data)).select(*ITEM_ORG, "period_code", *BASES)
 
 
-def cost_txns_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_txns_by_period(spark: SparkSession, data: Data) -> DataFrame:
     """Value every stock movement at the unit cost of its own period."""
-    return analysis.valued_txns(Tables(spark, data_dir))
+    return analysis.valued_txns(Tables.of(spark, data))
 
 
-def item_cost_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_cost_sheet(spark: SparkSession, data: Data) -> DataFrame:
     """Each item's process cost by period and class, and its change since the last costed period."""
-    return analysis.cost_sheet(Tables(spark, data_dir))
+    return analysis.cost_sheet(Tables.of(spark, data))
 
 
-def cost_method_gap(spark: SparkSession, data_dir: str, *, period: str = BOOKS_PERIOD) -> DataFrame:
+def cost_method_gap(spark: SparkSession, data: Data, *, period: str = BOOKS_PERIOD) -> DataFrame:
     """Find items whose unit cost has drifted apart between process and discrete orgs."""
-    return analysis.method_gaps(Tables(spark, data_dir), period)
+    return analysis.method_gaps(Tables.of(spark, data), period)
 
 
-def pending_cost_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_cost_revaluation(spark: SparkSession, data: Data) -> DataFrame:
     """Show how stock value would change if the pending discrete costs were put in force."""
-    return analysis.pending_revaluation(Tables(spark, data_dir))
+    return analysis.pending_revaluation(Tables.of(spark, data))
 
 
 def multilevel_cost_rollup(
-    spark: SparkSession, data_dir: str, *, period: str = BOOKS_PERIOD, levels: int = 10
+    spark: SparkSession, data: Data, *, period: str = BOOKS_PERIOD, levels: int = 10
 ) -> DataFrame:
     """Roll bought material costs up through all production levels."""
-    return roll_up_costs(Tables(spark, data_dir), period, levels)
+    return roll_up_costs(Tables.of(spark, data), period, levels)
 
 
-def cost_import_error_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_import_error_list(spark: SparkSession, data: Data) -> DataFrame:
     """List the cost records that fail validation, numbered for the import report."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return numbered_errors(
         stack(
             validate_cost_records(loaded(feed_records(tables.feed_lines, layout)), tables, layout)
@@ -61,53 +75,104 @@ def cost_import_error_list(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_cost_feeds(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def load_cost_feeds(
+    spark: SparkSession,
+    data: Data,
+    *,
+    source: str | None = None,
+    archive: str | None = None,
+    run_id: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
     """Read all dropped cost files, of two layouts, into one typed staging table; return this run's rows."""
-    tables, store = Tables(spark, data_dir), Store(spark, output)
-    result = store.execute(jobs.stage_cost_files, tables, **restore_drop_folder(tables, DISCRETE_COST, PROCESS_COST))
+    tables, store = Tables.of(spark, data), Store(spark, output)
+    folders = drop_folders(tables, DISCRETE_COST, PROCESS_COST, source=source, archive=archive)
+    result = store.execute(jobs.stage_cost_files, tables, RunContext.of(run_id), **folders)
     staged = store.read(jobs.RAW_STAGING, written_by=result).where("record_status = 'NEW'")
     return staged.select(*FILE_ORDER, "feed", *DISCRETE_COST.fields, "record_status")
 
 
 def import_process_costs(
-    spark: SparkSession, data_dir: str, *, period: str = BOOKS_PERIOD, output: str | None = None
+    spark: SparkSession,
+    data: Data,
+    *,
+    period: str = BOOKS_PERIOD,
+    pattern: str | None = None,
+    source: str | None = None,
+    archive: str | None = None,
+    run_id: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Import the process cost files; return the live process costs and what happened to each."""
-    tables, store = Tables(spark, data_dir), Store(spark, output)
-    store.execute(jobs.import_process_costs, tables, period=period, **restore_drop_folder(tables, PROCESS_COST))
-    live = store.read("item_costs").where(LIVE_PROCESS)
-    return live.select(*ITEM_ORG, "period_code", "cost_class", "cost_level", "item_cost", "action")
+    tables, store = Tables.of(spark, data), Store(spark, output)
+    files = drop_folders(tables, PROCESS_COST, source=source, archive=archive) | {"pattern": pattern}
+    result = store.execute(jobs.import_process_costs, tables, RunContext.of(run_id), period=period, **files)
+    return live_costs_with_actions(store.current(tables).item_costs, store.read(jobs.CHANGES, written_by=result))
 
 
-def import_discrete_costs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def import_discrete_costs(
+    spark: SparkSession,
+    data: Data,
+    *,
+    pattern: str | None = None,
+    source: str | None = None,
+    archive: str | None = None,
+    run_id: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
     """Import the discrete cost files; return the cost elements sent, and the records of no known shape."""
-    tables, store = Tables(spark, data_dir), Store(spark, output)
-    result = store.execute(jobs.import_discrete_costs, tables, **restore_drop_folder(tables, DISCRETE_COST))
+    tables, store = Tables.of(spark, data), Store(spark, output)
+    files = drop_folders(tables, DISCRETE_COST, source=source, archive=archive) | {"pattern": pattern}
+    result = store.execute(jobs.import_discrete_costs, tables, RunContext.of(run_id), **files)
     written = stack(store.read(table, written_by=result) for table in (jobs.PENDING_OUTBOX, jobs.SHAPELESS))
     return written.select(*FILE_ORDER, "resource_code", *ITEM_ORG, "cost")
 
 
+def cost_update_valuation(
+    spark: SparkSession,
+    data: Data,
+    *,
+    run_date: date = BOOKS_DATE,
+    source: str | None = None,
+    archive: str | None = None,
+    run_id: str | None = None,
+    output: str | None = None,
+    report: str | None = None,
+) -> DataFrame:
+    """Import and copy costs into the period of the run date; report how that changes the value of the stock.
+
+    If no period covers the run date, the failure is logged, nothing is posted and no row is returned.
+    """
+    tables, store, context = Tables.of(spark, data), Store(spark, output), RunContext.of(run_id, run_date)
+    try:
+        revalued = update_and_revalue(store, tables, context, source, archive)
+    except UnknownPeriodError as failure:
+        log.error("The cost update failed: %s", failure)
+        return no_rows(spark, REVALUED_SCHEMA)
+    return write_report(revalued, report, POSITION_KEY, {"run_date": run_date})
+
+
 def copy_process_to_discrete(
-    spark: SparkSession, data_dir: str, *, period: str = BOOKS_PERIOD, output: str | None = None
+    spark: SparkSession, data: Data, *, period: str = BOOKS_PERIOD, output: str | None = None
 ) -> DataFrame:
     """Copy the period's process costs of bulk items to every discrete org that carries them."""
     store = Store(spark, output)
-    result = store.execute(jobs.copy_process_to_discrete, Tables(spark, data_dir), period=period)
+    result = store.execute(jobs.copy_process_to_discrete, Tables.of(spark, data), period=period)
     return store.read(jobs.DISCRETE_STAGING, written_by=result).select(*ITEM_ORG, "resource_code", "cost", "status")
 
 
 def copy_discrete_to_process(
-    spark: SparkSession, data_dir: str, *, period: str = BOOKS_PERIOD, output: str | None = None
+    spark: SparkSession, data: Data, *, period: str = BOOKS_PERIOD, output: str | None = None
 ) -> DataFrame:
     """Upsert the pending total cost of finished goods into the process orgs that carry them."""
     store = Store(spark, output)
-    result = store.execute(jobs.copy_discrete_to_process, Tables(spark, data_dir), period=period)
+    result = store.execute(jobs.copy_discrete_to_process, Tables.of(spark, data), period=period)
     return store.read(jobs.CHANGES, written_by=result).select(*ITEM_ORG, "old_cost", "new_cost", "action")
 
 
 def copy_discrete_by_element(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     period: str = BOOKS_PERIOD,
     org: str | None = None,
@@ -116,5 +181,5 @@ def copy_discrete_by_element(
 ) -> DataFrame:
     """Upsert the frozen costs of finished goods into process orgs, element by element."""
     store = Store(spark, output)
-    result = store.execute(jobs.copy_discrete_by_element, Tables(spark, data_dir), period=period, org=org, item=item)
+    result = store.execute(jobs.copy_discrete_by_element, Tables.of(spark, data), period=period, org=org, item=item)
     return store.read(jobs.CHANGES, written_by=result).select(*ITEM_ORG, "cost_class", "new_cost", "action")

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from millbook.operators.joins import join_skewed
 from millbook.operators.merge import no_rows
-from millbook.sources.files import ANY_FILE_AGE, Location
+from millbook.sources.files import Location, file_stream
 
 LINES_PER_PIECE = 100_000
 FILE_IDENTITY = ("path", "modified_at")
@@ -48,9 +48,9 @@ def scan_folder(spark: SparkSession, folder: str, patterns: Iterable[str], taken
     return join_skewed(with_positions(recent), taken, FILE_IDENTITY, "left_anti")
 
 
-def watch_folder(spark: SparkSession, folder: str, patterns: Iterable[str]) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str, patterns: Iterable[str], max_bytes: int | None = None) -> DataFrame:
     """The raw lines of matching files as a stream that delivers each file once, however late it arrives."""
-    return _scan(spark.readStream.options(**ANY_FILE_AGE), _glob(folder, patterns))
+    return _scan(file_stream(spark, max_bytes), _glob(folder, patterns))
 
 
 def _unescaped(text: str) -> str:
@@ -63,7 +63,9 @@ def with_positions(scanned: DataFrame) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give materialized `with_positions` lines their `file_name`, `line_no` and `line_text`.
+    """Give materialized `with_positions` lines their `file_name`, `line_no`, `line_text` and `raw_text`.
+
+    Only `raw_text` still has the carriage return that a line may end with.
 
     A large file is read in many splits. A line's number is its place within its split plus the lines in
     the splits before it, so no task sees more than one split.
@@ -87,13 +89,20 @@ def number_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "position + shift AS line_no",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+        "value AS raw_text",
     )
 
 
-def write_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def content_digests(lines: DataFrame) -> DataFrame:
+    """Per `file_name`, a `digest` of its numbered lines. It is a sum, so a large file needn't meet in one task."""
+    line_hash = "CAST(conv(left(sha2(concat(line_no, ':', line_text), 256), 16), 16, 10) AS decimal(28,0))"
+    return lines.groupBy("file_name").agg(F.expr(f"sum(IF(line_text = '', 0, {line_hash})) AS digest"))
+
+
+def write_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE, line_end: str = "\r\n") -> None:
     """Add numbered lines to a folder as text files. A missing line number becomes a blank line."""
     previous = "lag(line_no) OVER (PARTITION BY file_name, first_line ORDER BY line_no)"
-    blanks = rf"repeat('\r\n', line_no - coalesce({previous} + 1, first_line))"
+    blanks = f"repeat({line_end!r}, line_no - coalesce({previous} + 1, first_line))"
     complaint = "raise_error(concat('Line ', line_no, ' of ', file_name, ' holds a line break'))"
     (
         lines.selectExpr("*", f"line_no - pmod(line_no - 1, {lines_per_piece}) AS first_line")
@@ -102,5 +111,5 @@ def write_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_
         .select("file_name", "first_line", "text")
         .write.mode("append")
         .partitionBy("file_name", "first_line")
-        .text(folder, lineSep="\r\n")
+        .text(folder, lineSep=line_end)
     )

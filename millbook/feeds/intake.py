@@ -8,10 +8,12 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 
-from millbook.feeds.folders import FILE_IDENTITY, number_lines, scan_folder, write_files
+from millbook.feeds.folders import FILE_IDENTITY, content_digests, number_lines, scan_folder, write_files
 from millbook.feeds.layouts import Layout
 from millbook.feeds.parsing import parse_records, quarantined
+from millbook.operators.joins import join_skewed
 from millbook.plans.scratch import materialize, scratch_path
+from millbook.sources.files import Location
 from millbook.sources.store import Run
 from millbook.sources.tables import Tables
 
@@ -26,14 +28,20 @@ def take_files(
 ) -> DataFrame:
     """The parsed records of the feed's files in `source` that no earlier run of this job has taken.
 
-    The files stay where they are. Their paths and modification times are recorded with the run's other
-    outputs, so a file counts as taken exactly when its records are posted.
+    A file is known by its name and content, so touching it or dropping it again elsewhere loads nothing, while
+    a changed file loads. Files stay where they are; path and modification time spare opening them again. Both
+    are recorded with the run's other outputs, so a file counts as taken exactly when its records are posted.
     """
-    ledger = f"{run.job}_files"
-    taken = run.store.read(ledger) if run.store.has(ledger) else None
-    scanned = materialize(scan_folder(run.store.spark, source, [pattern or layout.file_pattern], taken))
-    run.append(ledger, run.stamp(scanned.select(*FILE_IDENTITY).distinct()))
+    store, seen, taken = run.store, f"{run.job}_paths", f"{run.job}_files"
+    opened_before = store.read(seen) if store.has(seen) else None
+    scanned = materialize(scan_folder(store.spark, source, [pattern or layout.file_pattern], opened_before))
+    run.append(seen, scanned.select(*FILE_IDENTITY).distinct())
     lines = number_lines(scanned)
+    files = content_digests(lines)
+    if store.has(taken):
+        files = materialize(files.join(store.read(taken), files.columns, "left_anti"))
+        lines = join_skewed(lines, files, "file_name", "left_semi")
+    run.append(taken, run.stamp(files))
     archive_files(run, lines, archive)
     return screen_records(run, parse_records(lines, layout), layout)
 
@@ -47,10 +55,15 @@ def screen_records(run: Run, records: DataFrame, layout: Layout) -> DataFrame:
 
 
 def archive_files(run: Run, lines: DataFrame, archive: str | None) -> None:
-    """Copy the files to a new folder below `archive`. It can serve as a drop folder to replay the run."""
+    """Copy the files, with their own line ends, to a new folder below `archive`. It can serve as a drop folder.
+
+    The folder is a hidden draft until the run is published, so a failed run archives nothing.
+    """
     if archive is not None:
-        folder = f"{archive}/{run.context.started_at:%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:12]}"
-        run.start(lambda: write_files(lines, folder))
+        name = f"{run.context.started_at:%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:12]}"
+        draft = Location(run.store.spark, f"{archive}/.{name}.draft")
+        run.start(lambda: write_files(lines.withColumn("line_text", lines["raw_text"]), draft.uri, line_end="\n"))
+        run.once_published.append(lambda: draft.rename(name))
 
 
 def logged_lines(tables: Tables, *layouts: Layout) -> DataFrame:
@@ -58,8 +71,11 @@ def logged_lines(tables: Tables, *layouts: Layout) -> DataFrame:
     return tables.feed_lines.where(reduce(or_, (layout.owns_file() for layout in layouts)))
 
 
-def restore_drop_folder(tables: Tables, *layouts: Layout) -> dict[str, str]:
-    """Lay the logged files of these feeds out in a scratch folder. Returns a job's `source` and `archive`."""
-    root = scratch_path(tables.spark, "feeds")
-    write_files(logged_lines(tables, *layouts), f"{root}/drop")
-    return {"source": f"{root}/drop", "archive": f"{root}/archive"}
+def drop_folders(
+    tables: Tables, *layouts: Layout, source: str | None = None, archive: str | None = None
+) -> dict[str, str]:
+    """A job's `source` and `archive`, by default scratch folders, with the logged files of these feeds laid out."""
+    if source is None:
+        source = scratch_path(tables.spark, "drop")
+        write_files(logged_lines(tables, *layouts), source)
+    return {"source": source, "archive": archive or scratch_path(tables.spark, "archive")}

@@ -9,7 +9,7 @@ from millbook.feeds.layouts import LAYOUTS
 from millbook.feeds.parsing import QUARANTINE_COLUMNS, feed_records, load_summary, quarantined
 from millbook.operators.merge import stack
 from millbook.sources.store import Run, Store
-from millbook.sources.tables import Tables
+from millbook.sources.tables import Data, Tables
 
 
 def _quarantine_logged_records(run: Run) -> None:
@@ -18,13 +18,13 @@ def _quarantine_logged_records(run: Run) -> None:
         run.replace(quarantine_table(layout), run.stamp(bad), scope="log")
 
 
-def quarantine_feed_records(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def quarantine_feed_records(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Divert the records of all feeds that break their layout, keeping the raw line and the cause."""
     store = Store(spark, output)
-    store.execute(_quarantine_logged_records, Tables(spark, data_dir))
+    store.execute(_quarantine_logged_records, Tables.of(spark, data))
     return stack(store.read(quarantine_table(layout)) for layout in LAYOUTS).select(*QUARANTINE_COLUMNS)
 
 
-def feed_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_load_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Control totals for each dropped file: records selected, loaded and rejected."""
-    return load_summary(Tables(spark, data_dir).feed_lines)
+    return load_summary(Tables.of(spark, data).feed_lines)

@@ -43,6 +43,29 @@ def outbox_leftovers(staging: DataFrame, after_request: int) -> DataFrame:
     )
 
 
+def run_extracts(staging: DataFrame, rejects: DataFrame, after_request: int) -> dict[str, DataFrame]:
+    """By name, the two extracts that follow a run: its rejects, and what the host has left in its outbox."""
+    movement = (
+        "item_segment1",
+        "transaction_quantity",
+        "transaction_uom",
+        "transaction_date",
+        "transaction_reference",
+        "lot_number",
+        "reason_code",
+        "transaction_code",
+        "source_warehouse",
+        "dest_warehouse",
+    )
+    own_errors = ("array_join(errors, ';') AS error_codes", "error_description")
+    host_errors = ("outbox.error_code AS error_codes", "outbox.request_id", "outbox.process_flag", "outbox.error_text")
+    left = staging.where(F.col("outbox.request_id") > after_request)
+    return {
+        "STAGING": clean_text(rejects.selectExpr("source_header_id", *own_errors, *movement)),
+        "OUTBOX": clean_text(left.selectExpr("source_header_id", *host_errors, *movement)),
+    }
+
+
 def resends(staging: DataFrame) -> DataFrame:
     """Movements that their source sent under several ids. `conflicting` means that the quantities differ."""
     return (

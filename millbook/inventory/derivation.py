@@ -12,6 +12,7 @@ from millbook.functions.accounts import split_account
 from millbook.functions.dates import iso_date
 from millbook.functions.text import trimmed
 from millbook.operators.joins import join_skewed, only_match
+from millbook.operators.merge import stack
 from millbook.sources.setup import Setup
 
 IS_NEW = "upper(status_flag) <=> 'NEW'"
@@ -77,8 +78,11 @@ def derive_fields(staged: DataFrame, setup: Setup, org_items: DataFrame, *item_c
     The structs `item` and `dest_item` also carry the named columns of `org_items`.
     """
     items = org_items.withColumn("item", F.struct("item_id", "catalog_group", *item_columns))
-    rows = _with_location(clean_text(staged), setup, items, "source_warehouse", "")
-    rows = _with_location(rows, setup, items, "dest_warehouse", "dest_")
+    # Most movements have no destination, and are spared that join.
+    cleaned = clean_text(staged)
+    transfers = _with_location(cleaned.where("dest_warehouse IS NOT NULL"), setup, items, "dest_warehouse", "dest_")
+    rows = stack([transfers, cleaned.where("dest_warehouse IS NULL")])
+    rows = _with_location(rows, setup, items, "source_warehouse", "")
     accounts = setup.codes("REASON").select("code", split_account("description").alias("account_segments"))
     rows = setup.look_up(_with_type(rows, setup), "reason_code", accounts)
     return with_batch_details(rows.withColumn("item_id", F.col("item.item_id")))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from concurrent.futures import Future
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from millbook.feeds.intake import take_files
 from millbook.feeds.layouts import ONHAND
 from millbook.feeds.parsing import loaded
 from millbook.inventory.posting import outbox_rows
-from millbook.inventory.validation import as_staged, judge_new_rows, next_staging, requeue_errors, with_fixes
+from millbook.inventory.validation import as_staged, judge_new_rows, requeue_errors
 from millbook.plans.scratch import materialize
+from millbook.sources.overlays import FAILED, REQUEUED_FAILURES, STAGING_VERDICTS
 from millbook.sources.store import Run
 
-STAGING = "inv_staging"
 OUTBOX = "inventory_outbox"
 ERRORS = "inventory_errors"
 ARCHIVE = "inventory_archive"
@@ -28,15 +29,14 @@ OPENING_TO_OUTBOX = {"uom": "transaction_uom", "txn_date": "transaction_date", "
 def post_inventory(run: Run, *, reprocess: bool = False) -> None:
     """Judge the new staging rows and post the accepted ones. `reprocess` first requeues earlier failures."""
     staging = run.tables.inv_staging
-    if reprocess and run.store.has(STAGING):
-        staging = with_fixes(staging, run.inputs.inv_staging)
-    staging = staging.withColumn("previous_status", F.col("status_flag"))
     if reprocess:
+        failures = staging.where(F.col("outbox.process_flag") == FAILED).select("source_header_id", "outbox.*")
+        REQUEUED_FAILURES.upsert(run, failures.drop("process_flag"))
         staging = requeue_errors(staging)
-    judged = judge_and_post(run, staging)
-    run.replace(STAGING, next_staging(staging, judged))
+    judged, posted = judge_and_post(run, staging)
+    STAGING_VERDICTS.upsert(run, as_staged(judged).select("source_header_id", "status_flag", "error_description"))
     run.replace(ERRORS, run.stamp(rejects(judged)))
-    archive_rows(run, rows=run.stamp(outbox_rows(judged, run.tables.setup)))
+    archive_rows(run, rows=posted.result())
 
 
 def load_opening_balances(run: Run, *, source: str, archive: str | None = None, pattern: str | None = None) -> None:
@@ -48,22 +48,26 @@ def load_opening_balances(run: Run, *, source: str, archive: str | None = None,
 
 
 def archive_rows(run: Run, *, rows: DataFrame) -> None:
-    """Archive the rows under the run date. If any archived row has expired, the rest is written anew."""
-    if run.store.has(ARCHIVE):
-        archive = run.store.read(ARCHIVE)
-        oldest_kept = run.context.run_date - timedelta(days=run.tables.settings.archive_days)
-        expired = F.col("archived_on") < oldest_kept
-        if not archive.where(expired).isEmpty():
-            run.replace(ARCHIVE, archive.where(F.isnull("archived_on") | ~expired))
-    run.append(ARCHIVE, rows.withColumn("archived_on", F.lit(run.context.run_date)))
-
-
-def judge_and_post(run: Run, staging: DataFrame) -> DataFrame:
-    """Append the outbox rows of the acceptable new rows, report the totals, and return all judged rows."""
+    """Archive the rows under the run date. Each day has its own folders, so expiry reads and rewrites nothing."""
+    today = run.context.run_date
+    oldest_kept = today - timedelta(days=run.inputs.settings.archive_days)
+    for day in run.store.scopes(ARCHIVE):
+        if date.fromisoformat(day) < oldest_kept:
+            run.drop(ARCHIVE, day)
+    run.append(ARCHIVE, rows.withColumn("archived_on", F.lit(today)), scope=today.isoformat())
+
+
+def adopt_archive(run: Run, *, rows: DataFrame) -> None:
+    """Take over rows that were archived elsewhere, each under its `archived_on`. Undated rows never expire."""
+    run.append_by(ARCHIVE, rows, "archived_on")
+
+
+def judge_and_post(run: Run, staging: DataFrame) -> tuple[DataFrame, Future[DataFrame]]:
+    """Post the acceptable new rows and report the totals. Returns all judged rows, and the written outbox rows."""
     judged = materialize(judge_new_rows(staging, run.tables))
-    run.append(OUTBOX, run.stamp(outbox_rows(judged, run.tables.setup)))
+    posted = run.append(OUTBOX, run.stamp(outbox_rows(judged, run.tables.setup)))
     run.count(judged, total="true", valid="status = 'PROCESSED'", errors="status = 'ERROR'")
-    return judged
+    return judged, posted
 
 
 def rejects(judged: DataFrame) -> DataFrame:

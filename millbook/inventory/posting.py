@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from millbook.functions.accounts import SEGMENTS
 from millbook.inventory.derivation import LOOKED_UP, clean_text, types_for_any_status, with_batch_details
-from millbook.inventory.validation import ARRIVAL, DISPATCH, WAITING
+from millbook.inventory.validation import ARRIVAL, DISPATCH
+from millbook.sources.overlays import WAITING
 from millbook.sources.setup import Setup
 from millbook.stock.layers import IN_TRANSIT, YIELD_MEMO
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millbook.feeds.intake import restore_drop_folder
+from millbook.feeds.intake import drop_folders
 from millbook.feeds.layouts import ONHAND
 from millbook.feeds.parsing import FILE_ORDER
 from millbook.functions.accounts import join_segments
@@ -15,44 +15,79 @@ from millbook.inventory import controls, jobs
 from millbook.inventory.derivation import IS_NEW, derive_fields
 from millbook.inventory.posting import POSTING_COLUMNS
 from millbook.inventory.validation import as_staged, judge_new_rows, rejects_by_rule
+from millbook.operators.merge import stack
 from millbook.settings import BOOKS_DATE, RunContext
-from millbook.sources.exports import write_apart, write_extract
+from millbook.sources.exports import write_apart, write_extract, write_extract_once
 from millbook.sources.store import Store
-from millbook.sources.tables import Tables
+from millbook.sources.tables import Data, Tables
 
 
 def inventory_interface(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     reprocess: bool = False,
     run_date: date = BOOKS_DATE,
+    run_id: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Screen, validate and post new legacy stock movements; return what went to the host's outbox."""
-    store, context = Store(spark, output), RunContext(run_date=run_date)
-    result = store.execute(jobs.post_inventory, Tables(spark, data_dir), context, reprocess=reprocess)
+    store, context = Store(spark, output), RunContext.of(run_id, run_date)
+    result = store.execute(jobs.post_inventory, Tables.of(spark, data), context, reprocess=reprocess)
     return store.read(jobs.OUTBOX, written_by=result).select(*POSTING_COLUMNS)
 
 
 def inventory_reprocess_errors(
-    spark: SparkSession, data_dir: str, *, run_date: date = BOOKS_DATE, output: str | None = None
+    spark: SparkSession, data: Data, *, run_date: date = BOOKS_DATE, output: str | None = None
 ) -> DataFrame:
     """Requeue failed staging and outbox rows, run the interface, and return the new state of staging."""
-    store = Store(spark, output)
-    store.execute(jobs.post_inventory, Tables(spark, data_dir), RunContext(run_date=run_date), reprocess=True)
-    return store.read(jobs.STAGING).selectExpr(
+    tables, store = Tables.of(spark, data), Store(spark, output)
+    before = store.current(tables).inv_staging.selectExpr(
+        "source_header_id", "status_flag AS old_status", f"{IS_NEW} OR status_flag = 'ERROR' AS judged"
+    )
+    result = store.execute(jobs.post_inventory, tables, RunContext(run_date=run_date), reprocess=True)
+    errors = store.read(jobs.ERRORS, written_by=result).select("source_header_id", "errors")
+    after = store.current(tables).inv_staging.join(before, "source_header_id").join(errors, "source_header_id", "left")
+    return after.selectExpr(
         "source_header_id",
-        "previous_status AS old_status",
+        "old_status",
         "status_flag AS new_status",
-        "errors",
+        "IF(judged, coalesce(errors, array()), NULL) AS errors",
         "outbox.process_flag AS outbox_flag",
     )
 
 
-def derive_inventory_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_run_extracts(
+    spark: SparkSession,
+    data: Data,
+    *,
+    reprocess: bool = True,
+    after_request: int = 5165,
+    run_date: date = BOOKS_DATE,
+    run_id: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the nightly interface, then extract its rejects and the host's leftovers; return both extracts.
+
+    Each extract that has rows is written as CSV below `extracts` in the store, under the run's version.
+    """
+    tables, store = Tables.of(spark, data), Store(spark, output)
+    result = store.execute(jobs.post_inventory, tables, RunContext.of(run_id, run_date), reprocess=reprocess)
+    rejects = store.read(jobs.ERRORS, written_by=result)
+    extracts = controls.run_extracts(store.current(tables).inv_staging, rejects, after_request)
+    folder = store.root / f"extracts/{result.version:010d}"
+    both = stack(
+        write_extract_once(rows, folder / name.lower()).withColumn("extract_name", F.lit(name))
+        for name, rows in extracts.items()
+    )
+    errors = ("error_codes", "error_description", "request_id", "process_flag", "error_text")
+    leading = ("extract_name", "source_header_id", *errors)
+    return both.select(*leading, *both.drop(*leading).columns)
+
+
+def derive_inventory_fields(spark: SparkSession, data: Data) -> DataFrame:
     """Translate the legacy codes of new staging rows into orgs, item, subinventories, type and account."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return derive_fields(tables.inv_staging.where(IS_NEW), tables.setup, tables.org_items).select(
         "source_header_id",
         "org_id",
@@ -69,26 +104,39 @@ def derive_inventory_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_inventory_txns(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def validate_inventory_txns(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Accept or reject each new staging row, naming every rule it breaks.
 
     A trial run: accepted and rejected rows are written to separate folders, and nothing is posted.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     judged = write_apart(as_staged(judge_new_rows(tables.inv_staging, tables)), output, by="status_flag")
     return judged.selectExpr("source_header_id", "status_flag AS status", "errors")
 
 
-def inventory_rejects_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_rejects_by_rule(spark: SparkSession, data: Data) -> DataFrame:
     """Count the new staging rows that each rule holds back per warehouse, to show what to fix first."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return rejects_by_rule(judge_new_rows(tables.inv_staging, tables))
 
 
-def load_opening_balances(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load opening stock balances from CSV files into the inventory outbox, with no business checks."""
-    tables, store = Tables(spark, data_dir), Store(spark, output)
-    result = store.execute(jobs.load_opening_balances, tables, **restore_drop_folder(tables, ONHAND))
+def load_opening_balances(
+    spark: SparkSession,
+    data: Data,
+    *,
+    pattern: str | None = None,
+    source: str | None = None,
+    archive: str | None = None,
+    run_id: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Load opening stock balances from CSV files into the inventory outbox, with no business checks.
+
+    The files come from `source`, or else from what `feed_lines` has logged.
+    """
+    tables, store = Tables.of(spark, data), Store(spark, output)
+    files = drop_folders(tables, ONHAND, source=source, archive=archive) | {"pattern": pattern}
+    result = store.execute(jobs.load_opening_balances, tables, RunContext.of(run_id), **files)
     return store.read(jobs.OUTBOX, written_by=result).select(
         *FILE_ORDER,
         "source_header_id",
@@ -105,24 +153,24 @@ def load_opening_balances(spark: SparkSession, data_dir: str, *, output: str | N
     )
 
 
-def staging_error_extract(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def staging_error_extract(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Write the rejected staging rows with their messages to CSV, and return the extract."""
-    return write_extract(controls.staging_errors(Tables(spark, data_dir).inv_staging), output)
+    return write_extract(controls.staging_errors(Tables.of(spark, data).inv_staging), output)
 
 
 def outbox_error_extract(
-    spark: SparkSession, data_dir: str, *, after_request: int = 5165, output: str | None = None
+    spark: SparkSession, data: Data, *, after_request: int = 5165, output: str | None = None
 ) -> DataFrame:
     """Write the rows that the host left in its outbox after a request to CSV, and return the extract."""
-    return write_extract(controls.outbox_leftovers(Tables(spark, data_dir).inv_staging, after_request), output)
+    return write_extract(controls.outbox_leftovers(Tables.of(spark, data).inv_staging, after_request), output)
 
 
-def staging_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_resends(spark: SparkSession, data: Data) -> DataFrame:
     """Find legacy movements that were staged more than once and would be posted twice."""
-    return controls.resends(Tables(spark, data_dir).inv_staging)
+    return controls.resends(Tables.of(spark, data).inv_staging)
 
 
-def staging_posting_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_posting_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Check that every processed staging row reached the stock ledger exactly once, with its quantity."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return controls.reconcile_with_ledger(tables.inv_staging, tables.material_txns)

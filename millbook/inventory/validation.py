@@ -1,4 +1,4 @@
-"""The rules that a staged stock movement must pass, and the staging table's state after a run."""
+"""The rules that a staged stock movement must pass."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from millbook.costing.unit_costs import cost_coverage, is_costed
 from millbook.functions.rules import Rule, broken_rules, error_text
 from millbook.functions.text import trimmed
 from millbook.inventory.derivation import IS_NEW, LOOKED_UP, derive_fields
-from millbook.operators.merge import stack, upsert
 from millbook.sources.tables import Tables
 
 # Legacy codes. Reasons: TI transfer in, TO transfer out, RB, RS and PA production. Codes: A add, D deduct.
@@ -18,9 +17,6 @@ DISPATCH = "(reason_code = 'TO' AND transaction_code = 'D')"
 TRANSFER = f"({ARRIVAL} OR {DISPATCH})"
 PRODUCTION_OUTPUT = "(reason_code IN ('RB', 'RS', 'PA') AND transaction_code = 'A')"
 
-# Outbox flags of the host.
-WAITING, FAILED = 1, 3
-
 SCREENS = (
     Rule("ITEM_ORG", "item_id IS NULL", "The item is not set up in the org of the source warehouse"),
     Rule("DEST_REQUIRED", f"{ARRIVAL} AND dest_warehouse IS NULL", "An arrival needs a destination warehouse"),
@@ -55,25 +51,9 @@ RULES = (
 )
 
 
-def with_fixes(staging: DataFrame, sent: DataFrame) -> DataFrame:
-    """Take the values of rejected rows anew from the sender's table, where people may have fixed them."""
-    rejected = F.expr("status_flag = 'ERROR'")
-    state = ("status_flag", "error_description", "outbox")
-    fixed = sent.drop(*state).join(staging.where(rejected).select("source_header_id", *state), "source_header_id")
-    return upsert(staging, fixed, ["source_header_id"], within=rejected)
-
-
 def requeue_errors(staging: DataFrame) -> DataFrame:
-    """Make rejected rows new again, and let rows that failed in the host's outbox wait again."""
-    failed_in_outbox = F.col("outbox.process_flag") == FAILED
-    waiting = F.col("outbox").withField("process_flag", F.lit(WAITING))
-    return staging.withColumns(
-        {
-            "status_flag": F.expr("IF(status_flag = 'ERROR', 'NEW', status_flag)"),
-            "error_description": F.expr("IF(status_flag = 'ERROR', NULL, error_description)"),
-            "outbox": F.when(failed_in_outbox, waiting).otherwise(F.col("outbox")),
-        }
-    )
+    """Make rejected rows new again, to be judged by whatever values they have now."""
+    return staging.withColumn("status_flag", F.expr("IF(status_flag = 'ERROR', 'NEW', status_flag)"))
 
 
 def judge_new_rows(staging: DataFrame, tables: Tables) -> DataFrame:
@@ -104,11 +84,6 @@ def as_staged(judged: DataFrame) -> DataFrame:
     )
 
 
-def next_staging(staging: DataFrame, judged: DataFrame) -> DataFrame:
-    """The whole staging table after a run. `errors` is null on rows that the run did not judge."""
-    return stack([staging.where(f"NOT {IS_NEW}"), as_staged(judged)])
-
-
 def rejects_by_rule(judged: DataFrame) -> DataFrame:
     """Per source warehouse and broken rule, how many movements are held back, and since when.
 

@@ -9,9 +9,10 @@ from millbook.feeds.layouts import CREATE_OPERATION, UPDATE_OPERATION
 from millbook.feeds.parsing import loaded
 from millbook.manufacturing import operations
 from millbook.plans.scratch import materialize
+from millbook.sources.overlays import CREATED_RESOURCES, RESOURCE_USAGES
 from millbook.sources.store import Run
 
-RESOURCES = "operation_resources"
+USAGE_CHANGES = "resource_usage_changes"
 CREATE_STAGING = "create_operation_staging"
 UPDATE_STAGING = "update_operation_staging"
 SKIPPED_ITEMS = "yield_usage_skipped_items"
@@ -22,10 +23,12 @@ def maintain_operations(run: Run, *, source: str, archive: str | None = None) ->
     creations = loaded(take_files(run, CREATE_OPERATION, source, archive))
     updates = loaded(take_files(run, UPDATE_OPERATION, source, archive))
     judged = run.replace(CREATE_STAGING, run.stamp(operations.judge_new_resources(creations, run.tables))).result()
-    resources = operations.with_new_resources(run.tables.operation_resources, judged)
+    created = judged.where("size(errors) = 0").select(*run.tables.operation_resources.columns)
+    CREATED_RESOURCES.upsert(run, created)
+    resources = run.tables.operation_resources.unionByName(created)
     matched = materialize(operations.match_usage_updates(resources, updates))
     run.replace(UPDATE_STAGING, run.stamp(operations.judge_usage_updates(updates, matched)))
-    run.replace(RESOURCES, operations.apply_usage_updates(resources, matched))
+    _set_usages(run, resources, operations.winning_updates(matched))
     run.count(judged, created="size(errors) = 0", errors="size(errors) > 0")
 
 
@@ -33,12 +36,18 @@ def update_usage(run: Run, *, updates: DataFrame) -> None:
     """Apply already loaded update records to the operations."""
     resources = run.tables.operation_resources
     matched = operations.match_usage_updates(resources, materialize(updates))
-    run.replace(RESOURCES, operations.apply_usage_updates(resources, matched))
+    _set_usages(run, resources, operations.winning_updates(matched))
 
 
-def recompute_yield_usage(run: Run, *, period: str) -> None:
+def recompute_yield_usage(run: Run, *, period: str | None = None) -> None:
     """Recompute the yield-loss usage of operations from yield factors and the period's material costs."""
-    usages = materialize(operations.yield_usages(run.tables, period))
-    run.replace(RESOURCES, operations.apply_yield_usages(run.tables.operation_resources, usages))
+    usages = materialize(operations.yield_usages(run.tables, run.period(period)))
+    resources = run.tables.operation_resources
+    _set_usages(run, resources, operations.winning_yield_usages(resources, usages))
     run.replace(SKIPPED_ITEMS, operations.ambiguous_items(usages))
     run.count(usages, items="true", errors="ambiguous")
+
+
+def _set_usages(run: Run, resources: DataFrame, winners: DataFrame) -> None:
+    changes = run.append(USAGE_CHANGES, run.stamp(operations.with_old_usage(winners, resources))).result()
+    RESOURCE_USAGES.upsert(run, changes.selectExpr(*RESOURCE_USAGES.keys, "new_value AS resource_usage"))

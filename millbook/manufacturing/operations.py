@@ -74,12 +74,6 @@ def judge_new_resources(records: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def with_new_resources(resources: DataFrame, judged: DataFrame) -> DataFrame:
-    """The resource table with the accepted records added; `created` marks them."""
-    added = judged.where("size(errors) = 0").selectExpr(*resources.columns, "true AS created")
-    return resources.withColumn("created", F.lit(False)).unionByName(added)
-
-
 def match_usage_updates(resources: DataFrame, updates: DataFrame) -> DataFrame:
     """Which updates apply to which resource rows: same resource, and item number within operation number.
 
@@ -90,13 +84,9 @@ def match_usage_updates(resources: DataFrame, updates: DataFrame) -> DataFrame:
     return join_contained(resources.select(*RESOURCE_KEY), "oprn_no", latest, "item_number", on=["resource_code"])
 
 
-def apply_usage_updates(resources: DataFrame, matched: DataFrame) -> DataFrame:
-    """Give each resource row the value of the last update that applies to it.
-
-    Adds `old_usage`, the file and line of that update, and the number of all that apply, `matches`.
-    """
-    winners = last_per_key(matched.drop("item_number"), RESOURCE_KEY, FILE_ORDER, matches=F.sum("matches"))
-    return _set_usage(resources, winners, "matches").fillna({"matches": 0})
+def winning_updates(matched: DataFrame) -> DataFrame:
+    """Per resource row, the last update that applies to it, and the number of all that do, `matches`."""
+    return last_per_key(matched.drop("item_number"), RESOURCE_KEY, FILE_ORDER, matches=F.sum("matches"))
 
 
 def judge_usage_updates(updates: DataFrame, matched: DataFrame) -> DataFrame:
@@ -136,22 +126,20 @@ def ambiguous_items(usages: DataFrame) -> DataFrame:
     return usages.where("ambiguous").select("item_number", "lowest_cost", "highest_cost")
 
 
-def apply_yield_usages(resources: DataFrame, usages: DataFrame) -> DataFrame:
-    """Set the yield-loss usage of operations. Of several items in one number, the greatest wins.
-
-    Adds `old_usage` and the winning `item_number`.
-    """
+def winning_yield_usages(resources: DataFrame, usages: DataFrame) -> DataFrame:
+    """Per yield-loss resource, its `new_value`. Of several items in one number, the greatest `item_number` wins."""
     yield_rows = resources.where(equal_to(resource_code=YIELD_RESOURCE)).select(*RESOURCE_KEY)
     usable = usages.where("NOT ambiguous").select("item_number", "new_value")
-    matched = join_contained(yield_rows, "oprn_no", usable, "item_number")
-    return _set_usage(resources, last_per_key(matched, RESOURCE_KEY, ["item_number"]), "item_number")
+    return last_per_key(join_contained(yield_rows, "oprn_no", usable, "item_number"), RESOURCE_KEY, ["item_number"])
 
 
-def _set_usage(resources: DataFrame, winners: DataFrame, marker: str) -> DataFrame:
-    """Take `new_value`, even a null one, where a winner exists; its column `marker` is never null."""
-    new_usage = F.expr(f"IF({marker} IS NULL, resource_usage, new_value)")
-    return (
-        resources.join(winners, list(RESOURCE_KEY), "left")
-        .withColumns({"old_usage": F.col("resource_usage"), "resource_usage": new_usage})
-        .drop("new_value")
-    )
+def with_old_usage(winners: DataFrame, resources: DataFrame) -> DataFrame:
+    """Add the `old_usage` that each winner replaces."""
+    return winners.join(resources.selectExpr(*RESOURCE_KEY, "resource_usage AS old_usage"), list(RESOURCE_KEY))
+
+
+def with_usage_changes(resources: DataFrame, changes: DataFrame) -> DataFrame:
+    """All resource rows beside a run's changes, with `updated`, `old_usage` and `new_usage`."""
+    joined = resources.join(changes.withColumn("updated", F.lit(True)), list(RESOURCE_KEY), "left")
+    usages = {"old_usage": F.expr("IF(updated, old_usage, resource_usage)"), "new_usage": F.col("resource_usage")}
+    return joined.withColumns(usages).fillna({"updated": False})

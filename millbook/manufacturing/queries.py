@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millbook.feeds.intake import restore_drop_folder
+from millbook.feeds.intake import drop_folders
 from millbook.feeds.layouts import CREATE_OPERATION, UPDATE_OPERATION
 from millbook.feeds.parsing import FILE_ORDER, feed_records, loaded
 from millbook.functions.filters import equal_to
@@ -24,78 +24,94 @@ from millbook.manufacturing.operations import (
     YIELD_RESOURCE,
     ambiguous_items,
     judge_new_resources,
+    with_usage_changes,
     yield_usages,
 )
 from millbook.operators.merge import stack
 from millbook.operators.ordered import nulls_last
 from millbook.plans.scratch import materialize
-from millbook.settings import BOOKS_DATE, BOOKS_PERIOD, SIGN_OFFS_FROM
+from millbook.settings import BOOKS_DATE, BOOKS_PERIOD, SIGN_OFFS_FROM, RunContext
 from millbook.sources.exports import write_listing, write_report
 from millbook.sources.store import Store
-from millbook.sources.tables import Tables
+from millbook.sources.tables import Data, Tables
 
 _EARNED_FROM, _EARNED_TO = date(2024, 1, 1), date(2024, 5, 31)
 
 
-def create_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_operations(spark: SparkSession, data: Data) -> DataFrame:
     """Validate new operation records, derive org, unit and cost class, and pick primary resources."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return judge_new_resources(loaded(feed_records(tables.feed_lines, CREATE_OPERATION)), tables).select(
         *FILE_ORDER, "oprn_no", "resource_code", "org_id", "uom", "cost_class", "is_primary", "errors"
     )
 
 
-def update_resource_usage(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def update_resource_usage(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Set a resource's usage on every operation whose number contains a given item number."""
-    tables, store = Tables(spark, data_dir), Store(spark, output)
-    store.execute(jobs.update_usage, tables, updates=loaded(feed_records(tables.feed_lines, UPDATE_OPERATION)))
-    return store.read(jobs.RESOURCES).selectExpr(
-        *RESOURCE_KEY, "old_usage", "resource_usage AS new_usage", "matches", *FILE_ORDER
-    )
+    tables, store = Tables.of(spark, data), Store(spark, output)
+    updates = loaded(feed_records(tables.feed_lines, UPDATE_OPERATION))
+    changes = store.read(jobs.USAGE_CHANGES, written_by=store.execute(jobs.update_usage, tables, updates=updates))
+    resources = with_usage_changes(store.current(tables).operation_resources, changes)
+    return resources.fillna({"matches": 0}).select(*RESOURCE_KEY, "old_usage", "new_usage", "matches", *FILE_ORDER)
 
 
-def maintain_operations(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def maintain_operations(
+    spark: SparkSession,
+    data: Data,
+    *,
+    source: str | None = None,
+    archive: str | None = None,
+    run_id: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
     """Load the operation files, create operations and apply the updates; return the resource table."""
-    tables, store = Tables(spark, data_dir), Store(spark, output)
-    store.execute(jobs.maintain_operations, tables, **restore_drop_folder(tables, CREATE_OPERATION, UPDATE_OPERATION))
+    tables, store = Tables.of(spark, data), Store(spark, output)
+    folders = drop_folders(tables, CREATE_OPERATION, UPDATE_OPERATION, source=source, archive=archive)
+    result = store.execute(jobs.maintain_operations, tables, RunContext.of(run_id), **folders)
+    accepted = store.read(jobs.CREATE_STAGING, written_by=result).where("size(errors) = 0")
     details = ("org_id", "cost_class", "uom", "process_qty", "resource_usage", "is_primary", "oprn_status")
-    return store.read(jobs.RESOURCES).selectExpr(*RESOURCE_KEY, *details, "created", "matches > 0 AS updated")
+    return (
+        with_usage_changes(store.current(tables).operation_resources, store.read(jobs.USAGE_CHANGES, written_by=result))
+        .join(accepted.selectExpr(*RESOURCE_KEY, "true AS accepted"), list(RESOURCE_KEY), "left")
+        .selectExpr(*RESOURCE_KEY, *details, "accepted IS NOT NULL AS created", "updated")
+    )
 
 
 def recompute_yield_usage(
-    spark: SparkSession, data_dir: str, *, period: str = BOOKS_PERIOD, output: str | None = None
+    spark: SparkSession, data: Data, *, period: str = BOOKS_PERIOD, output: str | None = None
 ) -> DataFrame:
     """Recompute the yield-loss usage of operations from each item's yield factor and material cost."""
-    store = Store(spark, output)
-    store.execute(jobs.recompute_yield_usage, Tables(spark, data_dir), period=period)
-    yield_rows = store.read(jobs.RESOURCES).where(equal_to(resource_code=YIELD_RESOURCE))
-    return yield_rows.selectExpr("oprn_no", "activity", "item_number", "old_usage", "resource_usage AS new_usage")
+    tables, store = Tables.of(spark, data), Store(spark, output)
+    result = store.execute(jobs.recompute_yield_usage, tables, period=period)
+    yield_rows = store.current(tables).operation_resources.where(equal_to(resource_code=YIELD_RESOURCE))
+    changed = with_usage_changes(yield_rows, store.read(jobs.USAGE_CHANGES, written_by=result))
+    return changed.select("oprn_no", "activity", "item_number", "old_usage", "new_usage")
 
 
-def yield_cost_conflicts(spark: SparkSession, data_dir: str, *, period: str = BOOKS_PERIOD) -> DataFrame:
+def yield_cost_conflicts(spark: SparkSession, data: Data, *, period: str = BOOKS_PERIOD) -> DataFrame:
     """List the items whose yield-loss usage can't be recomputed, because their material cost is ambiguous."""
-    return ambiguous_items(yield_usages(Tables(spark, data_dir), period))
+    return ambiguous_items(yield_usages(Tables.of(spark, data), period))
 
 
 def batch_yield(
-    spark: SparkSession, data_dir: str, *, date_from: date | None = SIGN_OFFS_FROM, date_to: date | None = BOOKS_DATE
+    spark: SparkSession, data: Data, *, date_from: date | None = SIGN_OFFS_FROM, date_to: date | None = BOOKS_DATE
 ) -> DataFrame:
     """Yield, planned size and material cost of each batch product, from the latest sign-off of each lot."""
-    return batches.batch_yields(Tables(spark, data_dir), date_from, date_to)
+    return batches.batch_yields(Tables.of(spark, data), date_from, date_to)
 
 
 def batch_wip_activity(
-    spark: SparkSession, data_dir: str, *, date_from: date | None = SIGN_OFFS_FROM, date_to: date | None = BOOKS_DATE
+    spark: SparkSession, data: Data, *, date_from: date | None = SIGN_OFFS_FROM, date_to: date | None = BOOKS_DATE
 ) -> DataFrame:
     """The material issues and completions of signed-off batches, with amount and work-in-process account."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     yields = materialize(batches.batch_yields(tables, date_from, date_to))
     return batches.wip_activity(tables, yields).select(*batches.ACTIVITY_COLUMNS)
 
 
 def yield_usage_variance(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     date_from: date | None = SIGN_OFFS_FROM,
     date_to: date | None = BOOKS_DATE,
@@ -110,26 +126,26 @@ def yield_usage_variance(
     The CSV report also lists each batch's issues and completions; only the variance rows are returned.
     """
     asked = dict(date_from=date_from, date_to=date_to, batch=batch, txn_class=txn_class, item=item, complete=complete)
-    report = batches.variance_report(Tables(spark, data_dir), **asked)
+    report = batches.variance_report(Tables.of(spark, data), **asked)
     written = write_report(report, output, batches.REPORT_ORDER, asked, as_csv=True)
     return written.where("section = 'VARIANCE'").select(*batches.PRODUCT, *batches.VARIANCE_COLUMNS)
 
 
 def yield_usage_listing(
-    spark: SparkSession, data_dir: str, *, date_from: date | None = SIGN_OFFS_FROM, date_to: date | None = BOOKS_DATE
+    spark: SparkSession, data: Data, *, date_from: date | None = SIGN_OFFS_FROM, date_to: date | None = BOOKS_DATE
 ) -> DataFrame:
     """All rows of the yield and usage report: each batch's issues and completions, and its variances."""
-    return batches.variance_report(Tables(spark, data_dir), date_from, date_to)
+    return batches.variance_report(Tables.of(spark, data), date_from, date_to)
 
 
-def open_wip_aging(spark: SparkSession, data_dir: str, *, run_date: date = BOOKS_DATE) -> DataFrame:
+def open_wip_aging(spark: SparkSession, data: Data, *, run_date: date = BOOKS_DATE) -> DataFrame:
     """List batches that moved stock but were never signed off, with the value tied up in them."""
-    return batches.unsigned_batches(Tables(spark, data_dir), run_date)
+    return batches.unsigned_batches(Tables.of(spark, data), run_date)
 
 
 def absorption(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     date_from: date | None = _EARNED_FROM,
     date_to: date | None = _EARNED_TO,
@@ -140,25 +156,25 @@ def absorption(
 ) -> DataFrame:
     """Labor, overhead and yield loss earned by each batch transaction, with their accounts."""
     asked = dict(date_from=date_from, date_to=date_to, legal_entity=legal_entity, org=org, item=item)
-    report = earned_costs(Tables(spark, data_dir), **asked).drop("description")
+    report = earned_costs(Tables.of(spark, data), **asked).drop("description")
     return write_report(report, output, nulls_last(*ABSORPTION_ORDER), asked)
 
 
 def absorption_totals(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     date_from: date | None = _EARNED_FROM,
     date_to: date | None = _EARNED_TO,
     legal_entity: str | None = None,
 ) -> DataFrame:
     """Org subtotals and the grand total of earned labor, overhead and yield loss."""
-    return earned_totals(earned_costs(Tables(spark, data_dir), date_from, date_to, legal_entity))
+    return earned_totals(earned_costs(Tables.of(spark, data), date_from, date_to, legal_entity))
 
 
 def absorption_csv_export(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     date_from: date | None = _EARNED_FROM,
     date_to: date | None = _EARNED_TO,
@@ -169,7 +185,7 @@ def absorption_csv_export(
 ) -> DataFrame:
     """Write the absorption report as an ordered, formatted CSV for spreadsheets; return its data lines."""
     asked = dict(date_from=date_from, date_to=date_to, legal_entity=legal_entity, org=org, item=item)
-    lines = materialize(spreadsheet_lines(earned_costs(Tables(spark, data_dir), **asked)))
+    lines = materialize(spreadsheet_lines(earned_costs(Tables.of(spark, data), **asked)))
     header = spark.range(0, 1, 1, 1).select(F.expr("id AS row_no"), F.lit(",".join(CSV_FIELDS)).alias("csv_line"))
     write_listing(stack([header, lines]), output, ["row_no"], "csv_line", asked)
     return lines

@@ -8,22 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millbook.models import jobs
 from millbook.sources.store import Store
-from millbook.sources.tables import Tables
+from millbook.sources.tables import Data, Tables
 
 
 def batch_yield_model(
-    spark: SparkSession, data_dir: str, *, train_before: date = date(2024, 6, 1), output: str | None = None
+    spark: SparkSession, data: Data, *, train_before: date = date(2024, 6, 1), output: str | None = None
 ) -> DataFrame:
     """Learn the yield to expect of a batch; return actual and predicted ratio of each later sign-off."""
     store = Store(spark, output)
-    store.execute(jobs.learn_yields, Tables(spark, data_dir), train_before=train_before)
+    store.execute(jobs.learn_yields, Tables.of(spark, data), train_before=train_before)
     return store.read(jobs.YIELD_PREDICTIONS).drop("baseline_ratio")
 
 
 def receipt_failure_model(
-    spark: SparkSession, data_dir: str, *, train_before: date = date(2024, 5, 1), output: str | None = None
+    spark: SparkSession, data: Data, *, train_before: date = date(2024, 5, 1), output: str | None = None
 ) -> DataFrame:
     """Learn which receipt events tend to fail; return the risk and outcome of each later event."""
     store = Store(spark, output)
-    store.execute(jobs.learn_receipt_risk, Tables(spark, data_dir), train_before=train_before)
+    store.execute(jobs.learn_receipt_risk, Tables.of(spark, data), train_before=train_before)
     return store.read(jobs.RECEIPT_RISKS)

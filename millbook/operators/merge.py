@@ -30,6 +30,6 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], within: C
     return stack([target.where(~within.eqNullSafe(True)), kept, changes])
 
 
-def add_unseen(known: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
+def add_unseen(known: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The known rows, and those of the arrived rows whose key is new."""
-    return known.unionByName(arrived.join(known.select(key), key, "left_anti"))
+    return known.unionByName(arrived.join(known.select(*keys), list(keys), "left_anti"))

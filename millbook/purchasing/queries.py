@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from millbook.functions.filters import equal_to, in_range, on_days
 from millbook.operators.ordered import chosen_order, nulls_last
 from millbook.purchasing import receiving, variances
+from millbook.purchasing.accruals import accruals
 from millbook.purchasing.orders import with_item
+from millbook.settings import BOOKS_DATE
 from millbook.sources.exports import write_report
-from millbook.sources.tables import Tables
+from millbook.sources.tables import Data, Tables
 
 
 def purchase_price_variance(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     date_from: date | None = None,
     date_to: date | None = None,
@@ -31,7 +33,7 @@ def purchase_price_variance(
     output: str | None = None,
 ) -> DataFrame:
     """What received stock cost at order price against its standard cost."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     asked = dict(date_from=date_from, date_to=date_to, vendor_from=vendor_from, vendor_to=vendor_to)
     asked |= dict(category_from=category_from, category_to=category_to, org=org)
     rows = with_item(variances.purchase_variances(tables, **asked), tables, item_type)
@@ -44,7 +46,7 @@ def purchase_price_variance(
 
 def invoice_price_variance(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     period: str | None = None,
     vendor_from: str | None = None,
@@ -56,34 +58,34 @@ def invoice_price_variance(
     """Supplier invoices against order price and exchange rate, newest first."""
     asked = dict(period=period, vendor_from=vendor_from, vendor_to=vendor_to)
     asked |= dict(category_from=category_from, category_to=category_to)
-    report = variances.invoice_variances(Tables(spark, data_dir), **asked)
+    report = variances.invoice_variances(Tables.of(spark, data), **asked)
     order = [F.desc_nulls_last("invoice_date"), "po_rate", "shipment_id", "invoice_pos"]
     return write_report(report, output, order, asked).drop(*variances.INVOICE_CONTEXT)
 
 
-def invoice_variance_totals(spark: SparkSession, data_dir: str, *, period: str | None = None) -> DataFrame:
+def invoice_variance_totals(spark: SparkSession, data: Data, *, period: str | None = None) -> DataFrame:
     """Invoice price and exchange rate variances per item and purchasing category, with a grand total."""
-    return variances.invoice_totals(variances.invoice_variances(Tables(spark, data_dir), period))
+    return variances.invoice_totals(variances.invoice_variances(Tables.of(spark, data), period))
 
 
-def landed_cost_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_cost_variance(spark: SparkSession, data: Data) -> DataFrame:
     """Variance of deliveries whose landed cost was revised."""
-    return variances.landed_cost_variances(Tables(spark, data_dir))
+    return variances.landed_cost_variances(Tables.of(spark, data))
 
 
-def outside_processing_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def outside_processing_variance(spark: SparkSession, data: Data) -> DataFrame:
     """Price variance of work done by outside suppliers against its standard resource rate."""
-    return variances.outside_processing_variances(Tables(spark, data_dir))
+    return variances.outside_processing_variances(Tables.of(spark, data))
 
 
-def supplier_variance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_variance_ranking(spark: SparkSession, data: Data) -> DataFrame:
     """Rank suppliers in each period by what their purchase and invoice price variances cost together."""
-    return variances.supplier_ranking(Tables(spark, data_dir))
+    return variances.supplier_ranking(Tables.of(spark, data))
 
 
 def receiving_register(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     date_from: date | None = date(2024, 2, 1),
     date_to: date | None = date(2024, 5, 31),
@@ -114,14 +116,23 @@ def receiving_register(
         wanted &= in_range(name, *bounds)
     asked = dict(date_from=date_from, date_to=date_to, org=org, txn_type=txn_type, **ranges)
     order = nulls_last("org_code", "receipt_num", "txn_ts", "rcv_txn_id")
-    return write_report(receiving.register(Tables(spark, data_dir)).where(wanted), output, order, asked)
+    return write_report(receiving.register(Tables.of(spark, data)).where(wanted), output, order, asked)
 
 
-def receiving_register_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def receiving_register_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The receiving register in summary, by org, supplier, item and transaction type."""
-    return receiving.register_summary(Tables(spark, data_dir))
+    return receiving.register_summary(Tables.of(spark, data))
 
 
-def three_way_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def three_way_match(spark: SparkSession, data: Data) -> DataFrame:
     """Compare ordered, delivered and invoiced quantities for every order shipment."""
-    return receiving.match_quantities(Tables(spark, data_dir))
+    return receiving.match_quantities(Tables.of(spark, data))
+
+
+def receipt_accruals(
+    spark: SparkSession, data: Data, *, run_date: date = BOOKS_DATE, output: str | None = None
+) -> DataFrame:
+    """What is owed for goods and services received but not invoiced, by org and supplier at every period end."""
+    order = nulls_last("end_date", "period_code", "org_id", "vendor_num")
+    report = accruals(Tables.of(spark, data), run_date)
+    return write_report(report, output, order, {"run_date": run_date}).drop("end_date")

@@ -48,19 +48,24 @@ def register_summary(tables: Tables) -> DataFrame:
     )
 
 
-def match_quantities(tables: Tables) -> DataFrame:
-    """Ordered, delivered and invoiced quantity of every shipment, in the order's unit, with a `verdict`."""
+def deliveries_and_invoices(tables: Tables) -> DataFrame:
+    """One row per delivery or invoice of a shipment: its `day`, and what it `delivered` or `invoiced`."""
     deliveries = tables.receipt_history.where(
         "txn_type IN ('DELIVER', 'CORRECT', 'RETURN') AND destination_type IN ('INVENTORY', 'EXPENSE', 'SHOP FLOOR')"
     )
-    invoices = live_invoices(tables.po_shipments, tables)
-    quantities = stack(
+    invoiced = ("invoice.accounting_date AS day", "round(base_qty / unit_size, 3) AS invoiced")
+    return stack(
         [
-            tables.po_shipments.selectExpr("shipment_id", "coalesce(ordered_qty, 0) AS ordered"),
-            deliveries.selectExpr("shipment_id", "quantity AS delivered"),
-            invoices.selectExpr("shipment_id", "round(base_qty / unit_size, 3) AS invoiced"),
+            deliveries.selectExpr("shipment_id", "CAST(txn_ts AS date) AS day", "quantity AS delivered"),
+            live_invoices(tables.po_shipments, tables).selectExpr("shipment_id", *invoiced),
         ]
     )
+
+
+def match_quantities(tables: Tables) -> DataFrame:
+    """Ordered, delivered and invoiced quantity of every shipment, in the order's unit, with a `verdict`."""
+    ordered = tables.po_shipments.selectExpr("shipment_id", "coalesce(ordered_qty, 0) AS ordered")
+    quantities = stack([ordered, deliveries_and_invoices(tables)])
     return (
         quantities.groupBy("shipment_id")
         .agg(

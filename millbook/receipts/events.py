@@ -69,24 +69,7 @@ def with_statuses(
     return events.withColumn("_lines", lines).withColumns(levels).drop("_lines")
 
 
-def with_changes(events: DataFrame, changes: DataFrame, header_too: bool = False) -> DataFrame:
-    """Overwrite fields of single lines with the other columns of `changes`, which has one row per line.
-
-    With `header_too`, `line_pos` 0 stands for the header. The changes collected for an event are at most
-    as many as the lines that its one row already holds.
-    """
-    fields = [name for name in changes.columns if name not in LINE_KEY]
-    entries = F.collect_list(F.struct("line_pos", F.struct(*fields)))
-    per_event = changes.groupBy("event_id").agg(F.map_from_entries(entries).alias("changes"))
-
-    def changed(record: Column, position: Column) -> Column:
-        change, updated = F.try_element_at("changes", position), record
-        for name in fields:
-            updated = updated.withField(name, change[name])
-        return F.when(change.isNotNull(), updated).otherwise(record)
-
-    lines = F.transform("receipt_lines", lambda line, index: changed(line, index + 1))
-    parts = {"receipt_lines": F.when(F.isnotnull("changes"), lines).otherwise(F.col("receipt_lines"))}
-    if header_too:
-        parts["receipt_header"] = changed(F.col("receipt_header"), F.lit(0))
-    return events.join(per_event, "event_id", "left").withColumns(parts).drop("changes")
+def statuses_of(events: DataFrame) -> DataFrame:
+    """All that the interface owns of the events: their attempts, and their statuses on the three levels."""
+    levels = ("receipt_header.status AS header_status", "receipt_lines.status AS line_statuses")
+    return events.selectExpr("event_id", "status", "attempts", *levels)

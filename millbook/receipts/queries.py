@@ -14,26 +14,28 @@ from millbook.receipts.errors import LOG_COLUMNS
 from millbook.receipts.events import LINE_KEY, PENDING, pending_lines
 from millbook.receipts.matching import MATCH_FIELDS, explain_matches, match_shipments
 from millbook.receipts.reconciliation import import_outcomes
+from millbook.receipts.round_trip import run_cycle
 from millbook.receipts.validation import LINE_FIELDS, check_headers, check_lines, pending_corrections
 from millbook.settings import BOOKS_DATE, RunContext
 from millbook.sources.exports import write_listing
 from millbook.sources.store import AUDIT_COLUMNS, Store
-from millbook.sources.tables import Tables
+from millbook.sources.tables import Data, Tables
 
 
 def receipt_interface(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     mode: str = "new",
     attempt_limit: int = 5,
     event_id: int | None = None,
     run_date: date = BOOKS_DATE,
+    run_id: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Deduplicate, validate, match and route receipts and corrections; return the lines sent to the host."""
     store, options = Store(spark, output), {"mode": mode, "attempt_limit": attempt_limit, "event_id": event_id}
-    result = store.execute(jobs.post_receipts, Tables(spark, data_dir), RunContext(run_date=run_date), **options)
+    result = store.execute(jobs.post_receipts, Tables.of(spark, data), RunContext.of(run_id, run_date), **options)
     return store.read(jobs.LINE_OUTBOX, written_by=result).select(
         *LINE_KEY, "parent_txn_id", "txn_type", "shipment_id", "quantity", "destination_type", "subinventory"
     )
@@ -41,130 +43,146 @@ def receipt_interface(
 
 def receipt_interface_retry(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     attempt_limit: int = 5,
     run_date: date = BOOKS_DATE,
+    run_id: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Run new and failed receipts below the attempt limit; return every event's new state."""
-    store, context = Store(spark, output), RunContext(run_date=run_date)
-    store.execute(jobs.post_receipts, Tables(spark, data_dir), context, mode="retry", attempt_limit=attempt_limit)
-    return store.read(jobs.EVENTS).selectExpr(
-        "event_id", "previous_status AS old_status", "selected", "status AS new_status", "attempts"
+    tables, store, context = Tables.of(spark, data), Store(spark, output), RunContext.of(run_id, run_date)
+    before = store.current(tables).receipt_events.selectExpr("event_id", "status AS old_status")
+    result = store.execute(jobs.post_receipts, tables, context, mode="retry", attempt_limit=attempt_limit)
+    after = store.current(tables).receipt_events.join(before, "event_id")
+    return after.join(store.read(jobs.OUTCOMES, written_by=result), "event_id", "left").selectExpr(
+        "event_id", "old_status", "coalesce(outcome <> 'G', false) AS selected", "status AS new_status", "attempts"
     )
 
 
+def receipt_round_trip(
+    spark: SparkSession,
+    data: Data,
+    *,
+    attempt_limit: int = 5,
+    run_date: date = BOOKS_DATE,
+    run_id: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Send new receipts, take refusals, apply fixes and retry; show for each line how often it was imported."""
+    return run_cycle(Store(spark, output), Tables.of(spark, data), RunContext.of(run_id, run_date), attempt_limit)
+
+
 def receipt_header_outbox(
-    spark: SparkSession, data_dir: str, *, run_date: date = BOOKS_DATE, output: str | None = None
+    spark: SparkSession, data: Data, *, run_date: date = BOOKS_DATE, output: str | None = None
 ) -> DataFrame:
     """Run the interface on new receipts; return the headers sent, each with the key that its lines share."""
     store = Store(spark, output)
-    result = store.execute(jobs.post_receipts, Tables(spark, data_dir), RunContext(run_date=run_date))
+    result = store.execute(jobs.post_receipts, Tables.of(spark, data), RunContext(run_date=run_date))
     return store.read(jobs.HEADER_OUTBOX, written_by=result).drop(*AUDIT_COLUMNS)
 
 
 def receipt_error_log(
-    spark: SparkSession, data_dir: str, *, run_date: date = BOOKS_DATE, output: str | None = None
+    spark: SparkSession, data: Data, *, run_date: date = BOOKS_DATE, output: str | None = None
 ) -> DataFrame:
     """Log every validation error of the new receipts, one row per broken rule."""
     store = Store(spark, output)
-    result = store.execute(jobs.try_receipts, Tables(spark, data_dir), RunContext(run_date=run_date))
+    result = store.execute(jobs.try_receipts, Tables.of(spark, data), RunContext(run_date=run_date))
     return store.read(jobs.ERROR_LOG, written_by=result).select(*LOG_COLUMNS)
 
 
-def receipt_reconcile_import(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def receipt_reconcile_import(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Fold the host's import errors into the statuses of sent events and lines; return the outcomes."""
-    tables, store = Tables(spark, data_dir), Store(spark, output)
-    outcomes = import_outcomes(store.current(tables).receipt_events)
-    store.execute(jobs.reconcile_receipts, tables)
+    store = Store(spark, output)
+    result = store.execute(jobs.reconcile_receipts, Tables.of(spark, data))
+    outcomes = store.read(jobs.IMPORT_OUTCOMES, written_by=result)
     return outcomes.select(*LINE_KEY, "new_status", "attempts", "error")
 
 
 def receipt_audit(
-    spark: SparkSession, data_dir: str, *, run_date: date = BOOKS_DATE, output: str | None = None
+    spark: SparkSession, data: Data, *, run_date: date = BOOKS_DATE, output: str | None = None
 ) -> DataFrame:
     """Write the audit report; return how many events and lines passed and failed validation and import."""
     store = Store(spark, output)
-    store.execute(jobs.audit_receipts, Tables(spark, data_dir), RunContext(run_date=run_date))
+    store.execute(jobs.audit_receipts, Tables.of(spark, data), RunContext(run_date=run_date))
     return store.read(jobs.AUDIT_TOTALS)
 
 
-def receipt_audit_listing(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def receipt_audit_listing(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Print the headers that the host refused as fixed-width lines."""
-    lines = refused_header_lines(Tables(spark, data_dir).receipt_events)
+    lines = refused_header_lines(Tables.of(spark, data).receipt_events)
     write_listing(lines, output, ["event_id"], "report_line")
     return lines
 
 
-def receipt_posted_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_posted_numbers(spark: SparkSession, data: Data) -> DataFrame:
     """List the sent receipts that the host imported, with the number under which it posted each."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return imported_receipts(import_outcomes(tables.receipt_events), tables.receipt_history)
 
 
-def receipt_orphans(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def receipt_orphans(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Find and fail receipt events without header or lines, and headers or lines without a receipt event."""
     store = Store(spark, output)
-    store.execute(jobs.fail_orphan_receipts, Tables(spark, data_dir))
+    store.execute(jobs.fail_orphan_receipts, Tables.of(spark, data))
     return store.read(jobs.ORPHANS).select("event_id", "problem", "line_pos", "old_status")
 
 
-def dedupe_receipts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def dedupe_receipts(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Retire resent receipts; return each pending event's new status and the reason."""
     store = Store(spark, output)
-    store.execute(jobs.retire_resent_receipts, Tables(spark, data_dir))
-    was_pending = store.read(jobs.EVENTS).where(f"previous_status IN {PENDING}")
-    return was_pending.selectExpr("event_id", "receipt_num", "status AS new_status", "resend AS reason")
+    store.execute(jobs.retire_resent_receipts, Tables.of(spark, data))
+    return store.read(jobs.RESENDS)
 
 
-def validate_receipt_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_receipt_headers(spark: SparkSession, data: Data) -> DataFrame:
     """Check pending receipt headers and derive their dates, supplier and site."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     pending = tables.receipt_events.where(f"status IN {PENDING} AND receipt_header IS NOT NULL")
     return check_headers(pending, tables.setup).select(
         "event_id", "expected_date", "shipped_date", "vendor_name", "site_code", "errors"
     )
 
 
-def backfill_receipt_lines(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def backfill_receipt_lines(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Overwrite the item, category and destination that the sender gave with those of the order."""
     store = Store(spark, output)
-    store.execute(jobs.backfill_receipts, Tables(spark, data_dir))
+    store.execute(jobs.backfill_receipts, Tables.of(spark, data))
     return store.read(jobs.BACKFILLED)
 
 
-def match_receipts_to_po(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_receipts_to_po(spark: SparkSession, data: Data) -> DataFrame:
     """Match each pending line to an approved order shipment, or name the level at which that fails."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     matched = match_shipments(pending_lines(tables.receipt_events, MATCH_FIELDS), tables.po_shipments)
     return explain_matches(matched, tables.po_shipments).select(
         *LINE_KEY, "outcome", "shipment_id", "item_id", "ship_to_org_id", "remaining_qty"
     )
 
 
-def validate_receipt_lines(spark: SparkSession, data_dir: str, *, run_date: date = BOOKS_DATE) -> DataFrame:
+def validate_receipt_lines(spark: SparkSession, data: Data, *, run_date: date = BOOKS_DATE) -> DataFrame:
     """Check pending lines against periods, units, orders, items and costs, naming every broken rule."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     lines = pending_lines(tables.receipt_events, LINE_FIELDS)
     return check_lines(lines, tables, run_date).select(*LINE_KEY, "errors")
 
 
-def check_receipt_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_receipt_corrections(spark: SparkSession, data: Data) -> DataFrame:
     """Reject corrections that have no earlier delivery or exceed what was delivered."""
-    corrections = pending_corrections(Tables(spark, data_dir))
+    corrections = pending_corrections(Tables.of(spark, data))
     return corrections.select(*LINE_KEY, "shipment_id", "requested", "net_delivered", "verdict")
 
 
-def allocate_receipt_corrections(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def allocate_receipt_corrections(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Spread each correction over earlier deliveries, newest first, without using any quantity twice."""
     store = Store(spark, output)
-    store.execute(jobs.try_corrections, Tables(spark, data_dir))
+    store.execute(jobs.try_corrections, Tables.of(spark, data))
     return store.read(jobs.TRIAL_ALLOCATIONS)
 
 
-def receipt_correction_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_correction_shortfalls(spark: SparkSession, data: Data) -> DataFrame:
     """Find corrections that pass their own check but would take back less than they ask for."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     corrections = materialize(pending_corrections(tables).where("verdict = 'OK'"))
-    return shortfalls(corrections, allocate_corrections(corrections, tables.receipt_history))
+    short = shortfalls(corrections, allocate_corrections(corrections, tables.receipt_history))
+    return short.select(*LINE_KEY, "shipment_id", "requested", "drawn", "shortfall")

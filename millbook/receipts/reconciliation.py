@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millbook.operators.joins import join_skewed
 from millbook.receipts.errors import log_entries
-from millbook.receipts.events import LINE_KEY, lines_of, with_changes, with_statuses
+from millbook.receipts.events import LINE_KEY, lines_of, with_statuses
+from millbook.sources.overlays import with_edits
 
-# One import error of the host. A line_pos of 0 stands for the header.
-REFUSAL_SCHEMA = "event_id bigint, line_pos int, import_error string"
+# One import error of the host. A line_pos of 0 stands for the header. With the `attempt` of the outbox row that
+# it answers, it can never fail a resend; without, it answers whichever attempt is on its way.
+REFUSAL_SCHEMA = "event_id bigint, line_pos int, import_error string, attempt int"
 
 _HEADER_ERROR = "receipt_header.import_error"
 _LINE_REFUSED = "exists(receipt_lines, line -> line.status <=> 'P' AND line.import_error IS NOT NULL)"
@@ -23,9 +26,9 @@ _NEXT_ATTEMPTS = f"IF(status = 'P' AND {_EVENT_REFUSED}, coalesce(attempts, 0) +
 
 def with_refusals(events: DataFrame, refusals: DataFrame) -> DataFrame:
     """Enter the host's refusals into the sent events. Of several for one header or line, one is kept."""
-    sent = import_outcomes(events).where("was_sent").select(*LINE_KEY)
-    first = refusals.groupBy(*LINE_KEY).agg(F.expr("min(import_error) AS import_error"))
-    return with_changes(events, first.join(sent, list(LINE_KEY), "left_semi"), header_too=True)
+    on_the_way = events.where("status = 'P'").selectExpr("event_id", "coalesce(attempts, 0) AS sent_attempt")
+    answers = join_skewed(refusals, on_the_way, "event_id", "inner").where("attempt IS NULL OR attempt = sent_attempt")
+    return with_edits(events, answers.groupBy(*LINE_KEY).agg(F.expr("min(import_error) AS import_error")))
 
 
 def import_outcomes(events: DataFrame) -> DataFrame:
@@ -58,14 +61,15 @@ def import_outcomes(events: DataFrame) -> DataFrame:
 
 
 def apply_import_outcomes(events: DataFrame) -> DataFrame:
-    """All events, the sent ones now imported or failed. The header follows its event, as a retry needs."""
+    """The sent events, now imported or failed. The header follows its event, as a retry needs."""
 
     def line_status(line: Column, _position: Column) -> Column:
         refused = F.isnotnull(F.coalesce(line["import_error"], F.col(_HEADER_ERROR)))
-        return F.when(F.expr("status = 'P'") & (line["status"] == "P"), F.when(refused, "E").otherwise("I"))
+        return F.when(line["status"] == "P", F.when(refused, "E").otherwise("I"))
 
-    status = F.expr(f"IF(status = 'P', IF({_EVENT_REFUSED}, 'E', 'I'), NULL)")
-    return with_statuses(events.withColumn("attempts", F.expr(_NEXT_ATTEMPTS)), status, status, line_status)
+    status = F.expr(f"IF({_EVENT_REFUSED}, 'E', 'I')")
+    sent = events.where("status = 'P'").withColumn("attempts", F.expr(_NEXT_ATTEMPTS))
+    return with_statuses(sent, status, status, line_status)
 
 
 def refusal_log(outcomes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import getpass
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime
 
 # The days and the period that the ready-made queries report on unless they are given others.
@@ -49,3 +49,12 @@ class RunContext:
     run_date: date = field(default_factory=date.today)
     user: str = field(default_factory=_login_name)
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
+
+    @classmethod
+    def of(cls, run_id: str | None = None, run_date: date | None = None) -> RunContext:
+        """A context with a new id, or for today, where none is given."""
+        return cls(**{name: value for name, value in (("run_id", run_id), ("run_date", run_date)) if value})
+
+    def step(self, name: str) -> RunContext:
+        """The context of one of several runs that make up a larger job and are restarted together."""
+        return replace(self, run_id=f"{self.run_id}-{name}")

@@ -7,6 +7,7 @@ An output folder must be new; nothing is overwritten.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,18 @@ def write_extract(rows: DataFrame, folder: str | None) -> DataFrame:
     return read_csv(rows.sparkSession, folder, rows.schema)
 
 
+def write_extract_once(rows: DataFrame, folder: Location) -> DataFrame:
+    """`write_extract` for a job that may be restarted: the folder appears whole, and only if there are rows."""
+    if not folder.exists():
+        if rows.isEmpty():
+            return rows.limit(0)
+        parent, _, name = folder.uri.rpartition("/")
+        draft = Location(rows.sparkSession, f"{parent}/.{name}.{uuid.uuid4().hex}.draft")
+        write_csv(rows, draft.uri)
+        draft.rename(name)
+    return read_csv(rows.sparkSession, folder.uri, rows.schema)
+
+
 def write_report(
     rows: DataFrame,
     folder: str | None,

@@ -5,9 +5,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-# By default a file stream skips files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+def file_stream(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. Those beyond `max_bytes` wait for a later batch; none is dropped."""
+    # By default a file stream skips files that are a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if max_bytes is None else reader.option("maxBytesPerTrigger", max_bytes)
 
 
 class Location:
@@ -59,3 +64,9 @@ class Location:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self.uri)
+
+    def rename(self, name: str) -> None:
+        """Give the file or folder another name in the same folder. An existing name is an error."""
+        target = Location(self._spark, f"{self.uri.rpartition('/')[0]}/{name}")
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(target.uri)

@@ -89,7 +89,13 @@ SCHEMAS = {
             uom_type: string, line_types: array<int>>""",
     # One text line of a dropped CSV file.
     "feed_lines": "file_name string, line_no bigint, line_text string, arrived_ts timestamp_ntz",
+    # One objection of the host to a receipt line, or at line_pos 0 to a header, sent in a numbered run.
+    "host_refusals": "event_id bigint, run_no int, line_pos int, import_error string",
+    # One clerk's edit of a receipt line, or at line_pos 0 of a header. A null leaves its field alone.
+    "receipt_fixes": f"""
+        fix_id bigint, event_id bigint, line_pos int, vendor_num string, currency string, expected_date string,
+        creation_date string, txn_date string, quantity {QUANTITY}, uom string""",
 }
 
-# Tables that other systems keep adding to, and the key that tells a new row from a known one.
-INBOUND_KEYS = {"inv_staging": "source_header_id", "receipt_events": "event_id"}
+# Rows that have yet to be admitted to a table. row_no is unique, and counts them in the order in which they landed.
+LANDING_SCHEMAS = {"inv_landing": f"row_no bigint, {SCHEMAS['inv_staging']}"}

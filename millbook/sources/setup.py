@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millbook.operators.joins import join_skewed, only_match
 
+# The calendar is broadcast day by day only up to this length. One open-ended period has millions of days.
+BROADCAST_DAYS = 40_000
+
+
+class UnknownPeriodError(LookupError):
+    """The calendar has no period of that code, or none that covers that day."""
+
 
 class Setup:
     """The set-up tables don't grow with the business, so they are broadcast once checked to be `small`."""
@@ -58,15 +67,41 @@ class Setup:
         Periods don't overlap, so listing their days turns the range join into an equi-join with at most
         one row per calendar day.
         """
+        periods = self._dated_periods.selectExpr(
+            f"code AS {name}_code", f"tag AS {name}_status", "start_date AS _first", "end_date AS _last"
+        )
+        day = f"CAST({moment} AS date)"
+        if self.small and self._calendar_days <= BROADCAST_DAYS:
+            days = periods.selectExpr("*", "explode(sequence(_first, _last)) AS code").drop("_first", "_last")
+            return self.look_up(rows, day, days, how)
         days = (
-            self.codes("PERIOD")
-            .where("start_date <= end_date")
-            .selectExpr(
-                f"code AS {name}_code", f"tag AS {name}_status", "explode(sequence(start_date, end_date)) AS day"
-            )
-            .withColumnRenamed("day", "code")
+            periods.selectExpr("*", "explode(sequence(0, datediff(_last, _first), 365)) AS _skip")
+            .repartition("_skip")
+            .selectExpr("*", "explode(sequence(_first + _skip, least(_last, _first + _skip + 364))) AS _day")
+            .drop("_first", "_last", "_skip")
         )
-        return self.look_up(rows, f"CAST({moment} AS date)", days, how)
+        return join_skewed(rows.withColumn("_day", F.expr(day)), days.hint("merge"), "_day", how).drop("_day")
+
+    def checked_period(self, code: str) -> str:
+        """The code itself, once it is found in the calendar. Without any calendar there is nothing to check it by."""
+        if self.codes("PERIOD").agg(F.bool_or(F.col("code") == code)).first()[0] is False:
+            raise UnknownPeriodError(f"There is no period {code!r}")
+        return code
+
+    def period_on(self, day: date) -> str:
+        """The code of the period that covers the day."""
+        covering = self.codes("PERIOD").where(F.lit(day).between(F.col("start_date"), F.col("end_date")))
+        if (code := covering.agg(F.min("code")).first()[0]) is None:
+            raise UnknownPeriodError(f"No period covers {day}")
+        return code
+
+    @property
+    def _dated_periods(self) -> DataFrame:
+        return self.codes("PERIOD").where("start_date <= end_date")
+
+    @cached_property
+    def _calendar_days(self) -> int:
+        return self._dated_periods.agg(F.sum(F.datediff("end_date", "start_date") + 1)).first()[0] or 0
 
     def with_vendor_name(self, rows: DataFrame) -> DataFrame:
         """Add `vendor_name`, null for an unknown supplier."""

@@ -4,31 +4,35 @@ A run writes each of its outputs to a new Parquet folder and then publishes one
 lists the folders of every table. Readers follow the newest list. So a run that stops midway leaves no
 trace in any table, and one that is repeated under the same id finds itself listed and does nothing.
 Nothing is ever overwritten or deleted. One job at a time may write to a store.
+
+The list doesn't grow with the store's age. It names only the last run, while earlier ones are looked up in a
+file of their own, and for a table's older folders it points to an earlier list.
 """
 
 from __future__ import annotations
 
 import copy
+import hashlib
 import json
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from millbook.operators.aggregates import count_where
-from millbook.operators.merge import add_unseen, no_rows
+from millbook.operators.merge import no_rows
 from millbook.plans.scratch import scratch_path, temporary_results, write_and_read
 from millbook.settings import RunContext
 from millbook.sources.files import Location
-from millbook.sources.schemas import INBOUND_KEYS, SCHEMAS
+from millbook.sources.overlays import OVERLAYS
 from millbook.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -38,7 +42,10 @@ SUCCESS, WARNING, FAILURE = 0, 1, 2
 
 AUDIT_COLUMNS = ("run_id", "run_by", "run_at")
 
+_SET_ASIDE = ("errors", "quarantined", "unserved")
 _PARALLEL_ACTIONS = 8
+_LISTED_FOLDERS = 64
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -51,7 +58,7 @@ class RunResult:
 
     @property
     def return_code(self) -> int:
-        return WARNING if self.counts.get("errors") or self.counts.get("quarantined") else SUCCESS
+        return WARNING if any(map(self.counts.get, _SET_ASIDE)) else SUCCESS
 
 
 class Store:
@@ -60,15 +67,19 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, root or scratch_path(spark, "store"))
+        self._state = {"version": 0, "tables": {}, "run": None}
         self.refresh()
 
     def refresh(self) -> None:
-        """Catch up with runs that finished since the store was opened."""
-        versions = self.root / "_versions"
-        published = [name for name in versions.names() if name.endswith(".json")]
-        self._state = {"version": 0, "tables": {}, "runs": {}}
-        if published:
-            self._state = json.loads((versions / published[-1]).read_text())
+        """Catch up with runs that finished since the store was opened. Versions have no gaps, so it can gallop."""
+        newest, step = self.version, 1
+        while step:
+            if self._list_file(newest + step).exists():
+                newest, step = newest + step, 2 * step
+            else:
+                step //= 2
+        if newest > self.version:
+            self._state = json.loads(self._list_file(newest).read_text())
 
     @property
     def version(self) -> int:
@@ -78,39 +89,50 @@ class Store:
     def has(self, table: str) -> bool:
         return table in self._state["tables"]
 
-    def folders(self, table: str, written_by: RunResult | None = None) -> list[str]:
-        """The Parquet folders that make up the table now, or those of them that one run wrote."""
-        parts = self._state["tables"][table]["parts"] if self.has(table) else []
+    def scopes(self, table: str) -> set[str]:
+        """The scopes under which the table's present rows were written."""
+        return {part["scope"] for part in self._state["tables"][table]["parts"]} - {None} if self.has(table) else set()
+
+    def folders(self, table: str, written_by: RunResult | None = None, scope: str | None = None) -> list[str]:
+        """The Parquet folders that make up the table now, those of one scope, or those that one run wrote."""
         if written_by is not None:
-            parts = [part for part in parts if part["version"] == written_by.version]
+            listed = self._entry(table, written_by.version)["parts"]
+            parts = [part for part in listed if part["version"] == written_by.version]
+        else:
+            parts = [part for part in self._parts(table) if scope in (None, part["scope"])]
         return [f"{self.root.uri}/{table}/{part['folder']}" for part in parts]
 
-    def read(self, table: str, written_by: RunResult | None = None) -> DataFrame:
-        """The table now, or one run's share of it. Rows older than a column show null in it."""
+    def read(self, table: str, written_by: RunResult | None = None, scope: str | None = None) -> DataFrame:
+        """The rows in these `folders`. Rows older than a column show null in it."""
         if not self.has(table):
             raise LookupError(f"No run has written {table} to {self.root.uri}")
         schema = ", ".join(f"`{name}` {kind}" for name, kind in self._state["tables"][table]["columns"].items())
-        return self.spark.read.schema(schema).parquet(*self.folders(table, written_by))
+        folders = self.folders(table, written_by, scope)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
         """The table now, or no rows of the given schema while no run has written it."""
         return self.read(table) if self.has(table) else no_rows(self.spark, schema)
 
     def current(self, tables: Tables) -> Tables:
-        """The input tables as earlier runs left them, with the inbound rows that have arrived since."""
-        changed = {}
-        for name in filter(self.has, SCHEMAS):
-            changed[name] = self.read(name).select(*StructType.fromDDL(SCHEMAS[name]).names)
-            if name in INBOUND_KEYS:
-                changed[name] = add_unseen(changed[name], tables.read(name), INBOUND_KEYS[name])
-        return tables.replacing(**changed)
+        """The input tables as they are now, with what the runs so far have decided laid over them."""
+        return tables.changed(
+            *(
+                (name, partial(_laid_over, lay_over, records.read(self)))
+                for name, overlays in OVERLAYS.items()
+                for records, lay_over in overlays.items()
+                if self.has(records.name)
+            )
+        )
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and of stopped runs, which housekeeping may clear between runs."""
+        """Folders of replaced or expired rows and of stopped runs, which housekeeping may clear between runs."""
         unused = []
         for table in self._state["tables"]:
-            present = {f"{self.root.uri}/{table}/{name}" for name in (self.root / table).names()}
-            unused += sorted(present - set(self.folders(table)))
+            used = set(self.folders(table))
+            parents = {f"{self.root.uri}/{table}", *(folder.rpartition("/")[0] for folder in used)}
+            present = {f"{parent}/{name}" for parent in parents for name in Location(self.spark, parent).names()}
+            unused += sorted(folder for folder in present - used - parents if not folder.endswith("/_SUCCESS"))
         return unused
 
     def execute(
@@ -120,17 +142,59 @@ class Store:
         context = context or RunContext()
         key = f"{job.__name__}/{context.run_id}"
         self.refresh()
-        if key not in self._state["runs"]:
-            following = copy.deepcopy(self._state)
+        finished = self._finished(key)
+        if finished is None:
+            listing = self._next_listing()
             with temporary_results(), ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
-                run = Run(self, job.__name__, tables, context, following["tables"], pool)
+                run = Run(self, job.__name__, tables, context, listing, pool)
                 job(run, **options)
-                following["runs"][key] = {"version": run.version, "counts": run.finish()}
-            following["version"] = run.version
-            (self.root / f"_versions/{run.version:010d}.json").publish_text(json.dumps(following))
-            self._state = following
-        log.info("%s: %s", key, self._state["runs"][key])
-        return RunResult(context.run_id, **self._state["runs"][key])
+                finished = {"key": key, "version": run.version, "counts": run.finish()}
+            self._publish({"version": run.version, "tables": listing, "run": finished})
+            for action in run.once_published:
+                action()
+        log.info("%s: %s", key, finished["counts"])
+        return RunResult(context.run_id, finished["version"], finished["counts"])
+
+    def _list_file(self, version: int) -> Location:
+        return self.root / f"_versions/{version:010d}.json"
+
+    def _run_file(self, key: str) -> Location:
+        return self.root / f"_runs/{hashlib.sha256(key.encode()).hexdigest()}.json"
+
+    def _entry(self, table: str, version: int) -> dict:
+        state = self._state if version == self.version else json.loads(self._list_file(version).read_text())
+        return state["tables"].get(table, {"parts": []})
+
+    def _parts(self, table: str) -> Iterator[dict]:
+        entry = self._entry(table, self.version)
+        yield from entry["parts"]
+        while "continues" in entry:
+            entry = self._entry(table, entry["continues"])
+            yield from (part for part in entry["parts"] if part["scope"] is None)
+
+    def _next_listing(self) -> dict:
+        """A copy of the list for a run to change. Unscoped folders can only go all at once, so needn't stay in it."""
+        listing = copy.deepcopy(self._state["tables"])
+        for entry in listing.values():
+            scoped = [part for part in entry["parts"] if part["scope"] is not None]
+            if len(entry["parts"]) - len(scoped) >= _LISTED_FOLDERS:
+                entry.update(parts=scoped, continues=self.version)
+        return listing
+
+    def _finished(self, key: str) -> dict | None:
+        if (last := self._state["run"]) and last["key"] == key:
+            return last
+        return json.loads(self._run_file(key).read_text()) if self._run_file(key).exists() else None
+
+    def _publish(self, state: dict) -> None:
+        if (last := self._state["run"]) and not self._run_file(last["key"]).exists():
+            self._run_file(last["key"]).publish_text(json.dumps(last))
+        self._list_file(state["version"]).publish_text(json.dumps(state))
+        self._state = state
+
+
+def _laid_over(lay_over: Callable[[DataFrame, DataFrame], DataFrame], records: DataFrame, rows: DataFrame) -> DataFrame:
+    return lay_over(rows, records)
 
 
 class Run:
@@ -148,6 +212,7 @@ class Run:
         self.version = store.version + 1
         self.inputs = inputs
         self.context = context
+        self.once_published: list[Callable[[], object]] = []
         self._listing = listing
         self._pool = pool
         self._actions: list[Future] = []
@@ -158,6 +223,11 @@ class Run:
         """The input tables with the changes of all earlier runs."""
         return self.store.current(self.inputs)
 
+    def period(self, code: str | None = None) -> str:
+        """The named period, or else the one that covers the run date. An unknown one is an error."""
+        setup = self.tables.setup
+        return setup.period_on(self.context.run_date) if code is None else setup.checked_period(code)
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add the audit columns: run id, user and time."""
         started_at = F.lit(self.context.started_at.isoformat()).cast("timestamp_ntz")
@@ -166,22 +236,34 @@ class Run:
 
     def append(self, table: str, rows: DataFrame, scope: str | None = None) -> Future[DataFrame]:
         """Add rows to a table. They may bring new columns, but not a new type for a known one."""
-        entry = self._listing.setdefault(table, {"columns": {}, "parts": []})
-        for name, kind in rows.dtypes:
-            if entry["columns"].setdefault(name, kind) != kind:
-                raise TypeError(f"{table}.{name} is {entry['columns'][name]}, not {kind}")
-        folder = f"{self.version:010d}-{uuid.uuid4().hex[:12]}"
-        entry["parts"].append({"folder": folder, "version": self.version, "scope": scope})
+        parts, folder = self._entry_for(table, rows)["parts"], self._new_folder()
+        parts.append({"folder": folder, "version": self.version, "scope": scope})
         return self.start(lambda: write_and_read(rows, f"{self.store.root.uri}/{table}/{folder}"))
 
+    def append_by(self, table: str, rows: DataFrame, column: str) -> None:
+        """Add each row under its value of `column` as the scope, or under none if that is null."""
+        parts, folder = self._entry_for(table, rows)["parts"], self._new_folder()
+        target = self.store.root / f"{table}/{folder}"
+        scoped = rows.withColumn("scope", F.col(column).cast("string")).hint("rebalance", "scope")
+        scoped.write.partitionBy("scope").parquet(target.uri)
+        for name in (name for name in target.names() if name.startswith("scope=")):
+            scope = unquote(name.removeprefix("scope="))
+            part = {"folder": f"{folder}/{name}", "version": self.version}
+            parts.append(part | {"scope": None if scope == _NULL_PARTITION else scope})
+
     def replace(self, table: str, rows: DataFrame, scope: str | None = None) -> Future[DataFrame]:
         """Write the table's next version, or replace only the rows that were written under `scope`."""
         if scope is None:
             self._listing.pop(table, None)
-        elif entry := self._listing.get(table):
-            entry["parts"] = [part for part in entry["parts"] if part["scope"] != scope]
+        else:
+            self.drop(table, scope)
         return self.append(table, rows, scope)
 
+    def drop(self, table: str, scope: str) -> None:
+        """Take the rows that were written under `scope` out of the table. No other row is touched."""
+        if entry := self._listing.get(table):
+            entry["parts"] = [part for part in entry["parts"] if part["scope"] != scope]
+
     def count(self, rows: DataFrame, **conditions: str) -> None:
         """Add to the run's control totals the number of rows that meet each SQL condition."""
         self._counts.append(self.start(lambda: count_where(rows, **conditions)))
@@ -199,3 +281,13 @@ class Run:
         for counts in self._counts:
             totals.update(counts.result())
         return dict(totals)
+
+    def _entry_for(self, table: str, rows: DataFrame) -> dict:
+        entry = self._listing.setdefault(table, {"columns": {}, "parts": []})
+        for name, kind in rows.dtypes:
+            if entry["columns"].setdefault(name, kind) != kind:
+                raise TypeError(f"{table}.{name} is {entry['columns'][name]}, not {kind}")
+        return entry
+
+    def _new_folder(self) -> str:
+        return f"{self.version:010d}-{uuid.uuid4().hex[:12]}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,8 @@ class Tables:
     po_shipments = _table("po_shipments")
     receipt_history = _table("receipt_history")
     feed_lines = _table("feed_lines")
+    host_refusals = _table("host_refusals")
+    receipt_fixes = _table("receipt_fixes")
 
     def __init__(
         self,
@@ -54,17 +57,28 @@ class Tables:
         self.settings = settings or Settings()
         self._data_dir = data_dir
         self._given = frames
+        self._changes: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] = ()
         self._opened: dict[str, DataFrame] = {}
 
-    def replacing(self, **frames: DataFrame) -> Tables:
-        """The same tables, but for the named ones. Files are listed anew."""
-        return Tables(self.spark, self._data_dir, self.settings, **(self._given | frames))
+    @classmethod
+    def of(cls, spark: SparkSession, data: Data) -> Tables:
+        """The tables in a folder, or the tables themselves."""
+        return data if isinstance(data, Tables) else cls(spark, data)
+
+    def changed(self, *changes: tuple[str, Callable[[DataFrame], DataFrame]]) -> Tables:
+        """The same tables, each named one passed through its function when it is opened. Files are listed anew."""
+        tables = Tables(self.spark, self._data_dir, self.settings, **self._given)
+        tables._changes = (*self._changes, *changes)
+        return tables
 
     def read(self, name: str) -> DataFrame:
-        if name in self._given:
-            return self._given[name]
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            rows = self._given.get(name)
+            if rows is None:
+                rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            for change in (change for table, change in self._changes if table == name):
+                rows = change(rows)
+            self._opened[name] = rows
         return self._opened[name]
 
     @cached_property
@@ -87,3 +101,7 @@ class Tables:
         if self._data_dir is None:
             raise LookupError(f"Table {name} was not given, and there is no data folder to read it from")
         return f"{self._data_dir}/{name}.parquet"
+
+
+# What a ready-made query reads: a data folder, or tables such as those of `Store.current`.
+Data = str | Tables

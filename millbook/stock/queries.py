@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millbook.settings import BOOKS_DATE, BOOKS_PERIOD
 from millbook.sources.exports import write_report
-from millbook.sources.tables import Tables
+from millbook.sources.tables import Data, Tables
 from millbook.stock.movements import distinct_activity, open_transfers, roll_forward
 from millbook.stock.recall import affected_lots, with_stock_on_hand
-from millbook.stock.valuation import POSITION_KEY, totals_in_place, valuation_sheet, valuation_with_totals, valued_stock
+from millbook.stock.valuation import (
+    POSITION_DETAILS,
+    POSITION_KEY,
+    totals_in_place,
+    valuation_sheet,
+    valuation_with_totals,
+    valued_stock,
+)
 
 
 def inventory_valuation(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     period: str = BOOKS_PERIOD,
     legal_entity: str | None = None,
@@ -27,13 +34,13 @@ def inventory_valuation(
 ) -> DataFrame:
     """What the stock on hand is worth, by org, item and subinventory, with subtotals and a grand total."""
     asked = dict(period=period, legal_entity=legal_entity, org=org, item_from=item_from, item_to=item_to)
-    report = valuation_with_totals(valued_stock(Tables(spark, data_dir), **asked))
-    return write_report(report, output, totals_in_place(), asked)
+    report = valuation_with_totals(valued_stock(Tables.of(spark, data), **asked))
+    return write_report(report, output, totals_in_place(), asked).drop(*POSITION_DETAILS)
 
 
 def inventory_valuation_flat(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     *,
     period: str = "MAY-24",
     legal_entity: str | None = None,
@@ -44,26 +51,26 @@ def inventory_valuation_flat(
 ) -> DataFrame:
     """Stock value per org, item and subinventory as a flat CSV sheet with display labels."""
     asked = dict(period=period, legal_entity=legal_entity, org=org, item_from=item_from, item_to=item_to)
-    sheet = valuation_sheet(valued_stock(Tables(spark, data_dir), **asked))
+    sheet = valuation_sheet(valued_stock(Tables.of(spark, data), **asked))
     return write_report(sheet, output, POSITION_KEY, asked, as_csv=True)
 
 
-def stock_roll_forward(spark: SparkSession, data_dir: str, *, run_date: date = BOOKS_DATE) -> DataFrame:
+def stock_roll_forward(spark: SparkSession, data: Data, *, run_date: date = BOOKS_DATE) -> DataFrame:
     """Roll each item's stock forward period by period: opening, in, out, closing and closing value."""
-    return roll_forward(Tables(spark, data_dir), run_date)
+    return roll_forward(Tables.of(spark, data), run_date)
 
 
-def intransit_aging(spark: SparkSession, data_dir: str, *, run_date: date = BOOKS_DATE) -> DataFrame:
+def intransit_aging(spark: SparkSession, data: Data, *, run_date: date = BOOKS_DATE) -> DataFrame:
     """Find which transfers between orgs are still on the road, and for how long."""
-    return open_transfers(Tables(spark, data_dir).material_txns, run_date)
+    return open_transfers(Tables.of(spark, data).material_txns, run_date)
 
 
-def lot_recall_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def lot_recall_trace(spark: SparkSession, data: Data) -> DataFrame:
     """Trace lots on quality hold forward through every batch that used them, to any depth."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     return with_stock_on_hand(affected_lots(tables), tables.material_txns)
 
 
-def approx_active_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_lots(spark: SparkSession, data: Data) -> DataFrame:
     """Approximate numbers of distinct items, lots and batches moved, by org and month and overall."""
-    return distinct_activity(Tables(spark, data_dir).material_txns)
+    return distinct_activity(Tables.of(spark, data).material_txns)

@@ -15,6 +15,8 @@ from millbook.sources.tables import Tables
 from millbook.stock.layers import stock_layers
 
 POSITION_KEY = ("org_code", "item_number", "subinventory")
+# What the written report adds for its readers.
+POSITION_DETAILS = ("org_name", "description", "uom")
 
 
 def valued_stock(
@@ -39,7 +41,7 @@ def valued_stock(
     groups = setup.codes("SUBINV").selectExpr("code AS catalog_group", "description AS item_type")
     items = tables.org_items.where(in_range("item_number", item_from, item_to)).drop("item_type")
     costed_items = setup.attach(items, groups, "catalog_group", "inner").join(
-        unit_costs(tables, ["component_cost"], period), list(ITEM_ORG), "left"
+        unit_costs(tables, ["component_cost"], setup.checked_period(period)), list(ITEM_ORG), "left"
     )
     return (
         setup.with_org(join_skewed(stock, costed_items, ITEM_ORG, "inner"), "org_code", "org_name")
@@ -49,14 +51,15 @@ def valued_stock(
 
 
 def valuation_with_totals(stock: DataFrame) -> DataFrame:
-    """The valued stock on four levels: 1 org, 2 item, 3 subinventory and 4 grand total."""
-    levels = {1: POSITION_KEY[:1], 2: POSITION_KEY[:2], 3: POSITION_KEY, 4: ()}
+    """The valued stock on four levels, 1 org, 2 item, 3 subinventory and 4 grand total, with its details."""
+    org, item = ("org_code", "org_name"), ("item_number", "description", "uom")
+    levels = {1: org, 2: (*org, *item), 3: (*org, *item, "subinventory"), 4: ()}
     measures = [
         total("quantity", 3).alias("quantity"),
         F.expr("IF(grouping(subinventory) = 0, max(unit_cost), NULL) AS unit_cost"),
         total("total_value", 9).alias("total_value"),
     ]
-    positions = stock.select(*POSITION_KEY, "quantity", "unit_cost", "total_value")
+    positions = stock.select(*POSITION_KEY, *POSITION_DETAILS, "quantity", "unit_cost", "total_value")
     return subtotals(positions, "row_level", levels, measures)
 
 

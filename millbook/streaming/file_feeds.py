@@ -13,9 +13,10 @@ from millbook.feeds.intake import archive_files, screen_records
 from millbook.feeds.layouts import CREATE_OPERATION, PROCESS_COST, UPDATE_OPERATION
 from millbook.feeds.parsing import FILE_ORDER, feed_records, loaded
 from millbook.operators.aggregates import last_per_key
+from millbook.sources.keyed import KeyedTable
 from millbook.sources.store import Run, Store
 from millbook.sources.tables import Tables
-from millbook.streaming.runner import KeyedTable, for_each_batch
+from millbook.streaming.runner import for_each_batch
 
 OPERATION_FEEDS = (CREATE_OPERATION, UPDATE_OPERATION)
 OPERATION_RECORDS = "operation_records"
@@ -24,12 +25,16 @@ MATERIAL_COSTS = KeyedTable(
     "process_material_costs",
     ITEM_ORG,
     "item_id bigint, org_id bigint, file_name string, line_no bigint, material_cost decimal(18,6), versions bigint",
+    # File order decides, so an old file arriving late can't undo a newer cost.
+    combine=lambda costs: last_per_key(costs, ITEM_ORG, FILE_ORDER, versions=F.sum("versions")),
 )
 
 
-def operation_file_stream(source: str, store: Store, tables: Tables, *, archive: str | None = None) -> DataStreamWriter:
+def operation_file_stream(
+    source: str, store: Store, tables: Tables, max_bytes: int | None = None, *, archive: str | None = None
+) -> DataStreamWriter:
     """Take the operation files that arrive in `source` into typed staging, and archive them."""
-    scanned = watch_folder(store.spark, source, [layout.file_pattern for layout in OPERATION_FEEDS])
+    scanned = watch_folder(store.spark, source, [layout.file_pattern for layout in OPERATION_FEEDS], max_bytes)
     return for_each_batch(scanned, stage_operation_batch, store, tables, prepare=with_positions, archive=archive)
 
 
@@ -49,19 +54,19 @@ def operation_records(store: Store) -> DataFrame:
     return store.read_or_empty(OPERATION_RECORDS, f"file_name string, line_no bigint, feed string, {typed}")
 
 
-def process_cost_stream(source: str, store: Store, tables: Tables, *, archive: str | None = None) -> DataStreamWriter:
+def process_cost_stream(
+    source: str, store: Store, tables: Tables, max_bytes: int | None = None, *, archive: str | None = None
+) -> DataStreamWriter:
     """Keep `MATERIAL_COSTS` up to date from the process cost files that arrive in `source`."""
-    scanned = watch_folder(store.spark, source, [PROCESS_COST.file_pattern])
+    scanned = watch_folder(store.spark, source, [PROCESS_COST.file_pattern], max_bytes)
     return for_each_batch(scanned, upsert_cost_batch, store, tables, prepare=with_positions, archive=archive)
 
 
 def upsert_cost_batch(run: Run, *, batch: DataFrame, archive: str | None) -> None:
-    """Merge one batch of files by file order, so that an old file arriving late can't undo a newer cost."""
+    """Add the latest costs in one batch of files to the table, which needn't be read for that."""
     lines = number_lines(batch)
     archive_files(run, lines, archive)
     records = screen_records(run, feed_records(lines, PROCESS_COST), PROCESS_COST)
     validated = validate_cost_records(loaded(records), run.tables, PROCESS_COST)
     run.append(INVALID_COSTS, run.stamp(validated.where("status = 'ERROR'")))
-    costs = latest_material_costs(validated)
-    both = costs.unionByName(MATERIAL_COSTS.read(run.store, only=costs.select(*ITEM_ORG)))
-    MATERIAL_COSTS.upsert(run, last_per_key(both, ITEM_ORG, FILE_ORDER, versions=F.sum("versions")))
+    MATERIAL_COSTS.upsert(run, latest_material_costs(validated))

@@ -15,50 +15,50 @@ from millbook.inventory.posting import POSTING_COLUMNS
 from millbook.plans.scratch import scratch_path
 from millbook.receipts.jobs import LINE_OUTBOX
 from millbook.settings import BOOKS_DATE
-from millbook.sources.tables import Tables
+from millbook.sources.tables import Data, Tables
 from millbook.streaming import file_feeds, interfaces, registers
 from millbook.streaming.replay import PORTIONS, replay_files, replay_table
 
 
-def stream_inventory_interface(spark: SparkSession, data_dir: str, *, portions: int = PORTIONS) -> DataFrame:
+def stream_inventory_interface(spark: SparkSession, data: Data, *, portions: int = PORTIONS) -> DataFrame:
     """Run the inventory interface continuously on newly staged rows; return the accumulated outbox."""
-    store = replay_table(Tables(spark, data_dir), "inv_staging", interfaces.inventory_stream, portions)
+    store = replay_table(Tables.of(spark, data), "inv_staging", interfaces.inventory_stream, portions)
     return store.read(OUTBOX).select(*POSTING_COLUMNS)
 
 
 def stream_receipt_interface(
-    spark: SparkSession, data_dir: str, *, portions: int = PORTIONS, run_date: date = BOOKS_DATE
+    spark: SparkSession, data: Data, *, portions: int = PORTIONS, run_date: date = BOOKS_DATE
 ) -> DataFrame:
     """Run the receipt interface continuously; return each event's final state and number of outbox rows."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.of(spark, data)
     store = replay_table(tables, "receipt_events", interfaces.receipt_stream, portions, run_date=run_date)
     sent = store.read(LINE_OUTBOX).groupBy("event_id").agg(F.expr("count(*) AS outbox_rows"))
     states = interfaces.receipt_states(store).select("event_id", "receipt_header.receipt_num", "status", "attempts")
     return states.join(sent, "event_id", "left").fillna({"outbox_rows": 0})
 
 
-def stream_receipt_resends(spark: SparkSession, data_dir: str, *, portions: int = PORTIONS) -> DataFrame:
+def stream_receipt_resends(spark: SparkSession, data: Data, *, portions: int = PORTIONS) -> DataFrame:
     """Keep a running register of receipt lines, so that a resend is recognized however late it comes."""
-    store = replay_table(Tables(spark, data_dir), "receipt_events", registers.resend_register_stream, portions)
+    store = replay_table(Tables.of(spark, data), "receipt_events", registers.resend_register_stream, portions)
     return registers.RESEND_REGISTER.read(store)
 
 
-def stream_stock_balances(spark: SparkSession, data_dir: str, *, portions: int = PORTIONS) -> DataFrame:
+def stream_stock_balances(spark: SparkSession, data: Data, *, portions: int = PORTIONS) -> DataFrame:
     """Keep running stock balances per org, item and subinventory as movements are posted."""
-    store = replay_table(Tables(spark, data_dir), "material_txns", registers.stock_balance_stream, portions)
+    store = replay_table(Tables.of(spark, data), "material_txns", registers.stock_balance_stream, portions)
     return registers.STOCK_BALANCES.read(store)
 
 
-def stream_batch_mismatches(spark: SparkSession, data_dir: str, *, portions: int = PORTIONS) -> DataFrame:
+def stream_batch_mismatches(spark: SparkSession, data: Data, *, portions: int = PORTIONS) -> DataFrame:
     """Watch batches as movements arrive, and show whose signed-off yield disagrees with their output."""
-    store = replay_table(Tables(spark, data_dir), "material_txns", registers.batch_status_stream, portions)
-    return registers.BATCH_STATUS.read(store)
+    store = replay_table(Tables.of(spark, data), "material_txns", registers.batch_status_stream, portions)
+    return registers.batch_status(store)
 
 
-def stream_operation_files(spark: SparkSession, data_dir: str, *, portions: int = PORTIONS) -> DataFrame:
+def stream_operation_files(spark: SparkSession, data: Data, *, portions: int = PORTIONS) -> DataFrame:
     """Watch a drop folder, take each operation file exactly once into typed staging, and archive it."""
     stream, archive = file_feeds.operation_file_stream, scratch_path(spark, "archive")
-    store = replay_files(Tables(spark, data_dir), file_feeds.OPERATION_FEEDS, stream, portions, archive=archive)
+    store = replay_files(Tables.of(spark, data), file_feeds.OPERATION_FEEDS, stream, portions, archive=archive)
     return file_feeds.operation_records(store).selectExpr(
         *FILE_ORDER,
         "feed",
@@ -70,7 +70,7 @@ def stream_operation_files(spark: SparkSession, data_dir: str, *, portions: int
     )
 
 
-def stream_process_cost_upserts(spark: SparkSession, data_dir: str, *, portions: int = PORTIONS) -> DataFrame:
+def stream_process_cost_upserts(spark: SparkSession, data: Data, *, portions: int = PORTIONS) -> DataFrame:
     """Apply process cost files as they arrive; an old file arriving late never overwrites a newer cost."""
-    store = replay_files(Tables(spark, data_dir), [PROCESS_COST], file_feeds.process_cost_stream, portions)
+    store = replay_files(Tables.of(spark, data), [PROCESS_COST], file_feeds.process_cost_stream, portions)
     return file_feeds.MATERIAL_COSTS.read(store).select(*ITEM_ORG, "material_cost", *FILE_ORDER, "versions")

@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millbook.functions.money import total
 from millbook.manufacturing.batches import PRODUCT_LOT
 from millbook.operators.aggregates import last_per_key
-from millbook.plans.scratch import materialize
 from millbook.receipts.resends import RESEND_KEY
+from millbook.sources.keyed import KeyedTable
 from millbook.sources.store import Run, Store
 from millbook.sources.tables import Tables
 from millbook.stock.layers import MOVES_GOODS
-from millbook.streaming.runner import KeyedTable, for_each_batch
+from millbook.streaming.runner import for_each_batch
+
+
+def _quantities() -> list[Column]:
+    completed = total("completed_qty", 3).alias("completed_qty")
+    return [completed, F.expr("CAST(sum(yield_qty) AS decimal(38,3)) AS yield_qty")]
+
+
+def _per_lot(moves: DataFrame) -> DataFrame:
+    """One row per lot: all it completed, and the time and yield of its latest sign-offs. Results combine alike."""
+    per_moment = moves.groupBy(*PRODUCT_LOT, "signed_ts").agg(*_quantities())
+    return last_per_key(per_moment, PRODUCT_LOT, ["signed_ts"], completed_qty=total("completed_qty", 3))
+
 
 STOCK_BALANCES = KeyedTable(
     "stock_balances",
@@ -32,9 +44,7 @@ BATCH_LOTS = KeyedTable(
     PRODUCT_LOT,
     """batch_id string, item_id bigint, lot string,
        signed_ts timestamp_ntz, yield_qty decimal(38,3), completed_qty decimal(38,3)""",
-)
-BATCH_STATUS = KeyedTable(
-    "batch_status", ("batch_id",), "batch_id string, completed_qty decimal(38,3), yield_qty decimal(38,3), state string"
+    combine=_per_lot,
 )
 
 _BATCH_STATE = """
@@ -90,30 +100,22 @@ def save_resend_register(run: Run, *, batch: DataFrame) -> None:
 
 
 def batch_status_stream(txns: DataFrame, store: Store, tables: Tables) -> DataStreamWriter:
-    """Keep `BATCH_STATUS` up to date: whether each production batch's sign-offs agree with its output."""
+    """Keep `batch_status` up to date: whether each production batch's sign-offs agree with its output."""
     moves = txns.where("batch_id IS NOT NULL").select(*PRODUCT_LOT, "type_code", "quantity", "updated_ts")
     return for_each_batch(moves, update_batch_status, store, tables)
 
 
 def update_batch_status(run: Run, *, batch: DataFrame) -> None:
-    """Merge new completions and sign-offs into their lots, and judge the production batches they touch.
-
-    The state is one row per lot: its completed quantity, and the time and yield of its latest sign-off.
-    """
-    lots = run.tables.setup.of_class(batch, "WIP COMP", "BATCH COMP").selectExpr(
+    """Add the new completions and sign-offs to the table of lots, which needn't be read for that."""
+    moves = run.tables.setup.of_class(batch, "WIP COMP", "BATCH COMP").selectExpr(
         *PRODUCT_LOT,
         "IF(txn_class = 'WIP COMP', quantity, NULL) AS completed_qty",
         "IF(txn_class = 'BATCH COMP', updated_ts, NULL) AS signed_ts",
         "IF(txn_class = 'BATCH COMP', quantity, NULL) AS yield_qty",
-        "true AS changed",
     )
-    lots = lots.unionByName(BATCH_LOTS.read(run.store, only=lots.select("batch_id")), allowMissingColumns=True)
-    sums = [
-        total("completed_qty", 3).alias("completed_qty"),
-        F.expr("CAST(sum(yield_qty) AS decimal(38,3)) AS yield_qty"),
-    ]
-    per_moment = lots.groupBy(*PRODUCT_LOT, "signed_ts").agg(*sums, F.expr("bool_or(changed) AS changed"))
-    overall = {"completed_qty": total("completed_qty", 3), "changed": F.bool_or("changed")}
-    merged = materialize(last_per_key(per_moment, PRODUCT_LOT, ["signed_ts"], **overall))
-    BATCH_LOTS.upsert(run, merged.where("changed").drop("changed"))
-    BATCH_STATUS.upsert(run, merged.groupBy("batch_id").agg(*sums).withColumn("state", F.expr(_BATCH_STATE)))
+    BATCH_LOTS.upsert(run, _per_lot(moves))
+
+
+def batch_status(store: Store) -> DataFrame:
+    """Each production batch's completed quantity, signed-off yield and `state`, as of the stream's last batch."""
+    return BATCH_LOTS.read(store).groupBy("batch_id").agg(*_quantities()).withColumn("state", F.expr(_BATCH_STATE))
