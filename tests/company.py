@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millbook import RunContext
-from millbook.sources.schemas import SCHEMAS
+from millbook.sources.schemas import LANDING_SCHEMAS, SCHEMAS
 
 PLANT, DEPOT, MASTER = 1, 2, 9
 ITEM = 7
@@ -104,6 +104,15 @@ def event(event_id: int, *lines: dict, status: str = "U", number: str | None = N
     return whole | dict(receipt_header=header, receipt_lines=listed) | more
 
 
+def correction(quantity: int, **more) -> dict:
+    return line(txn_type="CORRECT", quantity=quantity, **more)
+
+
+def account(natural: str) -> dict:
+    """An account whose text is `01...<natural>....`."""
+    return {"segment1": "01", "segment4": natural}
+
+
 def arrivals(*quantities: int) -> list[dict]:
     """Receiving history, oldest first. Arrival n has RECEIVE 10n, DELIVER 10n + 1 and legacy number Gn."""
     history = []
@@ -159,7 +168,7 @@ COMPANY = {
 
 @cache
 def _arrow_schema(table: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+    return to_arrow_schema(StructType.fromDDL((SCHEMAS | LANDING_SCHEMAS)[table]))
 
 
 def _exact(value: object) -> object:

@@ -33,6 +33,8 @@ _PROTECTED = {
     "po_shipments": ("shipment_id", "po_id po_num po_type line_num"),
     "receipt_history": ("rcv_txn_id", "txn_ts shipment_line_id txn_type"),
     "feed_lines": ("file_name line_no", "line_text arrived_ts"),
+    "host_refusals": ("", "event_id run_no line_pos import_error"),
+    "receipt_fixes": ("fix_id", "event_id line_pos"),
 }
 
 _ODD_CELLS = (

@@ -1,8 +1,26 @@
 from bisect import bisect_left, bisect_right
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
+
+import pytest
 
 from millbook.accounting import jobs, queries
-from tests.company import PLANT, numbered, org, rows_of, stock_line, txn
+from millbook.sources.setup import UnknownPeriodError
+from tests.company import (
+    COMPANY,
+    DEPOT,
+    MASTER,
+    PLANT,
+    account,
+    item,
+    lookup,
+    numbered,
+    org,
+    rows_of,
+    shipment,
+    stock_line,
+    txn,
+)
 from tests.comparison import sql_connection
 
 
@@ -13,7 +31,19 @@ def test_a_period_opens_once_and_only_without_a_gap(company, store):
     for period, outcome in runs:
         assert store.execute(jobs.open_period, tables, period=period).counts[outcome] == 1
     closes = [date(2024, 4, 30), date(2024, 5, 31), date(2024, 6, 30)]
-    assert rows_of(store.read("orgs"), "org_periods.scheduled_close") == [(closes,)]
+    assert rows_of(store.current(tables).orgs, "org_periods.scheduled_close") == [(closes,)]
+
+    closed_since = [april, dict(period_code="MAY-24", status="Closed")]
+    later = company(orgs=[org(org_id=PLANT, org_code="M01", org_periods=closed_since), org(org_id=5, org_code="NEW")])
+    assert rows_of(store.current(later).orgs, "org_id", "org_periods.status") == [
+        (PLANT, ["Closed", "Closed", "Open"]),
+        (5, None),
+    ]
+
+
+def test_a_close_of_an_unknown_period_fails(company, store):
+    with pytest.raises(UnknownPeriodError, match="Jun-24"):
+        store.execute(jobs.summarize_close, company(), month="Jun-24")
 
 
 def test_a_rerun_of_the_close_replaces_only_its_month(company, store):
@@ -56,3 +86,138 @@ def test_percentiles_leave_out_transactions_without_a_value(spark, company_dir):
     lines = [stock_line(txn_id=1, base_value=-3), stock_line(txn_id=1, base_value=1), stock_line(txn_id=2)]
     data = company_dir(material_txns=numbered("txn_id", txn(), txn(), txn()), acct_lines=numbered("line_id", *lines))
     assert rows_of(queries.approx_txn_value_percentiles(spark, data)) == [(PLANT, "GAIN", 1, 2, 2, 2)]
+
+
+def test_percentiles_keep_all_eighteen_digits(spark, company_dir):
+    size = Decimal("123456789012.345678")
+    data = company_dir(material_txns=[txn(txn_id=1)], acct_lines=[stock_line(line_id=1, txn_id=1, base_value=size)])
+    assert rows_of(queries.approx_txn_value_percentiles(spark, data), "p50", "p95", "p99") == [(size,) * 3]
+
+
+def orgs_with_areas():
+    def areas(**accounts):
+        return [dict(name=name.replace("_", " "), material_account_id=id_) for name, id_ in accounts.items()]
+
+    return [
+        org(org_id=PLANT, org_code="M01", subinventories=areas(BULK=11, RAW_MTL=12, YARD=None, SHED=11)),
+        org(org_id=DEPOT, org_code="K01", subinventories=areas(BULK=21)),
+        org(org_id=MASTER, org_code="ZZZ"),
+    ]
+
+
+def test_accounting_attributes_fall_back_to_zero_or_null(spark, company_dir):
+    txns = numbered(
+        "txn_id",
+        txn(org_id=DEPOT, subinventory="BULK", producing_org="M01", type_code="OUTPUT"),
+        txn(subinventory="YARD", producing_org="K01"),
+        txn(subinventory="bulk", producing_org="M01", type_code="UNKNOWN", item_id=8),
+        txn(org_id=77),
+    )
+    items = [item(item_form="Paste"), item(org_id=MASTER, item_form="Liquid"), item(item_id=8, item_form="Powder")]
+    data = company_dir(orgs=orgs_with_areas(), org_items=items, material_txns=txns)
+    assert rows_of(queries.txn_accounting_attributes(spark, data)) == [
+        (1, 21, 12, "WIP COMP", "M01", "Liquid"),
+        (2, 0, 0, "COUNT", "K01", "Liquid"),
+        (3, 0, 12, None, None, None),
+        (4, 0, 0, "COUNT", None, "Liquid"),
+    ]
+
+
+def test_a_revaluation_needs_exactly_one_stock_account(spark, company_dir):
+    areas = {1: ["BULK", "SHED", "YARD", None], 2: ["BULK", "RAW MTL"], 3: ["YARD"]}
+    lines = [stock_line(txn_id=id_, subinventory=name, valuation_type="ACT") for id_ in areas for name in areas[id_]]
+    lines += [stock_line(txn_id=4, subinventory="BULK", line_type="IVA"), stock_line(txn_id=5, costing="DISCRETE")]
+    data = company_dir(orgs=orgs_with_areas(), acct_lines=numbered("line_id", *lines))
+    assert rows_of(queries.revaluation_account(spark, data)) == [(1, 1, 11), (2, 2, 0), (3, 0, 0), (4, 0, 0)]
+
+
+def test_a_supplier_is_listed_through_the_whole_of_its_last_day(spark, company_dir):
+    suppliers = [lookup("SUPPLIER", "V2"), lookup("SUPPLIER", "V3")]
+    listed = [lookup("LISTED_SUPPLIER", "V1", end_date=date(2024, 6, 10)), lookup("LISTED_SUPPLIER", "V2")]
+    orders = [(1, "V1"), (1, "V1"), (1, None), (2, "V2"), (3, "V3"), (4, "V1"), (4, "V2"), (5, "V9")]
+    cases = [
+        (txn(po_id=1, txn_ts=datetime(2024, 6, 10, 23, 59, 59)), "V1", "Y"),
+        (txn(po_id=1, txn_ts=datetime(2024, 6, 11)), "V1", "N"),
+        (txn(po_id=2, txn_ts=datetime(2024, 7, 1, 12)), "V2", "Y"),
+        (txn(po_id=2, txn_ts=datetime(2024, 7, 2)), "V2", "N"),
+        (txn(po_id=3), "V3", "N"),
+        *((each, None, None) for each in (txn(po_id=4), txn(po_id=5), txn(), txn(po_id=1, type_code="UNKNOWN"))),
+    ]
+    data = company_dir(
+        lookups=COMPANY["lookups"] + suppliers + listed,
+        po_shipments=numbered("shipment_id", *(shipment(po_id=po_id, vendor_num=vendor) for po_id, vendor in orders)),
+        material_txns=numbered("txn_id", *(case[0] for case in cases)),
+    )
+    assert [row[1:] for row in rows_of(queries.listed_supplier_flag(spark, data))] == [case[1:] for case in cases]
+
+
+def test_transaction_values_by_element_and_sign(spark, company_dir, tmp_path):
+    discrete = dict(txn_id=2, costing="DISCRETE", line_type="1")
+    lines = numbered(
+        "line_id",
+        stock_line(txn_id=1, element_id=1, base_value=5),
+        stock_line(txn_id=1, element_id=5),
+        stock_line(element_id=5, base_value=-2, **discrete),
+        stock_line(element_id=3, base_value=4, **discrete),
+        stock_line(txn_id=2, costing="DISCRETE", line_type="2", base_value=9),
+        stock_line(txn_id=2, base_value=9),
+        stock_line(txn_id=1, valuation_type="ACT", base_value=9),
+    )
+    data = company_dir(
+        lookups=[*COMPANY["lookups"], lookup("TXN_TYPE", "MISC", "Miscellaneous ISSUE")],
+        material_txns=numbered("txn_id", txn(type_code="MISC", batch_size=40), txn(org_id=DEPOT)),
+        acct_lines=lines,
+    )
+    values = queries.transaction_variance(spark, data, output=f"{tmp_path}/report")
+    assert rows_of(values, "line_id", "org_code", "cost_element", "total_value") == [
+        (1, "M01", "Material", -5),
+        (2, "M01", None, None),
+        (3, "K01", "Overhead", -2),
+        (4, "K01", "Resource", 4),
+    ]
+    details = spark.read.parquet(f"{tmp_path}/report").select("reason_code", "uom", "batch_size", "item_type")
+    assert rows_of(details.distinct()) == [(None, "KG", 40, None), ("CY", "KG", None, None)]
+
+
+def test_wip_entries_take_all_lines_of_the_batches_signed_off_in_the_month(spark, company_dir):
+    def journal(txn_id=1, natural="13921", **more):
+        final = dict(line_type="IVA", accounting_class="IVA", journal_status="F", transferred="Y")
+        return stock_line(txn_id=txn_id, account=account(natural), accounting_date=date(2024, 6, 1), **final) | more
+
+    last_moment = txn(batch_id="MAY", type_code="SIGNOFF", txn_ts=datetime(2024, 5, 31, 23, 59, 59))
+    too_late = txn(batch_id="JUNE", type_code="SIGNOFF", txn_ts=datetime(2024, 6, 1))
+    issues = [txn(batch_id=batch, type_code="ISSUE") for batch in ("MAY", "JUNE")]
+    counted = [journal(debit=1.0025), journal(debit=1.0025), journal(credit=0.504)]
+    counted.append(journal(natural="13927", costing="DISCRETE", transferred="N", accounting_date=None, credit=3))
+    others = [dict(txn_id=2), dict(txn_id=3), dict(natural="13000"), dict(journal_status="D"), dict(transferred=None)]
+    data = company_dir(
+        material_txns=numbered("txn_id", *issues, last_moment, last_moment, too_late),
+        acct_lines=numbered("line_id", *counted, *(journal(debit=100, **change) for change in others)),
+    )
+    assert rows_of(queries.wip_ledger_entries(spark, data)) == [
+        ("01...13921....", "JUN-24", Decimal("2.01"), Decimal("0.50"), Decimal("1.501")),
+        ("01...13927....", None, 0, 3, -3),
+    ]
+
+
+def test_the_journal_reconciliation_names_the_first_reason(spark, company_dir):
+    final = dict(txn_id=1, base_value=5, debit=5, journal_status="F", transferred="Y")
+    lines = numbered(
+        "line_id",
+        stock_line(txn_id=1, base_value=1),
+        stock_line(**final | dict(journal_status="D", transferred=None)),
+        stock_line(**final | dict(transferred=None)),
+        stock_line(accounting_date=date(2024, 7, 1), **final),
+        stock_line(accounting_date=date(2024, 6, 30), credit=1, **final),
+        stock_line(txn_id=2),
+        stock_line(txn_id=3),
+    )
+    data = company_dir(material_txns=numbered("txn_id", txn(), txn(txn_ts=datetime(2020, 1, 1))), acct_lines=lines)
+    assert rows_of(queries.subledger_journal_reconciliation(spark, data).drop("org_id")) == [
+        ("JUN-24", "DRAFT", 1, 5, 5, 0),
+        ("JUN-24", "NOT_TRANSFERRED", 1, 5, 5, 0),
+        ("JUN-24", "NO_JOURNAL", 1, 1, 0, 1),
+        ("JUN-24", "OTHER_PERIOD", 1, 5, 5, 0),
+        ("JUN-24", "POSTED", 1, 5, 4, 1),
+        ("NONE", "NO_JOURNAL", 1, 0, 0, 0),
+    ]

@@ -5,6 +5,7 @@ import pytest
 from millbook.catalog import JOBS, QUERIES, STREAMS
 from millbook.cli import main
 from millbook.inventory.jobs import ERRORS, OUTBOX
+from millbook.streaming.registers import STOCK_BALANCES
 from tests.company import numbered, rows_of, staged, txn, write_rows
 
 
@@ -41,3 +42,23 @@ def test_a_stream_catches_up_and_takes_no_file_twice(company_dir, store, tmp_pat
     assert [main(["stream", "inventory_stream", *where]) for _ in range(2)] == [0, 0]
     store.refresh()
     assert [rows_of(store.read(table), "source_header_id") for table in (OUTBOX, ERRORS)] == [[(1,)], [(2,)]]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(company_dir, store, tmp_path):
+    for number in (1, 2):
+        write_rows("material_txns", [txn(txn_id=number)], tmp_path / f"landing/{number}.parquet")
+    where = ["--data", company_dir(), "--store", store.root.uri, "--source", str(tmp_path / "landing")]
+    assert main(["stream", "stock_balance_stream", *where, "--max-bytes", "1"]) == 0
+    store.refresh()
+    assert (store.version, rows_of(STOCK_BALANCES.read(store), "txns")) == (2, [(2,)])
+
+
+def test_a_query_extracts_the_rejects_of_the_run_before_it(spark, company_dir, store, tmp_path):
+    rows = numbered("source_header_id", staged(), staged(transaction_quantity=-1, dst_segment5=" 0042 "))
+    where, saved = ["--data", company_dir(inv_staging=rows), "--store", store.root.uri], str(tmp_path / "saved")
+    assert main(["query", "staging_error_extract", *where]) == 2
+    assert main(["run", "post_inventory", *where]) == 1
+    assert main(["query", "staging_error_extract", *where, "--save", saved]) == 0
+    assert rows_of(spark.read.parquet(saved), "source_header_id", "error_description", "pallet", "dest_warehouse") == [
+        (2, "The quantity is negative", "0042", None)
+    ]

@@ -1,11 +1,14 @@
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from millbook import Store
-from millbook.costing import jobs
+from millbook import RunContext, Store
+from millbook.costing import jobs, queries
 from millbook.costing.rollup import roll_up_costs
 from millbook.costing.unit_costs import unit_costs
+from millbook.sources.overlays import POSTED_COSTS
+from millbook.sources.setup import UnknownPeriodError
 from tests.company import DEPOT, MASTER, PLANT, drop_file, frozen_cost, item, numbered, process_cost, rows_of, txn
 
 
@@ -56,8 +59,9 @@ def test_process_files_are_taken_once_and_can_be_replayed_from_the_archive(spark
     first = store.execute(jobs.import_process_costs, tables, source=source, archive=str(archive), **options)
     second = store.execute(jobs.import_process_costs, tables, source=source, **options)
     assert (first.counts["inserted"], second.counts["records"]) == (1, 0)
-    assert rows_of(store.read("item_costs").where("cost_kind = 'PROCESS'"), "cost_level", "item_cost") == posted
-    assert store.read("item_costs").count() == tables.item_costs.count() + 1
+    costs = store.current(tables).item_costs
+    assert rows_of(costs.where("cost_kind = 'PROCESS'"), "cost_level", "item_cost") == posted
+    assert costs.count() == tables.item_costs.count() + 1
 
     replay = Store(spark)
     replay.execute(jobs.import_process_costs, tables, source=str(next(archive.iterdir())), **options)
@@ -93,7 +97,7 @@ def test_a_second_copy_to_process_orgs_changes_no_cost(company, store, job, cost
     tables = company(org_items=items_in("Discrete_Kit"), item_costs=costs)
     for action in ("inserted", "updated"):
         assert store.execute(job, tables, period="JUN-24").counts[action] == 1
-        in_plant = store.read("item_costs").where(f"org_id = {PLANT}")
+        in_plant = store.current(tables).item_costs.where(f"org_id = {PLANT}")
         assert rows_of(in_plant, "cost_class", "cost_level", "item_cost") == [(cost_class, 0, cost)]
 
 
@@ -113,3 +117,83 @@ def test_rework_feeds_an_items_cost_back_into_itself(company):
     )
     # The bought item counts at its highest cost in any org, the depot's 12.
     assert rows_of(roll_up_costs(company(material_txns=txns), "JUN-24", levels=3)) == [(8, 10, 6 + 3 + 1.5)]
+
+
+def test_costs_that_reach_the_input_after_an_import_are_seen(company, store, tmp_path):
+    source = drop_file(tmp_path / "drop", "process_cost_1.csv", "1,Live,007,M01,,4")
+    store.execute(jobs.import_process_costs, company(), RunContext(run_date=date(2024, 5, 31)), source=source)
+    assert rows_of(POSTED_COSTS.read(store), "period_code", "item_cost") == [("MAY-24", 4)]
+    later = company(item_costs=[process_cost(item_cost=11), process_cost(item_id=8, item_cost=2)])
+    assert rows_of(store.current(later).item_costs, "item_id", "item_cost") == [(7, 4), (7, 11), (8, 2)]
+
+
+@pytest.mark.parametrize("period", ["JUNE-24", None])
+def test_nothing_is_posted_into_an_unknown_period(company, store, period):
+    with pytest.raises(UnknownPeriodError):
+        store.execute(jobs.copy_discrete_to_process, company(), RunContext(run_date=date(2024, 7, 1)), period=period)
+    assert store.version == 0
+
+
+def test_a_second_import_into_the_same_store_sends_nothing_twice(spark, company_dir, store):
+    logged = [dict(file_name="discrete_cost_1.csv", line_text=text) for text in ("HEADER", "1,Live,007,K01,,,,,,1")]
+    data = company_dir(feed_lines=numbered("line_no", *logged))
+    runs = [queries.import_discrete_costs(spark, data, output=store.root.uri, run_id=id_) for id_ in ("a", None, "a")]
+    assert [run.count() for run in runs] == [1, 0, 1]
+    store.refresh()
+    assert store.read(jobs.PENDING_OUTBOX).count() == 1
+
+
+def test_the_cost_update_copies_only_where_the_import_left_room(spark, company_dir, store, tmp_path, caplog):
+    numbers = {7: "007", 8: "008"}
+    items = [row | dict(item_id=id_, item_number=numbers[id_]) for row in items_in("Discrete_1") for id_ in numbers]
+    data = company_dir(
+        org_items=items,
+        item_costs=[frozen_cost(item_id=id_, item_cost=6, cost_type="Pending") for id_ in numbers],
+        material_txns=numbered("txn_id", *(txn(item_id=id_, subinventory="BULK", onhand_qty=0.5) for id_ in numbers)),
+    )
+    source = drop_file(tmp_path / "drop", "process_cost_1.csv", "1,Live,007,M01,,4")
+    options = dict(source=source, output=store.root.uri)
+    assert queries.cost_update_valuation(spark, data, run_date=date(2024, 7, 1), **options).isEmpty()
+    assert "No period covers 2024-07-01" in caplog.text
+    for _ in range(2):
+        revalued = queries.cost_update_valuation(spark, data, **options)
+        assert rows_of(revalued, "item_number", "old_cost", "new_cost", "value_change") == [
+            ("007", 0, 4, 2),
+            ("008", 0, 6, 3),
+        ]
+
+
+def test_invalid_records_are_numbered_with_every_flag_they_lack(spark, company_dir):
+    def file(name, *keys):
+        lines = ["HEADER", *(f"1,Live,{key},,1" for key in keys)]
+        return numbered("line_no", *(dict(file_name=name, line_text=text) for text in lines))
+
+    unflagged = item(costing_enabled=None, in_rollup="N", asset="y", process_costed="N", recipe_enabled=None)
+    lines = file("discrete_cost_1.csv", "007,K01", "007,M01", ",m01") + file("process_cost_1.csv", "007,M01")
+    data = company_dir(org_items=[unflagged, item(org_id=DEPOT)], feed_lines=lines)
+    assert rows_of(queries.cost_import_error_list(spark, data).drop("file_name")) == [
+        ("discrete_cost", 1, 3, "M01-007=NOT_COSTED;NOT_IN_ROLLUP;NOT_ASSET"),
+        ("discrete_cost", 2, 4, "m01-=NO_ITEM_ORG"),
+        ("process_cost", 1, 2, "M01-007=NOT_PROCESS_COSTED;NOT_RECIPE"),
+    ]
+
+
+def test_costs_have_drifted_beyond_five_percent(spark, company_dir):
+    pairs = {1: (100, 105), 2: (100, 105.000001), 3: (100, None), 4: (0, 7)}
+    costs = [process_cost(item_id=id_, item_cost=cost) for id_, (cost, _) in pairs.items()]
+    costs += [frozen_cost(item_id=id_, item_cost=cost) for id_, (_, cost) in pairs.items()]
+    assert rows_of(queries.cost_method_gap(spark, company_dir(item_costs=costs)), "item_id", "gap", "verdict") == [
+        (1, 5, "ALIGNED"),
+        (2, Decimal("5.000001"), "DRIFTED"),
+        (3, None, "ONLY_PROCESS"),
+        (4, None, "ONLY_DISCRETE"),
+    ]
+
+
+def test_pending_costs_revalue_the_net_stock(spark, company_dir):
+    pending = [frozen_cost(cost_type="Pending", item_cost=12.5)] * 2 + [frozen_cost(cost_type="Pending", item_id=8)]
+    layers = [(7, "BULK", 5), (7, "YARD", -1), (7, "YIELD COMP", 100), (7, None, 100), (8, "BULK", 1)]
+    txns = [txn(org_id=DEPOT, item_id=id_, subinventory=area, onhand_qty=left) for id_, area, left in layers]
+    data = company_dir(item_costs=[frozen_cost(item_cost=12), *pending], material_txns=numbered("txn_id", *txns))
+    revalued = queries.pending_cost_revaluation(spark, data)
+    assert rows_of(revalued) == [(7, DEPOT, 4, 12, 12.5, 2), (8, DEPOT, 1, 0, 0, 0)]

@@ -1,11 +1,14 @@
+import os
 from datetime import date, datetime
 
+import pytest
+
 from millbook import RunContext, Tables
-from millbook.inventory import jobs
+from millbook.inventory import jobs, queries
 from millbook.inventory.posting import outbox_rows
-from millbook.inventory.queries import validate_inventory_txns
 from millbook.inventory.validation import judge_new_rows
-from tests.company import DEPOT, PLANT, drop_file, item, june_run, numbered, rows_of, staged
+from millbook.sources.overlays import STAGING_VERDICTS
+from tests.company import DEPOT, JUNE, PLANT, drop_file, item, june_run, numbered, rows_of, staged, txn
 
 
 def staging(*rows):
@@ -32,7 +35,8 @@ def test_each_rule_rejects_only_its_own_row(company):
 
 def test_a_destination_may_have_a_cost_for_an_item_it_does_not_carry(spark, company_dir, tmp_path):
     rows = staging(staged(reason_code="TI", dest_warehouse="0B1"), staged())
-    judged = validate_inventory_txns(spark, company_dir(org_items=[item()], inv_staging=rows), output=f"{tmp_path}/t")
+    data = company_dir(org_items=[item()], inv_staging=rows)
+    judged = queries.validate_inventory_txns(spark, data, output=f"{tmp_path}/t")
     assert rows_of(judged) == [(1, "ERROR", ["DEST_SUBINVENTORY"]), (2, "PROCESSED", [])]
     assert sorted(part.name for part in tmp_path.glob("t/status*")) == ["status_flag=ERROR", "status_flag=PROCESSED"]
 
@@ -69,7 +73,8 @@ def test_later_runs_post_only_what_is_new_or_was_fixed(company, store):
     assert store.execute(jobs.post_inventory, fixed_and_grown, reprocess=True).counts["valid"] == 1
     for table in (jobs.OUTBOX, jobs.ARCHIVE):
         assert rows_of(store.read(table), "source_header_id") == [(1,), (2,), (3,)]
-    assert rows_of(store.read(jobs.STAGING), "status_flag", "error_description") == [("PROCESSED", None)] * 3
+    current = store.current(fixed_and_grown).inv_staging
+    assert rows_of(current, "status_flag", "error_description") == [("PROCESSED", None)] * 3
     assert store.read(jobs.ERRORS).isEmpty()
 
 
@@ -92,3 +97,102 @@ def test_opening_balances_are_loaded_once_beside_ordinary_postings(company, stor
         (99, 2024, -3, None),
     ]
     assert store.read(jobs.OPENING_STAGING).isEmpty()
+
+
+def test_a_failure_that_the_host_reports_after_a_run_is_seen_and_requeued(spark, company_dir, store):
+    def with_failure(request_id):
+        return company_dir(inv_staging=staging(staged(outbox=dict(request_id=request_id, process_flag=3)), staged()))
+
+    store.execute(jobs.post_inventory, Tables(spark, company_dir(inv_staging=staging(staged()))))
+    state = queries.inventory_reprocess_errors(spark, with_failure(1), output=store.root.uri)
+    assert rows_of(state) == [(1, "PROCESSED", "PROCESSED", None, 1), (2, "NEW", "PROCESSED", [], None)]
+    store.refresh()
+    assert rows_of(store.read(STAGING_VERDICTS.name), "revision", "source_header_id") == [(1, 1), (2, 2)]
+    assert rows_of(store.current(Tables(spark, with_failure(2))).inv_staging, "outbox.process_flag") == [(None,), (3,)]
+
+
+def test_expiry_rewrites_no_surviving_row(spark, store):
+    days = [(1, date(2024, 6, 22)), (2, date(2024, 6, 23)), (3, None)]
+    store.execute(jobs.adopt_archive, Tables(spark), rows=spark.createDataFrame(days, "id long, archived_on date"))
+    before = set(store.read(jobs.ARCHIVE).inputFiles())
+    store.execute(jobs.archive_rows, Tables(spark), june_run(), rows=spark.range(4, 5))
+    after = set(store.read(jobs.ARCHIVE).inputFiles())
+
+    def ids_in(paths):
+        return rows_of(spark.read.parquet(*paths), "id")
+
+    assert (ids_in(after & before), ids_in(after - before)) == ([(2,), (3,)], [(4,)])
+    assert ids_in(store.unused_folders()) == [(1,)]
+
+
+def test_a_touched_or_moved_file_adds_nothing_and_a_changed_one_loads(company, store, tmp_path):
+    def load(folder, quantity, seconds):
+        source = drop_file(tmp_path / folder, "onhand_1.csv", "KG" + "," * 15 + quantity)
+        os.utime(tmp_path / folder / "onhand_1.csv", (seconds, seconds))
+        return store.execute(jobs.load_opening_balances, company(), source=source).counts["records"]
+
+    assert [load("a", "3", 100), load("a", "3", 200), load("b", "3", 100), load("a", "4", 300)] == [1, 0, 0, 1]
+    assert rows_of(store.read(jobs.OUTBOX), "quantity") == [(3,), (4,)]
+
+
+def test_files_are_archived_as_they_came_and_only_by_a_run_that_succeeds(company, store, tmp_path):
+    def load_and_stop(run, **folders):
+        jobs.load_opening_balances(run, **folders)
+        raise RuntimeError("power cut")
+
+    content = b"HEADER\r\nKG\n\nLB\r\n"
+    (tmp_path / "onhand_1.csv").write_bytes(content)
+    folders = dict(source=str(tmp_path), archive=str(tmp_path / "archive"))
+    with pytest.raises(RuntimeError):
+        store.execute(load_and_stop, company(), **folders)
+    store.execute(jobs.load_opening_balances, company(), **folders)
+    assert [file.read_bytes() for file in tmp_path.glob("archive/[!.]*/*/*/part-*")] == [content]
+
+
+def test_a_restarted_run_gives_the_same_extracts(spark, company_dir, store):
+    # The host's message is made up to hold all that CSV must quote.
+    left = dict(request_id=5166, process_flag=3, error_code=" E1 ", error_text='0, "x"\ny')
+    rows = [staged(status_flag="ERROR", outbox=left), staged(reason_code="XX"), staged(outbox=dict(request_id=5165))]
+    data = company_dir(inv_staging=staging(*rows))
+    for _ in range(2):
+        extracts = queries.inventory_run_extracts(spark, data, run_id="night", output=store.root.uri)
+        assert rows_of(extracts, "extract_name", "source_header_id", "error_codes", "process_flag", "error_text") == [
+            ("OUTBOX", 1, "E1", 1, left["error_text"]),
+            ("STAGING", 2, "TYPE;ACCOUNT", None, None),
+        ]
+    store.refresh()
+    assert rows_of(store.read(jobs.OUTBOX), "source_header_id") == [(1,), (3,)]
+
+
+def test_rejects_are_counted_by_warehouse_and_rule(spark, company_dir):
+    rows = staging(staged(transaction_quantity=-1), staged(transaction_quantity=-1, reason_code="RB"), staged())
+    assert rows_of(queries.inventory_rejects_by_rule(spark, company_dir(inv_staging=rows))) == [
+        ("0A1", "PRODUCING_ORG", 1, 0, JUNE),
+        ("0A1", "QUANTITY", 2, 1, JUNE),
+    ]
+
+
+def test_resends_share_their_source_and_line(spark, company_dir):
+    sent = [("WMS", 1, 7), (" WMS ", 1, 8), ("wms", 1, 7), ("WMS", 2, 7), ("WMS", 2, 7), (" ", 3, 7), (None, 3, 7)]
+    rows = [staged(source_code=code, source_line_id=id_, transaction_quantity=n) for code, id_, n in sent]
+    rows[0]["status_flag"] = "processed"
+    assert rows_of(queries.staging_resends(spark, company_dir(inv_staging=staging(*rows)))) == [
+        ("WMS", 1, 2, 1, 2, 1, True),
+        ("WMS", 2, 2, 4, 5, 0, False),
+    ]
+
+
+def test_every_verdict_of_the_ledger_reconciliation(spark, company_dir):
+    done = staged(status_flag="Processed", transaction_code=" D")
+    postings = [(1, -7, None), (1, 7, "INTRANSIT"), (2, 7, "BULK"), (3, -7, "BULK"), (3, -7, "BULK"), (6, 1, "BULK")]
+    txns = [txn(source_header_id=id_, quantity=n, subinventory=area) for id_, n, area in postings]
+    rows = staging(done, done, done, done, done | {"outbox": {}}, staged())
+    data = company_dir(inv_staging=rows, material_txns=numbered("txn_id", *txns))
+    assert rows_of(queries.staging_posting_reconciliation(spark, data)) == [
+        (1, -7, 1, -7, "OK"),
+        (2, -7, 1, 7, "QTY_DIFFERS"),
+        (3, -7, 2, -14, "POSTED_TWICE"),
+        (4, -7, 0, None, "LOST"),
+        (5, -7, 0, None, "IN_OUTBOX"),
+        (6, None, 1, 1, "NOT_STAGED"),
+    ]

@@ -1,13 +1,16 @@
 import csv
-from datetime import timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from millbook.manufacturing import jobs, queries
 from millbook.manufacturing.absorption import CSV_FIELDS
 from tests.company import (
+    DEPOT,
     JUNE,
     MASTER,
+    account,
     drop_file,
+    frozen_cost,
     item,
     numbered,
     process_cost,
@@ -86,11 +89,11 @@ def test_operations_are_created_then_updated_and_a_resent_file_changes_nothing(c
         "OLD-007,,007,,M01,RINSE,CREW,1,2",
     ]
     for delivery, created in [("first", 3), ("again", 0)]:
-        source = drop_file(tmp_path / delivery, "create_operation_1.csv", *creations)
-        drop_file(tmp_path / delivery, "update_operation_1.csv", "07,CREW,8", "NEW,CREW,9", "0_7,CREW,1")
+        source = drop_file(tmp_path / delivery, f"create_operation_{delivery}.csv", *creations)
+        drop_file(tmp_path / delivery, f"update_operation_{delivery}.csv", "07,CREW,8", "NEW,CREW,9", "0_7,CREW,1")
         assert store.execute(jobs.maintain_operations, tables, source=source).counts["created"] == created
         columns = ("oprn_no", "activity", "is_primary", "oprn_status", "resource_usage")
-        assert rows_of(store.read(jobs.RESOURCES), *columns) == [
+        assert rows_of(store.current(tables).operation_resources, *columns) == [
             ("NEW-007", "BLEND", 0, 700, 9),
             ("NEW-007", "RINSE", 1, 700, 9),
             ("OLD-007", "BLEND", 1, 100, 8),
@@ -110,9 +113,50 @@ def test_yield_usage_skips_and_reports_items_with_several_costs(company, store):
     resources.append(resource(oprn_no="A007", resource_usage=1))
     tables = company(org_items=items, item_costs=costs, operation_resources=resources)
     store.execute(jobs.recompute_yield_usage, tables, period="JUN-24")
-    assert rows_of(store.read(jobs.RESOURCES), "oprn_no", "resource_code", "resource_usage") == [
+    assert rows_of(store.current(tables).operation_resources, "oprn_no", "resource_code", "resource_usage") == [
         ("A007", "CREW", 1),
         ("A007", "YIELD_RES", Decimal("0.37037")),
         ("A008", "YIELD_RES", 1),
     ]
     assert rows_of(store.read(jobs.SKIPPED_ITEMS)) == [("008", 1, 2)]
+
+
+def test_absorption_by_both_costing_methods(spark, company_dir):
+    def process(txn_id, cost_class, value, natural=None):
+        where = natural and account(natural)
+        return stock_line(txn_id=txn_id, line_type="IVA", cost_class=cost_class, base_value=value, account=where)
+
+    def discrete(txn_id, element_id, value):
+        return stock_line(txn_id=txn_id, costing="DISCRETE", line_type="1", element_id=element_id, base_value=value)
+
+    output = dict(batch_id="B1", type_code="OUTPUT", txn_ts=datetime(2024, 5, 31, 23, 59, 59))
+    txns = [txn(**output)] * 4 + [txn(org_id=DEPOT, **output), txn(**output | {"txn_ts": datetime(2024, 6, 1)})]
+    lines = [process(1, "RES_COST", 6, "52"), process(1, "RES_COST", 4, "51"), process(1, "YIELD_RES", 0.5, "53")]
+    lines += [process(id_, "RES_COST", 1) for id_ in (2, 3, 4, 5, 6)]
+    lines += [process(id_, "RES_OH", 2) for id_ in (1, 2, 3, 6)]
+    lines += [process(2, "YIELD_RES", None), process(3, "YIELD_RES", 0), discrete(1, 3, 99), discrete(5, 3, -7)]
+    data = company_dir(
+        item_costs=[frozen_cost(resource_code="CREW")],
+        material_txns=numbered("txn_id", *txns),
+        acct_lines=numbered("line_id", *lines),
+    )
+    figures = ("labor", "labor_account", "overhead", "total_loh", "yield_loss", "yield_account", "total_earned")
+    assert rows_of(queries.absorption(spark, data), "txn_id", *figures) == [
+        (1, 10, "01...51....", 2, 12, 0.5, "01...53....", 12.5),
+        (2, 1, None, 2, 3, 0, None, 3),
+        (5, 7, None, 0, 7, 0, None, 7),
+    ]
+    assert rows_of(queries.absorption(spark, data, org="K01", item="007"), "txn_id") == [(5,)]
+    assert rows_of(queries.absorption_totals(spark, data)) == [
+        ("ORG", "K01", 1, 7, 0, 7, 0, 7),
+        ("ORG", "M01", 2, 11, 4, 15, 0.5, 15.5),
+        ("TOTAL", None, 3, 18, 4, 22, 0.5, 22.5),
+    ]
+
+
+def test_unsigned_batches_show_the_value_tied_up_in_them(spark, company_dir):
+    moves = [txn(batch_id="OPEN", type_code=code) for code in ("ISSUE", "ISSUE", "ISSUE", "OUTPUT")]
+    lines = [stock_line(txn_id=1, base_value=-30), stock_line(txn_id=2), stock_line(txn_id=4, base_value=12)]
+    txns = numbered("txn_id", *moves, *made("DONE", 1, 1), txn(type_code="ISSUE"))
+    data = company_dir(material_txns=txns, acct_lines=numbered("line_id", *lines))
+    assert rows_of(queries.open_wip_aging(spark, data)) == [("OPEN", 3, 1, 1, 18, JUNE, 20)]

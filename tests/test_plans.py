@@ -3,18 +3,23 @@
 import contextlib
 import io
 import re
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from millbook import Tables
 from millbook.catalog import QUERIES
+from millbook.manufacturing.absorption import earned_costs
+from millbook.manufacturing.batches import batch_yields, unsigned_batches, wip_activity
+from millbook.operators import allocation
 from millbook.operators.joins import join_skewed
+from millbook.plans.scratch import materialize
 from millbook.sources import tables as tables_module
 from millbook.stock.valuation import valued_stock
-from tests.company import rows_of
+from tests.company import lookup, rows_of
 
-# Queries that write nothing on the way, so that their whole work shows in one plan.
+# Queries whose work shows in one plan, or for receipt lines all that follows the matching of orders.
 SINGLE_PLAN_QUERIES = [
     "absorption_totals",
     "batch_yield",
@@ -86,3 +91,52 @@ def test_unused_fields_of_receipt_lines_are_not_read(spark, tiny_dir):
     read = " ".join(re.findall("ReadSchema: .*", plan))
     assert "release_num" in read
     assert not re.search("txn_date|receipt_header|invoices", read)
+
+
+def steps_above(frame, table):
+    """For each scan of a table, the operators from that scan up to the result."""
+
+    def walk(node, above):
+        children = node.children()
+        if children.isEmpty() and node.nodeName() == "LogicalRelation":
+            if table in node.relation().location().rootPaths().toString():
+                yield above
+        for index in range(children.size()):
+            yield from walk(children.apply(index), [node.nodeName(), *above])
+
+    return list(walk(frame._jdf.queryExecution().optimizedPlan(), []))
+
+
+@pytest.mark.parametrize(
+    ("table", "report"),
+    [
+        ("acct_lines", lambda tables: wip_activity(tables, materialize(batch_yields(tables)))),
+        ("acct_lines", lambda tables: unsigned_batches(tables, date(2024, 6, 30))),
+        ("acct_lines", lambda tables: earned_costs(tables, org="M01")),
+        ("receipt_history", lambda tables: QUERIES["check_receipt_corrections"](tables.spark, tables)),
+    ],
+    ids=["activity", "unsigned", "absorption", "corrections"],
+)
+def test_history_is_scanned_once_and_restricted_before_it_is_added_up(spark, tiny_dir, table, report):
+    [steps] = steps_above(report(Tables(spark, tiny_dir)), table)
+    assert steps.index("Join") < steps.index("Aggregate")
+    assert "Generate" not in steps
+
+
+def test_an_open_ended_period_is_not_broadcast_day_by_day(spark, company):
+    tables = company(lookups=[lookup("PERIOD", "EVER", start_date=date(2024, 1, 1), end_date=date(2300, 12, 31))])
+    moments = [datetime(2023, 12, 31), datetime(2024, 1, 1), datetime(2024, 12, 31), datetime(2300, 12, 31, 23)]
+    dated = tables.setup.with_period(spark.createDataFrame([(each,) for each in moments], "at timestamp_ntz"), "at")
+    assert "Broadcast" not in plan_of(dated)
+    assert [row[1] for row in rows_of(dated, "at", "period_code")] == [None, "EVER", "EVER", "EVER"]
+
+
+def test_a_hot_pool_without_mixed_labels_takes_no_python_and_a_fixed_number_of_steps(spark, monkeypatch):
+    def side(name, count):
+        alike = ("1 AS pool", "string(NULL) AS label", "2.0 AS quantity")
+        return spark.range(count).selectExpr(f"struct(id) AS {name}", *alike)
+
+    plans = []
+    monkeypatch.setattr(allocation, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    assert allocation.allocate(side("demand", 5000), side("supply", 4000), block_rows=10).count() == 4000
+    assert len(plans) == 2 and not any("Arrow" in plan for plan in plans)

@@ -1,8 +1,8 @@
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 from millbook.purchasing import queries
-from tests.company import DEPOT, delivery, numbered, rows_of, shipment
+from tests.company import DEPOT, JUNE, PLANT, delivery, numbered, rows_of, shipment
 
 
 def invoice(quantity, **more):
@@ -48,3 +48,115 @@ def test_invoices_of_a_period_are_written_newest_first(spark, tiny_dir):
     days = [row.invoice_date for row in written if row.invoice_date]
     assert len(set(days)) > 1 and days == sorted(days, reverse=True)
     assert {row.period_code for row in written} == {"MAY-24"}
+
+
+def test_invoice_variances_and_their_totals(spark, company_dir):
+    booked = dict(accounting_date=date(2024, 6, 30), price_var=1, base_price_var=2)
+    invoices = [
+        invoice(50, rate=1.5, rate_var=4, **booked),
+        invoice(-25, **booked),
+        invoice(None, **booked),
+        invoice(1, discarded=None, **booked),
+        invoice(1, accounting_date=date(2024, 7, 1)),
+    ]
+    order = dict(po_type="BLANKET", uom="SK", match_option="R", header_rate=3, category="Resins", invoices=invoices)
+    data = company_dir(po_shipments=[shipment(ship_location="Dock", **order), shipment(shipment_id=2, **order)])
+    shown = ("invoice_pos", "po_label", "entry_type", "qty_invoiced", "po_rate", "invoice_rate", "price_variance")
+    assert rows_of(queries.invoice_price_variance(spark, data), *shown) == [
+        (1, "PO1 - ", "ENTRY", 2, 3, 1.5, 2),
+        (2, "PO1 - ", "REVERSAL", -1, 3, 1, 1),
+        (3, "PO1 - ", "ADJUSTMENT", None, 3, 1, 1),
+    ]
+    assert rows_of(queries.invoice_variance_totals(spark, data)) == [
+        ("CATEGORY", "Resins", None, 3, 4, 4),
+        ("ITEM", "Resins", 7, 3, 4, 4),
+        ("TOTAL", None, None, 3, 4, 4),
+    ]
+
+
+def test_suppliers_with_equal_variances_share_a_rank(spark, company_dir):
+    def supplier(vendor, **variances):
+        booked = invoice(1, accounting_date=date(2024, 6, 1), **variances)
+        return shipment(vendor_num=vendor, ship_location="Dock", ship_to_org_id=DEPOT, price=3, invoices=[booked])
+
+    orders = [supplier("V1", price_var=3), supplier("V2", rate_var=5), supplier("V3"), supplier(None, price_var=9)]
+    history = [delivery(rcv_txn_id=1, quantity=2, std_cost=2)]
+    data = company_dir(po_shipments=numbered("shipment_id", *orders), receipt_history=history)
+    assert rows_of(queries.supplier_variance_ranking(spark, data).drop("period_code")) == [
+        ("V1", 2, 3, 0, 5, 1),
+        ("V2", 0, 0, 5, 5, 1),
+        ("V3", 0, 0, 0, 0, 3),
+    ]
+
+
+def test_landed_cost_variances_round_once_and_away_from_zero(spark, company_dir):
+    history = numbered(
+        "rcv_txn_id",
+        delivery(quantity=5, landed_cost=1.001, prior_landed_cost=1.002),
+        delivery(quantity=4, landed_cost=1.001, prior_landed_cost=1, shipment_id=None),
+        delivery(quantity=4, landed_cost=1),
+        delivery(quantity=4, prior_landed_cost=1),
+        delivery(quantity=4, landed_cost=2, prior_landed_cost=1, txn_type="RECEIVE"),
+    )
+    variances = queries.landed_cost_variance(spark, company_dir(po_shipments=[shipment()], receipt_history=history))
+    assert rows_of(variances, "rcv_txn_id", "vendor_name", "landed_variance") == [
+        (1, "First Supplier", Decimal("-0.01")),
+        (2, None, 0),
+        (3, "First Supplier", None),
+    ]
+
+
+def test_outside_work_is_priced_against_its_standard_rate(spark, company_dir):
+    work = dict(txn_type=3, standard_rate_flag=1, standard_rate=2, usage_rate=1.5)
+    work |= dict(uom_type="ASSEMBLY", line_types=[6, 6])
+    changes = [{}, {"usage_rate": 0}, {"uom_type": None}, {"usage_rate": None}]
+    changes += [{"line_types": [1, None]}, {"standard_rate_flag": 2}, {"txn_type": None}]
+    history = numbered("rcv_txn_id", *(delivery(quantity=10, wip=work | change) for change in changes))
+    data = company_dir(po_shipments=[shipment(price=2, dist_rate=2, header_rate=9)], receipt_history=history)
+    shown = ("rcv_txn_id", "po_price", "standard_cost", "price_variance")
+    assert rows_of(queries.outside_processing_variance(spark, data), *shown) == [
+        (1, 4, 3, 10),
+        (2, 4, 2, 20),
+        (3, 4, 2, 20),
+        (4, 4, None, None),
+    ]
+
+
+def test_the_register_takes_whole_days_and_keeps_rows_it_can_not_place(spark, company_dir):
+    first, last = datetime(2024, 2, 1), datetime(2024, 5, 31, 23, 59, 59)
+    history = numbered(
+        "rcv_txn_id",
+        delivery(txn_ts=first, quantity=3, receipt_num="A"),
+        delivery(txn_ts=last, shipment_id=9),
+        delivery(quantity=-1, receipt_num="A"),
+    )
+    data = company_dir(po_shipments=[shipment(price=0.333335)], receipt_history=history)
+    assert rows_of(queries.receiving_register(spark, data), "rcv_txn_id", "org_code", "item_number", "vendor_name") == [
+        (1, "M01", "007", "First Supplier"),
+        (2, None, None, None),
+    ]
+    assert rows_of(queries.receiving_register_summary(spark, data).drop("txn_type", "destination_type")) == [
+        (None, None, None, 1, 0, 0, 0, last, last),
+        ("M01", "V1", 7, 2, 1, 2, Decimal("0.66668"), first, JUNE),
+    ]
+
+
+def test_an_accrual_lasts_from_delivery_to_invoice(spark, company_dir):
+    invoices = [invoice(4, accounting_date=date(2024, 6, 1)), invoice(99), invoice(6, accounting_date=date(2024, 7, 1))]
+    over_invoiced = shipment(price=5, invoices=[invoice(9, accounting_date=date(2024, 4, 1))])
+    history = numbered(
+        "rcv_txn_id",
+        delivery(quantity=10, txn_ts=datetime(2019, 1, 1)),
+        delivery(quantity=1, shipment_id=2, txn_ts=datetime(2024, 5, 31, 23, 59, 59)),
+        delivery(quantity=-1, shipment_id=2, txn_type="RETURN"),
+        delivery(quantity=8, shipment_id=3),
+        delivery(quantity=1, shipment_id=4),
+    )
+    orders = [shipment(price=1.0005, invoices=invoices), shipment(), over_invoiced, shipment(vendor_num=None)]
+    data = company_dir(po_shipments=numbered("shipment_id", *orders), receipt_history=history)
+    assert rows_of(queries.receipt_accruals(spark, data).drop("vendor_name")) == [
+        ("APR-24", PLANT, "V1", 1, 0, Decimal("10.01")),
+        ("JUN-24", PLANT, None, 1, 1, 0),
+        ("JUN-24", PLANT, "V1", 1, 0, 6),
+        ("MAY-24", PLANT, "V1", 2, 1, Decimal("10.01")),
+    ]

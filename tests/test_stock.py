@@ -88,3 +88,21 @@ def test_distinct_estimates_of_nothing_are_zero(spark, company_dir):
     assert rows_of(queries.approx_active_lots(spark, company_dir())) == [("ALL", None, None, 0, 0, 0, 0)]
     odd = company_dir(material_txns=numbered("txn_id", txn(lot=""), txn()))
     assert set(rows_of(queries.approx_active_lots(spark, odd), "txns", "lot_count", "batch_count")) == {(2, 1, 0)}
+
+
+def test_the_written_valuation_describes_its_orgs_and_items(spark, company_dir, tmp_path):
+    queries.inventory_valuation(spark, stock_dir(company_dir), org="K01", output=f"{tmp_path}/report")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report"), "row_level", "org_name", "uom", "description") == [
+        (1, "Works", None, None),
+        (2, "Works", "KG", None),
+        (3, "Works", "KG", None),
+        (4, None, None, None),
+    ]
+
+
+def test_the_flat_sheet_keeps_the_spaces_of_missing_labels(spark, company_dir):
+    sheet = queries.inventory_valuation_flat(spark, stock_dir(company_dir)).where("subinventory = 'BULK'")
+    assert rows_of(sheet, "org_label", "item_label", "item_type", "total_value") == [
+        ("K01 Works", "007  KG 12.000000", "BULK", 24),
+        ("M01 Works", "007  KG .000000", "BULK", 0),
+    ]

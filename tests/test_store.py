@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from millbook import Store, Tables
 from millbook.plans.scratch import materialize, shared_root, temporary_results
+from millbook.sources import store as store_module
+from millbook.sources.keyed import KeyedTable
 from tests.company import june_run, rows_of
 
 
@@ -99,3 +101,30 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
     assert shared_root(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"
+
+
+def test_the_list_stays_small_and_old_runs_stay_finished(spark, store, tmp_path, monkeypatch):
+    def run(number):
+        return store.execute(add_numbers, Tables(spark), june_run(f"run-{number}"), numbers=(number, number + 1))
+
+    monkeypatch.setattr(store_module, "_LISTED_FOLDERS", 2)
+    results = [run(number) for number in range(7)]
+    sizes = [file.stat().st_size for file in sorted(tmp_path.glob("store/_versions/*.json"))]
+    assert max(sizes[4:]) <= max(sizes[:4])
+    assert run(1) == results[1]
+    reopened = Store(spark, store.root.uri)
+    assert rows_of(reopened.read("log"), "id") == [(number,) for number in range(7)]
+    assert rows_of(reopened.read("log", written_by=results[1]), "id") == [(1,)]
+
+
+def test_a_keyed_table_is_compacted_without_losing_rows(spark, store):
+    table = KeyedTable("latest", ("id",), "id bigint, step int", fan_in=2)
+
+    def change(run, *, step):
+        table.upsert(run, spark.range(step, step + 2).selectExpr("id", f"{step} AS step"))
+
+    assert table.read(store).isEmpty()
+    for step in range(5):
+        store.execute(change, Tables(spark), step=step)
+    assert rows_of(table.read(store)) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
+    assert len(store.folders("latest")) == 2
