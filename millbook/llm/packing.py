@@ -4,13 +4,16 @@ One sequence is filled at a time. A subset-sum over the lengths still available,
 the bits of one integer, finds the fullest combination that fits, and that combination is removed. Pieces
 are dealt into shards by hash, so each shard has the corpus's mix of lengths and is packed on its own. That
 costs about half a sequence per shard.
+
+Where short pieces are scarce, they run out early and leave the long ones alone. So each shard is also packed
+with the longest piece fixed in each sequence (Fleszar and Hindi, 2002), and the plan with fewer sequences wins.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,10 +51,16 @@ def fullest_combination(available: dict[int, int], capacity: int) -> list[int]:
     return chosen[::-1]
 
 
-def _combinations(available: dict[int, int], capacity: int) -> Iterator[tuple[list[int], int]]:
+def _fullest_around_longest(available: dict[int, int], capacity: int) -> list[int]:
+    longest = next(iter(available))
+    others = {length: n - (length == longest) for length, n in available.items() if length + longest <= capacity}
+    return [longest, *fullest_combination(others, capacity - longest)]
+
+
+def _combinations(available: dict[int, int], capacity: int, choose: Callable) -> Iterator[tuple[list[int], int]]:
     """Each combination with its number of sequences: it stays the fullest for as long as its lengths last."""
     while available:
-        chosen = fullest_combination(available, capacity)
+        chosen = choose(available, capacity)
         needed = Counter(chosen)
         times = min(available[length] // count for length, count in needed.items())
         yield chosen, times
@@ -68,8 +77,10 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     values, firsts, counts = map(np.ndarray.tolist, np.unique(lengths[order], return_index=True, return_counts=True))
     unplaced = dict(zip(values, firsts, strict=True))
     available = {value: count for value, count in zip(values[::-1], counts[::-1], strict=True) if 0 < value <= capacity}
+    ways = (fullest_combination, _fullest_around_longest)
+    plans = [list(_combinations(dict(available), capacity, choose)) for choose in ways]
     opened = 0
-    for chosen, times in _combinations(available, capacity):
+    for chosen, times in min(plans, key=lambda plan: sum(times for _, times in plan)):
         filled = 0
         for length in chosen:
             taken = order[unplaced[length] : unplaced[length] + times]

@@ -86,6 +86,11 @@ def test_it_fills_sequences_that_taking_the_longest_first_would_not():
     assert sequence.max() == 1
 
 
+def test_scarce_short_pieces_go_with_the_long_ones():
+    sequence, _ = place(np.array([7, 7, 7, 4, 4, 4]), 12)
+    assert sequence.max() == 2
+
+
 def test_odd_documents_become_whole_sequences(spark, path, ids_of):
     rng = random.Random(1)
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (4, "a"), (20, " a" * 63), (21, " a" * 64), (22, prose(rng, 9000))]
