@@ -127,8 +127,7 @@ def ipv6(text: str, start: int, end: int, floor: int) -> Reading:
 def personal_url(text: str, start: int, end: int, floor: int) -> Reading | None:
     """From `://`: a web address with a login, a personal page or an identifying parameter. Others are public."""
     first = _left(text, start, _ALPHANUMERIC, floor)
-    rest = text[end : _right(text, end, _URL)].rstrip(".,;:!?")
-    if first == start or not rest:
+    if first == start or not (rest := text[end : _right(text, end, _URL)].rstrip(".,;:!?")):
         return None
     place, _, query = rest.lower().partition("?")
     given = {name for name, _, value in (parameter.partition("=") for parameter in query.split("&")) if value}
