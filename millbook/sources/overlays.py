@@ -16,7 +16,7 @@ from millbook.functions.filters import equal_to
 from millbook.functions.money import MONEY, QUANTITY
 from millbook.operators.merge import add_unseen, upsert
 from millbook.sources.keyed import KeyedTable
-from millbook.sources.schemas import SCHEMAS
+from millbook.sources.schemas import LANDING_SCHEMAS, SCHEMAS
 
 # Outbox flags of the host.
 WAITING, FAILED = 1, 3
@@ -27,6 +27,8 @@ POSTING_SLOT = {"cost_kind": "PROCESS", "cost_level": 0, "delete_mark": 0}
 _LINE_KEY = ("event_id", "line_pos")
 _RESOURCE_KEY = ("oprn_no", "activity", "resource_code")
 
+# No key is admitted twice, so there is nothing to combine.
+ADMITTED_ROWS = KeyedTable("staging_admitted", ("source_header_id",), LANDING_SCHEMAS["inv_landing"], lambda rows: rows)
 STAGING_VERDICTS = KeyedTable(
     "staging_verdicts", ("source_header_id",), "source_header_id bigint, status_flag string, error_description string"
 )
@@ -171,7 +173,11 @@ def _with_opened_periods(orgs: DataFrame, opened: DataFrame) -> DataFrame:
 
 # Per input table, the records that are laid over it, in this order, each with the function that does so.
 OVERLAYS: dict[str, dict[KeyedTable, Callable[[DataFrame, DataFrame], DataFrame]]] = {
-    "inv_staging": {STAGING_VERDICTS: _with_verdicts, REQUEUED_FAILURES: _with_requeued_failures},
+    "inv_staging": {
+        ADMITTED_ROWS: lambda staging, rows: add_unseen(staging, rows.select(*staging.columns), ADMITTED_ROWS.keys),
+        STAGING_VERDICTS: _with_verdicts,
+        REQUEUED_FAILURES: _with_requeued_failures,
+    },
     "receipt_events": {
         RECEIPT_STATUSES: _with_statuses,
         OLD_REFUSALS: _without_old_refusals,

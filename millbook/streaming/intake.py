@@ -9,11 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from millbook.operators.joins import join_skewed
 from millbook.operators.merge import stack
 from millbook.plans.scratch import materialize
+from millbook.sources.overlays import ADMITTED_ROWS
 from millbook.sources.store import Run, Store
 from millbook.sources.tables import Tables
 from millbook.streaming.runner import for_each_batch
 
-ADMITTED = "staging_admitted"
 QUARANTINE = "staging_quarantine"
 
 KEY = "source_header_id"
@@ -27,6 +27,7 @@ def staging_intake_stream(landed: DataFrame, store: Store, tables: Tables) -> Da
 
     A key belongs to the first complete row that arrives with it. Spark's state store remembers that holder,
     and each batch gets the holders of its own keys beside its rows, so no batch reads what was admitted before.
+    Later jobs on the same store see the admitted rows as part of `inv_staging`.
     """
     missing = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in REQUIRED)))
     # In a stream, the current time is that of the batch, and is the same when a batch is replayed.
@@ -46,12 +47,12 @@ def admit_batch(run: Run, *, batch: DataFrame) -> None:
         .withColumn("kept_row_no", F.expr("IF(outcome = 'DUPLICATE', holder.row_no, NULL)"))
         .drop("arrival", "holder")
     )
-    run.append(ADMITTED, run.stamp(judged.where("outcome = 'ADMITTED'").drop("outcome", "missing", "kept_row_no")))
+    ADMITTED_ROWS.upsert(run, run.stamp(judged.where("outcome = 'ADMITTED'").drop("outcome", "missing", "kept_row_no")))
     run.append(QUARANTINE, run.stamp(judged.where("outcome <> 'ADMITTED'")))
     run.count(judged, landed="true", admitted="outcome = 'ADMITTED'", quarantined="outcome <> 'ADMITTED'")
 
 
 def intake_outcomes(store: Store) -> DataFrame:
     """What became of each landed row, with the values it lacked or the row that holds its key."""
-    admitted = store.read(ADMITTED).selectExpr("row_no", KEY, "'ADMITTED' AS outcome", "array() AS missing")
+    admitted = ADMITTED_ROWS.read(store).selectExpr("row_no", KEY, "'ADMITTED' AS outcome", "array() AS missing")
     return stack([store.read(QUARANTINE).select("row_no", KEY, "outcome", "missing", "kept_row_no"), admitted])
