@@ -9,10 +9,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from millbook.sources.files import Location
@@ -74,6 +76,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return write_and_read(rows, folder.uri, spark)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+    """Run independent steps at the same time, so that one's small stages don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
+
 @contextmanager
 def temporary_results() -> Iterator[None]:
     """Remove what `materialize` wrote inside the block when it ends, so that streams don't pile it up."""
