@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millbook.plans.scratch import materialize
 from millbook.receipts import jobs
 from millbook.receipts.audit import imported_receipts, refused_header_lines
-from millbook.receipts.corrections import allocate_corrections, shortfalls
+from millbook.receipts.corrections import allocate_corrections, with_shortfalls
 from millbook.receipts.errors import LOG_COLUMNS
 from millbook.receipts.events import LINE_KEY, PENDING, pending_lines
 from millbook.receipts.matching import MATCH_FIELDS, explain_matches, match_shipments
@@ -184,5 +184,5 @@ def receipt_correction_shortfalls(spark: SparkSession, data: Data) -> DataFrame:
     """Find corrections that pass their own check but would take back less than they ask for."""
     tables = Tables.of(spark, data)
     corrections = materialize(pending_corrections(tables).where("verdict = 'OK'"))
-    short = shortfalls(corrections, allocate_corrections(corrections, tables.receipt_history))
-    return short.select(*LINE_KEY, "shipment_id", "requested", "drawn", "shortfall")
+    drawn = with_shortfalls(corrections, allocate_corrections(corrections, tables.receipt_history))
+    return drawn.where("shortfall > 0").select(*LINE_KEY, "shipment_id", "requested", "drawn", "shortfall")
