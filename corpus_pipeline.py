@@ -2,6 +2,12 @@
 
 Each stage takes all that the one before it kept, and its result is written to shared storage before the next
 one starts. All but the last return the columns of the documents.
+
+Odd rows: a null or empty text fails the quality rules. Given one all the same, line dedup and redaction leave
+it as it is, near dedup keeps one of all such texts, and packing makes it a piece of one token. Null languages
+and sources are groups of their own. A row without an id keeps its lines, and yields to a near duplicate that
+has one. Repeated rows become one in near dedup, and ties go to the smaller id. Texts are always read whole, an
+empty table stays empty, and further columns of any name pass through all stages but the last.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from millbook.llm.queries import BYTE_LEVEL_TOKENIZER, tokenizer_file
 from millbook.plans.scratch import materialize
-from tests.llm.samples import ODD_TEXTS, has_clashing_columns, prose, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, has_clashing_columns, in_any_order, prose, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -36,6 +36,15 @@ def test_every_stage_takes_effect_on_odd_rows(spark):
     assert decoded == {0: quoted, 1: own, 2: long, 4: f"{signed} [EMAIL]", None: nameless}
 
 
+def test_stages_that_are_given_null_and_empty_texts(spark):
+    docs = spark.createDataFrame([(None,) * 5, (2, "", "en", "web", 0), (3, None, "en", "web", 7)], SCHEMA)
+    stages = {name: stage(spark, docs, "unused").collect() for name, stage in corpus_pipeline.STAGES}
+    assert stages["quality_rules"] == []
+    assert in_any_order(stages["line_dedup"]) == in_any_order(stages["redact_pii"]) == in_any_order(docs.collect())
+    assert stages["near_dedup"] == [(2, "", "en", "web", 0)]
+    assert sorted((piece.offset, piece.length) for piece in stages["pack_sequences"]) == [(0, 1), (1, 1), (2, 1)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
