@@ -19,7 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from millbook.llm.corpus import unused_name
 from millbook.llm.tasks import prepare_cluster
@@ -96,24 +95,24 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 20_
 
     Every row is placed once, repeated ones and those with null ids too, and equal lengths are taken in the
     order of doc_id and piece. A length that is null or not from 1 to `capacity` has no place and gets nulls.
-    An empty table gives an empty result. A task holds about `shard_pieces` rows with all their columns.
+    An empty table gives an empty result. A task plans about `shard_pieces` rows, and sees only their lengths.
     """
     prepare_cluster(pieces.sparkSession)
-    stored = materialize(pieces.drop("sequence_id", "offset"))
-    shards, shard = max(1, math.ceil(stored.count() / shard_pieces)), unused_name(stored, "shard")
+    row = unused_name(pieces, "row")
+    # Once stored, the row numbers are the same for every reader and on every retry.
+    stored = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
+    shards = max(1, math.ceil(stored.count() / shard_pieces))
 
     def pack_shard(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
+        rows = rows.sort_by([("doc_id", "ascending"), ("piece", "ascending"), ("row", "ascending")])
         sequence, offset = place(rows["length"].fill_null(0).to_numpy(), capacity)
-        sequence_id = pa.array(sequence * shards + rows[shard][0].as_py(), mask=sequence < 0)
-        rows = rows.drop_columns(shard).append_column("sequence_id", sequence_id)
-        return rows.append_column("offset", pa.array(offset, mask=sequence < 0))
-
-    # Rows without an id are spread by their place in the stored files, which is the same on a retry.
-    spread = F.xxhash64(F.coalesce("doc_id", stored.metadataColumn("_metadata")["row_index"]), "piece", "length")
-    dealt = stored.withColumn(shard, F.pmod(spread, F.lit(shards)))
-    schema = StructType(list(stored.schema)).add("sequence_id", "long").add("offset", "long")
-    return dealt.groupBy(shard).applyInArrow(pack_shard, schema)
+        places = {"sequence_id": sequence * shards + rows["shard"][0].as_py(), "offset": offset}
+        return pa.table({"row": rows["row"]} | {name: pa.array(at, mask=sequence < 0) for name, at in places.items()})
+
+    lengths = stored.select(F.col(row).alias("row"), "doc_id", "piece", "length")
+    dealt = lengths.withColumn("shard", F.pmod(F.xxhash64(F.coalesce("doc_id", "row"), "piece", "length"), shards))
+    placed = dealt.groupBy("shard").applyInArrow(pack_shard, "row long, sequence_id long, offset long")
+    return stored.join(placed.withColumnRenamed("row", row).hint("shuffle_hash"), row).drop(row)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from millbook.llm.tasks import cut_bytes, flat_bytes, prepare_cluster, text_slic
 
 ID_TYPE = np.dtype("<u4")
 # The texts that share one list of distinct words. The more they are, the less there is to tokenize.
-VOCABULARY_BYTES = 48 << 20
+VOCABULARY_BYTES = 18 << 20
 
 _WORDS_PER_CALL = 256
 _MERGED_AT_ONCE = 1 << 16

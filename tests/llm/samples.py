@@ -23,7 +23,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING = "doc version lines group Counts cutoffs place block shard spans fingerprint ids start home".split()
+CLASHING = "doc version lines group Counts cutoffs place block shard row spans fingerprint ids start home".split()
 
 
 def prose(rng: random.Random, words: int) -> str:
