@@ -196,3 +196,10 @@ def test_every_verdict_of_the_ledger_reconciliation(spark, company_dir):
         (5, -7, 0, None, "IN_OUTBOX"),
         (6, None, 1, 1, "NOT_STAGED"),
     ]
+
+
+def test_the_outbox_extract_starts_after_the_given_request(spark, company_dir):
+    left = dict(request_id=5166, process_flag=1, error_code=" ", error_text=" 007 ")
+    outboxes = [dict(request_id=5165), left, {}, None]
+    data = company_dir(inv_staging=staging(*(staged(outbox=outbox) for outbox in outboxes)))
+    assert rows_of(queries.outbox_error_extract(spark, data)) == [(2, 5166, 1, None, "007", "007", 7, JUNE)]
