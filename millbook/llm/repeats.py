@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millbook.llm.arrays import changes, offsets_of, portions, ranges, runs, scramble
@@ -50,13 +50,34 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     # With whole windows as anchors, a home gets nothing but parts of its own few bytes, so it can't grow.
     fine = Routing(min_bytes, anchor_bytes=min_bytes, home_bytes=4 * min_bytes)
     spans = _repeated_spans(texts.where(F.col("doc_id").isNotNull()), [coarse, fine])
-    per_text = spans.groupBy(*_TEXT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    marked = join_skewed(texts, settle(per_text), _TEXT_KEY).select("doc_id", "text", "spans")
-    return marked.mapInArrow(
-        _cut_out, "doc_id long, n_bytes long, removed array<struct<start: int, end: int>>, kept binary"
+    marked = join_skewed(texts, settle(_merged(spans)).hint("shuffle_hash"), _TEXT_KEY)
+    removed = F.coalesce("removed", F.array())
+    n_bytes = F.length("text").cast("long").alias("n_bytes")
+    return marked.select("doc_id", n_bytes, removed.alias("removed"), _outside(F.col("text"), removed).alias("kept"))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Per text, the `removed` spans in order, with those that touch or overlap made one."""
+    in_order = Window.partitionBy(*_TEXT_KEY).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.distinct()
+        .withColumn("after_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy(*_TEXT_KEY, "run")
+        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+        .groupBy(*_TEXT_KEY)
+        .agg(F.sort_array(F.collect_list("span")).alias("removed"))
     )
 
 
+def _outside(text: Column, spans: Column) -> Column:
+    """The bytes between the spans. They are joined as strings, which leaves every byte as it is."""
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
+    parts = F.zip_with(starts, ends, lambda start, end: F.substr(text, start + 1, end - start).cast("string"))
+    return F.array_join(parts, "").cast("binary")
+
+
 def _repeated_spans(texts: DataFrame, routings: Sequence[Routing]) -> DataFrame:
     """Rows of (doc_id, version, start, end) that together cover all that the texts repeat from earlier ones."""
     routing, *finer = routings
@@ -126,12 +147,13 @@ def _mark_homes(passages: pa.Table, routing: Routing) -> pa.Table:
         still_open = np.flatnonzero(np.logical_or.reduceat(unmatched, first_window))
         keys, sides = anchor[still_open] + scramble(collection)[text[still_open]], is_later[text[still_open]]
         passage, start, size = spans(unmatched & windows_of(still_open[_on_both_sides(keys, sides)]))
-        paired, later = _on_both_sides(collection[passage], is_later[passage]), is_later[passage]
-        earlier, later = paired & ~later, paired & later
+        collection, is_later = collection[passage], is_later[passage]
+        paired = _on_both_sides(collection, is_later)
+        earlier, later = paired & ~is_later, paired & is_later
         if paired.any():
             indexed, streamed = (ranges(start[side], size[side]) for side in (earlier, later))
-            index = RunLengthIndex(data[indexed], offsets_of(size[earlier]), collection[passage[earlier]], routing.window)
-            lengths = index.matching_statistics(data[streamed], offsets_of(size[later]), collection[passage[later]])
+            index = RunLengthIndex(data[indexed], offsets_of(size[earlier]), collection[earlier], routing.window)
+            lengths = index.matching_statistics(data[streamed], offsets_of(size[later]), collection[later])
             unmatched[streamed[lengths >= routing.window]] = False
 
     passage, start, size = spans(windows_of(slice(None)) & ~unmatched)
@@ -145,27 +167,3 @@ def _on_both_sides(keys: np.ndarray, is_later: np.ndarray) -> np.ndarray:
     seen = np.zeros((2, len(distinct)), bool)
     seen[is_later.astype(int), number] = True
     return seen.all(axis=0)[number]
-
-
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span_lists = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-    for batch in batches:
-        removed = [_merged(spans or []) for spans in batch["spans"].to_pylist()]
-        kept = pa.array(map(_outside, batch["text"].to_pylist(), removed), pa.binary())
-        columns = [batch["doc_id"], pc.binary_length(batch["text"]).cast(pa.int64()), pa.array(removed, span_lists), kept]
-        yield pa.record_batch(columns, ["doc_id", "n_bytes", "removed", "kept"])
-
-
-def _merged(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
-    merged: list[tuple[int, int]] = []
-    for span in spans:
-        if merged and span["start"] <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(merged[-1][1], span["end"]))
-        else:
-            merged.append((span["start"], span["end"]))
-    return merged
-
-
-def _outside(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))

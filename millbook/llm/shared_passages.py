@@ -23,7 +23,7 @@ from millbook.llm.arrays import changes, eight_byte_words, offsets_of, portions,
 from millbook.llm.corpus import block_count
 from millbook.llm.tasks import cut_bytes, flat_bytes
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 _HASHED_AT_ONCE = 1 << 16
 
 # A sighting is one number, so that sorting groups them: an anchor's 32 bits, a proposed home's 31, and one
@@ -116,7 +116,8 @@ class Routing:
         shared = pd.Index(sender.astype(np.uint64) << 32 | sightings >> 32)
         data, offsets = flat_bytes(block["text"])
         text, start, windows, anchor = self.stretches(data, offsets)
-        homes = np.append((sightings >> 1 & _HOME_MASK).astype(np.int64), -1)[shared.get_indexer(_keys(anchor, buckets))]
+        answer = shared.get_indexer(_keys(anchor, buckets))
+        homes = np.append((sightings >> 1 & _HOME_MASK).astype(np.int64), -1)[answer]
 
         firsts = runs(text, homes)[0]
         sizes = (np.add.reduceat(windows, firsts) + self.window - 1)[homes[firsts] >= 0]
