@@ -28,7 +28,7 @@ from millbook.llm.corpus import whole_text
 from millbook.llm.tasks import code_points, prepare_cluster, text_function, text_slices
 
 UNDETERMINED = "und"
-# The prototypes go to the driver and to every executor, so their number is checked.
+# The prototypes are collected and sent to every executor, so their number is checked.
 MAX_LANGUAGES = 2_000
 
 _GAP = ord(" ")
