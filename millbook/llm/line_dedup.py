@@ -88,7 +88,8 @@ def _copied_lines(docs: DataFrame, rules: OverlapRules) -> DataFrame:
     pairs = join_skewed(pairs, outlines.selectExpr("doc AS earlier", "hashes AS earlier_hashes"), "earlier", "inner")
     lines = pairs.select("doc", "earlier.doc_id", F.explode(copied("earlier_hashes", "hashes", "sizes")).alias("line"))
     found = (F.sort_array(F.collect_set(name)) for name in ("line", "doc_id"))
-    return materialize(lines.groupBy("doc").agg(*found).toDF("doc", "lines", "sources"))
+    # This table grows with the corpus, so it is never broadcast. Hashing it spares sorting the texts.
+    return materialize(lines.groupBy("doc").agg(*found).toDF("doc", "lines", "sources")).hint("shuffle_hash")
 
 
 def _as_lists(lists: pa.ListArray) -> Iterator[list[int]]:
