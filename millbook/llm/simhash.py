@@ -30,6 +30,8 @@ from millbook.operators.joins import join_skewed
 from millbook.plans.scratch import materialize
 
 SHINGLE_SEED = 42
+# Larger tiles are worth numpy calls of their own. Either way they get the same links.
+_SMALL_TILE = 256
 
 
 @dataclass(frozen=True)
@@ -81,18 +83,39 @@ class SimHash:
         in_order = tiles.repartition("tile").sortWithinPartitions("tile", "fingerprint")
         return in_order.mapInArrow(self._spanning_links, "node long, parent long")
 
+    def roots(self, tiles: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+        """For rows that are sorted by tile, the first row that each is connected with inside its tile."""
+        bits, (starts, sizes) = fingerprints.view(np.uint64), runs(tiles)
+        small, tile_end = sizes <= _SMALL_TILE, np.repeat(starts + sizes, sizes)
+        roots, left = np.arange(len(bits)), np.flatnonzero(np.repeat(small, sizes))
+        for distance in range(1, sizes[small].max(initial=0)):
+            left = left[left + distance < tile_end[left]]
+            close = left[np.bitwise_count(bits[left] ^ bits[left + distance]) <= self.radius]
+            roots = unite(roots, close, close + distance)
+        for start, size in zip(starts[~small], sizes[~small], strict=True):
+            roots[start : start + size] = start + self._flood(bits[start : start + size])
+        return roots
+
+    def _flood(self, bits: np.ndarray) -> np.ndarray:
+        """Grow each component from its first row. Only unreached rows are candidates, so a dense group ends early."""
+        roots, unreached = np.arange(len(bits)), np.arange(len(bits))
+        while len(unreached):
+            root, front = unreached[0], [bits[0]]
+            unreached, bits = unreached[1:], bits[1:]
+            while front and len(unreached):
+                close = np.bitwise_count(bits ^ front.pop()) <= self.radius
+                if close.any():
+                    roots[unreached[close]] = root
+                    front.extend(bits[close])
+                    unreached, bits = unreached[~close], bits[~close]
+        return roots
+
     def _spanning_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, ["tile"]):
             fingerprints = tiles["fingerprint"].to_numpy()
-            bits, (starts, sizes) = fingerprints.view(np.uint64), runs(tiles["tile"].to_numpy())
-            tile_end = np.repeat(starts + sizes, sizes)
-            roots = left = np.arange(len(bits))
-            for distance in range(1, sizes.max()):
-                left = left[left + distance < tile_end[left]]
-                close = left[np.bitwise_count(bits[left] ^ bits[left + distance]) <= self.radius]
-                roots = unite(roots, close, close + distance)
-            linked = fingerprints != fingerprints[roots]
-            yield pa.record_batch({"node": fingerprints[linked], "parent": fingerprints[roots[linked]]})
+            parents = fingerprints[self.roots(tiles["tile"].to_numpy(), fingerprints)]
+            linked = fingerprints != parents
+            yield pa.record_batch({"node": fingerprints[linked], "parent": parents[linked]})
 
 
 def _with_keepers(docs: DataFrame, method: SimHash) -> DataFrame:

@@ -63,6 +63,18 @@ def test_tiled_buckets_lose_no_link(spark):
     assert found == {value: root for value, root in roots.items() if value != root}
 
 
+@pytest.mark.parametrize("sizes", [[700], [1, 256, 257, 30, 900, 2]])
+@pytest.mark.parametrize("flipped", [0.0, 0.03, 0.07, 0.5])
+def test_large_and_small_tiles_get_the_components_of_all_pairs(sizes, flipped):
+    flips = np.random.default_rng(5).random((sum(sizes), 64)) < flipped
+    fingerprints = np.packbits(flips, axis=1).view(np.int64).ravel()
+    expected = []
+    for tile in map(np.ndarray.tolist, np.split(fingerprints, np.cumsum(sizes)[:-1])):
+        members, firsts = components_by_all_pairs(tile), {}
+        expected += [firsts.setdefault(members[value][0], at) for at, value in enumerate(tile, len(expected))]
+    assert SimHash().roots(np.repeat(np.arange(len(sizes)), sizes), fingerprints).tolist() == expected
+
+
 def test_long_chains_become_stars(spark):
     shuffled = random.Random(3).sample(range(1000, 1100), 100)
     links = [(at + 1, at) for at in range(100)] + [(max(p), min(p)) for p in zip(shuffled, shuffled[1:], strict=False)]
