@@ -68,17 +68,17 @@ class ProfileSpace:
         n_grams, n_targets = grams.max(initial=-1) + 1, targets.max() + 1
         example = np.zeros(n_grams, np.int64)
         example[grams] = whole
-        uses = np.bincount(grams * n_targets + targets[owners[whole]], minlength=n_grams * n_targets)
-        uses = uses.reshape(n_grams, n_targets)
+        uses = np.sort(grams * n_targets + targets[owners[whole]])
         vectors = self.letter_vectors(alphabet)
         rotated = [np.roll(vectors, self.gram_size - 1 - place, axis=1) for place in range(self.gram_size)]
         sums = np.zeros((n_targets, self.dimensions))
         for start in range(0, n_grams, _GRAMS_AT_ONCE):
-            part = slice(start, start + _GRAMS_AT_ONCE)
-            bound = rotated[0][letters[example[part]]]
+            examples = example[start : start + _GRAMS_AT_ONCE]
+            bound = rotated[0][letters[examples]]
             for place in range(1, self.gram_size):
-                bound *= rotated[place][letters[example[part] + place]]
-            sums += uses[part].T.astype(np.float32) @ bound.astype(np.float32)
+                bound *= rotated[place][letters[examples + place]]
+            counts = _counts_between(uses, start * n_targets, (start + len(examples)) * n_targets)
+            sums += counts.reshape(-1, n_targets).T.astype(np.float32) @ bound.astype(np.float32)
         return sums
 
     def profiles(self, texts: list[str]) -> Iterator[np.ndarray]:
@@ -88,6 +88,12 @@ class ProfileSpace:
             yield self.bundle(part, np.arange(len(part)))
 
 
+def _counts_between(ordered: np.ndarray, low: int, high: int) -> np.ndarray:
+    """How often each number from `low` to below `high` occurs. A large script has too many n-grams for one table."""
+    first, last = np.searchsorted(ordered, [low, high])
+    return np.bincount(ordered[first:last] - low, minlength=high - low)
+
+
 def _symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The lower-case letters of all texts with one gap around each word, and the text that each belongs to."""
     padded = [f" {text.lower()} " for text in texts]

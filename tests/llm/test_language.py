@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -21,6 +22,20 @@ def test_profiles_are_sums_of_bound_rotated_letter_vectors():
     assert np.array_equal(np.vstack(list(space.profiles(texts))), [profile_by_definition(space, t) for t in texts])
 
 
+def test_a_script_of_thousands_of_letters_needs_little_memory():
+    # Made-up Chinese, in which hardly any trigram occurs twice.
+    points = np.random.default_rng(1).integers(0x4E00, 0x4E00 + 3000, (128, 2000))
+    space, texts = ProfileSpace(dimensions=64), ["".join(map(chr, row)) for row in points]
+    tracemalloc.start()
+    try:
+        (profiles,) = space.profiles(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 200 * points.size
+    assert np.array_equal(profiles[::127], [profile_by_definition(space, text) for text in texts[::127]])
+
+
 def test_letters_are_nearly_orthogonal():
     vectors = ProfileSpace().letter_vectors(np.arange(97, 123)).astype(float)
     assert np.abs(vectors @ vectors.T / 2048 - np.eye(26)).max() < 0.1
