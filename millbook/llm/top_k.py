@@ -24,6 +24,9 @@ from millbook.llm.corpus import block_count
 from millbook.llm.cover_tree import CoverTree, DualTreeSearch
 from millbook.llm.tasks import prepare_cluster
 
+# The vector components of one block. A task holds a few copies of them, at eight bytes each.
+BLOCK_COMPONENTS = 1 << 22
+
 
 def top_k_search(
     queries: DataFrame,
@@ -36,14 +39,17 @@ def top_k_search(
     """For rows of (vec_id, embedding): query_id, rank from 1, vec_id and score of each query's `k` best rows.
 
     With `skip_own`, a query never finds the row of its own id. If both sides hold whole numbers, scores are
-    exact longs, held to that type's range; otherwise they are doubles.
+    exact longs, held to that type's range; otherwise they are doubles. A block has about `block_rows` rows at
+    most, and fewer if the vectors are wide.
     """
     spark = data.sparkSession
     prepare_cluster(spark)
     whole = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, data))
     number = "long" if whole else "double"
-    query_blocks = max(1, math.ceil(queries.count() / block_rows))
-    data_blocks = block_count(spark, data.count(), block_rows)
+    (n_queries, query_width), (n_data, data_width) = _shape(queries), _shape(data)
+    block_rows = rows_per_block(max(query_width, data_width), block_rows)
+    query_blocks = max(1, math.ceil(n_queries / block_rows))
+    data_blocks = block_count(spark, n_data, block_rows)
     queries, data = _usable(queries, number), _usable(data, number)
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -63,6 +69,17 @@ def top_k_search(
     return ranked.where(F.col("rank") <= k)
 
 
+def rows_per_block(width: int, most: int) -> int:
+    """How many vectors of this width fit in a block: at least one, and no more than `most`."""
+    return max(1, min(most, BLOCK_COMPONENTS // max(width, 1)))
+
+
+def _shape(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the length of the longest vector."""
+    count, width = rows.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
+    return count, width or 0
+
+
 def _usable(rows: DataFrame, number: str) -> DataFrame:
     typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
     finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))

@@ -4,7 +4,7 @@ import pytest
 
 from millbook.llm.cover_tree import CoverTree, DualTreeSearch
 from millbook.llm.queries import nearest_embeddings
-from millbook.llm.top_k import top_k_search
+from millbook.llm.top_k import BLOCK_COMPONENTS, rows_per_block, top_k_search
 from millbook.plans.statements import plain_sql
 from tests.llm.samples import in_any_order, with_clashing_columns
 
@@ -56,6 +56,15 @@ def test_blocks_ties_and_a_large_group_of_copies(spark):
     assert in_any_order(found) == in_any_order(by_brute_force(rows[::3], rows, 4))
 
 
+def test_wide_vectors_make_smaller_blocks_with_the_same_result(spark, monkeypatch):
+    widths = (0, 64, 4096, 2 * BLOCK_COMPONENTS)
+    assert [rows_per_block(width, 32_768) for width in widths] == [32_768, 32_768, 1024, 1]
+    monkeypatch.setattr("millbook.llm.top_k.BLOCK_COMPONENTS", 600)
+    rows = list(enumerate(clustered(4, 70, 60, 50).tolist()))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<int>")
+    assert in_any_order(top_k_search(table, table, 3).collect()) == in_any_order(by_brute_force(rows, rows, 3))
+
+
 def test_odd_vectors(spark):
     usable = [(1, [1.0, 2.0]), (2, [0.5]), (3, []), (4, [-1.0, 0.25, 7.0])]
     ignored = [(5, None), (6, [None, 1.0]), (7, [float("nan")]), (8, [float("-inf")]), (None, [9.0]), (1, [0.0, 9.0])]
