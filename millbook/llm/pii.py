@@ -61,7 +61,14 @@ DETECTORS = (
     # The published prefixes of cloud, code-hosting, chat and payment access keys.
     Detector("key", ["AKIA", "AIza", "ghp_", "glpat-", "xoxb-", "xoxp-", "sk_live_"], parsers.prefixed_key),
     Detector("account", _cues("account", "account no", "account number", "acct", "ssn"), parsers.account_number),
-    Detector("iban", _cues("iban"), parsers.iban),
+    Detector(
+        "iban",
+        _cues("iban") + [country + digit for country in parsers.IBAN_LENGTHS for digit in string.digits],
+        parsers.iban,
+    ),
+    Detector("spelled_email", _cues("[at]", "(at)", "{at}"), parsers.spelled_email),
+    Detector("bearer_token", _cues("bearer "), parsers.bearer_token),
+    Detector("private_key", [parsers.PRIVATE_KEY_MARK], parsers.private_key),
 )
 KINDS = tuple(detector.kind for detector in DETECTORS)
 

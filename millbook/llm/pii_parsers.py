@@ -20,13 +20,28 @@ _IPV6 = frozenset(string.hexdigits + ":")
 _URL = _ALPHANUMERIC | set("-._~:/?#@!$&*+,;=%")
 _KEY = _ALPHANUMERIC | set("_-")
 _SECRET = _KEY | set("+/=.!@#$%^&*~")
-_BLANKS_AND_QUOTES = frozenset(" \t\"'")
+_TOKEN = _KEY | set("+/=.~")
+_BASE64_LINES = _ALPHANUMERIC | set("+/=\r\n")
+_BLANKS = frozenset(" \t")
+_BLANKS_AND_QUOTES = _BLANKS | set("\"'")
 _AFTER_LABEL = _BLANKS_AND_QUOTES | set(":=#.")
 
 # Parts of a web address that tie it to one person.
 _PERSONAL_PARAMETERS = frozenset("email user username uid token access_token key api_key password session".split())
 _PERSONAL_PATHS = ("/~", "/user/", "/users/", "/profile/")
 
+_SPELLED_DOTS = ("[dot]", "(dot)", "{dot}")
+# The end of the lines that open and close a private key in PEM form.
+PRIVATE_KEY_MARK = "PRIVATE KEY-----"
+_LONGEST_PEM_LINE = len("-----BEGIN ENCRYPTED " + PRIVATE_KEY_MARK)
+
+# The number of characters in the IBANs of European countries (ISO 13616).
+IBAN_LENGTHS = {
+    "AT": 20, "BE": 16, "BG": 22, "CH": 21, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "EE": 20, "ES": 24, "FI": 18,
+    "FR": 27, "GB": 22, "GR": 27, "HR": 21, "HU": 28, "IE": 22, "IS": 26, "IT": 27, "LI": 21, "LT": 20, "LU": 20,
+    "LV": 21, "MC": 27, "MT": 31, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "RO": 24, "SE": 24, "SI": 19, "SK": 24,
+}
+
 
 class Reading(NamedTuple):
     """A stretch of the right shape. It is used up even if it isn't `valid`, so no part of it is tried again."""
@@ -80,6 +95,19 @@ def email(text: str, start: int, end: int, floor: int) -> Reading | None:
     return Reading(first, last) if first < start and labels >= 2 else None
 
 
+def spelled_email(text: str, start: int, end: int, floor: int) -> Reading | None:
+    """From an at-sign that is spelled like `[at]`: an address as above, whose dots may be spelled too."""
+    mailbox_end = _left(text, start, _BLANKS, floor)
+    first, last, labels = _left(text, mailbox_end, _MAILBOX, floor), end, 0
+    while (host := _dotted(text, _right(text, end, _BLANKS), _HOST_LABEL))[1]:
+        last, labels = host[0], labels + host[1]
+        dot = _right(text, last, _BLANKS)
+        end = dot + len(_SPELLED_DOTS[0])
+        if text[dot:end].lower() not in _SPELLED_DOTS:
+            break
+    return Reading(first, last) if first < mailbox_end and labels >= 2 else None
+
+
 def ip(text: str, start: int, end: int, floor: int) -> Reading | None:
     """From a digit before a dot: four dotted numbers, each at most 255."""
     first = _left(text, start, _DIGITS, floor)
@@ -112,8 +140,15 @@ def dialled_number(text: str, start: int, end: int, floor: int) -> Reading | Non
 
 
 def ipv6(text: str, start: int, end: int, floor: int) -> Reading:
-    """From a colon: a well-formed address of at least three groups, which rules out times and `a::b` in code."""
+    """From a colon: a well-formed address of at least three groups, which rules out times and `a::b` in code.
+
+    The colon of a label before it, or a single one after it, is punctuation.
+    """
     first, last = _left(text, start, _IPV6, floor), _right(text, end, _IPV6)
+    if not _starts_word(text, first) or (first == start and not text.startswith("::", start)):
+        first = end
+    if text.endswith(":", end, last) and not text.endswith("::", start, last):
+        last -= 1
     groups = [group for group in text[first:last].split(":") if group]
     if len(groups) < 3 or not _starts_word(text, first) or text[last : last + 1].isalnum():
         return Reading(first, last, False)
@@ -155,6 +190,25 @@ def prefixed_key(text: str, start: int, end: int, floor: int) -> Reading | None:
     return Reading(start, last, last - end >= 16)
 
 
+def bearer_token(text: str, start: int, end: int, floor: int) -> Reading:
+    """From the scheme `Bearer`: a token of at least 16 characters with a digit, which rules out placeholders."""
+    token = text[end : _right(text, end, _TOKEN)].rstrip(".")
+    return Reading(end, end + len(token), len(token) >= 16 and not _DIGITS.isdisjoint(token))
+
+
+def private_key(text: str, start: int, end: int, floor: int) -> Reading | None:
+    """From the opening line of a PEM key: through its closing line, or through its Base64 if it was cut short."""
+    first = text.rfind("-----BEGIN ", max(floor, end - _LONGEST_PEM_LINE), start)
+    if first < 0:
+        return None
+    closing = text.find("-----", end)
+    mark = text.find(PRIVATE_KEY_MARK, closing, closing + _LONGEST_PEM_LINE)
+    closed = mark >= 0 and text.startswith("-----END ", closing)
+    last = mark + len(PRIVATE_KEY_MARK) if closed else _right(text, end, _BASE64_LINES)
+    content = text[end:last].rstrip()
+    return Reading(first, end + len(content), any(len(line) >= 32 for line in content.split()))
+
+
 def account_number(text: str, start: int, end: int, floor: int) -> Reading | None:
     """From a label such as `account no`: 6 to 20 grouped digits."""
     first = _right(text, end, _AFTER_LABEL)
@@ -165,12 +219,20 @@ def account_number(text: str, start: int, end: int, floor: int) -> Reading | Non
 
 
 def iban(text: str, start: int, end: int, floor: int) -> Reading | None:
-    """From the label `IBAN`: whole groups, until they make 15 to 34 characters that pass the check modulo 97."""
-    first = at = _right(text, end, _AFTER_LABEL)
-    number = ""
-    while at > end and len(number) < 34 and (last := _right(text, at, _ALPHANUMERIC)) > at:
+    """From the label `IBAN`: whole groups, until they make 15 to 34 characters that pass the check modulo 97.
+
+    From a country code and a digit without a label, they must also have the length of that country's numbers.
+    """
+    if length := IBAN_LENGTHS.get(text[start : end - 1]):
+        first, lengths = start, range(length, length + 1)
+    else:
+        first, lengths = _right(text, end, _AFTER_LABEL), range(15, 35)
+    if not _starts_word(text, first):
+        return None
+    number, at = "", first
+    while len(number) < lengths[-1] and (last := _right(text, at, _ALPHANUMERIC)) > at:
         number += text[at:last]
-        if 15 <= len(number) <= 34 and number[:2].isalpha() and number[2:4].isdigit():
+        if len(number) in lengths and number[:2].isalpha() and number[2:4].isdigit():
             if int("".join(str(int(character, 36)) for character in number[4:] + number[:4])) % 97 == 1:
                 return Reading(first, last)
         at = last + (text[last : last + 1] == " ")

@@ -65,6 +65,13 @@ def test_the_parsers_find_what_regular_expressions_find(text):
         ("AKIA" + "MADEUP" * 3, "[KEY]"),
         ("Account no. 12-3456-78, SSN: 000-12-3456", "Account no. [ACCOUNT], SSN: [ACCOUNT]"),
         ("IBAN: GB82 WEST 1234 5698 7654 32 please", "IBAN: [IBAN] please"),
+        ("Pay GB82 WEST 1234 5698 7654 32 or GB82WEST12345698765432.", "Pay [IBAN] or [IBAN]."),
+        ("host:2001:db8::1, IPv6:2001:db8::2, 2001:db8::7: refused", "host:[IPV6], IPv6:[IPV6], [IPV6]: refused"),
+        ("net 2001:db8:1:: and ::ffff:1:2", "net [IPV6] and [IPV6]"),
+        ("jo [at] mail.example [dot] org. Or al(AT)example.org (dot)", "[SPELLED_EMAIL]. Or [SPELLED_EMAIL] (dot)"),
+        ("Authorization: Bearer made.up-4-the_test.", "Authorization: Bearer [BEARER_TOKEN]."),
+        (f"a -----BEGIN EC PRIVATE KEY-----\n{'MadeUp' * 9}\n-----END EC PRIVATE KEY----- b", "a [PRIVATE_KEY] b"),
+        (f"-----BEGIN PRIVATE KEY-----\n{'MadeUp' * 9}\n(cut)", "[PRIVATE_KEY]\n(cut)"),
     ],
 )
 def test_redaction(text, expected):
@@ -78,8 +85,11 @@ def test_redaction(text, expected):
         "The secret: patience. A token of thanks, on account 7. Hotel: 1200-1800",
         "IBAN GB00 WEST 1234 5698 7654 32 and 4111 1111 1111 1112, @you or a@b",
         "9" * 10_000 + ".1.1.1",
+        "Meet (at) noon, flight DE2 or GB00WEST12345698765432. The bearer of Bearer YOUR_ACCESS_TOKEN_HERE",
+        "It starts with -----BEGIN PRIVATE KEY----- and ends with -----END PRIVATE KEY-----.",
+        "".join(anchor * 20_000 for anchor in ("DE1", "[at] ", "Bearer ", "-----BEGIN PRIVATE KEY-----")),
     ],
-    ids=["public", "cues", "invalid", "digits"],
+    ids=["public", "cues", "invalid", "digits", "lookalikes", "key without content", "anchors only"],
 )
 def test_clean_text_stays(text):
     assert redacted(text) == text
