@@ -1,7 +1,9 @@
 """From a table of raw documents to packed training sequences.
 
 Each stage takes all that the one before it kept, and its result is written to shared storage before the next
-one starts. All but the last return the columns of the documents.
+one starts. All but the last return the columns of the documents. As a program, it prints one line per stage:
+
+    python corpus_pipeline.py --data /data/corpus --output /data/prepared --run-id june
 
 Odd rows: a null or empty text fails the quality rules. Given one all the same, line dedup and redaction leave
 it as it is, near dedup keeps one of all such texts, and packing makes it a piece of one token. Null languages
@@ -12,18 +14,23 @@ empty table stays empty, and further columns of any name pass through all stages
 
 from __future__ import annotations
 
+import json
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millbook.llm.corpus import read_table
+from millbook import RunContext, Store
 from millbook.llm.line_dedup import remove_copied_lines
 from millbook.llm.packing import pack_pieces
 from millbook.llm.pii import redact_personal_data
 from millbook.llm.quality import drop_low_quality
 from millbook.llm.queries import BYTE_LEVEL_TOKENIZER, tokenizer_file
 from millbook.llm.simhash import SimHash, drop_near_duplicates
+from millbook.llm.stages import run_stages
 from millbook.llm.token_pieces import cut_into_pieces
-from millbook.plans.scratch import materialize
+from millbook.plans.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +68,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents.parquet` in the folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Apply all stages to `documents.parquet` in the folder.
+
+    With `output`, every stage's result is kept there, and a stopped run resumes when given its `run_id` again.
+    Without it, the results last as long as the Spark application.
+    """
+    results = run_stages(STAGES, sf_dir, Store(spark, output), RunContext.of(run_id, None))
+    return spark.read.parquet(results[-1].folder)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Clean, deduplicate, redact and pack a corpus for training.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the results of all stages")
+    parser.add_argument("--run-id", required=True, help="a new name for new input, or that of a stopped run")
+    arguments = parser.parse_args(argv)
+    store = Store(SparkSession.getActiveSession() or build_session(), arguments.output)
+    for result in run_stages(STAGES, arguments.data, store, RunContext(arguments.run_id)):
+        print(json.dumps(result._asdict()))
+
+
+if __name__ == "__main__":
+    main()
