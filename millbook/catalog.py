@@ -58,6 +58,7 @@ JOBS = {
         receipts.retire_resent_receipts,
         receipts.backfill_receipts,
         interfaces.reconcile_streamed_receipts,
+        interfaces.fix_streamed_receipts,
         costing.stage_cost_files,
         costing.import_process_costs,
         costing.import_discrete_costs,
