@@ -28,16 +28,12 @@ from millbook.plans.scratch import materialize
 
 @dataclass(frozen=True)
 class OverlapRules:
-    """When two documents overlap, and what goes. Sizes are bytes of lines without their outer white space.
+    """What counts as copied. Sizes are bytes of lines without their outer white space.
 
-    One rare line, which at most `rare_docs` documents have, is enough to align two of them. A more common
-    line, such as a footer, shows no copying by itself. But common lines with one first holder do once they add
-    up to `common_bytes`, so no group of copies escapes by being large. An aligned block is deleted if it has
-    at least `block_bytes`, along with any short or blank lines in it.
+    An aligned block is deleted if it has at least `block_bytes`, along with any short or blank lines in it.
+    How many documents have it plays no part, so no group of copies escapes by being large.
     """
 
-    rare_docs: int = 100
-    common_bytes: int = 150
     block_bytes: int = 40
 
 
@@ -55,17 +51,15 @@ def _outlines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
     held = outlines.select("doc", F.inline(F.arrays_zip("hashes", "sizes"))).toDF("doc", "line", "size")
     held = held.where("size > 0").distinct()
     shared = held.groupBy("line").agg(F.min("doc").alias("earlier"), F.count("*").alias("holders")).where("holders > 1")
     return (
         join_skewed(held, shared, "line", "inner")
         .where("earlier.doc_id < doc.doc_id")
-        .groupBy("doc", "earlier")
-        .agg(F.min("holders").alias("rarest"), F.sum("size").alias("size"))
-        .where((F.col("rarest") <= rules.rare_docs) | (F.col("size") >= rules.common_bytes))
         .select("doc", "earlier")
+        .distinct()
     )
 
 
@@ -84,7 +78,7 @@ def _copied_lines(docs: DataFrame, rules: OverlapRules) -> DataFrame:
         return pa.array([list(lines_to_go(*pair)) for pair in pairs], pa.list_(pa.int32()))
 
     outlines = materialize(_outlines(docs).distinct())
-    pairs = join_skewed(_overlapping_pairs(outlines, rules), outlines, "doc", "inner")
+    pairs = join_skewed(_overlapping_pairs(outlines), outlines, "doc", "inner")
     pairs = join_skewed(pairs, outlines.selectExpr("doc AS earlier", "hashes AS earlier_hashes"), "earlier", "inner")
     lines = pairs.select("doc", "earlier.doc_id", F.explode(copied("earlier_hashes", "hashes", "sizes")).alias("line"))
     found = (F.sort_array(F.collect_set(name)) for name in ("line", "doc_id"))

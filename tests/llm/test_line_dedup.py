@@ -45,11 +45,19 @@ def test_aligned_blocks_leave_the_later_document(spark):
     assert remaining(spark, texts) == [texts[0], [D], [C], [E, "ok"], [""]]
 
 
-def test_a_common_footer_stays_but_a_large_group_of_copies_goes(spark):
-    with_footer = [[f"Text number {number}", E] for number in range(6)]
-    copies = [[A, B, f"Edit {number}", C] for number in range(6)]
-    left = remaining(spark, with_footer + copies, OverlapRules(rare_docs=3))
-    assert left == with_footer + [copies[0]] + [[f"Edit {number}"] for number in range(1, 6)]
+def test_common_lines_go_unless_they_are_too_short_for_a_block(spark):
+    with_footer = [[f"Text number {number}", E] for number in range(120)]
+    with_greeting = [[f"Letter number {number}", "Kind regards"] for number in range(120)]
+    copies = [[A, B, f"Edit {number}", C] for number in range(120)]
+    left = remaining(spark, with_footer + with_greeting + copies)
+    assert left[:120] == [with_footer[0]] + [[f"Text number {number}"] for number in range(1, 120)]
+    assert left[120:] == with_greeting + [copies[0]] + [[f"Edit {number}"] for number in range(1, 120)]
+
+
+def test_copies_of_a_short_document_go_however_many_there_are(spark):
+    groups = [([A], 100), ([B], 101), ([C, D], 1000)]
+    texts = [lines for lines, copies in groups for _ in range(copies)]
+    assert remaining(spark, texts) == [[""] if copy else lines for lines, copies in groups for copy in range(copies)]
 
 
 def test_odd_rows_and_columns(spark):
@@ -79,12 +87,9 @@ def test_the_query_equals_aligning_document_by_document(spark, small_dir):
 
     found = copied_lines(spark, small_dir).collect()
     for row in found:
-        lines, shared, gone = docs[row.doc_id], {}, set()
-        for line in holders.keys() & lines:
-            shared.setdefault(min(holders[line]), []).append(line)
-        for earlier, common in shared.items():
-            rare = any(len(holders[line]) <= rules.rare_docs for line in common)
-            if earlier < row.doc_id and (rare or size(common) >= rules.common_bytes):
+        lines, gone = docs[row.doc_id], set()
+        for earlier in {min(holders[line]) for line in holders.keys() & lines}:
+            if earlier < row.doc_id:
                 blocks = common_blocks(docs[earlier], lines)
                 gone.update(*(block for block in blocks if size(lines[at] for at in block) >= rules.block_bytes))
         assert row.removed_lines == sorted(gone)
