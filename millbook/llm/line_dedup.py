@@ -1,9 +1,11 @@
 """Line deduplication by pairwise alignment.
 
-Overlapping documents are found through the hashes of the lines they share. A shared line links each of its
-holders to the first one only, so a group of copies makes as many pairs as it has members. Each pair is
-aligned with patience diff, on line hashes alone, and the common blocks are deleted from the later document.
-Pairs are judged on the input, and the first holder of a line always keeps it.
+A line goes if it lies in a large enough block of lines that any earlier document has too. Overlapping documents
+are found through the hashes of their passages: a long line alone, or a short one with just enough neighbours to
+make such a block. A shared passage links each of its holders to the first one only, so a group of copies makes
+as many pairs as it has members. Each pair is aligned with patience diff, on line hashes alone, and what that
+leaves, such as moved or repeated lines, is matched against the whole earlier document. The common blocks are
+deleted from the later one. Pairs are judged on the input, and the first holder of a line always keeps it.
 
 Odd rows: a null text stays null, and a text that loses all its lines becomes empty. A row with a null id has no
 place in the order, so it neither loses nor removes anything. Rows that share an id are not earlier than each
@@ -12,8 +14,10 @@ other. Texts are read whole, an empty table gives an empty result, and further c
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,12 +29,15 @@ from millbook.llm.tasks import prepare_cluster
 from millbook.operators.joins import join_skewed
 from millbook.plans.scratch import materialize
 
+# A polynomial hash over line hashes, modulo the largest prime of 64 bits.
+_BASE, _PRIME = 0x9E3779B97F4A7C15, 2**64 - 59
+
 
 @dataclass(frozen=True)
 class OverlapRules:
     """What counts as copied. Sizes are bytes of lines without their outer white space.
 
-    An aligned block is deleted if it has at least `block_bytes`, along with any short or blank lines in it.
+    A common block is deleted if it has at least `block_bytes`, along with any short or blank lines in it.
     How many documents have it plays no part, so no group of copies escapes by being large.
     """
 
@@ -51,12 +58,64 @@ def _outlines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
-    held = outlines.select("doc", F.inline(F.arrays_zip("hashes", "sizes"))).toDF("doc", "line", "size")
-    held = held.where("size > 0").distinct()
-    shared = held.groupBy("line").agg(F.min("doc").alias("earlier"), F.count("*").alias("holders")).where("holders > 1")
+def _passages(hashes: list[int], sizes: list[int], least: int) -> Iterator[tuple[int, int, int]]:
+    """Hash, start and stop of the shortest stretches of `least` bytes that begin, and that end, at each line.
+
+    Those inside a block of that size cover it, and are the same in every document that has the block.
+    """
+    totals = list(accumulate(sizes, initial=0))
+    prefixes = list(accumulate(hashes, lambda prefix, line: (prefix * _BASE + line) % _PRIME, initial=0))
+    spans = set()
+    for place in range(len(hashes)):
+        spans.add((place, bisect_left(totals, totals[place] + least, place + 1)))
+        spans.add((bisect_right(totals, totals[place + 1] - least, 0, place + 1) - 1, place + 1))
+    for start, stop in spans:
+        if start >= 0 and stop <= len(hashes):
+            shift = _BASE if stop - start == 1 else pow(_BASE, stop - start, _PRIME)
+            yield (prefixes[stop] - prefixes[start] * shift) % _PRIME - 2**63, start, stop
+
+
+def _passages_among(hashes: list[int], size_of: dict[int, int], least: int) -> Iterator[tuple[int, int, int]]:
+    """Those `_passages` whose lines all have an entry in `size_of`."""
+    places = [place for place, line in enumerate(hashes) if line in size_of]
+    known = set(places)
+    starts = (place for place in places if place - 1 not in known)
+    stops = (place + 1 for place in places if place + 1 not in known)
+    for first, last in zip(starts, stops, strict=True):
+        sizes = [size_of[line] for line in hashes[first:last]]
+        if sum(sizes) >= least:
+            for passage, start, stop in _passages(hashes[first:last], sizes, least):
+                yield passage, first + start, first + stop
+
+
+def _lines_to_go(old: list[int], new: list[int], sizes: list[int], least: int) -> list[int]:
+    """The places in `new` that lie in a block of `least` bytes which `old` has anywhere."""
+    blocks = (block for block in common_blocks(old, new) if sum(sizes[block.start : block.stop]) >= least)
+    gone = {place for block in blocks for place in block}
+    in_old = set(old)
+    shared = [place for place, line in enumerate(new) if line in in_old]
+    if len(gone) < len(shared):
+        # Aligned lines take part again, since a short line may need them as its neighbours.
+        size_of = {new[place]: sizes[place] for place in shared}
+        held = {passage for passage, _, _ in _passages_among(old, size_of, least)}
+        reached = 0
+        for start, stop in sorted(span for passage, *span in _passages_among(new, size_of, least) if passage in held):
+            gone.update(range(max(start, reached), stop))
+            reached = max(reached, stop)
+    return sorted(gone)
+
+
+def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
+    @F.arrow_udf("array<bigint>")
+    def passages(hashes: pa.Array, sizes: pa.Array) -> pa.Array:
+        docs = zip(_as_lists(hashes), _as_lists(sizes), strict=True)
+        found = [list({passage for passage, _, _ in _passages(*doc, rules.block_bytes)}) for doc in docs]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    held = outlines.select("doc", F.explode(passages("hashes", "sizes")).alias("passage"))
+    shared = held.groupBy("passage").agg(F.min("doc").alias("earlier"), F.count("*").alias("holders"))
     return (
-        join_skewed(held, shared, "line", "inner")
+        join_skewed(held, shared.where("holders > 1"), "passage", "inner")
         .where("earlier.doc_id < doc.doc_id")
         .select("doc", "earlier")
         .distinct()
@@ -69,16 +128,11 @@ def _copied_lines(docs: DataFrame, rules: OverlapRules) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def copied(earlier: pa.Array, later: pa.Array, sizes: pa.Array) -> pa.Array:
-        def lines_to_go(old: list[int], new: list[int], size: list[int]) -> Iterator[int]:
-            for block in common_blocks(old, new):
-                if sum(size[block.start : block.stop]) >= rules.block_bytes:
-                    yield from block
-
         pairs = zip(_as_lists(earlier), _as_lists(later), _as_lists(sizes), strict=True)
-        return pa.array([list(lines_to_go(*pair)) for pair in pairs], pa.list_(pa.int32()))
+        return pa.array([_lines_to_go(*pair, rules.block_bytes) for pair in pairs], pa.list_(pa.int32()))
 
     outlines = materialize(_outlines(docs).distinct())
-    pairs = join_skewed(_overlapping_pairs(outlines), outlines, "doc", "inner")
+    pairs = join_skewed(_overlapping_pairs(outlines, rules), outlines, "doc", "inner")
     pairs = join_skewed(pairs, outlines.selectExpr("doc AS earlier", "hashes AS earlier_hashes"), "earlier", "inner")
     lines = pairs.select("doc", "earlier.doc_id", F.explode(copied("earlier_hashes", "hashes", "sizes")).alias("line"))
     found = (F.sort_array(F.collect_set(name)) for name in ("line", "doc_id"))

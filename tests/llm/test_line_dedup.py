@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,6 +25,23 @@ def remaining(spark, texts, rules=OverlapRules()):
     return [row.text.split("\n") for row in found.collect()]
 
 
+def brute_force(docs, rules=OverlapRules()):
+    """Per id, the lines in a large enough block of any earlier document, trying every pair of equal lines."""
+    seen, removed = {}, {}
+    for id_, lines in sorted(docs.items()):
+        gone = set()
+        for start, line in enumerate(lines):
+            for earlier, place in seen.get(line, []):
+                equal = takewhile(lambda pair: pair[0] == pair[1], zip(earlier[place:], lines[start:], strict=False))
+                sizes = [len(text.strip(" \t\r").encode()) for text, _ in equal]
+                if sum(sizes) >= rules.block_bytes:
+                    gone.update(range(start, start + len(sizes)))
+        for place, line in enumerate(lines):
+            seen.setdefault(line, []).append((lines, place))
+        removed[id_] = sorted(gone)
+    return removed
+
+
 def test_patience_aligns_on_unique_lines_first():
     assert align("}}a}b", "a}b}}") == [(2, 0), (3, 1), (4, 2)]
     assert align("abcde", "deabc") == [(0, 2), (1, 3), (2, 4)]
@@ -42,7 +59,7 @@ def test_an_alignment_pairs_equal_elements_in_order(old, new):
 
 def test_aligned_blocks_leave_the_later_document(spark):
     texts = [[A, "", "ok", B, C], [D, A, "", "ok", B], [C, A, "", "ok", B], [E, "ok"], [A, "", "ok", B, C]]
-    assert remaining(spark, texts) == [texts[0], [D], [C], [E, "ok"], [""]]
+    assert remaining(spark, texts) == [texts[0], [D], [""], [E, "ok"], [""]]
 
 
 def test_common_lines_go_unless_they_are_too_short_for_a_block(spark):
@@ -60,6 +77,33 @@ def test_copies_of_a_short_document_go_however_many_there_are(spark):
     assert remaining(spark, texts) == [[""] if copy else lines for lines, copies in groups for copy in range(copies)]
 
 
+def test_a_passage_goes_even_if_either_document_has_it_twice(spark):
+    texts = [["a", A, "b", A, "c", B, "d"], ["e", A, "f"], ["g", A, "h"], ["i", B, "j", B, "k"]]
+    assert remaining(spark, texts) == [texts[0], ["e", "f"], ["g", "h"], ["i", "j", "k"]]
+
+
+def test_passages_go_in_any_order(spark):
+    texts = [[A, "a", B], [B, "b", A], [B, "c", A]]
+    assert remaining(spark, texts) == [texts[0], ["b"], ["c"]]
+
+
+def test_a_passage_goes_even_if_its_short_lines_first_appear_apart(spark):
+    first, second = "The first half of a verse", "and the line that ends it"
+    texts = [first, second, f"a\n{first}\n{second}", f"{first}\n{second}\nb"]
+    found = line_overlaps(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [(row.text, row.copied_from) for row in found] == [*((text, []) for text in texts[:3]), ("b", [2])]
+
+
+def test_shuffled_repeated_and_blank_lines_go_as_by_brute_force(spark):
+    rng = random.Random(0)
+    pool = ["", "", "", " ", *(f"{number} " + "x" * rng.randrange(45) for number in range(25))]
+    docs = {id_: rng.choices(pool, k=rng.randint(1, 12)) for id_ in range(300)}
+    table = documents(spark, [(id_, "\n".join(lines)) for id_, lines in docs.items()])
+    for rules in (OverlapRules(), OverlapRules(block_bytes=70)):
+        found = line_overlaps(table, rules).collect()
+        assert {row.doc_id: row.removed_lines for row in found} == brute_force(docs, rules)
+
+
 def test_odd_rows_and_columns(spark):
     long = "\n".join(f"line {number} of a very long text" for number in range(30_000))
     rows = [(1, A), (1, A), (1, f"{A}\n{B}"), (None, A), (2, None), (3, ""), (4, B), (4, B)]
@@ -74,24 +118,12 @@ def test_odd_rows_and_columns(spark):
     assert line_overlaps(documents(spark, [])).isEmpty()
 
 
-def test_the_query_equals_aligning_document_by_document(spark, small_dir):
-    rules = OverlapRules()
+def test_the_query_equals_comparing_with_every_earlier_document(spark, small_dir):
     docs = {row["doc_id"]: row["text"].split("\n") for row in sample_rows(small_dir)}
-    holders = {}
-    for id_, lines in docs.items():
-        for line in filter(str.strip, lines):
-            holders.setdefault(line, set()).add(id_)
-
-    def size(lines):
-        return sum(len(line.strip(" \t\r").encode()) for line in lines)
-
+    expected = brute_force(docs)
     found = copied_lines(spark, small_dir).collect()
     for row in found:
-        lines, gone = docs[row.doc_id], set()
-        for earlier in {min(holders[line]) for line in holders.keys() & lines}:
-            if earlier < row.doc_id:
-                blocks = common_blocks(docs[earlier], lines)
-                gone.update(*(block for block in blocks if size(lines[at] for at in block) >= rules.block_bytes))
-        assert row.removed_lines == sorted(gone)
-        assert row.text == "\n".join(line for at, line in enumerate(lines) if at not in gone)
+        gone = expected[row.doc_id]
+        assert row.removed_lines == gone
+        assert row.text == "\n".join(line for at, line in enumerate(docs[row.doc_id]) if at not in gone)
     assert len(found) == len(docs) and any(row.removed_lines for row in found)
