@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
@@ -23,8 +22,7 @@ class KeyedTable:
     """A run appends only its changes, without reading the table, and readers combine the rows of each key.
 
     By default the newest row of a key wins. `combine` may reduce them otherwise, as long as that gives the
-    same in any grouping. Every `fan_in` folders of one generation are combined into one of the next, so the
-    number of folders, and how often a row is rewritten, grow only with the logarithm of the number of runs.
+    same in any grouping. Once the table has `fan_in` folders, the next run rewrites it as one, in a single job.
     """
 
     name: str
@@ -44,13 +42,11 @@ class KeyedTable:
 
     def upsert(self, run: Run, changes: DataFrame) -> None:
         """Add a run's changes, which have one row per key."""
-        rows = [changes if self.combine else changes.withColumn("revision", F.lit(run.version))]
-        for generation in map("generation-{}".format, count()):
-            if len(run.store.folders(self.name, scope=generation)) + 1 < self.fan_in:
-                run.append(self.name, self._combined(stack(rows)) if rows[1:] else rows[0], generation)
-                return
-            rows.append(run.store.read(self.name, scope=generation))
-            run.drop(self.name, generation)
+        rows = changes if self.combine else changes.withColumn("revision", F.lit(run.version))
+        if len(run.store.folders(self.name)) < self.fan_in:
+            run.append(self.name, rows)
+        else:
+            run.replace(self.name, self._combined(stack([rows, run.store.read(self.name)])))
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         combined = self.combine(rows) if self.combine else last_per_key(rows, self.keys, ["revision"])

@@ -71,15 +71,11 @@ class Store:
         self.refresh()
 
     def refresh(self) -> None:
-        """Catch up with runs that finished since the store was opened. Versions have no gaps, so it can gallop."""
-        newest, step = self.version, 1
-        while step:
-            if self._list_file(newest + step).exists():
-                newest, step = newest + step, 2 * step
-            else:
-                step //= 2
-        if newest > self.version:
-            self._state = json.loads(self._list_file(newest).read_text())
+        """Catch up with runs that finished since the store was opened."""
+        if self._list_file(self.version + 1).exists():
+            versions = self.root / "_versions"
+            newest = max(name for name in versions.names() if name.endswith(".json"))
+            self._state = json.loads((versions / newest).read_text())
 
     @property
     def version(self) -> int:

@@ -124,7 +124,22 @@ def test_a_keyed_table_is_compacted_without_losing_rows(spark, store):
         table.upsert(run, spark.range(step, step + 2).selectExpr("id", f"{step} AS step"))
 
     assert table.read(store).isEmpty()
+    folders = []
     for step in range(5):
         store.execute(change, Tables(spark), step=step)
+        folders.append(len(store.folders("latest")))
     assert rows_of(table.read(store)) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
-    assert len(store.folders("latest")) == 2
+    assert folders == [1, 2, 1, 2, 1]
+
+
+def test_one_rewrite_combines_all_folders_of_a_keyed_table(spark, store):
+    def summed(rows):
+        return rows.groupBy("id").agg(F.sum("amount").alias("amount"))
+
+    table = KeyedTable("sums", ("id",), "id bigint, amount bigint", summed, fan_in=2)
+    changes = spark.range(2).selectExpr("id", "id + 1 AS amount")
+    store.execute(lambda run: run.append("sums", changes, "older"), Tables(spark))
+    for _ in range(2):
+        store.execute(lambda run: table.upsert(run, changes), Tables(spark))
+    assert rows_of(table.read(Store(spark, store.root.uri))) == [(0, 3), (1, 6)]
+    assert len(store.folders("sums")) == 1 and not store.scopes("sums")
