@@ -22,6 +22,7 @@ from millbook.sources.files import Location
 # Text that a task works on at once. Its working arrays take some dozens of times as much memory.
 SLICE_BYTES = 2 << 20
 
+_PIECE_VALUES = 4096
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied_applications: set[str] = set()
@@ -74,6 +75,33 @@ def text_function(
     return F.arrow_udf(over_texts, returns).asNondeterministic()
 
 
+def summed(rows: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum of `compute` over all batches of a table that has rows. It gives vectors of one fixed length.
+
+    Each task adds up its own batches, and a shuffle adds the tasks' vectors piece by piece. Only one is collected.
+    """
+
+    def as_rows(pieces: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for number, values in pieces.items():
+            yield pa.record_batch({"piece": [number], "values": [values.astype(np.float64).tobytes()]})
+
+    def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(compute, filter(len, batches)))
+        starts = range(0, len(total), _PIECE_VALUES) if isinstance(total, np.ndarray) else ()
+        return as_rows({start: total[start : start + _PIECE_VALUES] for start in starts})
+
+    def across_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, values in zip(batch["piece"].to_pylist(), batch["values"], strict=True):
+                totals[number] = totals.get(number, 0) + np.frombuffer(values.as_py())
+        return as_rows(totals)
+
+    schema = "piece long, values binary"
+    pieces = rows.mapInArrow(within_task, schema).repartition("piece").mapInArrow(across_tasks, schema).collect()
+    return np.concatenate([np.frombuffer(values) for _, values in sorted(pieces)])
+
+
 def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and the offsets between the texts."""
     texts = texts.cast(pa.large_binary())
