@@ -15,6 +15,7 @@ from millbook.llm.chat import format_windows, loss_text, new_turns
 from millbook.llm.corpus import read_table
 from millbook.llm.language import identify_language, learn_prototypes
 from millbook.llm.line_dedup import line_overlaps
+from millbook.llm.manifest import build_manifest, folded_root
 from millbook.llm.packing import pack_pieces
 from millbook.llm.pii import find_personal_data
 from millbook.llm.quality import judge_quality
@@ -24,6 +25,8 @@ from millbook.llm.simhash import near_duplicate_groups
 from millbook.llm.text_counts import BASE_COUNTS
 from millbook.llm.token_pieces import cut_into_pieces
 from millbook.llm.top_k import top_k_search
+from millbook.llm.toxicity import learn_toxicity, score_toxicity
+from millbook.plans.scratch import materialize
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
@@ -143,3 +146,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the SimHash of its four-word shingles, and its group of fingerprints within four bits."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score. The labels of a fifth of them are `held_out`, to measure accuracy.
+
+    The other labels give the confirmed toxic texts and the prior. No text is learned from as being clean.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "int(toxic) = 1 AS toxic")
+    prior = labels.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
+    # On disk their size is known, so few confirmed ids are joined without a shuffle of the texts.
+    confirmed = docs.join(materialize(labels.where("toxic").select("doc_id")), "doc_id", "left_semi")
+    scored = score_toxicity(docs, learn_toxicity(confirmed, docs, prior))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
+
+
+def manifest_audit(docs: DataFrame, presented_leaf: Column) -> DataFrame:
+    """Build the documents' manifest, and check against it the leaf that is presented for each of them."""
+    siblings = F.array_join(F.transform("witness", lambda step: F.concat(step["left"], step["right"])), "")
+    return (
+        build_manifest(docs, presented=presented_leaf)
+        .withColumns({"proof_sha256": F.sha2(siblings, 256), "folded_root": folded_root(F.col("presented"), "witness")})
+        .selectExpr("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "folded_root = root AS verified")
+    )
