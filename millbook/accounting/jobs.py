@@ -17,10 +17,10 @@ CLOSE_SUMMARY = "period_close_summary"
 
 def open_period(run: Run, *, period: str) -> None:
     """Open the named inventory period in every process org that is ready for it."""
-    plan = plan_opening(run.tables, period)
+    totals = {action.lower(): f"action = '{action}'" for action in ("OPENED", "NOT_READY", "UNCHANGED")}
+    plan = materialize(run.counted(plan_opening(run.tables, period), **totals))
     OPENED_PERIODS.upsert(run, openings(plan))
     run.append(OPENINGS, run.stamp(opening_report(plan).withColumn("period_code", F.lit(period))))
-    run.count(plan, opened="action = 'OPENED'", not_ready="action = 'NOT_READY'", unchanged="action = 'UNCHANGED'")
 
 
 def summarize_close(run: Run, *, month: str, sign_offs_from: date | None = None) -> None:

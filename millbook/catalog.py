@@ -8,6 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from millbook import housekeeping
 from millbook.accounting import jobs as accounting
 from millbook.costing import jobs as costing
 from millbook.inventory import jobs as inventory
@@ -47,6 +48,7 @@ JOBS = {
     job.__name__: job
     for job in (
         inventory.post_inventory,
+        inventory.fix_staging,
         inventory.load_opening_balances,
         receipts.post_receipts,
         receipts.reconcile_receipts,
@@ -71,6 +73,7 @@ JOBS = {
         accounting.summarize_close,
         models.learn_yields,
         models.learn_receipt_risk,
+        housekeeping.compact_store,
     )
 }
 

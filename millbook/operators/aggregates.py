@@ -37,9 +37,3 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **m
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     last = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_last"), *aggregates)
     return last.select(*keys, "_last.*", *measures)
-
-
-def count_where(rows: DataFrame, **conditions: str) -> dict[str, int]:
-    """Control totals: how many rows meet each SQL condition, in one pass."""
-    counts = (f"count_if({condition}) AS {name}" for name, condition in conditions.items())
-    return rows.selectExpr(*counts).first().asDict()

@@ -7,8 +7,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from millbook.operators.joins import join_skewed
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
@@ -23,10 +21,10 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], within: Column) -> DataFrame:
     """Let each change replace all rows with its key, or add it if there are none.
 
-    Only rows that meet `within` can be replaced. The rest of the table passes without a shuffle.
+    Only rows that meet `within` can be replaced. The rest of the table passes without a shuffle, and so do changes
+    that are bucketed by the keys.
     """
-    exposed = target.where(within)
-    kept = join_skewed(exposed, changes.select(*keys), keys, "left_anti")
+    kept = target.where(within).join(changes.select(*keys), list(keys), "left_anti")
     return stack([target.where(~within.eqNullSafe(True)), kept, changes])
 
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from millbook.sources.files import Location
 
@@ -27,7 +28,7 @@ class _OwnFolder(Location):
         super().__init__(spark, f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}")
 
     def create_until_exit(self) -> None:
-        self._system.mkdirs(self._path)
+        self.create()
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
@@ -62,9 +63,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return _fresh_folder(spark, label).uri
 
 
-def write_and_read(rows: DataFrame, folder: str, spark: SparkSession | None = None) -> DataFrame:
-    """Write the rows to a new Parquet folder and return a scan of it, in their own session or in `spark`."""
-    rows.write.parquet(folder)
+def write_and_read(
+    rows: DataFrame, folder: str, spark: SparkSession | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """Write the rows to a new Parquet folder and return a scan of it, in their own session or in `spark`.
+
+    Columns that the folder is partitioned `by` come last in the scan.
+    """
+    rows.write.parquet(folder, partitionBy=list(by) or None)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
@@ -76,6 +82,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return write_and_read(rows, folder.uri, spark)
 
 
+def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+    """`materialize`, along with the values of SQL aggregates over all rows. They cost no job of their own."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items())))
+    return written, observation.get
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
     """Run independent steps at the same time, so that one's small stages don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

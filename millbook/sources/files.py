@@ -3,10 +3,28 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+# For any scan of files: a number that changes whenever the row's file is rewritten, touched or moved.
+FILE_VERSION = "xxhash64(_metadata.file_path, _metadata.file_modification_time, _metadata.file_size) AS file_version"
+FILE_FIELDS = ("_metadata.file_path AS path", "_metadata.file_modification_time AS modified_at", FILE_VERSION)
+
+
+def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The `FILE_FIELDS` of all files that aren't empty at or below the paths, as of now. No content is read."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).where("_metadata.file_size > 0")
+    return files.selectExpr(*FILE_FIELDS).coalesce(spark.sparkContext.defaultParallelism)
+
+
+def among_versions(versions: Iterable[int]) -> Column:
+    """A filter on `file_version`. Spark applies it to its list of files, and doesn't open the others."""
+    listed = ", ".join(f"{version}L" for version in versions)
+    return F.expr(f"file_version IN ({listed})") if listed else F.lit(False)
+
 
 def file_stream(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
     """A reader of arriving files. Those beyond `max_bytes` wait for a later batch; none is dropped."""
@@ -30,9 +48,17 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def matches_anything(self) -> bool:
-        """Whether the location, read as a glob pattern, names at least one file or folder."""
-        return bool(self._system.globStatus(self._path))
+    def absolute(self) -> str:
+        """The location with its scheme and whole path."""
+        return self._system.makeQualified(self._path).toString()
+
+    def matches(self) -> list[str]:
+        """The files and folders that the location names when it is read as a glob pattern."""
+        return self._paths(self._system.globStatus(self._path))
+
+    def create(self) -> None:
+        """Make the folder and its parents."""
+        self._system.mkdirs(self._path)
 
     def size(self) -> int:
         """Bytes in the file, or in all files below the folder."""
@@ -42,7 +68,7 @@ class Location:
         """The sorted names in the folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+        return sorted(path.rpartition("/")[2] for path in self._paths(self._system.listStatus(self._path)))
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -70,3 +96,11 @@ class Location:
         target = Location(self._spark, f"{self.uri.rpartition('/')[0]}/{name}")
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(target.uri)
+
+    def _paths(self, statuses: object) -> list[str]:
+        """The paths of a listing. They are joined in the JVM, which spares two calls into it for each of them."""
+        if not statuses:
+            return []
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")

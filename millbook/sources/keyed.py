@@ -1,53 +1,85 @@
-"""Store tables with one current row per key, of which each run changes only a few."""
+"""Store tables with one current row per key, of which each run changes only a few.
+
+They are bucketed by key. So Spark finds each key's current row, and joins it to other rows, without shuffling the
+table. Spark knows bucketing only for catalog tables, so a folder is entered in the catalog for the moment in which
+it is written or opened. The entry is external, and dropping it leaves the files alone.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.operators.aggregates import last_per_key
-from millbook.operators.joins import join_skewed
-from millbook.operators.merge import no_rows, stack
+from millbook.operators.merge import no_rows
+from millbook.sources.files import Location
 
 if TYPE_CHECKING:
     from millbook.sources.store import Run, Store
 
 
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    name = f"millbook_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A run appends only its changes, without reading the table, and readers combine the rows of each key.
+    """A run appends only its changes, marked with its version as `revision`, and needn't read the table for that.
 
-    By default the newest row of a key wins. `combine` may reduce them otherwise, as long as that gives the
-    same in any grouping. Once the table has `fan_in` folders, the next run rewrites it as one, in a single job.
+    By default the newest row of a key counts. `combine` may reduce a key's rows otherwise, as long as that gives the
+    same in any grouping. A table that is joined by only some of its keys names them in `bucket_by`.
     """
 
     name: str
     keys: tuple[str, ...]
     schema: str
     combine: Callable[[DataFrame], DataFrame] | None = None
-    fan_in: int = 16
+    bucket_by: tuple[str, ...] = ()
 
-    def read(self, store: Store, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that agree with a row of `only`, whose columns are key columns."""
-        if not store.has(self.name):
-            return no_rows(store.spark, self.schema)
-        rows = store.read(self.name)
-        if only is not None:
-            rows = join_skewed(rows, only.distinct(), only.columns, "left_semi")
-        return (self._combined(rows) if len(store.folders(self.name)) > 1 else rows).drop("revision")
+    def read(self, store: Store) -> DataFrame:
+        """The current rows."""
+        return self._current(store).drop("revision") if store.has(self.name) else no_rows(store.spark, self.schema)
 
     def upsert(self, run: Run, changes: DataFrame) -> None:
         """Add a run's changes, which have one row per key."""
-        rows = changes if self.combine else changes.withColumn("revision", F.lit(run.version))
-        if len(run.store.folders(self.name)) < self.fan_in:
-            run.append(self.name, rows)
-        else:
-            run.replace(self.name, self._combined(stack([rows, run.store.read(self.name)])))
+        self._write(run, changes.withColumn("revision", F.lit(run.version)), "append")
+
+    def compact(self, run: Run) -> None:
+        """Rewrite the table as its current rows, if several runs have written to it."""
+        if len(run.store.folders(self.name)) > 1:
+            self._write(run, self._current(run.store), "replace")
+
+    def _write(self, run: Run, rows: DataFrame, mode: str) -> None:
+        buckets, keys = run.store.buckets, self.bucket_by or self.keys
+        folder = Location(run.store.spark, run.new_folder(self.name, rows, mode)).absolute()
+        writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+
+        def write() -> None:
+            with _catalog_name(rows.sparkSession) as name:
+                writer.saveAsTable(name, "parquet", path=folder)
+
+        run.start(write)
 
-    def _combined(self, rows: DataFrame) -> DataFrame:
+    def _current(self, store: Store) -> DataFrame:
+        parents, names = zip(*(folder.rsplit("/", 1) for folder in store.folders(self.name)), strict=True)
+        glob = f"{Location(store.spark, parents[0]).absolute()}/{{{','.join(names)}}}".replace("'", r"\'")
+        columns = ", ".join(f"{name} {kind}" for name, kind in store.schema(self.name).items())
+        layout = f"CLUSTERED BY ({', '.join(self.bucket_by or self.keys)}) INTO {store.buckets} BUCKETS"
+        with _catalog_name(store.spark) as name:
+            store.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION '{glob}'")
+            rows = store.spark.table(name)
+        if len(names) == 1:
+            return rows
         combined = self.combine(rows) if self.combine else last_per_key(rows, self.keys, ["revision"])
         return combined.select(*rows.columns)

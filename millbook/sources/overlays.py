@@ -8,15 +8,20 @@ lays these records over the input as it is at that moment. All that a job doesn'
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millbook.functions.filters import equal_to
 from millbook.functions.money import MONEY, QUANTITY
+from millbook.operators.aggregates import last_per_key
 from millbook.operators.merge import add_unseen, upsert
 from millbook.sources.keyed import KeyedTable
-from millbook.sources.schemas import LANDING_SCHEMAS, SCHEMAS
+from millbook.sources.schemas import FIXABLE_STAGING_FIELDS, SCHEMAS
+
+if TYPE_CHECKING:
+    from millbook.sources.store import Store
 
 # Outbox flags of the host.
 WAITING, FAILED = 1, 3
@@ -27,11 +32,22 @@ POSTING_SLOT = {"cost_kind": "PROCESS", "cost_level": 0, "delete_mark": 0}
 _LINE_KEY = ("event_id", "line_pos")
 _RESOURCE_KEY = ("oprn_no", "activity", "resource_code")
 
-# No key is admitted twice, so there is nothing to combine.
-ADMITTED_ROWS = KeyedTable("staging_admitted", ("source_header_id",), LANDING_SCHEMAS["inv_landing"], lambda rows: rows)
+
+class Additions(NamedTuple):
+    """A plain store table whose rows count as rows of an input table, unless that has their key already."""
+
+    name: str
+    keys: tuple[str, ...]
+
+
+ADMITTED_ROWS = Additions("staging_admitted", ("source_header_id",))
 STAGING_VERDICTS = KeyedTable(
-    "staging_verdicts", ("source_header_id",), "source_header_id bigint, status_flag string, error_description string"
+    "staging_verdicts",
+    ("source_header_id",),
+    "source_header_id bigint, status_flag string, error_description string, errors array<string>, judged int",
+    lambda rows: last_per_key(rows, ["source_header_id"], ["revision"], judged=F.sum("judged").cast("int")),
 )
+STAGING_FIXES = KeyedTable("staging_fixes", ("source_header_id",), f"source_header_id bigint, {FIXABLE_STAGING_FIELDS}")
 REQUEUED_FAILURES = KeyedTable(
     "requeued_failures",
     ("source_header_id",),
@@ -46,13 +62,17 @@ OLD_REFUSALS = KeyedTable(
     "receipt_old_refusals", ("event_id",), "event_id bigint, header_error string, line_errors array<string>"
 )
 BACKFILLS = KeyedTable(
-    "receipt_backfills", _LINE_KEY, "event_id bigint, line_pos int, item_number string, category string"
+    "receipt_backfills",
+    _LINE_KEY,
+    "event_id bigint, line_pos int, item_number string, category string",
+    bucket_by=("event_id",),
 )
 APPLIED_FIXES = KeyedTable(
     "receipt_applied_fixes",
     _LINE_KEY,
     f"""event_id bigint, line_pos int, vendor_num string, currency string, expected_date string,
         creation_date string, txn_date string, quantity {QUANTITY}, uom string""",
+    bucket_by=("event_id",),
 )
 POSTED_COSTS = KeyedTable(
     "posted_costs",
@@ -64,7 +84,10 @@ RESOURCE_USAGES = KeyedTable(
     "resource_usages", _RESOURCE_KEY, f"oprn_no string, activity string, resource_code string, resource_usage {MONEY}"
 )
 OPENED_PERIODS = KeyedTable(
-    "opened_periods", ("org_id", "period_code"), "org_id bigint, period_code string, scheduled_close date"
+    "opened_periods",
+    ("org_id", "period_code"),
+    "org_id bigint, period_code string, scheduled_close date",
+    bucket_by=("org_id",),
 )
 
 
@@ -78,8 +101,14 @@ def _updated(rows: DataFrame, records: DataFrame, keys: tuple[str, ...], **colum
 
 
 def _with_verdicts(staging: DataFrame, verdicts: DataFrame) -> DataFrame:
-    owned = {name: F.col(f"record.{name}") for name in ("status_flag", "error_description")}
-    return _updated(staging, verdicts, STAGING_VERDICTS.keys, **owned)
+    owned = {name: F.col(f"record.{name}") for name in ("status_flag", "error_description") if name in staging.columns}
+    return _updated(staging, verdicts.select(*STAGING_VERDICTS.keys, *owned), STAGING_VERDICTS.keys, **owned)
+
+
+def _with_fixes(staging: DataFrame, fixes: DataFrame) -> DataFrame:
+    fields = [name for name in fixes.drop(*STAGING_FIXES.keys).columns if name in staging.columns]
+    fixed = {name: F.coalesce(f"record.{name}", name) for name in fields}
+    return _updated(staging, fixes, STAGING_FIXES.keys, **fixed) if fixed else staging
 
 
 def _with_requeued_failures(staging: DataFrame, requeued: DataFrame) -> DataFrame:
@@ -115,6 +144,8 @@ def _with_statuses(events: DataFrame, statuses: DataFrame) -> DataFrame:
 
 def _without_old_refusals(events: DataFrame, refusals: DataFrame) -> DataFrame:
     """What an event already held when it was last sent answers an earlier attempt. It shows only while pending."""
+    if "import_error" not in events.schema["receipt_header"].dataType.names:
+        return events
 
     def unless_old(part: Column, old: Column) -> Column:
         shown = F.col("status").isin("U", "E") | ~part["import_error"].eqNullSafe(old)
@@ -134,7 +165,10 @@ def with_edits(events: DataFrame, edits: DataFrame, nulls_too: bool = False) ->
     A null leaves its field alone, unless `nulls_too` is set. There is one edit per line, so those collected
     for an event are no more than its one row already holds.
     """
-    fields = [name for name in edits.columns if name not in _LINE_KEY]
+    header_fields = events.schema["receipt_header"].dataType.names
+    line_fields = events.schema["receipt_lines"].dataType.elementType.names
+    if not (fields := [name for name in edits.columns if name in (*header_fields, *line_fields)]):
+        return events
     entries = F.collect_list(F.struct("line_pos", F.struct(*fields)))
     per_event = edits.groupBy("event_id").agg(F.map_from_entries(entries).alias("edits"))
 
@@ -145,8 +179,7 @@ def with_edits(events: DataFrame, edits: DataFrame, nulls_too: bool = False) ->
             result = result.withField(name, F.when(applies, edit[name]).otherwise(part[name]))
         return result
 
-    line_fields = events.schema["receipt_lines"].dataType.elementType.names
-    header = edited(F.col("receipt_header"), F.lit(0), events.schema["receipt_header"].dataType.names)
+    header = edited(F.col("receipt_header"), F.lit(0), header_fields)
     return _in_events(events, per_event, lambda line, position: edited(line, position, line_fields), header)
 
 
@@ -174,8 +207,8 @@ def _with_opened_periods(orgs: DataFrame, opened: DataFrame) -> DataFrame:
 # Per input table, the records that are laid over it, in this order, each with the function that does so.
 OVERLAYS: dict[str, dict[KeyedTable, Callable[[DataFrame, DataFrame], DataFrame]]] = {
     "inv_staging": {
-        ADMITTED_ROWS: lambda staging, rows: add_unseen(staging, rows.select(*staging.columns), ADMITTED_ROWS.keys),
         STAGING_VERDICTS: _with_verdicts,
+        STAGING_FIXES: _with_fixes,
         REQUEUED_FAILURES: _with_requeued_failures,
     },
     "receipt_events": {
@@ -191,3 +224,23 @@ OVERLAYS: dict[str, dict[KeyedTable, Callable[[DataFrame, DataFrame], DataFrame]
     },
     "orgs": {OPENED_PERIODS: _with_opened_periods},
 }
+ADDITIONS = {"inv_staging": ADMITTED_ROWS}
+
+
+def with_additions(store: Store, table: str, rows: DataFrame) -> DataFrame:
+    """All rows of an input table, and those that jobs have added to it."""
+    if (added := ADDITIONS.get(table)) and store.has(added.name):
+        return add_unseen(rows, store.read(added.name).select(*rows.columns), added.keys)
+    return rows
+
+
+def has_overlays(store: Store, table: str) -> bool:
+    return any(store.has(records.name) for records in OVERLAYS[table])
+
+
+def lay_over(store: Store, table: str, rows: DataFrame) -> DataFrame:
+    """Rows of an input table with what the jobs have decided. Records about fields that the rows lack aren't read."""
+    for records, apply in OVERLAYS[table].items():
+        if store.has(records.name):
+            rows = apply(rows, records.read(store))
+    return rows

@@ -99,3 +99,9 @@ SCHEMAS = {
 
 # Rows that have yet to be admitted to a table. row_no is unique, and counts them in the order in which they landed.
 LANDING_SCHEMAS = {"inv_landing": f"row_no bigint, {SCHEMAS['inv_staging']}"}
+
+# What a clerk may correct in a rejected staging row: all that its validation depends on, and what identifies the goods.
+FIXABLE_STAGING_FIELDS = f"""
+    item_segment1 string, transaction_quantity {QUANTITY}, transaction_uom string, transaction_date timestamp_ntz,
+    dsp_segment3 string, transaction_reference string, lot_number string,
+    reason_code string, transaction_code string, status_code string, source_warehouse string, dest_warehouse string"""

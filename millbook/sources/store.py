@@ -1,12 +1,13 @@
 """The tables that jobs write, changed all at once or not at all.
 
-A run writes each of its outputs to a new Parquet folder and then publishes one small JSON file that
-lists the folders of every table. Readers follow the newest list. So a run that stops midway leaves no
-trace in any table, and one that is repeated under the same id finds itself listed and does nothing.
-Nothing is ever overwritten or deleted. One job at a time may write to a store.
+Each output of a run is a plain Parquet write to a folder of its own. When all have succeeded, the run leaves one
+marker with its totals, and readers take only the folders of runs that have a marker:
 
-The list doesn't grow with the store's age. It names only the last run, while earlier ones are looked up in a
-file of their own, and for a table's older folders it points to an earlier list.
+    <table>/scope=<scope>/run=<version>-<attempt>-<output>-<append|replace|drop>/
+    _finished/<version>-<attempt>-<hash of job and run id>.json
+
+So a run that stops midway shows in no table, and one that is repeated under the same id finds its marker and does
+nothing. Nothing is ever overwritten or deleted. One job at a time may write to a store.
 """
 
 from __future__ import annotations
@@ -17,22 +18,23 @@ import json
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property, partial
-from urllib.parse import unquote
+from itertools import count
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from millbook.operators.aggregates import count_where
 from millbook.operators.merge import no_rows
 from millbook.plans.scratch import scratch_path, temporary_results, write_and_read
 from millbook.settings import RunContext
-from millbook.sources.files import Location
-from millbook.sources.overlays import OVERLAYS
+from millbook.sources.files import Location, file_stream
+from millbook.sources.overlays import OVERLAYS, lay_over, with_additions
 from millbook.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -42,15 +44,17 @@ SUCCESS, WARNING, FAILURE = 0, 1, 2
 
 AUDIT_COLUMNS = ("run_id", "run_by", "run_at")
 
+# The scope of a table that isn't replaced or expired part by part.
+MAIN = "main"
+APPEND, REPLACE, DROP = "append", "replace", "drop"
+
 _SET_ASIDE = ("errors", "quarantined", "unserved")
-_PARALLEL_ACTIONS = 8
-_LISTED_FOLDERS = 64
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARALLEL_ACTIONS = 12
 
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a finished run reports: the store version it published, control totals and a return code."""
+    """What a finished run reports: the store version it made, or 0 if it wrote nothing, and its control totals."""
 
     run_id: str
     version: int
@@ -61,136 +65,160 @@ class RunResult:
         return WARNING if any(map(self.counts.get, _SET_ASIDE)) else SUCCESS
 
 
+class _Folder(NamedTuple):
+    version: int
+    attempt: str
+    output: int
+    mode: str
+    scope: str
+    uri: str
+
+
 class Store:
-    """A folder of job-written tables. Without a root it lasts as long as the Spark application."""
+    """A folder of job-written tables. Without a root it lasts as long as the Spark application.
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+    Keyed tables are spread over `buckets`, by default the session's shuffle partitions. The first run fixes that number.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, root or scratch_path(spark, "store"))
-        self._state = {"version": 0, "tables": {}, "run": None}
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._markers: list[str] = []
         self.refresh()
 
     def refresh(self) -> None:
         """Catch up with runs that finished since the store was opened."""
-        if self._list_file(self.version + 1).exists():
-            versions = self.root / "_versions"
-            newest = max(name for name in versions.names() if name.endswith(".json"))
-            self._state = json.loads((versions / newest).read_text())
+        markers = [name for name in (self.root / "_finished").names() if name.endswith(".json")]
+        if markers != self._markers:
+            self._markers = markers
+            self.buckets = self._marker(1)["buckets"]
 
     @property
     def version(self) -> int:
         """The number of runs that have finished."""
-        return self._state["version"]
+        return len(self._markers)
+
+    def as_of(self, version: int) -> Store:
+        """The store as that many runs left it, for reading. It lasts until housekeeping clears replaced folders."""
+        earlier = copy.copy(self)
+        earlier._markers = self._markers[:version]
+        return earlier
 
     def has(self, table: str) -> bool:
-        return table in self._state["tables"]
+        return self.last_written(table) > 0
+
+    def last_written(self, table: str) -> int:
+        """The version of the last run that wrote to the table; 0 if none has."""
+        return max((folder.version for folder in self._finished(table) if folder.mode != DROP), default=0)
 
     def scopes(self, table: str) -> set[str]:
         """The scopes under which the table's present rows were written."""
-        return {part["scope"] for part in self._state["tables"][table]["parts"]} - {None} if self.has(table) else set()
+        return {folder.scope for folder in self._live(table)}
 
-    def folders(self, table: str, written_by: RunResult | None = None, scope: str | None = None) -> list[str]:
-        """The Parquet folders that make up the table now, those of one scope, or those that one run wrote."""
+    def folders(
+        self, table: str, written_by: RunResult | None = None, scope: str | None = None, since: int = 0
+    ) -> list[str]:
+        """The folders that one run wrote, or those that make up the table now, in a scope or from a version on."""
         if written_by is not None:
-            listed = self._entry(table, written_by.version)["parts"]
-            parts = [part for part in listed if part["version"] == written_by.version]
-        else:
-            parts = [part for part in self._parts(table) if scope in (None, part["scope"])]
-        return [f"{self.root.uri}/{table}/{part['folder']}" for part in parts]
+            return [f.uri for f in self._finished(table) if f.version == written_by.version and f.mode != DROP]
+        return [f.uri for f in self._live(table) if scope in (None, f.scope) and f.version >= since]
 
-    def read(self, table: str, written_by: RunResult | None = None, scope: str | None = None) -> DataFrame:
+    def schema(self, table: str) -> dict[str, str]:
+        """The table's columns and their types, as the last run that wrote to it has noted them."""
+        version = self.last_written(table)
+        return self._marker(version)["columns"][table] if version else {}
+
+    def read(
+        self, table: str, written_by: RunResult | None = None, scope: str | None = None, since: int = 0
+    ) -> DataFrame:
         """The rows in these `folders`. Rows older than a column show null in it."""
-        if not self.has(table):
+        if not (columns := self.schema(table)):
             raise LookupError(f"No run has written {table} to {self.root.uri}")
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in self._state["tables"][table]["columns"].items())
-        folders = self.folders(table, written_by, scope)
-        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+        if not (folders := self.folders(table, written_by, scope, since)):
+            return no_rows(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.root.uri}/{table}").parquet(*folders)
+        return rows.selectExpr(*(f"`{name}`" for name in columns))
 
     def read_or_empty(self, table: str, schema: str) -> DataFrame:
         """The table now, or no rows of the given schema while no run has written it."""
         return self.read(table) if self.has(table) else no_rows(self.spark, schema)
 
+    def watch(self, table: str, schema: str) -> DataFrame:
+        """As a stream, what jobs append to a table between the runs of that stream."""
+        stopped = [folder.attempt for folder in set(self._on_disk(table)) - set(self._finished(table))]
+        rows = file_stream(self.spark).schema(schema).parquet(f"{self.root.uri}/{table}/scope=*/run=*")
+        return rows.where(~F.regexp_extract("_metadata.file_path", r".*/run=\d+-(\w+)-", 1).isin(stopped))
+
     def current(self, tables: Tables) -> Tables:
-        """The input tables as they are now, with what the runs so far have decided laid over them."""
-        return tables.changed(
-            *(
-                (name, partial(_laid_over, lay_over, records.read(self)))
-                for name, overlays in OVERLAYS.items()
-                for records, lay_over in overlays.items()
-                if self.has(records.name)
-            )
-        )
+        """The input tables as they are now, with what the runs so far have added and decided."""
+
+        def changed(name: str, rows: DataFrame) -> DataFrame:
+            return lay_over(so_far, name, with_additions(so_far, name, rows))
+
+        so_far = self.as_of(self.version)
+        return tables.changed(*((name, partial(changed, name)) for name in OVERLAYS))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or expired rows and of stopped runs, which housekeeping may clear between runs."""
-        unused = []
-        for table in self._state["tables"]:
-            used = set(self.folders(table))
-            parents = {f"{self.root.uri}/{table}", *(folder.rpartition("/")[0] for folder in used)}
-            present = {f"{parent}/{name}" for parent in parents for name in Location(self.spark, parent).names()}
-            unused += sorted(folder for folder in present - used - parents if not folder.endswith("/_SUCCESS"))
-        return unused
+        unused = (set(self._on_disk(table)) - set(self._live(table)) for table in self.root.names())
+        # The empty folder of a drop stays. Were it cleared first, the dropped rows would be back.
+        return sorted(folder.uri for folders in unused for folder in folders if folder.mode != DROP)
 
     def execute(
         self, job: Callable[..., None], tables: Tables, context: RunContext | None = None, **options: object
     ) -> RunResult:
         """Call `job(run, **options)` and publish what it wrote, unless this run has finished before."""
         context = context or RunContext()
-        key = f"{job.__name__}/{context.run_id}"
+        suffix = hashlib.sha256(f"{job.__name__}/{context.run_id}".encode()).hexdigest()[:32] + ".json"
+        self.refresh()
+        for version, name in enumerate(self._markers, start=1):
+            if name.endswith(suffix):
+                return RunResult(context.run_id, version, self._marker(version)["counts"])
+
+        with temporary_results(), ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
+            run = Run(self, job.__name__, tables, context, pool)
+            job(run, **options)
+            counts = run.finish()
+        log.info("%s %s: %s", run.job, context.run_id, counts)
+        if not run.columns:
+            return RunResult(context.run_id, 0, counts)
+        self._publish(run, f"{run.name}-{suffix}", counts)
+        return RunResult(context.run_id, run.version, counts)
+
+    def _publish(self, run: Run, name: str, counts: dict[str, int]) -> None:
         self.refresh()
-        finished = self._finished(key)
-        if finished is None:
-            listing = self._next_listing()
-            with temporary_results(), ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
-                run = Run(self, job.__name__, tables, context, listing, pool)
-                job(run, **options)
-                finished = {"key": key, "version": run.version, "counts": run.finish()}
-            self._publish({"version": run.version, "tables": listing, "run": finished})
-            for action in run.once_published:
-                action()
-        log.info("%s: %s", key, finished["counts"])
-        return RunResult(context.run_id, finished["version"], finished["counts"])
-
-    def _list_file(self, version: int) -> Location:
-        return self.root / f"_versions/{version:010d}.json"
-
-    def _run_file(self, key: str) -> Location:
-        return self.root / f"_runs/{hashlib.sha256(key.encode()).hexdigest()}.json"
-
-    def _entry(self, table: str, version: int) -> dict:
-        state = self._state if version == self.version else json.loads(self._list_file(version).read_text())
-        return state["tables"].get(table, {"parts": []})
-
-    def _parts(self, table: str) -> Iterator[dict]:
-        entry = self._entry(table, self.version)
-        yield from entry["parts"]
-        while "continues" in entry:
-            entry = self._entry(table, entry["continues"])
-            yield from (part for part in entry["parts"] if part["scope"] is None)
-
-    def _next_listing(self) -> dict:
-        """A copy of the list for a run to change. Unscoped folders can only go all at once, so needn't stay in it."""
-        listing = copy.deepcopy(self._state["tables"])
-        for entry in listing.values():
-            scoped = [part for part in entry["parts"] if part["scope"] is not None]
-            if len(entry["parts"]) - len(scoped) >= _LISTED_FOLDERS:
-                entry.update(parts=scoped, continues=self.version)
-        return listing
-
-    def _finished(self, key: str) -> dict | None:
-        if (last := self._state["run"]) and last["key"] == key:
-            return last
-        return json.loads(self._run_file(key).read_text()) if self._run_file(key).exists() else None
-
-    def _publish(self, state: dict) -> None:
-        if (last := self._state["run"]) and not self._run_file(last["key"]).exists():
-            self._run_file(last["key"]).publish_text(json.dumps(last))
-        self._list_file(state["version"]).publish_text(json.dumps(state))
-        self._state = state
-
-
-def _laid_over(lay_over: Callable[[DataFrame, DataFrame], DataFrame], records: DataFrame, rows: DataFrame) -> DataFrame:
-    return lay_over(rows, records)
+        if self.version >= run.version:
+            raise FileExistsError(f"Another run has written to {self.root.uri} meanwhile")
+        marker = {"job": run.job, "run_id": run.context.run_id, "counts": counts}
+        marker |= {"buckets": self.buckets, "columns": run.columns}
+        (self.root / f"_finished/{name}").publish_text(json.dumps(marker))
+        self._markers = [*self._markers, name]
+        for action in run.once_published:
+            action()
+
+    def _marker(self, version: int) -> dict:
+        return json.loads((self.root / f"_finished/{self._markers[version - 1]}").read_text())
+
+    def _on_disk(self, table: str) -> list[_Folder]:
+        folders = []
+        for path in (self.root / f"{table}/scope=*/run=*").matches():
+            scope, name = path.split("/")[-2:]
+            version, attempt, output, mode = name.removeprefix("run=").split("-")
+            place = unquote(scope.removeprefix("scope=")), f"{self.root.uri}/{table}/{scope}/{name}"
+            folders.append(_Folder(int(version), attempt, int(output), mode, *place))
+        return sorted(folders)
+
+    def _finished(self, table: str) -> list[_Folder]:
+        begun = (folder for folder in self._on_disk(table) if folder.version <= self.version) if self.version else ()
+        return [folder for folder in begun if self._markers[folder.version - 1].split("-")[1] == folder.attempt]
+
+    def _live(self, table: str) -> list[_Folder]:
+        """In each scope, the folders since it was last replaced or dropped."""
+        finished = self._finished(table)
+        starts = {folder.scope: folder for folder in finished if folder.mode != APPEND}
+        return [folder for folder in finished if folder >= starts.get(folder.scope, folder) and folder.mode != DROP]
 
 
 class Run:
@@ -200,19 +228,19 @@ class Run:
     written rows again takes them from the returned future, and so doesn't compute them twice.
     """
 
-    def __init__(
-        self, store: Store, job: str, inputs: Tables, context: RunContext, listing: dict, pool: Executor
-    ) -> None:
+    def __init__(self, store: Store, job: str, inputs: Tables, context: RunContext, pool: Executor) -> None:
         self.store = store
         self.job = job
         self.version = store.version + 1
+        self.name = f"{self.version:010d}-{uuid.uuid4().hex[:12]}"
         self.inputs = inputs
         self.context = context
+        self.columns: dict[str, dict[str, str]] = {}
         self.once_published: list[Callable[[], object]] = []
-        self._listing = listing
         self._pool = pool
+        self._outputs = count()
         self._actions: list[Future] = []
-        self._counts: list[Future[dict[str, int]]] = []
+        self._totals: list[Observation] = []
 
     @cached_property
     def tables(self) -> Tables:
@@ -230,39 +258,43 @@ class Run:
         values = (F.lit(self.context.run_id), F.lit(self.context.user), started_at)
         return rows.withColumns(dict(zip(AUDIT_COLUMNS, values, strict=True)))
 
-    def append(self, table: str, rows: DataFrame, scope: str | None = None) -> Future[DataFrame]:
-        """Add rows to a table. They may bring new columns, but not a new type for a known one."""
-        parts, folder = self._entry_for(table, rows)["parts"], self._new_folder()
-        parts.append({"folder": folder, "version": self.version, "scope": scope})
-        return self.start(lambda: write_and_read(rows, f"{self.store.root.uri}/{table}/{folder}"))
+    def counted(self, rows: DataFrame, **conditions: str) -> DataFrame:
+        """The same rows, which the caller must write or materialize as they are.
+
+        That write adds to the control totals how many of them meet each SQL condition, so totals cost no job.
+        """
+        self._totals.append(Observation())
+        return rows.observe(self._totals[-1], *(F.expr(f"count_if({sql}) AS {name}") for name, sql in conditions.items()))
+
+    def append(self, table: str, rows: DataFrame, scope: str = MAIN, by: Sequence[str] = ()) -> Future[DataFrame]:
+        """Add rows to a table, partitioned `by` the same columns in every run."""
+        return self.start(partial(write_and_read, rows, self.new_folder(table, rows, APPEND, scope), by=by))
+
+    def replace(self, table: str, rows: DataFrame, scope: str = MAIN, by: Sequence[str] = ()) -> Future[DataFrame]:
+        """Like `append`, but in place of all that the scope held."""
+        return self.start(partial(write_and_read, rows, self.new_folder(table, rows, REPLACE, scope), by=by))
 
     def append_by(self, table: str, rows: DataFrame, column: str) -> None:
-        """Add each row under its value of `column` as the scope, or under none if that is null."""
-        parts, folder = self._entry_for(table, rows)["parts"], self._new_folder()
-        target = self.store.root / f"{table}/{folder}"
-        scoped = rows.withColumn("scope", F.col(column).cast("string")).hint("rebalance", "scope")
-        scoped.write.partitionBy("scope").parquet(target.uri)
-        for name in (name for name in target.names() if name.startswith("scope=")):
-            scope = unquote(name.removeprefix("scope="))
-            part = {"folder": f"{folder}/{name}", "version": self.version}
-            parts.append(part | {"scope": None if scope == _NULL_PARTITION else scope})
-
-    def replace(self, table: str, rows: DataFrame, scope: str | None = None) -> Future[DataFrame]:
-        """Write the table's next version, or replace only the rows that were written under `scope`."""
-        if scope is None:
-            self._listing.pop(table, None)
-        else:
-            self.drop(table, scope)
-        return self.append(table, rows, scope)
+        """Add each row under its value of `column` as the scope, or under the main one if that is null."""
+        name = self.new_folder(table, rows, APPEND).rpartition("=")[2]
+        places = {"scope": F.coalesce(F.col(column).cast("string"), F.lit(MAIN)), "run": F.lit(name)}
+        writer = rows.withColumns(places).hint("rebalance", "scope").write.mode("append").partitionBy(*places)
+        writer.parquet(f"{self.store.root.uri}/{table}")
 
     def drop(self, table: str, scope: str) -> None:
         """Take the rows that were written under `scope` out of the table. No other row is touched."""
-        if entry := self._listing.get(table):
-            entry["parts"] = [part for part in entry["parts"] if part["scope"] != scope]
-
-    def count(self, rows: DataFrame, **conditions: str) -> None:
-        """Add to the run's control totals the number of rows that meet each SQL condition."""
-        self._counts.append(self.start(lambda: count_where(rows, **conditions)))
+        self.columns.setdefault(table, self.store.schema(table))
+        Location(self.store.spark, self._folder(table, DROP, scope)).create()
+
+    def new_folder(self, table: str, rows: DataFrame, mode: str, scope: str = MAIN) -> str:
+        """Where to write these rows. They may bring new columns, but not a new type for one that others still have."""
+        if table not in self.columns:
+            starts_over = mode == REPLACE and self.store.scopes(table) <= {scope}
+            self.columns[table] = {} if starts_over else self.store.schema(table)
+        for name, kind in rows.dtypes:
+            if self.columns[table].setdefault(name, kind) != kind:
+                raise TypeError(f"{table}.{name} is {self.columns[table][name]}, not {kind}")
+        return self._folder(table, mode, scope)
 
     def start(self, action: Callable[[], object]) -> Future:
         """Start any Spark action that must succeed before the run is published."""
@@ -274,16 +306,10 @@ class Run:
         for action in self._actions:
             action.result()
         totals: Counter[str] = Counter()
-        for counts in self._counts:
-            totals.update(counts.result())
+        for observation in self._totals:
+            totals.update(observation.get)
         return dict(totals)
 
-    def _entry_for(self, table: str, rows: DataFrame) -> dict:
-        entry = self._listing.setdefault(table, {"columns": {}, "parts": []})
-        for name, kind in rows.dtypes:
-            if entry["columns"].setdefault(name, kind) != kind:
-                raise TypeError(f"{table}.{name} is {entry['columns'][name]}, not {kind}")
-        return entry
-
-    def _new_folder(self) -> str:
-        return f"{self.version:010d}-{uuid.uuid4().hex[:12]}"
+    def _folder(self, table: str, mode: str, scope: str) -> str:
+        name = f"{self.name}-{next(self._outputs)}-{mode}"
+        return f"{self.store.root.uri}/{table}/scope={quote(scope, safe='')}/run={name}"

@@ -6,10 +6,12 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millbook.operators.merge import no_rows
 from millbook.plans.session import split_hot_keys
 from millbook.settings import Settings
-from millbook.sources.files import Location
+from millbook.sources.files import FILE_VERSION, Location, list_files
 from millbook.sources.schemas import SCHEMAS
 from millbook.sources.setup import Setup
 
@@ -23,7 +25,7 @@ def _table(name: str) -> property:
 
 
 class Tables:
-    """Reads each table from `<data_dir>/<name>.parquet`, unless a DataFrame is given in its place.
+    """Reads each table from `<data_dir>/<name>.parquet`, unless another path or a DataFrame is given for it.
 
     Tables are opened on first use, so a folder needs to hold only those that a job reads.
     """
@@ -48,7 +50,7 @@ class Tables:
         spark: SparkSession,
         data_dir: str | None = None,
         settings: Settings | None = None,
-        **frames: DataFrame,
+        **frames: DataFrame | str,
     ) -> None:
         if unknown := frames.keys() - SCHEMAS.keys():
             raise ValueError(f"Unknown tables: {', '.join(sorted(unknown))}")
@@ -58,6 +60,7 @@ class Tables:
         self._data_dir = data_dir
         self._given = frames
         self._changes: tuple[tuple[str, Callable[[DataFrame], DataFrame]], ...] = ()
+        self._conditions: dict[str, str] = {}
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -68,19 +71,36 @@ class Tables:
     def changed(self, *changes: tuple[str, Callable[[DataFrame], DataFrame]]) -> Tables:
         """The same tables, each named one passed through its function when it is opened. Files are listed anew."""
         tables = Tables(self.spark, self._data_dir, self.settings, **self._given)
-        tables._changes = (*self._changes, *changes)
+        tables._changes, tables._conditions = (*self._changes, *changes), self._conditions
+        return tables
+
+    def restricted(self, name: str, condition: str) -> Tables:
+        """The same tables, as if the named one held only the rows that meet a SQL condition."""
+        tables = self.changed()
+        tables._conditions = self._conditions | {name: f"{self._conditions.get(name, 'true')} AND ({condition})"}
         return tables
 
     def read(self, name: str) -> DataFrame:
         if name not in self._opened:
-            rows = self._given.get(name)
-            if rows is None:
-                rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            rows = self._scan(name)
             for change in (change for table, change in self._changes if table == name):
                 rows = change(rows)
             self._opened[name] = rows
         return self._opened[name]
 
+    def by_file(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """The `file_version` of each of the table's files as of now, and the rows with that of their file.
+
+        Rows that don't come straight from files have a null version. A restricted file has another than the whole one.
+        """
+        if self._is_frame(name) or any(table == name for table, _ in self._changes):
+            unversioned = self.read(name).withColumn("file_version", F.lit(None).cast("bigint"))
+            return no_rows(self.spark, "file_version bigint"), unversioned
+        version = F.xxhash64("file_version", F.lit(self._conditions.get(name, ""))).alias("file_version")
+        # The list comes first. A file that lands between the two is then read again next time, and not missed.
+        files = list_files(self.spark, [self._path(name)]).select(version)
+        return files, self._scan(name).selectExpr("*", FILE_VERSION).withColumn("file_version", version)
+
     @cached_property
     def setup(self) -> Setup:
         """Orgs and set-up codes, ready to be attached to large tables."""
@@ -92,12 +112,24 @@ class Tables:
         master = self.orgs.where("org_id = master_org_id").select("org_id")
         return self.setup.attach(self.org_items, master, "org_id", "left_semi")
 
+    def _scan(self, name: str) -> DataFrame:
+        if self._is_frame(name):
+            rows = self._given[name]
+        else:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return rows.where(self._conditions[name]) if name in self._conditions else rows
+
+    def _is_frame(self, name: str) -> bool:
+        return isinstance(self._given.get(name), DataFrame)
+
     def _is_small(self, name: str) -> bool:
-        if name in self._given:
+        if self._is_frame(name):
             return self._given[name].count() <= SETUP_BROADCAST_ROWS
         return Location(self.spark, self._path(name)).size() <= SETUP_BROADCAST_BYTES
 
     def _path(self, name: str) -> str:
+        if name in self._given:
+            return self._given[name]
         if self._data_dir is None:
             raise LookupError(f"Table {name} was not given, and there is no data folder to read it from")
         return f"{self._data_dir}/{name}.parquet"

@@ -18,8 +18,9 @@ def sample_dir(scale):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
+def spark(tmp_path_factory):
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"}
+    session = build_session("local[4]", settings | {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

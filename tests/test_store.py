@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,16 +8,16 @@ from pyspark.sql import functions as F
 
 from millbook import Store, Tables
 from millbook.plans.scratch import materialize, shared_root, temporary_results
-from millbook.sources import store as store_module
 from millbook.sources.keyed import KeyedTable
+from millbook.streaming.runner import catch_up
 from tests.company import june_run, rows_of
+from tests.plans import jobs_of, plan_of
 
 
-def add_numbers(run, *, numbers, poisoned=False, scope=None):
+def add_numbers(run, *, numbers, poisoned=False, scope="main"):
     rows = run.store.spark.range(*numbers)
-    run.append("log", run.stamp(rows))
+    run.append("log", run.counted(run.stamp(rows), total="true", errors="id > 5"))
     run.replace("latest", rows.where(F.raise_error("disk full").isNull()) if poisoned else rows, scope)
-    run.count(rows, total="true", errors="id > 5")
 
 
 def test_a_repeated_run_changes_nothing_and_reports_the_same(spark, store):
@@ -103,22 +104,37 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     assert shared_root(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"
 
 
-def test_the_list_stays_small_and_old_runs_stay_finished(spark, store, tmp_path, monkeypatch):
+def test_a_marker_stays_small_and_old_runs_stay_finished_and_readable(spark, store, tmp_path):
     def run(number):
         return store.execute(add_numbers, Tables(spark), june_run(f"run-{number}"), numbers=(number, number + 1))
 
-    monkeypatch.setattr(store_module, "_LISTED_FOLDERS", 2)
     results = [run(number) for number in range(7)]
-    sizes = [file.stat().st_size for file in sorted(tmp_path.glob("store/_versions/*.json"))]
-    assert max(sizes[4:]) <= max(sizes[:4])
+    assert len({file.stat().st_size for file in tmp_path.glob("store/_finished/*.json")}) == 1
     assert run(1) == results[1]
     reopened = Store(spark, store.root.uri)
     assert rows_of(reopened.read("log"), "id") == [(number,) for number in range(7)]
-    assert rows_of(reopened.read("log", written_by=results[1]), "id") == [(1,)]
+    assert rows_of(reopened.read("log", written_by=results[1]), "id") == rows_of(reopened.as_of(2).read("latest"))
+    assert rows_of(reopened.read("log", since=6), "id") == [(5,), (6,)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "store/log")), "id") == rows_of(reopened.read("log"), "id")
 
 
-def test_a_keyed_table_is_compacted_without_losing_rows(spark, store):
-    table = KeyedTable("latest", ("id",), "id bigint, step int", fan_in=2)
+def test_control_totals_cost_no_job(spark, store):
+    assert jobs_of(spark, lambda: store.execute(add_numbers, Tables(spark), numbers=(0, 9))) == 2
+
+
+def test_a_store_may_lie_at_a_relative_or_awkward_path(spark, tmp_path):
+    table, start = KeyedTable("latest", ("id",), "id bigint"), spark._jvm.System.getProperty("user.dir")
+    store = Store(spark, os.path.relpath(tmp_path / "Jo's books, 100%", start), buckets=3)
+    for _ in range(2):
+        store.execute(lambda run: table.upsert(run, spark.range(5)), Tables(spark))
+    store.execute(add_numbers, Tables(spark), numbers=(0, 1), scope="a/b c")
+    reopened = Store(spark, store.root.uri)
+    assert (reopened.buckets, table.read(reopened.as_of(2)).count()) == (3, 5)
+    assert rows_of(reopened.read("latest", scope="a/b c"), "id") == [(0,)]
+
+
+def test_a_keyed_table_is_rewritten_only_on_request_and_loses_no_rows(spark, store):
+    table = KeyedTable("latest", ("id",), "id bigint, step int")
 
     def change(run, *, step):
         table.upsert(run, spark.range(step, step + 2).selectExpr("id", f"{step} AS step"))
@@ -128,18 +144,32 @@ def test_a_keyed_table_is_compacted_without_losing_rows(spark, store):
     for step in range(5):
         store.execute(change, Tables(spark), step=step)
         folders.append(len(store.folders("latest")))
+        if step == 2:
+            store.execute(table.compact, Tables(spark))
     assert rows_of(table.read(store)) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
-    assert folders == [1, 2, 1, 2, 1]
+    assert folders == [1, 2, 3, 2, 3]
+    assert not [each.name for each in spark.catalog.listTables() if each.name.startswith("millbook")]
 
 
 def test_one_rewrite_combines_all_folders_of_a_keyed_table(spark, store):
     def summed(rows):
-        return rows.groupBy("id").agg(F.sum("amount").alias("amount"))
+        return rows.groupBy("id").agg(F.sum("amount").alias("amount"), F.max("revision").alias("revision"))
 
-    table = KeyedTable("sums", ("id",), "id bigint, amount bigint", summed, fan_in=2)
+    table = KeyedTable("sums", ("id",), "id bigint, amount bigint", summed)
     changes = spark.range(2).selectExpr("id", "id + 1 AS amount")
-    store.execute(lambda run: run.append("sums", changes, "older"), Tables(spark))
-    for _ in range(2):
+    for _ in range(3):
         store.execute(lambda run: table.upsert(run, changes), Tables(spark))
+    assert "Exchange" not in plan_of(table.read(store))
+    store.execute(table.compact, Tables(spark))
     assert rows_of(table.read(Store(spark, store.root.uri))) == [(0, 3), (1, 6)]
-    assert len(store.folders("sums")) == 1 and not store.scopes("sums")
+    assert len(store.folders("sums")) == 1
+
+
+def test_a_stream_of_a_table_leaves_out_stopped_runs(spark, store):
+    with pytest.raises(Exception, match="disk full"):
+        store.execute(add_numbers, Tables(spark), numbers=(0, 1), poisoned=True)
+    store.execute(add_numbers, Tables(spark), numbers=(1, 2))
+    seen = []
+    writer = store.watch("log", "id bigint").writeStream.foreachBatch(lambda batch, _: seen.extend(rows_of(batch)))
+    catch_up(writer.option("checkpointLocation", f"{store.root.uri}/_checkpoints/test"))
+    assert seen == [(1,)]
