@@ -43,5 +43,4 @@ def run_stages(
 
 
 def _apply_stage(run: Run, *, name: str, stage: Stage, docs: DataFrame, data_dir: str) -> None:
-    written = run.replace(name, stage(run.store.spark, docs, data_dir)).result()
-    run.count(written, kept="true")
+    run.replace(name, run.counted(stage(run.store.spark, docs, data_dir), kept="true"))
