@@ -13,9 +13,10 @@ from millbook.costing.copies import bulk_costs_for_discrete_orgs, finished_goods
 from millbook.costing.imports import NO_SHAPE, expand_cost_elements, latest_material_costs, validate_cost_records
 from millbook.costing.posting import compare_with_current
 from millbook.costing.unit_costs import ITEM_ORG
-from millbook.feeds.intake import take_files
+from millbook.feeds.intake import Drop
 from millbook.feeds.layouts import DISCRETE_COST, PROCESS_COST, Layout
-from millbook.feeds.parsing import loaded
+from millbook.feeds.parsing import FILE_ORDER
+from millbook.operators.joins import join_skewed
 from millbook.sources.overlays import POSTED_COSTS
 from millbook.sources.store import Run
 
@@ -25,44 +26,67 @@ PROCESS_STAGING = "process_cost_staging"
 PENDING_OUTBOX = "pending_cost_outbox"
 SHAPELESS = "shapeless_cost_records"
 CHANGES = "process_cost_changes"
+COST_HISTORY = "process_cost_history"
 
 _VALIDATION_TOTALS = {"total": "true", "valid": "status = 'VALID'", "errors": "status = 'ERROR'"}
 
 
 def stage_cost_files(run: Run, *, source: str, archive: str | None = None) -> None:
     """Read new cost files of both layouts into one typed staging table, for review before any import."""
+    drop = Drop(run, [DISCRETE_COST, PROCESS_COST], source, archive)
     for layout in (DISCRETE_COST, PROCESS_COST):
-        records = loaded(take_files(run, layout, source, archive))
-        run.append(RAW_STAGING, run.stamp(records.withColumn("record_status", F.lit("NEW"))))
+        records = drop.records(layout).withColumn("record_status", F.lit("NEW"))
+        run.append(RAW_STAGING, run.stamp(records), by=["record_status"])
 
 
 def import_process_costs(
-    run: Run, *, source: str, period: str | None = None, archive: str | None = None, pattern: str | None = None
+    run: Run,
+    *,
+    source: str,
+    period: str | None = None,
+    archive: str | None = None,
+    pattern: str | None = None,
+    reprocess: bool = False,
 ) -> None:
-    """Load new process cost files and upsert their material costs into the period, as class RMW."""
+    """Load new versions of process cost files and upsert their material costs into the period, as class RMW.
+
+    A file is taken once per period. Its rejects are judged again when it is resent, or with `reprocess`. A reject is
+    closed once a later run posts a cost for its item and org, so that it can't undo that cost afterwards.
+    """
     period = run.period(period)
-    records = take_files(run, PROCESS_COST, source, archive, pattern)
-    costs = latest_material_costs(_validate_and_stage(run, records, PROCESS_COST, PROCESS_STAGING))
-    costs = costs.selectExpr(*ITEM_ORG, "'RMW' AS cost_class", "material_cost AS new_cost")
+    drop = Drop(run, [PROCESS_COST], source, archive, pattern, target=period)
+    records, waiting = drop.delivery(PROCESS_COST, reprocess)
+    validated = _validate_and_stage(run, records, PROCESS_COST, PROCESS_STAGING)
+    pair = ("org_code", "item_number")
+    posted = validated.where("status = 'VALID' AND material_cost IS NOT NULL").select(*pair).distinct()
+    drop.hold_back(PROCESS_COST, validated.where("status = 'ERROR'"), join_skewed(waiting, posted, pair, "left_anti"))
+    costs = latest_material_costs(validated)
+    costs = costs.selectExpr(*ITEM_ORG, "'RMW' AS cost_class", "material_cost AS new_cost", *FILE_ORDER)
     _post(run, compare_with_current(costs, run.tables.item_costs, period), period)
 
 
-def import_discrete_costs(run: Run, *, source: str, archive: str | None = None, pattern: str | None = None) -> None:
-    """Load new discrete cost files and send their cost elements to the outbox as pending costs."""
-    records = take_files(run, DISCRETE_COST, source, archive, pattern)
-    elements = expand_cost_elements(_validate_and_stage(run, records, DISCRETE_COST, DISCRETE_STAGING))
+def import_discrete_costs(
+    run: Run, *, source: str, archive: str | None = None, pattern: str | None = None, reprocess: bool = False
+) -> None:
+    """Load new versions of discrete cost files and send their cost elements to the outbox as pending costs.
+
+    A file's rejects are judged again when it is resent, or with `reprocess`. What was sent before isn't sent again.
+    """
+    drop = Drop(run, [DISCRETE_COST], source, archive, pattern)
+    records, waiting = drop.delivery(DISCRETE_COST, reprocess)
+    validated = _validate_and_stage(run, records, DISCRETE_COST, DISCRETE_STAGING)
+    drop.hold_back(DISCRETE_COST, validated.where("status = 'ERROR'"), waiting)
+    elements = expand_cost_elements(validated)
     shapeless = f"resource_code = '{NO_SHAPE}'"
     _send_pending(run, elements.where(f"NOT {shapeless}"))
-    run.append(SHAPELESS, run.stamp(elements.where(shapeless)))
-    run.count(elements, shapeless=shapeless)
+    run.append(SHAPELESS, run.counted(run.stamp(elements.where(shapeless)), shapeless="true"))
 
 
 def copy_process_to_discrete(run: Run, *, period: str | None = None) -> None:
     """Send the period's process costs of bulk items to the discrete orgs as pending costs."""
     period = run.period(period)
-    copies = run.stamp(bulk_costs_for_discrete_orgs(run.tables, period))
-    copies = run.replace(DISCRETE_STAGING, copies, scope="copied").result()
-    run.count(copies, **_VALIDATION_TOTALS)
+    copies = run.counted(run.stamp(bulk_costs_for_discrete_orgs(run.tables, period)), **_VALIDATION_TOTALS)
+    copies = run.replace(DISCRETE_STAGING, copies, scope="copied", by=["status"]).result()
     _send_pending(run, copies.where("status = 'VALID'").select(*ITEM_ORG, "resource_code", "cost"))
 
 
@@ -84,9 +108,8 @@ def copy_discrete_by_element(
 
 
 def _validate_and_stage(run: Run, records: DataFrame, layout: Layout, staging: str) -> DataFrame:
-    validated = run.append(staging, run.stamp(validate_cost_records(loaded(records), run.tables, layout))).result()
-    run.count(validated, **_VALIDATION_TOTALS)
-    return validated
+    validated = run.stamp(validate_cost_records(records, run.tables, layout))
+    return run.append(staging, run.counted(validated, **_VALIDATION_TOTALS), by=["status"]).result()
 
 
 def _send_pending(run: Run, costs: DataFrame) -> None:
@@ -94,7 +117,8 @@ def _send_pending(run: Run, costs: DataFrame) -> None:
 
 
 def _post(run: Run, changes: DataFrame, period: str, **totals: str) -> None:
-    changes = run.append(CHANGES, run.stamp(changes.withColumn("period_code", F.lit(period)))).result()
-    posted = changes.where("action IN ('INSERTED', 'UPDATED')")
+    totals = {"inserted": "action = 'INSERTED'", "updated": "action = 'UPDATED'"} | totals
+    changes = run.stamp(changes.withColumn("period_code", F.lit(period)))
+    posted = run.append(CHANGES, run.counted(changes, **totals)).result().where("action IN ('INSERTED', 'UPDATED')")
     POSTED_COSTS.upsert(run, posted.selectExpr(*POSTED_COSTS.keys, "new_cost AS item_cost"))
-    run.count(changes, inserted="action = 'INSERTED'", updated="action = 'UPDATED'", **totals)
+    run.append(COST_HISTORY, posted.where("differs").drop("differs"))

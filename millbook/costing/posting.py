@@ -14,13 +14,17 @@ COST_KEY = (*ITEM_ORG, "cost_class")
 
 
 def compare_with_current(new_costs: DataFrame, item_costs: DataFrame, period: str) -> DataFrame:
-    """Add `action`, UPDATED or INSERTED, and `old_cost`, the highest of the rows to be replaced."""
+    """Add `action`, UPDATED or INSERTED, and `old_cost`, the highest of the rows to be replaced.
+
+    The table `differs` afterwards, unless exactly one row is replaced and it had the same cost.
+    """
     current = (
         item_costs.where(equal_to(period_code=period, **POSTING_SLOT))
         .groupBy(*COST_KEY)
-        .agg(F.expr("max(item_cost) AS old_cost"), F.expr("'UPDATED' AS action"))
+        .agg(F.expr("max(item_cost) AS old_cost"), F.expr("'UPDATED' AS action"), F.expr("count(*) AS replaced"))
     )
-    return new_costs.join(current, list(COST_KEY), "left").fillna({"action": "INSERTED"})
+    compared = new_costs.join(current, list(COST_KEY), "left").fillna({"action": "INSERTED"})
+    return compared.withColumn("differs", F.expr("NOT (replaced = 1 AND old_cost = new_cost) <=> true")).drop("replaced")
 
 
 def live_costs_with_actions(item_costs: DataFrame, changes: DataFrame) -> DataFrame:

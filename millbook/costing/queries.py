@@ -97,6 +97,7 @@ def import_process_costs(
     data: Data,
     *,
     period: str = BOOKS_PERIOD,
+    reprocess: bool = False,
     pattern: str | None = None,
     source: str | None = None,
     archive: str | None = None,
@@ -105,7 +106,8 @@ def import_process_costs(
 ) -> DataFrame:
     """Import the process cost files; return the live process costs and what happened to each."""
     tables, store = Tables.of(spark, data), Store(spark, output)
-    files = drop_folders(tables, PROCESS_COST, source=source, archive=archive) | {"pattern": pattern}
+    files = drop_folders(tables, PROCESS_COST, source=source, archive=archive)
+    files |= {"pattern": pattern, "reprocess": reprocess}
     result = store.execute(jobs.import_process_costs, tables, RunContext.of(run_id), period=period, **files)
     return live_costs_with_actions(store.current(tables).item_costs, store.read(jobs.CHANGES, written_by=result))
 
@@ -114,6 +116,7 @@ def import_discrete_costs(
     spark: SparkSession,
     data: Data,
     *,
+    reprocess: bool = False,
     pattern: str | None = None,
     source: str | None = None,
     archive: str | None = None,
@@ -122,7 +125,8 @@ def import_discrete_costs(
 ) -> DataFrame:
     """Import the discrete cost files; return the cost elements sent, and the records of no known shape."""
     tables, store = Tables.of(spark, data), Store(spark, output)
-    files = drop_folders(tables, DISCRETE_COST, source=source, archive=archive) | {"pattern": pattern}
+    files = drop_folders(tables, DISCRETE_COST, source=source, archive=archive)
+    files |= {"pattern": pattern, "reprocess": reprocess}
     result = store.execute(jobs.import_discrete_costs, tables, RunContext.of(run_id), **files)
     written = stack(store.read(table, written_by=result) for table in (jobs.PENDING_OUTBOX, jobs.SHAPELESS))
     return written.select(*FILE_ORDER, "resource_code", *ITEM_ORG, "cost")

@@ -16,6 +16,8 @@ WITH details AS (
     FROM details GROUP BY ALL
 )
 SELECT s.* EXCLUDE (start_date), s.total_cost - (
-    SELECT arg_max(e.total_cost, e.start_date) FROM sheet e
-    WHERE e.item_id = s.item_id AND e.org_id = s.org_id AND e.start_date < s.start_date) AS cost_change
+    SELECT e.total_cost FROM sheet e
+    WHERE e.item_id = s.item_id AND e.org_id = s.org_id
+      AND (e.start_date < s.start_date OR e.start_date = s.start_date AND e.period_code < s.period_code)
+    ORDER BY e.start_date DESC, e.period_code DESC LIMIT 1) AS cost_change
 FROM sheet s

@@ -6,20 +6,19 @@ Spark writes the second form, so that no task has to write a large file alone. B
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from millbook.operators.joins import join_skewed
 from millbook.operators.merge import no_rows
-from millbook.sources.files import Location, file_stream
+from millbook.sources.files import FILE_FIELDS, Location, among_versions, file_stream, list_files
 
 LINES_PER_PIECE = 100_000
-FILE_IDENTITY = ("path", "modified_at")
-_IDENTITY_FIELDS = ("_metadata.file_path AS path", "_metadata.file_modification_time AS modified_at")
-_SCANNED = "path string, modified_at timestamp, split_start bigint, value string"
+_LISTED = "path string, modified_at timestamp, file_version bigint"
+_PIECE = r"r'/file_name=([^/]+)/first_line=(-?\d+)/[^/]+$'"
 
 
 def _glob(folder: str, patterns: Iterable[str]) -> str:
@@ -28,28 +27,38 @@ def _glob(folder: str, patterns: Iterable[str]) -> str:
 
 def _scan(reader: DataFrameReader | DataStreamReader, glob: str) -> DataFrame:
     lines = reader.text(glob, lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr(*_IDENTITY_FIELDS, "_metadata.file_block_start AS split_start", "value")
+    return lines.selectExpr(*FILE_FIELDS, "_metadata.file_block_start AS split_start", "value")
 
 
-def scan_folder(spark: SparkSession, folder: str, patterns: Iterable[str], taken: DataFrame | None = None) -> DataFrame:
-    """The raw lines, `with_positions`, of the files that match a pattern and are not among the `taken`."""
+def _file_name() -> str:
+    """SQL for the name of the dropped file that `path` is, or is a piece of."""
+    piece_name = _unescaped(_unescaped(f"regexp_extract(path, {_PIECE}, 1)"))
+    plain_name = _unescaped("substring_index(path, '/', -1)")
+    return f"IF(path RLIKE {_PIECE}, {piece_name}, {plain_name}) AS file_name"
+
+
+def list_folder(spark: SparkSession, folder: str, patterns: Iterable[str]) -> DataFrame:
+    """Per matching `file_name`: `modified_at`, the versions of its `pieces`, and one `stamp` of them all."""
     glob = _glob(folder, patterns)
     if not Location(spark, folder).exists():
         raise FileNotFoundError(folder)
-    if not Location(spark, glob).matches_anything():
-        return with_positions(no_rows(spark, _SCANNED))
-    if taken is None:
-        return with_positions(_scan(spark.read, glob))
-    # Listing reads no content, and Spark doesn't open files that are older than the oldest new one.
-    listed = spark.read.load(glob, "binaryFile", recursiveFileLookup=True).selectExpr(*_IDENTITY_FIELDS)
-    new = listed.join(taken, list(FILE_IDENTITY), "left_anti")
-    oldest_new = F.lit(new.selectExpr("unix_micros(min(modified_at))").first()[0]).cast("bigint")
-    recent = _scan(spark.read, glob).where(F.col("modified_at") >= F.timestamp_micros(oldest_new))
-    return join_skewed(with_positions(recent), taken, FILE_IDENTITY, "left_anti")
+    pieces = list_files(spark, [glob]) if Location(spark, glob).matches() else no_rows(spark, _LISTED)
+    return pieces.groupBy(F.expr(_file_name())).agg(
+        F.expr("min(modified_at) AS modified_at"),
+        F.expr("collect_list(file_version) AS pieces"),
+        F.expr("bit_xor(file_version) AS stamp"),
+    )
+
+
+def scan_folder(spark: SparkSession, folder: str, patterns: Iterable[str], pieces: Collection[int]) -> DataFrame:
+    """The raw lines, `with_positions`, of the listed pieces. No other file is opened."""
+    if not pieces:
+        return with_positions(no_rows(spark, f"{_LISTED}, split_start bigint, value string"))
+    return with_positions(_scan(spark.read, _glob(folder, patterns)).where(among_versions(pieces)))
 
 
 def watch_folder(spark: SparkSession, folder: str, patterns: Iterable[str], max_bytes: int | None = None) -> DataFrame:
-    """The raw lines of matching files as a stream that delivers each file once, however late it arrives."""
+    """The raw lines of matching files as a stream that delivers each path once, however late it arrives."""
     return _scan(file_stream(spark, max_bytes), _glob(folder, patterns))
 
 
@@ -70,10 +79,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     A large file is read in many splits. A line's number is its place within its split plus the lines in
     the splits before it, so no task sees more than one split.
     """
-    piece = r"r'/file_name=([^/]+)/first_line=(-?\d+)/[^/]+$'"
-    piece_name = _unescaped(_unescaped(f"regexp_extract(path, {piece}, 1)"))
-    plain_name = _unescaped("substring_index(path, '/', -1)")
-    first_line = f"coalesce(try_cast(regexp_extract(path, {piece}, 2) AS bigint), 1)"
+    first_line = f"coalesce(try_cast(regexp_extract(path, {_PIECE}, 2) AS bigint), 1)"
     lines_before = "sum(line_count) OVER (PARTITION BY path ORDER BY split_start) - line_count"
     splits = (
         lines.groupBy("path", "split_start")
@@ -81,7 +87,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         .selectExpr(
             "path",
             "split_start",
-            f"IF(path RLIKE {piece}, {piece_name}, {plain_name}) AS file_name",
+            _file_name(),
             f"{first_line} + {lines_before} - first_position AS shift",
         )
     )
@@ -101,15 +107,20 @@ def content_digests(lines: DataFrame) -> DataFrame:
 
 def write_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE, line_end: str = "\r\n") -> None:
     """Add numbered lines to a folder as text files. A missing line number becomes a blank line."""
+    as_files(lines, lines_per_piece, line_end).mode("append").save(folder)
+
+
+def as_files(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE, line_end: str = "\r\n") -> DataFrameWriter:
+    """The writer behind `write_files`, with no folder and mode chosen yet."""
     previous = "lag(line_no) OVER (PARTITION BY file_name, first_line ORDER BY line_no)"
     blanks = f"repeat({line_end!r}, line_no - coalesce({previous} + 1, first_line))"
     complaint = "raise_error(concat('Line ', line_no, ' of ', file_name, ' holds a line break'))"
-    (
+    return (
         lines.selectExpr("*", f"line_no - pmod(line_no - 1, {lines_per_piece}) AS first_line")
         .selectExpr("*", rf"{blanks} || IF(contains(line_text, '\n'), {complaint}, line_text) AS text")
         .sortWithinPartitions("file_name", "first_line", "line_no")
         .select("file_name", "first_line", "text")
-        .write.mode("append")
+        .write.format("text")
+        .option("lineSep", line_end)
         .partitionBy("file_name", "first_line")
-        .text(folder, lineSep=line_end)
     )

@@ -1,57 +1,150 @@
-"""The steps that every file-loading job shares: take new files, quarantine bad records, archive."""
+"""The steps that every file-loading job shares: find new versions of files, quarantine bad records, archive.
+
+Dropped files stay where they are, so each job keeps the latest version that it took of every name: a stamp of its
+path, time and size, and a digest of its content. That record is written with the run's other outputs, so a file
+counts as taken exactly when its records are posted. A file in the folder is then one of three things:
+
+- untouched: it has the same stamp, and isn't even opened;
+- resent: it has a new stamp but the same content. Only those of its records that were rejected are judged again;
+- a new version: it loads whole, even if it returns to the content of an earlier version.
+"""
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from collections.abc import Sequence
+from functools import cached_property, reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millbook.feeds.folders import FILE_IDENTITY, content_digests, number_lines, scan_folder, write_files
+from millbook.feeds.folders import content_digests, list_folder, number_lines, scan_folder, write_files
 from millbook.feeds.layouts import Layout
-from millbook.feeds.parsing import parse_records, quarantined
+from millbook.feeds.parsing import feed_records, loaded, parse_records, quarantined
 from millbook.operators.joins import join_skewed
 from millbook.plans.scratch import materialize, scratch_path
-from millbook.sources.files import Location
+from millbook.sources.files import Location, among_versions
+from millbook.sources.keyed import KeyedTable
 from millbook.sources.store import Run
 from millbook.sources.tables import Tables
 
+# `loaded_in` is the store version that loaded the file's present content.
+TAKEN_FILES = KeyedTable(
+    "taken_files",
+    ("reader", "file_name"),
+    "reader string, file_name string, modified_at timestamp, stamp bigint, digest decimal(38,0), loaded_in int",
+)
+
 
 def quarantine_table(layout: Layout) -> str:
     """The store table that keeps a feed's bad records."""
     return f"{layout.feed}_quarantine"
 
 
-def take_files(
-    run: Run, layout: Layout, source: str, archive: str | None = None, pattern: str | None = None
-) -> DataFrame:
-    """The parsed records of the feed's files in `source` that no earlier run of this job has taken.
+def rejects_table(layout: Layout) -> str:
+    """The store table of a feed's records that load but were rejected, and wait to be judged again."""
+    return f"{layout.feed}_open_rejects"
+
+
+class Delivery(NamedTuple):
+    """The `records` that a run is to judge, and the earlier rejects that go on `waiting`."""
 
-    A file is known by its name and content, so touching it or dropping it again elsewhere loads nothing, while
-    a changed file loads. Files stay where they are; path and modification time spare opening them again. Both
-    are recorded with the run's other outputs, so a file counts as taken exactly when its records are posted.
+    records: DataFrame
+    waiting: DataFrame
+
+
+class Drop:
+    """What one run finds in a drop folder for some feeds, or under a `pattern` for a single one.
+
+    A job that posts into a `target`, such as a period, takes every file once for each. `streamed` has the lines that
+    a file stream delivered to this run. Such a stream never delivers a path twice, so replaced files are read here.
     """
-    store, seen, taken = run.store, f"{run.job}_paths", f"{run.job}_files"
-    opened_before = store.read(seen) if store.has(seen) else None
-    scanned = materialize(scan_folder(store.spark, source, [pattern or layout.file_pattern], opened_before))
-    run.append(seen, scanned.select(*FILE_IDENTITY).distinct())
-    lines = number_lines(scanned)
-    files = content_digests(lines)
-    if store.has(taken):
-        files = materialize(files.join(store.read(taken), files.columns, "left_anti"))
-        lines = join_skewed(lines, files, "file_name", "left_semi")
-    run.append(taken, run.stamp(files))
-    archive_files(run, lines, archive)
-    return screen_records(run, parse_records(lines, layout), layout)
-
-
-def screen_records(run: Run, records: DataFrame, layout: Layout) -> DataFrame:
-    """Quarantine and count the records with a problem. All records are returned, parsed once for all."""
-    records = materialize(records)
-    run.append(quarantine_table(layout), run.stamp(quarantined(records)))
-    run.count(records, records="true", quarantined="problem IS NOT NULL")
-    return records
+
+    def __init__(
+        self,
+        run: Run,
+        layouts: Sequence[Layout],
+        source: str,
+        archive: str | None = None,
+        pattern: str | None = None,
+        target: str | None = None,
+        streamed: DataFrame | None = None,
+    ) -> None:
+        self._run, self._source, self._archive, self._streamed = run, source, archive, streamed
+        self._patterns = [pattern] if pattern else [layout.file_pattern for layout in layouts]
+        self._reader = run.job if target is None else f"{run.job}.{target}"
+
+        taken = TAKEN_FILES.read(run.store).where(F.col("reader") == self._reader)
+        listed = list_folder(run.store.spark, source, self._patterns)
+        listed = listed.join(taken.selectExpr("file_name", "struct(*) AS taken"), "file_name", "left")
+        self._delivered: set[int] = set()
+        if streamed is not None:
+            versions, newest = streamed.selectExpr("collect_set(file_version)", "max(unix_micros(modified_at))").first()
+            self._delivered = set(versions)
+            if versions:
+                # The stream delivers new files oldest first. Those that it holds back wait for their batch.
+                listed = listed.where(f"taken IS NOT NULL OR unix_micros(modified_at) <= {newest}")
+        listed = listed.withColumn("touched", F.expr("NOT stamp <=> taken.stamp"))
+        self._touched = materialize(run.counted(listed, skipped_files="NOT touched")).where("touched")
+        self._pieces = {version for (version,) in self._touched.select(F.explode("pieces")).collect()}
+
+    def is_empty(self) -> bool:
+        """Whether all files are untouched. Up to here, the run has written nothing."""
+        return not self._pieces
+
+    def records(self, layout: Layout) -> DataFrame:
+        """The feed's records in new versions of files, as far as they load. The others are quarantined."""
+        parsed = (parse_records if len(self._patterns) == 1 else feed_records)(self._new_lines, layout)
+        parsed = materialize(self._run.counted(parsed, records="true", quarantined="problem IS NOT NULL"))
+        self._run.append(quarantine_table(layout), self._run.stamp(quarantined(parsed)))
+        return loaded(parsed)
+
+    def delivery(self, layout: Layout, reprocess: bool = False) -> Delivery:
+        """`records`, and the rejects of resent files, or with `reprocess` of all. Answer it with `hold_back`.
+
+        A new version of a file ends the rejects of the one before.
+        """
+        records, store = self.records(layout), self._run.store
+        if self._reader not in store.scopes(rejects_table(layout)):
+            return Delivery(records, records.limit(0))
+        rejects = store.read(rejects_table(layout), scope=self._reader)
+        rejects = join_skewed(rejects, self._files.select("file_name", "resent"), "file_name")
+        retried = rejects.where(F.coalesce("resent", F.lit(reprocess))).drop("resent")
+        waiting = rejects.where(F.isnull("resent") & F.lit(not reprocess)).drop("resent")
+        return Delivery(records.unionByName(retried), waiting)
+
+    def hold_back(self, layout: Layout, rejected: DataFrame, waiting: DataFrame) -> None:
+        """Keep this run's rejects open, beside those that go on waiting."""
+        open_rejects = waiting.unionByName(rejected.select(*waiting.columns))
+        self._run.replace(rejects_table(layout), open_rejects, scope=self._reader)
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        wanted = self._pieces - self._delivered
+        scanned = scan_folder(self._run.store.spark, self._source, self._patterns, wanted)
+        scanned = materialize(scanned) if wanted else scanned
+        if self._streamed is not None:
+            scanned = scanned.unionByName(self._streamed.where(among_versions(self._pieces)))
+        return number_lines(scanned)
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        """The touched files, now recorded as taken. One that changed again since it was listed waits for the next run."""
+        files = self._touched.join(content_digests(self._lines), "file_name")
+        files = files.withColumn("resent", F.expr("digest <=> taken.digest"))
+        files = materialize(self._run.counted(files, files="NOT resent", skipped_files="resent"))
+        loaded_in = F.expr(f"IF(resent, taken.loaded_in, {self._run.version}) AS loaded_in")
+        described = ("file_name", "modified_at", "stamp", "digest")
+        TAKEN_FILES.upsert(self._run, files.select(F.lit(self._reader).alias("reader"), *described, loaded_in))
+        return files
+
+    @cached_property
+    def _new_lines(self) -> DataFrame:
+        lines = join_skewed(self._lines, self._files.where("NOT resent").select("file_name"), "file_name", "left_semi")
+        archive_files(self._run, lines, self._archive)
+        return lines
 
 
 def archive_files(run: Run, lines: DataFrame, archive: str | None) -> None:

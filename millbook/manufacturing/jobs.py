@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from millbook.feeds.intake import take_files
+from millbook.feeds.intake import Drop
 from millbook.feeds.layouts import CREATE_OPERATION, UPDATE_OPERATION
-from millbook.feeds.parsing import loaded
 from millbook.manufacturing import operations
 from millbook.plans.scratch import materialize
 from millbook.sources.overlays import CREATED_RESOURCES, RESOURCE_USAGES
@@ -18,18 +17,28 @@ UPDATE_STAGING = "update_operation_staging"
 SKIPPED_ITEMS = "yield_usage_skipped_items"
 
 
-def maintain_operations(run: Run, *, source: str, archive: str | None = None) -> None:
-    """Load new operation files: first create operations and resources, then apply the usage updates."""
-    creations = loaded(take_files(run, CREATE_OPERATION, source, archive))
-    updates = loaded(take_files(run, UPDATE_OPERATION, source, archive))
-    judged = run.replace(CREATE_STAGING, run.stamp(operations.judge_new_resources(creations, run.tables))).result()
+def maintain_operations(run: Run, *, source: str, archive: str | None = None, reprocess: bool = False) -> None:
+    """Load new versions of operation files: first create operations and resources, then apply the usage updates.
+
+    Rejected records, and updates that applied to nothing, are tried again when their file is resent, or with `reprocess`.
+    """
+    drop = Drop(run, [CREATE_OPERATION, UPDATE_OPERATION], source, archive)
+    creations, updates = (drop.delivery(layout, reprocess) for layout in (CREATE_OPERATION, UPDATE_OPERATION))
+    judged = run.stamp(operations.judge_new_resources(creations.records, run.tables))
+    judged = run.replace(CREATE_STAGING, run.counted(judged, created="size(errors) = 0", errors="size(errors) > 0"))
+    judged = judged.result()
+    # A duplicate stays one, whatever is set up later.
+    drop.hold_back(CREATE_OPERATION, judged.where("size(array_remove(errors, 'DUPLICATE')) > 0"), creations.waiting)
     created = judged.where("size(errors) = 0").select(*run.tables.operation_resources.columns)
     CREATED_RESOURCES.upsert(run, created)
+
     resources = run.tables.operation_resources.unionByName(created)
-    matched = materialize(operations.match_usage_updates(resources, updates))
-    run.replace(UPDATE_STAGING, run.stamp(operations.judge_usage_updates(updates, matched)))
+    matched = materialize(operations.match_usage_updates(resources, updates.records))
+    staged = run.replace(UPDATE_STAGING, run.stamp(operations.judge_usage_updates(updates.records, matched)))
     _set_usages(run, resources, operations.winning_updates(matched))
-    run.count(judged, created="size(errors) = 0", errors="size(errors) > 0")
+    # A waiting update is closed by a later one for the same item and resource, which it would otherwise undo.
+    waiting = operations.judge_usage_updates(updates.waiting, matched).where("error_text IS NOT NULL")
+    drop.hold_back(UPDATE_OPERATION, staged.result().where("error_text IS NOT NULL"), waiting.drop("error_text"))
 
 
 def update_usage(run: Run, *, updates: DataFrame) -> None:
@@ -41,11 +50,11 @@ def update_usage(run: Run, *, updates: DataFrame) -> None:
 
 def recompute_yield_usage(run: Run, *, period: str | None = None) -> None:
     """Recompute the yield-loss usage of operations from yield factors and the period's material costs."""
-    usages = materialize(operations.yield_usages(run.tables, run.period(period)))
+    usages = operations.yield_usages(run.tables, run.period(period))
+    usages = materialize(run.counted(usages, items="true", errors="ambiguous"))
     resources = run.tables.operation_resources
     _set_usages(run, resources, operations.winning_yield_usages(resources, usages))
     run.replace(SKIPPED_ITEMS, operations.ambiguous_items(usages))
-    run.count(usages, items="true", errors="ambiguous")
 
 
 def _set_usages(run: Run, resources: DataFrame, winners: DataFrame) -> None:

@@ -1,22 +1,25 @@
-"""Watching drop folders: each file is taken exactly once, whenever it arrives."""
+"""Watching drop folders: each version of a file is taken exactly once, whenever it arrives."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millbook.costing.imports import latest_material_costs, validate_cost_records
 from millbook.costing.unit_costs import ITEM_ORG
-from millbook.feeds.folders import number_lines, watch_folder, with_positions
-from millbook.feeds.intake import archive_files, screen_records
-from millbook.feeds.layouts import CREATE_OPERATION, PROCESS_COST, UPDATE_OPERATION
-from millbook.feeds.parsing import FILE_ORDER, feed_records, loaded
+from millbook.feeds.folders import watch_folder, with_positions
+from millbook.feeds.intake import TAKEN_FILES, Drop
+from millbook.feeds.layouts import CREATE_OPERATION, PROCESS_COST, UPDATE_OPERATION, Layout
 from millbook.operators.aggregates import last_per_key
+from millbook.operators.joins import join_skewed
+from millbook.plans.scratch import materialize
 from millbook.sources.keyed import KeyedTable
 from millbook.sources.store import Run, Store
 from millbook.sources.tables import Tables
-from millbook.streaming.runner import for_each_batch
+from millbook.streaming.runner import for_each_batch, with_clock
 
 OPERATION_FEEDS = (CREATE_OPERATION, UPDATE_OPERATION)
 OPERATION_RECORDS = "operation_records"
@@ -25,48 +28,65 @@ MATERIAL_COSTS = KeyedTable(
     "process_material_costs",
     ITEM_ORG,
     "item_id bigint, org_id bigint, file_name string, line_no bigint, material_cost decimal(18,6), versions bigint",
-    # File order decides, so an old file arriving late can't undo a newer cost.
-    combine=lambda costs: last_per_key(costs, ITEM_ORG, FILE_ORDER, versions=F.sum("versions")),
+    # File order decides, so an old file arriving late can't undo a newer cost. Under one name, the later version does.
+    lambda costs: last_per_key(costs, ITEM_ORG, ["file_name", "revision", "line_no"], versions=F.sum("versions")),
 )
 
 
+def _for_each_drop(
+    job: Callable[..., None],
+    layouts: Sequence[Layout],
+    source: str,
+    store: Store,
+    tables: Tables,
+    max_bytes: int | None,
+    archive: str | None,
+) -> DataStreamWriter:
+    """New files come as a file stream. A replaced one has no new path, so every trigger also looks for those."""
+    scanned = with_clock(watch_folder(store.spark, source, [layout.file_pattern for layout in layouts], max_bytes))
+    return for_each_batch(scanned, job, store, tables, prepare=with_positions, source=source, archive=archive)
+
+
 def operation_file_stream(
     source: str, store: Store, tables: Tables, max_bytes: int | None = None, *, archive: str | None = None
 ) -> DataStreamWriter:
     """Take the operation files that arrive in `source` into typed staging, and archive them."""
-    scanned = watch_folder(store.spark, source, [layout.file_pattern for layout in OPERATION_FEEDS], max_bytes)
-    return for_each_batch(scanned, stage_operation_batch, store, tables, prepare=with_positions, archive=archive)
+    return _for_each_drop(stage_operation_batch, OPERATION_FEEDS, source, store, tables, max_bytes, archive)
 
 
-def stage_operation_batch(run: Run, *, batch: DataFrame, archive: str | None) -> None:
-    """Stage the records of one batch of files by their layouts, and quarantine the rest."""
-    lines = number_lines(batch)
-    archive_files(run, lines, archive)
+def stage_operation_batch(run: Run, *, batch: DataFrame, source: str, archive: str | None) -> None:
+    """Stage the records of new versions of files by their layouts, and quarantine the rest."""
+    drop = Drop(run, OPERATION_FEEDS, source, archive, streamed=batch)
+    if drop.is_empty():
+        return
     for layout in OPERATION_FEEDS:
-        records = screen_records(run, feed_records(lines, layout), layout)
-        run.append(OPERATION_RECORDS, run.stamp(loaded(records)))
+        run.append(OPERATION_RECORDS, run.stamp(drop.records(layout).withColumn("loaded_in", F.lit(run.version))))
 
 
 def operation_records(store: Store) -> DataFrame:
-    """All records staged so far, with the fields of both layouts."""
+    """The staged records of each file's latest version, with the fields of both layouts."""
     fields = CREATE_OPERATION.fields | UPDATE_OPERATION.fields
     typed = ", ".join(f"{name} {kind.sql_type}" for name, kind in fields.items())
-    return store.read_or_empty(OPERATION_RECORDS, f"file_name string, line_no bigint, feed string, {typed}")
+    schema = f"file_name string, line_no bigint, feed string, {typed}, loaded_in int"
+    latest = TAKEN_FILES.read(store).where(F.col("reader") == stage_operation_batch.__name__)
+    return join_skewed(store.read_or_empty(OPERATION_RECORDS, schema), latest, ["file_name", "loaded_in"], "left_semi")
 
 
 def process_cost_stream(
     source: str, store: Store, tables: Tables, max_bytes: int | None = None, *, archive: str | None = None
 ) -> DataStreamWriter:
     """Keep `MATERIAL_COSTS` up to date from the process cost files that arrive in `source`."""
-    scanned = watch_folder(store.spark, source, [PROCESS_COST.file_pattern], max_bytes)
-    return for_each_batch(scanned, upsert_cost_batch, store, tables, prepare=with_positions, archive=archive)
+    return _for_each_drop(upsert_cost_batch, [PROCESS_COST], source, store, tables, max_bytes, archive)
 
 
-def upsert_cost_batch(run: Run, *, batch: DataFrame, archive: str | None) -> None:
-    """Add the latest costs in one batch of files to the table, which needn't be read for that."""
-    lines = number_lines(batch)
-    archive_files(run, lines, archive)
-    records = screen_records(run, feed_records(lines, PROCESS_COST), PROCESS_COST)
-    validated = validate_cost_records(loaded(records), run.tables, PROCESS_COST)
+def upsert_cost_batch(run: Run, *, batch: DataFrame, source: str, archive: str | None) -> None:
+    """Add the latest costs in new versions of files, and in resent rejects, to the table. It needn't be read for that."""
+    drop = Drop(run, [PROCESS_COST], source, archive, streamed=batch)
+    if drop.is_empty():
+        return
+    records, waiting = drop.delivery(PROCESS_COST)
+    validated = validate_cost_records(records, run.tables, PROCESS_COST)
+    validated = materialize(run.counted(validated, valid="status = 'VALID'", errors="status = 'ERROR'"))
     run.append(INVALID_COSTS, run.stamp(validated.where("status = 'ERROR'")))
+    drop.hold_back(PROCESS_COST, validated.where("status = 'ERROR'"), waiting)
     MATERIAL_COSTS.upsert(run, latest_material_costs(validated))

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -7,9 +8,25 @@ from millbook import RunContext, Store
 from millbook.costing import jobs, queries
 from millbook.costing.rollup import roll_up_costs
 from millbook.costing.unit_costs import unit_costs
+from millbook.plans.statements import plain_sql
 from millbook.sources.overlays import POSTED_COSTS
 from millbook.sources.setup import UnknownPeriodError
-from tests.company import DEPOT, MASTER, PLANT, drop_file, frozen_cost, item, numbered, process_cost, rows_of, txn
+from tests.company import (
+    COMPANY,
+    DEPOT,
+    MASTER,
+    PLANT,
+    drop_file,
+    frozen_cost,
+    item,
+    lookup,
+    numbered,
+    process_cost,
+    rows_of,
+    txn,
+)
+from tests.comparison import assert_matches_sql
+from tests.plans import plan_of
 
 
 def items_in(category):
@@ -38,7 +55,10 @@ def test_discrete_records_expand_by_their_shape(company, store, tmp_path):
     records = [f"1,Live,007,K01,,{costs}" for costs in shapes]
     source = drop_file(tmp_path / "drop", "discrete_cost_1.csv", *records, "1,Live,7,K01,,1,1", "one")
     result = store.execute(jobs.import_discrete_costs, company(), source=source)
-    assert result.counts == {"records": 7, "quarantined": 1, "total": 6, "valid": 5, "errors": 1, "shapeless": 1}
+    of_files = {"files": 1, "skipped_files": 0, "records": 7, "quarantined": 1}
+    assert result.counts == of_files | {"total": 6, "valid": 5, "errors": 1, "shapeless": 1}
+    rejects = store.read(jobs.DISCRETE_STAGING, written_by=result).where("status = 'ERROR'")
+    assert re.search(r"PartitionFilters: \[.*status#\d+ = ERROR", plan_of(rejects, "formatted"))
     assert rows_of(store.read(jobs.PENDING_OUTBOX), "line_no", "resource_code", "cost") == [
         (2, "Item", 200),
         (2, "MAT_OH", 10),
@@ -197,3 +217,24 @@ def test_pending_costs_revalue_the_net_stock(spark, company_dir):
     data = company_dir(item_costs=[frozen_cost(item_cost=12), *pending], material_txns=numbered("txn_id", *txns))
     revalued = queries.pending_cost_revaluation(spark, data)
     assert rows_of(revalued) == [(7, DEPOT, 4, 12, 12.5, 2), (8, DEPOT, 1, 0, 0, 0)]
+
+
+def test_the_cost_sheet_has_a_column_per_class_and_skips_periods_without_costs(spark, company_dir):
+    details = {
+        "APR-24": [("RMW", 5), ("RMW", 5), ("RMW", 2), ("MAT_OH", 1), ("OTHER", 10), (None, 20), ("FG_MTL", None)],
+        "JUN-24": [("RES_COST", 3), ("RES_OH", 4), ("YIELD_RES", -0.5), ("FG_MTL", 6)],
+        "ADJ-2": [("RMW", 1)],
+        "ADJ-1": [("RMW", None)],
+        "UNLISTED": [("RMW", 100)],
+    }
+    costs = [process_cost(period_code=p, cost_class=c, item_cost=n) for p, own in details.items() for c, n in own]
+    costs += [costs[0] | {"cost_level": 0}, process_cost(period_code="MAY-24", item_cost=100, delete_mark=1)]
+    data = company_dir(item_costs=costs, lookups=[*COMPANY["lookups"], lookup("PERIOD", "ADJ-2"), lookup("PERIOD", "ADJ-1")])
+    sheet = queries.item_cost_sheet(spark, data)
+    assert rows_of(sheet) == [
+        (7, PLANT, "ADJ-1", None, None, None, None, None, None, 0, -12.5),
+        (7, PLANT, "ADJ-2", 1, None, None, None, None, None, 1, 1),
+        (7, PLANT, "APR-24", 7, 1, None, None, None, None, 38, None),
+        (7, PLANT, "JUN-24", None, None, 3, 4, -0.5, 6, 12.5, -25.5),
+    ]
+    assert_matches_sql(sheet, plain_sql("item_cost_sheet"), data)

@@ -3,7 +3,7 @@ from decimal import Decimal
 
 import pytest
 
-from millbook.feeds.folders import FILE_IDENTITY, number_lines, scan_folder, write_files
+from millbook.feeds.folders import list_folder, number_lines, scan_folder, write_files
 from millbook.feeds.layouts import PROCESS_COST, UPDATE_OPERATION
 from millbook.feeds.parsing import feed_records, load_summary, loaded, quarantined
 from millbook.plans.scratch import materialize
@@ -16,8 +16,12 @@ def file_of(spark, name, *records):
     return spark.createDataFrame([(name, n, text) for n, text in enumerate(["1,2,3", *records], start=1)], LINES)
 
 
-def read_back(spark, folder, taken=None):
-    lines = number_lines(materialize(scan_folder(spark, str(folder), ["*.csv"], taken)))
+def pieces_in(spark, folder, pattern="*.csv"):
+    return {piece for file in list_folder(spark, str(folder), [pattern]).collect() for piece in file.pieces}
+
+
+def read_back(spark, folder, taken=frozenset()):
+    lines = number_lines(materialize(scan_folder(spark, str(folder), ["*.csv"], pieces_in(spark, folder) - taken)))
     return rows_of(lines, "file_name", "line_no", "line_text")
 
 
@@ -84,7 +88,7 @@ def test_taken_files_are_skipped_unless_they_were_rewritten(spark, tmp_path):
 
     for name, day in [("early.csv", 1), ("rewritten.csv", 5), ("recent.csv", 6)]:
         drop(name, "first", day)
-    taken = materialize(scan_folder(spark, str(tmp_path), ["*.csv"]).select(*FILE_IDENTITY))
+    taken = pieces_in(spark, tmp_path)
     assert read_back(spark, tmp_path, taken) == []
 
     drop("rewritten.csv", "second", 7)
@@ -92,10 +96,9 @@ def test_taken_files_are_skipped_unless_they_were_rewritten(spark, tmp_path):
     assert read_back(spark, tmp_path, taken) == [("late.csv", 1, "old but new"), ("rewritten.csv", 1, "second")]
 
 
-def test_old_taken_files_are_not_even_opened(spark, tmp_path):
+def test_taken_files_are_not_even_opened(spark, tmp_path):
     # Deliberately not a real gzip file, so that opening it would fail.
     (tmp_path / "old.gz").write_text("junk")
-    os.utime(tmp_path / "old.gz", (86_400, 86_400))
     (tmp_path / "new.csv").write_text("line")
-    taken = spark.range(1).selectExpr(f"'file:{tmp_path}/old.gz' AS path", "timestamp_seconds(86400) AS modified_at")
-    assert rows_of(scan_folder(spark, str(tmp_path), ["*"], taken), "value") == [("line",)]
+    os.utime(tmp_path / "new.csv", (86_400, 86_400))
+    assert rows_of(scan_folder(spark, str(tmp_path), ["*"], pieces_in(spark, tmp_path)), "value") == [("line",)]
