@@ -8,14 +8,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millbook.feeds.intake import take_files
+from millbook.feeds.intake import Drop
 from millbook.feeds.layouts import ONHAND
-from millbook.feeds.parsing import loaded
+from millbook.inventory.derivation import IS_NEW
+from millbook.inventory.fixes import STAGING_FIX_SCHEMA, effective_staging_fixes
 from millbook.inventory.posting import outbox_rows
 from millbook.inventory.validation import as_staged, judge_new_rows, requeue_errors
 from millbook.plans.scratch import materialize
-from millbook.sources.overlays import FAILED, REQUEUED_FAILURES, STAGING_VERDICTS
-from millbook.sources.store import Run
+from millbook.sources.backlog import Backlog
+from millbook.sources.overlays import FAILED, REQUEUED_FAILURES, STAGING_FIXES, STAGING_VERDICTS
+from millbook.sources.store import MAIN, Run
 
 OUTBOX = "inventory_outbox"
 ERRORS = "inventory_errors"
@@ -25,23 +27,59 @@ OPENING_STAGING = "opening_balance_staging"
 # Fields of the on-hand feed that the outbox knows under another name.
 OPENING_TO_OUTBOX = {"uom": "transaction_uom", "txn_date": "transaction_date", "lot": "lot_number"}
 
+# Why a row waits for a run that reprocesses: it was rejected here, or the host failed it in the outbox.
+_WAITS_AS = f"CASE WHEN status_flag = 'ERROR' THEN 'ERROR' WHEN outbox.process_flag = {FAILED} THEN 'FAILED' END"
+
+
+def open_staging_rows(backlog: Backlog, *waiting_as: str) -> DataFrame:
+    """The new and failed rows of unseen files, and of the others those that wait for these reasons."""
+    rows = backlog.unseen
+    if backlog.last_kept and waiting_as:
+        # A file that was away for a night has left its rows in the backlog twice.
+        waiting = backlog.waiting().where(F.col("waits_as").isin(*waiting_as)).dropDuplicates(["source_header_id"])
+        rows = rows.unionByName(waiting.drop("waits_as"))
+    is_open = F.expr(f"{IS_NEW} OR {_WAITS_AS} IS NOT NULL")
+    parted = backlog.parted(rows, is_open, lambda wide: wide.select("source_header_id", "status_flag", "outbox"))
+    return backlog.current(parted.open)
+
 
 def post_inventory(run: Run, *, reprocess: bool = False) -> None:
-    """Judge the new staging rows and post the accepted ones. `reprocess` first requeues earlier failures."""
-    staging = run.tables.inv_staging
+    """Judge the new staging rows and post the accepted ones. `reprocess` first requeues earlier failures.
+
+    Of the staging table, a run reads only the files that are new or were rewritten since the last one.
+    """
+    backlog = Backlog(run, "inv_staging", "source_header_id")
+    staging = open_staging_rows(backlog, *(("ERROR", "FAILED") if reprocess else ()))
     if reprocess:
         failures = staging.where(F.col("outbox.process_flag") == FAILED).select("source_header_id", "outbox.*")
         REQUEUED_FAILURES.upsert(run, failures.drop("process_flag"))
         staging = requeue_errors(staging)
     judged, posted = judge_and_post(run, staging)
-    STAGING_VERDICTS.upsert(run, as_staged(judged).select("source_header_id", "status_flag", "error_description"))
-    run.replace(ERRORS, run.stamp(rejects(judged)))
+    verdicts = ("source_header_id", "status_flag", "error_description", "errors", "1 AS judged")
+    STAGING_VERDICTS.upsert(run, as_staged(judged).selectExpr(*verdicts))
+    run.replace(ERRORS, run.stamp(rejects(judged).drop("file_version")))
+
+    left = rejects(judged) if reprocess else as_staged(judged).unionByName(staging.where(f"NOT {IS_NEW}"), True)
+    left = left.select(*staging.columns, F.expr(f"{_WAITS_AS} AS waits_as")).where("waits_as IS NOT NULL")
+    backlog.keep(left, by=["waits_as"], instead=reprocess)
     archive_rows(run, rows=posted.result())
 
 
+def fix_staging(run: Run, *, fixes: str) -> None:
+    """Apply the clerks' corrections in a Parquet folder to rejected staging rows. The next reprocessing judges them."""
+    record_staging_fixes(run, fixes=run.store.spark.read.schema(STAGING_FIX_SCHEMA).parquet(fixes))
+
+
+def record_staging_fixes(run: Run, *, fixes: DataFrame) -> None:
+    """`fix_staging` for rows of fix_id, source_header_id and any fixable fields."""
+    rejected = open_staging_rows(Backlog(run, "inv_staging", "source_header_id"), "ERROR").where("status_flag = 'ERROR'")
+    effective = effective_staging_fixes(rejected, fixes, STAGING_FIXES.read(run.store))
+    STAGING_FIXES.upsert(run, materialize(run.counted(effective, fixed="true")))
+
+
 def load_opening_balances(run: Run, *, source: str, archive: str | None = None, pattern: str | None = None) -> None:
-    """Pass new on-hand files to the outbox as they are. The host does the business checks."""
-    balances = run.stamp(loaded(take_files(run, ONHAND, source, archive, pattern)).drop("feed"))
+    """Pass new versions of on-hand files to the outbox as they are. The host does the business checks."""
+    balances = run.stamp(Drop(run, [ONHAND], source, archive, pattern).records(ONHAND).drop("feed"))
     run.replace(OPENING_STAGING, balances)
     timed = balances.withColumn("txn_date", F.col("txn_date").cast("timestamp_ntz"))
     run.append(OUTBOX, timed.withColumnsRenamed(OPENING_TO_OUTBOX))
@@ -51,7 +89,7 @@ def archive_rows(run: Run, *, rows: DataFrame) -> None:
     """Archive the rows under the run date. Each day has its own folders, so expiry reads and rewrites nothing."""
     today = run.context.run_date
     oldest_kept = today - timedelta(days=run.inputs.settings.archive_days)
-    for day in run.store.scopes(ARCHIVE):
+    for day in run.store.scopes(ARCHIVE) - {MAIN}:
         if date.fromisoformat(day) < oldest_kept:
             run.drop(ARCHIVE, day)
     run.append(ARCHIVE, rows.withColumn("archived_on", F.lit(today)), scope=today.isoformat())
@@ -64,10 +102,10 @@ def adopt_archive(run: Run, *, rows: DataFrame) -> None:
 
 def judge_and_post(run: Run, staging: DataFrame) -> tuple[DataFrame, Future[DataFrame]]:
     """Post the acceptable new rows and report the totals. Returns all judged rows, and the written outbox rows."""
-    judged = materialize(judge_new_rows(staging, run.tables))
-    posted = run.append(OUTBOX, run.stamp(outbox_rows(judged, run.tables.setup)))
-    run.count(judged, total="true", valid="status = 'PROCESSED'", errors="status = 'ERROR'")
-    return judged, posted
+    totals = {"total": "true", "valid": "status = 'PROCESSED'", "errors": "status = 'ERROR'"}
+    judged = materialize(run.counted(judge_new_rows(staging, run.tables), **totals))
+    outbox = outbox_rows(judged, run.tables.setup).withColumn("posted_on", F.lit(run.context.run_date))
+    return judged, run.append(OUTBOX, run.stamp(outbox))
 
 
 def rejects(judged: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from millbook.inventory.validation import as_staged, judge_new_rows, rejects_by_
 from millbook.operators.merge import stack
 from millbook.settings import BOOKS_DATE, RunContext
 from millbook.sources.exports import write_apart, write_extract, write_extract_once
+from millbook.sources.overlays import STAGING_VERDICTS, lay_over, with_additions
 from millbook.sources.store import Store
 from millbook.sources.tables import Data, Tables
 
@@ -42,18 +43,13 @@ def inventory_reprocess_errors(
 ) -> DataFrame:
     """Requeue failed staging and outbox rows, run the interface, and return the new state of staging."""
     tables, store = Tables.of(spark, data), Store(spark, output)
-    before = store.current(tables).inv_staging.selectExpr(
-        "source_header_id", "status_flag AS old_status", f"{IS_NEW} OR status_flag = 'ERROR' AS judged"
-    )
     result = store.execute(jobs.post_inventory, tables, RunContext(run_date=run_date), reprocess=True)
-    errors = store.read(jobs.ERRORS, written_by=result).select("source_header_id", "errors")
-    after = store.current(tables).inv_staging.join(before, "source_header_id").join(errors, "source_header_id", "left")
-    return after.selectExpr(
-        "source_header_id",
-        "old_status",
-        "status_flag AS new_status",
-        "IF(judged, coalesce(errors, array()), NULL) AS errors",
-        "outbox.process_flag AS outbox_flag",
+    states = with_additions(store, "inv_staging", tables.inv_staging).select("source_header_id", "status_flag", "outbox")
+    before = lay_over(store.as_of(result.version - 1), "inv_staging", states)
+    verdicts = store.read(STAGING_VERDICTS.name, written_by=result).select("source_header_id", "errors")
+    after = lay_over(store, "inv_staging", before.selectExpr("*", "status_flag AS old_status"))
+    return after.join(verdicts, "source_header_id", "left").selectExpr(
+        "source_header_id", "old_status", "status_flag AS new_status", "errors", "outbox.process_flag AS outbox_flag"
     )
 
 
@@ -74,7 +70,8 @@ def inventory_run_extracts(
     tables, store = Tables.of(spark, data), Store(spark, output)
     result = store.execute(jobs.post_inventory, tables, RunContext.of(run_id, run_date), reprocess=reprocess)
     rejects = store.read(jobs.ERRORS, written_by=result)
-    extracts = controls.run_extracts(store.current(tables).inv_staging, rejects, after_request)
+    left = with_additions(store, "inv_staging", tables.inv_staging).where(F.col("outbox.request_id") > after_request)
+    extracts = controls.run_extracts(lay_over(store, "inv_staging", left), rejects, after_request)
     folder = store.root / f"extracts/{result.version:010d}"
     both = stack(
         write_extract_once(rows, folder / name.lower()).withColumn("extract_name", F.lit(name))

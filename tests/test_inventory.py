@@ -90,7 +90,7 @@ def test_opening_balances_are_loaded_once_beside_ordinary_postings(company, stor
     source = drop_file(tmp_path / "drop", "onhand_1.csv", "KG,01-JAN-24,OPENING,1,99" + "," * 11 + "-3", "KILO")
     store.execute(jobs.post_inventory, tables)
     first = store.execute(jobs.load_opening_balances, tables, june_run(), source=source)
-    assert first.counts == {"records": 2, "quarantined": 1}
+    assert first.counts == {"files": 1, "skipped_files": 0, "records": 2, "quarantined": 1}
     assert store.execute(jobs.load_opening_balances, tables, june_run("run-2"), source=source).counts["records"] == 0
     assert rows_of(store.read(jobs.OUTBOX), "source_header_id", "year(transaction_date)", "quantity", "txn_mode") == [
         (1, 2024, 7, 3),
@@ -119,7 +119,7 @@ def test_expiry_rewrites_no_surviving_row(spark, store):
     after = set(store.read(jobs.ARCHIVE).inputFiles())
 
     def ids_in(paths):
-        return rows_of(spark.read.parquet(*paths), "id")
+        return rows_of(spark.read.parquet(*paths, recursiveFileLookup=True), "id")
 
     assert (ids_in(after & before), ids_in(after - before)) == ([(2,), (3,)], [(4,)])
     assert ids_in(store.unused_folders()) == [(1,)]
