@@ -6,18 +6,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millbook.plans.scratch import materialize
 from millbook.receipts import jobs
 from millbook.receipts.audit import imported_receipts, refused_header_lines
-from millbook.receipts.corrections import allocate_corrections, with_shortfalls
+from millbook.receipts.corrections import IS_CORRECTION, deliveries_of, judge_corrections, with_shortfalls
 from millbook.receipts.errors import LOG_COLUMNS
 from millbook.receipts.events import LINE_KEY, PENDING, pending_lines
 from millbook.receipts.matching import MATCH_FIELDS, explain_matches, match_shipments
 from millbook.receipts.reconciliation import import_outcomes
+from millbook.receipts.resends import keys_and_statuses
 from millbook.receipts.round_trip import run_cycle
-from millbook.receipts.validation import LINE_FIELDS, check_headers, check_lines, pending_corrections
+from millbook.receipts.validation import (
+    check_headers,
+    check_lines,
+    matched_lines,
+    pending_corrections,
+    trial_allocations,
+)
 from millbook.settings import BOOKS_DATE, RunContext
 from millbook.sources.exports import write_listing
+from millbook.sources.overlays import lay_over
 from millbook.sources.store import AUDIT_COLUMNS, Store
 from millbook.sources.tables import Data, Tables
 
@@ -52,9 +59,9 @@ def receipt_interface_retry(
 ) -> DataFrame:
     """Run new and failed receipts below the attempt limit; return every event's new state."""
     tables, store, context = Tables.of(spark, data), Store(spark, output), RunContext.of(run_id, run_date)
-    before = store.current(tables).receipt_events.selectExpr("event_id", "status AS old_status")
     result = store.execute(jobs.post_receipts, tables, context, mode="retry", attempt_limit=attempt_limit)
-    after = store.current(tables).receipt_events.join(before, "event_id")
+    before = lay_over(store.as_of(result.version - 1), "receipt_events", keys_and_statuses(tables.receipt_events))
+    after = lay_over(store.as_of(result.version), "receipt_events", before.selectExpr("*", "status AS old_status"))
     return after.join(store.read(jobs.OUTCOMES, written_by=result), "event_id", "left").selectExpr(
         "event_id", "old_status", "coalesce(outcome <> 'G', false) AS selected", "status AS new_status", "attempts"
     )
@@ -163,13 +170,16 @@ def match_receipts_to_po(spark: SparkSession, data: Data) -> DataFrame:
 def validate_receipt_lines(spark: SparkSession, data: Data, *, run_date: date = BOOKS_DATE) -> DataFrame:
     """Check pending lines against periods, units, orders, items and costs, naming every broken rule."""
     tables = Tables.of(spark, data)
-    lines = pending_lines(tables.receipt_events, LINE_FIELDS)
-    return check_lines(lines, tables, run_date).select(*LINE_KEY, "errors")
+    lines = matched_lines(tables.receipt_events, tables)
+    deliveries = deliveries_of(lines.where(IS_CORRECTION), tables.receipt_history)
+    return check_lines(lines, deliveries, tables, run_date).select(*LINE_KEY, "errors")
 
 
 def check_receipt_corrections(spark: SparkSession, data: Data) -> DataFrame:
     """Reject corrections that have no earlier delivery or exceed what was delivered."""
-    corrections = pending_corrections(Tables.of(spark, data))
+    tables = Tables.of(spark, data)
+    pending = pending_corrections(tables.receipt_events, tables)
+    corrections = judge_corrections(pending, deliveries_of(pending, tables.receipt_history))
     return corrections.select(*LINE_KEY, "shipment_id", "requested", "net_delivered", "verdict")
 
 
@@ -183,6 +193,5 @@ def allocate_receipt_corrections(spark: SparkSession, data: Data, *, output: str
 def receipt_correction_shortfalls(spark: SparkSession, data: Data) -> DataFrame:
     """Find corrections that pass their own check but would take back less than they ask for."""
     tables = Tables.of(spark, data)
-    corrections = materialize(pending_corrections(tables).where("verdict = 'OK'"))
-    drawn = with_shortfalls(corrections, allocate_corrections(corrections, tables.receipt_history))
+    drawn = with_shortfalls(*trial_allocations(tables.receipt_events, tables))
     return drawn.where("shortfall > 0").select(*LINE_KEY, "shipment_id", "requested", "drawn", "shortfall")

@@ -17,12 +17,13 @@ from millbook.functions.money import total
 from millbook.operators.joins import join_skewed
 from millbook.plans.scratch import materialize
 from millbook.receipts import jobs
+from millbook.receipts.backlog import OpenReceipts
 from millbook.receipts.events import HAS_LINES, IS_RECEIPT, LINE_KEY, ORDER_KEY, lines_of, statuses_of, with_statuses
 from millbook.receipts.interface import Mode, Selection
 from millbook.receipts.reconciliation import refusal_log
-from millbook.receipts.resends import RESEND_KEY
+from millbook.receipts.resends import RESEND_KEY, keys_and_statuses
 from millbook.settings import RunContext
-from millbook.sources.overlays import RECEIPT_STATUSES
+from millbook.sources.overlays import RECEIPT_STATUSES, lay_over
 from millbook.sources.store import Run, RunResult, Store
 from millbook.sources.tables import Tables
 
@@ -32,7 +33,7 @@ SENT_LINES = "receipt_lines_answered"
 def run_cycle(store: Store, tables: Tables, context: RunContext, attempt_limit: int = 5) -> DataFrame:
     """Run all steps on the receipts that have a header and lines, and return each line's `line_history`."""
     whole = f"{IS_RECEIPT} AND receipt_header IS NOT NULL AND {HAS_LINES}"
-    tables = tables.changed(("receipt_events", lambda events: events.where(whole)))
+    tables = tables.restricted("receipt_events", whole)
 
     def send(run_no: int, selection: Selection) -> None:
         step = context.step(str(run_no))
@@ -43,7 +44,8 @@ def run_cycle(store: Store, tables: Tables, context: RunContext, attempt_limit:
     send(1, Selection(Mode.NEW, ignore_other_types=False, release_parked=False))
     store.execute(jobs.fix_receipts, tables, context)
     send(2, Selection(Mode.RETRY, attempt_limit, ignore_other_types=False))
-    return line_history(store.current(tables).receipt_events, store.read(SENT_LINES))
+    events = lay_over(store, "receipt_events", keys_and_statuses(tables.receipt_events))
+    return line_history(events, store.read(SENT_LINES))
 
 
 def take_refusals(run: Run, *, sending: RunResult, run_no: int) -> None:
@@ -58,17 +60,16 @@ def take_refusals(run: Run, *, sending: RunResult, run_no: int) -> None:
         .join(refusals.where("line_pos = 0").selectExpr("event_id", "error AS header_error"), "event_id", "left")
         .withColumn("imported", F.expr("error IS NULL AND header_error IS NULL"))
     )
-    answered = run.append(SENT_LINES, run.stamp(answered)).result()
-    sent = run.tables.receipt_events.where("status = 'P'")
-    statuses = materialize(statuses_of(_settled(sent, answered)))
+    totals = {"sent_lines": "true", "imported_lines": "imported", "refused_lines": "NOT imported"}
+    answered = run.append(SENT_LINES, run.counted(run.stamp(answered), **totals)).result()
+    sent = OpenReceipts(run).events.where("status = 'P'")
+    statuses = run.counted(statuses_of(_settled(sent, answered)), imported="status = 'I'", errors="status = 'E'")
 
-    RECEIPT_STATUSES.upsert(run, statuses)
+    RECEIPT_STATUSES.upsert(run, materialize(statuses))
     # A refused line has no imported draw, or it wouldn't have been pending.
     refused = answered.where("NOT imported")
     run.replace(jobs.OPEN_DRAWS, run.store.read(jobs.OPEN_DRAWS).join(refused, list(LINE_KEY), "left_anti"))
     run.append(jobs.ERROR_LOG, run.stamp(refusal_log(_refused_parts(sent, refused))))
-    run.count(statuses, imported="status = 'I'", errors="status = 'E'")
-    run.count(answered, sent_lines="true", imported_lines="imported", refused_lines="NOT imported")
 
 
 def _settled(sent: DataFrame, answered: DataFrame) -> DataFrame:
