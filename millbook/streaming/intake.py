@@ -41,18 +41,19 @@ def admit_batch(run: Run, *, batch: DataFrame) -> None:
     """Put each landed row of one batch into either staging or quarantine."""
     rows = batch.where("holder IS NULL").drop("holder")
     holders = batch.where("holder IS NOT NULL").select(KEY, "holder")
-    judged = materialize(
+    judged = (
         join_skewed(rows, holders, KEY)
         .withColumn("outcome", F.expr(_OUTCOME))
         .withColumn("kept_row_no", F.expr("IF(outcome = 'DUPLICATE', holder.row_no, NULL)"))
         .drop("arrival", "holder")
     )
-    ADMITTED_ROWS.upsert(run, run.stamp(judged.where("outcome = 'ADMITTED'").drop("outcome", "missing", "kept_row_no")))
-    run.append(QUARANTINE, run.stamp(judged.where("outcome <> 'ADMITTED'")))
-    run.count(judged, landed="true", admitted="outcome = 'ADMITTED'", quarantined="outcome <> 'ADMITTED'")
+    admitted = "outcome = 'ADMITTED'"
+    judged = materialize(run.counted(judged, landed="true", admitted=admitted, quarantined=f"NOT {admitted}"))
+    run.append(ADMITTED_ROWS.name, run.stamp(judged.where(admitted).drop("outcome", "missing", "kept_row_no")))
+    run.append(QUARANTINE, run.stamp(judged.where(f"NOT {admitted}")))
 
 
 def intake_outcomes(store: Store) -> DataFrame:
     """What became of each landed row, with the values it lacked or the row that holds its key."""
-    admitted = ADMITTED_ROWS.read(store).selectExpr("row_no", KEY, "'ADMITTED' AS outcome", "array() AS missing")
+    admitted = store.read(ADMITTED_ROWS.name).selectExpr("row_no", KEY, "'ADMITTED' AS outcome", "array() AS missing")
     return stack([store.read(QUARANTINE).select("row_no", KEY, "outcome", "missing", "kept_row_no"), admitted])

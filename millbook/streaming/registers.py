@@ -22,12 +22,6 @@ def _quantities() -> list[Column]:
     return [completed, F.expr("CAST(sum(yield_qty) AS decimal(38,3)) AS yield_qty")]
 
 
-def _per_lot(moves: DataFrame) -> DataFrame:
-    """One row per lot: all it completed, and the time and yield of its latest sign-offs. Results combine alike."""
-    per_moment = moves.groupBy(*PRODUCT_LOT, "signed_ts").agg(*_quantities())
-    return last_per_key(per_moment, PRODUCT_LOT, ["signed_ts"], completed_qty=total("completed_qty", 3))
-
-
 STOCK_BALANCES = KeyedTable(
     "stock_balances",
     ("org_id", "item_id", "subinventory"),
@@ -39,12 +33,13 @@ RESEND_REGISTER = KeyedTable(
     """receipt_num string, po_num string, line_num int, shipment_num int,
        copies bigint, imported boolean, kept_event_id bigint""",
 )
+# Per lot, one row for all that it completed, and one for each moment at which it was signed off.
 BATCH_LOTS = KeyedTable(
     "batch_lots",
-    PRODUCT_LOT,
+    (*PRODUCT_LOT, "signed_ts"),
     """batch_id string, item_id bigint, lot string,
        signed_ts timestamp_ntz, yield_qty decimal(38,3), completed_qty decimal(38,3)""",
-    combine=_per_lot,
+    bucket_by=PRODUCT_LOT,
 )
 
 _BATCH_STATE = """
@@ -101,21 +96,21 @@ def save_resend_register(run: Run, *, batch: DataFrame) -> None:
 
 def batch_status_stream(txns: DataFrame, store: Store, tables: Tables) -> DataStreamWriter:
     """Keep `batch_status` up to date: whether each production batch's sign-offs agree with its output."""
-    moves = txns.where("batch_id IS NOT NULL").select(*PRODUCT_LOT, "type_code", "quantity", "updated_ts")
-    return for_each_batch(moves, update_batch_status, store, tables)
-
-
-def update_batch_status(run: Run, *, batch: DataFrame) -> None:
-    """Add the new completions and sign-offs to the table of lots, which needn't be read for that."""
-    moves = run.tables.setup.of_class(batch, "WIP COMP", "BATCH COMP").selectExpr(
+    moves = tables.setup.of_class(txns.where("batch_id IS NOT NULL"), "WIP COMP", "BATCH COMP").selectExpr(
         *PRODUCT_LOT,
         "IF(txn_class = 'WIP COMP', quantity, NULL) AS completed_qty",
         "IF(txn_class = 'BATCH COMP', updated_ts, NULL) AS signed_ts",
         "IF(txn_class = 'BATCH COMP', quantity, NULL) AS yield_qty",
     )
-    BATCH_LOTS.upsert(run, _per_lot(moves))
+    return for_each_batch(moves.groupBy(*BATCH_LOTS.keys).agg(*_quantities()), update_batch_status, store, tables)
+
+
+def update_batch_status(run: Run, *, batch: DataFrame) -> None:
+    """Store the completions and sign-offs that one batch changed."""
+    BATCH_LOTS.upsert(run, batch)
 
 
 def batch_status(store: Store) -> DataFrame:
     """Each production batch's completed quantity, signed-off yield and `state`, as of the stream's last batch."""
-    return BATCH_LOTS.read(store).groupBy("batch_id").agg(*_quantities()).withColumn("state", F.expr(_BATCH_STATE))
+    lots = last_per_key(BATCH_LOTS.read(store), PRODUCT_LOT, ["signed_ts"], completed_qty=total("completed_qty", 3))
+    return lots.groupBy("batch_id").agg(*_quantities()).withColumn("state", F.expr(_BATCH_STATE))
