@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millbook.operators.joins import join_skewed, only_match
 
-# The calendar is broadcast day by day only up to this length. One open-ended period has millions of days.
-BROADCAST_DAYS = 40_000
+# Days are joined to periods in bins of 2^5. The first and last bin take all days before 1900 and after 2200.
+_BIN_BITS = 5
+_BINNED_DAYS = ("DATE '1900-01-01'", "DATE '2200-12-31'")
 
 
 class UnknownPeriodError(LookupError):
@@ -64,23 +64,25 @@ class Setup:
     def with_period(self, rows: DataFrame, moment: str, name: str = "period", how: str = "left") -> DataFrame:
         """Add `<name>_code` and `<name>_status` of the period that covers a date or timestamp.
 
-        Periods don't overlap, so listing their days turns the range join into an equi-join with at most
-        one row per calendar day.
+        A period is listed under every bin of days that it touches, which turns the range join into an equi-join.
+        Periods don't overlap, so that list has at most one row per period plus one per bin, of which there are 3,500.
+        It is as small for an open-ended period as for any other.
         """
-        periods = self._dated_periods.selectExpr(
-            f"code AS {name}_code", f"tag AS {name}_status", "start_date AS _first", "end_date AS _last"
-        )
-        day = f"CAST({moment} AS date)"
-        if self.small and self._calendar_days <= BROADCAST_DAYS:
-            days = periods.selectExpr("*", "explode(sequence(_first, _last)) AS code").drop("_first", "_last")
-            return self.look_up(rows, day, days, how)
-        days = (
-            periods.selectExpr("*", "explode(sequence(0, datediff(_last, _first), 365)) AS _skip")
-            .repartition("_skip")
-            .selectExpr("*", "explode(sequence(_first + _skip, least(_last, _first + _skip + 364))) AS _day")
-            .drop("_first", "_last", "_skip")
+
+        def bin_of(day: str) -> str:
+            return f"shiftright(unix_date(least(greatest({day}, {_BINNED_DAYS[0]}), {_BINNED_DAYS[1]})), {_BIN_BITS})"
+
+        periods = self.codes("PERIOD").where("start_date <= end_date")
+        bins = periods.selectExpr(
+            f"code AS {name}_code",
+            f"tag AS {name}_status",
+            "start_date AS _first",
+            "end_date AS _last",
+            f"explode(sequence({bin_of('start_date')}, {bin_of('end_date')})) AS _bin",
         )
-        return join_skewed(rows.withColumn("_day", F.expr(day)), days.hint("merge"), "_day", how).drop("_day")
+        dated = rows.withColumn("_day", F.expr(f"CAST({moment} AS date)"))
+        covers = F.expr(f"{bin_of('_day')} = _bin AND _day BETWEEN _first AND _last")
+        return dated.join(F.broadcast(bins) if self.small else bins, covers, how).drop("_day", "_bin", "_first", "_last")
 
     def checked_period(self, code: str) -> str:
         """The code itself, once it is found in the calendar. Without any calendar there is nothing to check it by."""
@@ -95,14 +97,6 @@ class Setup:
             raise UnknownPeriodError(f"No period covers {day}")
         return code
 
-    @property
-    def _dated_periods(self) -> DataFrame:
-        return self.codes("PERIOD").where("start_date <= end_date")
-
-    @cached_property
-    def _calendar_days(self) -> int:
-        return self._dated_periods.agg(F.sum(F.datediff("end_date", "start_date") + 1)).first()[0] or 0
-
     def with_vendor_name(self, rows: DataFrame) -> DataFrame:
         """Add `vendor_name`, null for an unknown supplier."""
         names = self.codes("SUPPLIER").selectExpr("code AS vendor_num", "description AS vendor_name")

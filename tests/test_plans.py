@@ -1,7 +1,5 @@
 """Properties of the physical plans that only matter at scale, and so would go unnoticed on small data."""
 
-import contextlib
-import io
 import re
 from datetime import date, datetime
 
@@ -16,8 +14,10 @@ from millbook.operators import allocation
 from millbook.operators.joins import join_skewed
 from millbook.plans.scratch import materialize
 from millbook.sources import tables as tables_module
+from millbook.sources.overlays import OVERLAYS
 from millbook.stock.valuation import valued_stock
 from tests.company import lookup, rows_of
+from tests.plans import jobs_of, plan_of, written_frames
 
 # Queries whose work shows in one plan, or for receipt lines all that follows the matching of orders.
 SINGLE_PLAN_QUERIES = [
@@ -39,12 +39,6 @@ SINGLE_PLAN_QUERIES = [
 ]
 
 
-def plan_of(frame, mode="simple"):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain(mode)
-    return printed.getvalue()
-
-
 @pytest.mark.parametrize("name", SINGLE_PLAN_QUERIES)
 def test_no_nested_loop_window_or_python(spark, tiny_dir, name):
     plan = plan_of(QUERIES[name](spark, tiny_dir))
@@ -123,20 +117,68 @@ def test_history_is_scanned_once_and_restricted_before_it_is_added_up(spark, tin
     assert "Generate" not in steps
 
 
-def test_an_open_ended_period_is_not_broadcast_day_by_day(spark, company):
-    tables = company(lookups=[lookup("PERIOD", "EVER", start_date=date(2024, 1, 1), end_date=date(2300, 12, 31))])
-    moments = [datetime(2023, 12, 31), datetime(2024, 1, 1), datetime(2024, 12, 31), datetime(2300, 12, 31, 23)]
-    dated = tables.setup.with_period(spark.createDataFrame([(each,) for each in moments], "at timestamp_ntz"), "at")
-    assert "Broadcast" not in plan_of(dated)
-    assert [row[1] for row in rows_of(dated, "at", "period_code")] == [None, "EVER", "EVER", "EVER"]
+def test_an_open_ended_period_causes_no_shuffle(spark, company, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    spans = {
+        "OLD": (date(1700, 1, 1), date(1800, 1, 1)),
+        "PAST": (date(1850, 1, 1), date(2023, 12, 30)),
+        "DAY": (date(2024, 1, 1), date(2024, 1, 1)),
+        "EVER": (date(2024, 1, 2), date(9999, 12, 30)),
+        "BACKWARDS": (date(2024, 1, 1), date(2023, 1, 1)),
+        "UNDATED": (None, None),
+    }
+    tables = company(lookups=[lookup("PERIOD", code, start_date=a, end_date=b) for code, (a, b) in spans.items()])
+    cases = [(None, None), (datetime(1750, 1, 1), "OLD"), (datetime(1820, 1, 1), None), (datetime(1969, 1, 1), "PAST")]
+    cases += [(datetime(2023, 12, 31), None), (datetime(2024, 1, 1, 23, 59), "DAY"), (datetime(2024, 1, 2), "EVER")]
+    cases += [(datetime(9999, 12, 30, 23), "EVER"), (datetime(9999, 12, 31), None)]
+    dated = tables.setup.with_period(spark.createDataFrame([case[:1] for case in cases], "at timestamp_ntz"), "at")
+    assert not re.search(r"\bExchange|NestedLoop", plan_of(dated))
+    assert rows_of(dated, "at", "period_code") == cases
+
+
+def hot_pool(spark, name, count, label):
+    return spark.range(count).selectExpr("1 AS pool", f"struct(id) AS {name}", f"string({label}) AS label", "2.0 quantity")
+
+
+@pytest.mark.parametrize("demand_label", ["NULL", "id % 50", "IF(id = 0, NULL, id % 50)", "IF(id = 2000, NULL, id % 50)"])
+def test_a_hot_pool_without_rivals_takes_no_python_and_a_fixed_number_of_steps(spark, demand_label):
+    demands, supplies = hot_pool(spark, "demand", 5000, demand_label), hot_pool(spark, "supply", 4000, "id % 50")
+    with written_frames(spark) as frames:
+        assert allocation.allocate(demands, supplies, block_rows=10).count() == 4000
+    assert len(frames) == (12 if "IF" in demand_label else 5)
+    assert not any("Arrow" in plan_of(frame) for frame in frames)
+
+
+def test_only_the_rivals_within_reach_of_free_demands_are_swept(spark, monkeypatch):
+    swept, serve = [], allocation._serve
+    monkeypatch.setattr(allocation, "_serve", lambda rows, wave: swept.append(rows.count()) or serve(rows, wave))
+    demands = hot_pool(spark, "demand", 5000, "CASE WHEN id IN (0, 4999) THEN NULL WHEN id = 9 THEN 0 ELSE id + 10 END")
+    draws = allocation.allocate(demands, hot_pool(spark, "supply", 6000, "id"), block_rows=10)
+    assert rows_of(draws.where("supply.id < 11"), "demand.id AS d", "supply.id AS s") == [(0, 0), (4999, 1)]
+    assert swept == [6]
+
+
+@pytest.mark.parametrize("table", OVERLAYS)
+def test_stored_decisions_are_never_shuffled(spark, company, store, configure, table):
+    def decide(run):
+        for records in OVERLAYS[table]:
+            records.upsert(run, spark.createDataFrame([{}], records.schema))
+
+    for _ in range(2):
+        store.execute(decide, Tables(spark))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def scans(node):
+        """For each scan below the node, whether it is bucketed. No shuffle may have bucketed scans alone below it."""
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        found = [each for child in children for each in scans(child)] if children else [node.bucketedScan()]
+        assert node.nodeName() != "Exchange" or not all(found)
+        return found
 
+    plan = store.current(company()).read(table)._jdf.queryExecution().executedPlan().initialPlan()
+    assert sum(scans(plan)) >= len(OVERLAYS[table])
 
-def test_a_hot_pool_without_mixed_labels_takes_no_python_and_a_fixed_number_of_steps(spark, monkeypatch):
-    def side(name, count):
-        alike = ("1 AS pool", "string(NULL) AS label", "2.0 AS quantity")
-        return spark.range(count).selectExpr(f"struct(id) AS {name}", *alike)
 
-    plans = []
-    monkeypatch.setattr(allocation, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
-    assert allocation.allocate(side("demand", 5000), side("supply", 4000), block_rows=10).count() == 4000
-    assert len(plans) == 2 and not any("Arrow" in plan for plan in plans)
+@pytest.mark.parametrize(("name", "most"), [("receipt_interface", 80), ("allocate_receipt_corrections", 25)])
+def test_the_receipt_jobs_start_few_spark_jobs(spark, medium_dir, name, most):
+    assert jobs_of(spark, lambda: QUERIES[name](spark, medium_dir)) <= most
