@@ -11,6 +11,7 @@ from millbook.sources.exports import write_report
 from millbook.sources.tables import Data, Tables
 from millbook.stock.movements import distinct_activity, open_transfers, roll_forward
 from millbook.stock.recall import affected_lots, with_stock_on_hand
+from millbook.stock.reconciliation import book_reconciliation
 from millbook.stock.valuation import (
     POSITION_DETAILS,
     POSITION_KEY,
@@ -55,6 +56,14 @@ def inventory_valuation_flat(
     return write_report(sheet, output, POSITION_KEY, asked, as_csv=True)
 
 
+def stock_book_reconciliation(
+    spark: SparkSession, data: Data, *, period: str = BOOKS_PERIOD, output: str | None = None
+) -> DataFrame:
+    """Explain by org, item and cause why the stock valuation differs from the stock value in the books."""
+    bridge = book_reconciliation(Tables.of(spark, data), period)
+    return write_report(bridge, output, ["org_id", "item_id"], {"period": period})
+
+
 def stock_roll_forward(spark: SparkSession, data: Data, *, run_date: date = BOOKS_DATE) -> DataFrame:
     """Roll each item's stock forward period by period: opening, in, out, closing and closing value."""
     return roll_forward(Tables.of(spark, data), run_date)

@@ -19,6 +19,17 @@ POSITION_KEY = ("org_code", "item_number", "subinventory")
 POSITION_DETAILS = ("org_name", "description", "uom")
 
 
+def is_operating(tables: Tables) -> Column:
+    """Whether an org holds real stock."""
+    return ~F.col("org_code").isin(*tables.settings.non_operating_orgs)
+
+
+def valued_items(tables: Tables) -> DataFrame:
+    """The items whose catalog group is mapped to a stock area, with that area as their `item_type`."""
+    groups = tables.setup.codes("SUBINV").selectExpr("code AS catalog_group", "description AS item_type")
+    return tables.setup.attach(tables.org_items.drop("item_type"), groups, "catalog_group", "inner")
+
+
 def valued_stock(
     tables: Tables,
     period: str,
@@ -32,17 +43,14 @@ def valued_stock(
     Non-operating orgs are left out, and so are items whose catalog group is not mapped to a stock area.
     """
     setup = tables.setup
-    operating = ~F.col("org_code").isin(*tables.settings.non_operating_orgs)
     stock = (
-        setup.in_orgs(stock_layers(tables), operating & equal_to(legal_entity=legal_entity, org_code=org))
+        setup.in_orgs(stock_layers(tables), is_operating(tables) & equal_to(legal_entity=legal_entity, org_code=org))
         .groupBy(*ITEM_ORG, "subinventory")
         .agg(total("onhand_qty", 3).alias("quantity"))
     )
-    groups = setup.codes("SUBINV").selectExpr("code AS catalog_group", "description AS item_type")
-    items = tables.org_items.where(in_range("item_number", item_from, item_to)).drop("item_type")
-    costed_items = setup.attach(items, groups, "catalog_group", "inner").join(
-        unit_costs(tables, ["component_cost"], setup.checked_period(period)), list(ITEM_ORG), "left"
-    )
+    costs = unit_costs(tables, ["component_cost"], setup.checked_period(period))
+    items = valued_items(tables).where(in_range("item_number", item_from, item_to))
+    costed_items = items.join(costs, list(ITEM_ORG), "left")
     return (
         setup.with_org(join_skewed(stock, costed_items, ITEM_ORG, "inner"), "org_code", "org_name")
         .withColumn("unit_cost", F.expr("coalesce(component_cost, 0)"))

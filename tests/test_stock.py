@@ -3,7 +3,7 @@ from datetime import date, datetime
 from millbook import Settings, Tables
 from millbook.stock import queries, recall
 from millbook.stock.valuation import valued_stock
-from tests.company import DEPOT, MASTER, numbered, rows_of, txn
+from tests.company import DEPOT, MASTER, PLANT, numbered, rows_of, stock_line, txn
 from tests.comparison import sql_connection
 
 
@@ -106,3 +106,17 @@ def test_the_flat_sheet_keeps_the_spaces_of_missing_labels(spark, company_dir):
         ("K01 Works", "007  KG 12.000000", "BULK", 24),
         ("M01 Works", "007  KG .000000", "BULK", 0),
     ]
+
+
+def test_four_causes_lead_from_the_valuation_to_the_books(spark, company_dir):
+    movements = [(10, 4, "BULK"), (-5, None, "BULK"), (3, 3, None), (2, 2, "BULK"), (100, 100, "YIELD COMP")]
+    txns = [txn(quantity=moved, onhand_qty=left, subinventory=area) for moved, left, area in movements]
+    txns.append(txn(item_id=99, org_id=77, quantity=1, onhand_qty=1, subinventory="BULK"))
+    lines = [stock_line(txn_id=id_, base_value=value) for id_, value in [(1, 60), (1, 30), (2, -50), (3, None), (5, 9), (6, 8)]]
+    lines.append(stock_line(txn_id=4, base_value=20, line_type="IVA"))
+    data = company_dir(material_txns=numbered("txn_id", *txns), acct_lines=numbered("line_id", *lines))
+    # At a cost of 10: six units are reported, three lie in no area, one is in no layer, and two were never booked.
+    assert rows_of(queries.stock_book_reconciliation(spark, data)) == [
+        (PLANT, 7, 10, 60, 30, 10, -20, -40, 40),
+        (77, 99, 0, 0, 0, 0, 0, 8, 8),
+    ]
