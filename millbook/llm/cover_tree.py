@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,38 +15,48 @@ SCALE_BASE = 1.3
 _ROUNDING_MARGIN = 1e-6
 
 
+class Balls(NamedTuple):
+    """Sets of points, each by its centre, its covering radius and the largest norm in it."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    largest_norms: np.ndarray
+
+
+def ceilings(queries: Balls, data: Balls) -> np.ndarray:
+    """For each pair of balls, a score that no two points of theirs exceed."""
+    q_norm, d_norm = np.linalg.norm(queries.centres, axis=1)[:, None], np.linalg.norm(data.centres, axis=1)
+    q_radius, between_centres = queries.radii[:, None], queries.centres @ data.centres.T
+    by_product = between_centres + q_radius * d_norm + data.radii * (q_norm + q_radius)
+    # Twice a score is the two squared norms less the squared distance. This is tighter if norms are alike.
+    distance = np.sqrt(np.maximum(q_norm**2 + d_norm**2 - 2 * between_centres, 0))
+    gap = np.maximum(distance - q_radius - data.radii, 0)
+    squared_norms = queries.largest_norms[:, None] ** 2 + data.largest_norms**2
+    return np.minimum(by_product, (squared_norms - gap**2) / 2) + _ROUNDING_MARGIN * squared_norms
+
+
 class CoverTree:
     """A hierarchy of balls, each centred on one of its own points.
 
     A node's children cover its points at the next smaller scale, their centres are further apart than that
     scale, and the first shares its parent's centre. Nodes of up to `leaf_size` points are not divided.
     Nodes are numbers that index the arrays below, 0 being the root. Each node's points are contiguous.
+    Given the `nodes` of a tree that was built before, and its points in that tree's order, nothing is built.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> None:
-        points = vectors.astype(np.float64)
-        order = np.arange(len(points))
-        starts, sizes, radii, first_children = [0], [len(points)], [], []
-        # The lists grow as nodes are divided. A node's centre is always its first point.
-        for start, size in zip(starts, sizes, strict=True):
-            first_children.append(len(starts))
-            members = order[start : start + size]
-            around = points[members] - points[members[0]]
-            radii.append(math.sqrt(np.einsum("ij,ij->i", around, around).max()))
-            if size > leaf_size:
-                children = _cover(around, radii[-1]) if radii[-1] else np.array_split(np.arange(size), 2)
-                order[start : start + size] = members[np.concatenate(children)]
-                for child in children:
-                    starts.append(start)
-                    sizes.append(len(child))
-                    start += len(child)
-
-        self.leaf_size = leaf_size
-        self.ids, self.vectors, self.points = ids[order], vectors[order], points[order]
-        self.start, self.size, self.radius = np.array(starts), np.array(sizes), np.array(radii)
-        self._first_child = [*first_children, len(starts)]
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int, nodes: np.ndarray | None = None) -> None:
+        if nodes is None:
+            order, nodes = _build(vectors.astype(np.float64), leaf_size)
+            ids, vectors = ids[order], vectors[order]
+        self.leaf_size, self.nodes = leaf_size, nodes
+        self.ids, self.vectors, self.points = ids, vectors, vectors.astype(np.float64)
+        self.start, self.size, first_children = nodes[:, :3].T.astype(np.int64)
+        self.radius, self._first_child = nodes[:, 3], np.append(first_children, len(nodes))
         self.norms = np.linalg.norm(self.points, axis=1)
-        self.largest_norm = self.reduce(np.maximum, self.norms, np.arange(len(starts)))
+        self.largest_norm = self.reduce(np.maximum, self.norms, np.arange(len(nodes)))
+
+    def balls(self, nodes: np.ndarray) -> Balls:
+        return Balls(self.points[self.start[nodes]], self.radius[nodes], self.largest_norm[nodes])
 
     def members(self, nodes: np.ndarray) -> np.ndarray:
         return ranges(self.start[nodes], self.size[nodes])
@@ -60,6 +71,26 @@ class CoverTree:
         return [children[part] for part in portions(self.size[children], self.leaf_size)]
 
 
+def _build(points: np.ndarray, leaf_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the points in the tree, and each node's start, size, first child and radius."""
+    order = np.arange(len(points))
+    starts, sizes, radii, first_children = [0], [len(points)], [], []
+    # The lists grow as nodes are divided. A node's centre is always its first point.
+    for start, size in zip(starts, sizes, strict=True):
+        first_children.append(len(starts))
+        members = order[start : start + size]
+        around = points[members] - points[members[0]]
+        radii.append(math.sqrt(np.einsum("ij,ij->i", around, around).max()))
+        if size > leaf_size:
+            children = _cover(around, radii[-1]) if radii[-1] else np.array_split(np.arange(size), 2)
+            order[start : start + size] = members[np.concatenate(children)]
+            for child in children:
+                starts.append(start)
+                sizes.append(len(child))
+                start += len(child)
+    return order, np.column_stack((starts, sizes, first_children, radii))
+
+
 def _cover(points: np.ndarray, radius: float) -> list[np.ndarray]:
     """Greedily cover the points with balls of the largest scale below `radius`. Each ball lists its centre first."""
     scale = SCALE_BASE ** (math.ceil(math.log(radius, SCALE_BASE) - 1e-9) - 1)
@@ -77,18 +108,29 @@ def _cover(points: np.ndarray, radius: float) -> list[np.ndarray]:
     return balls
 
 
+def no_score(kind: np.dtype) -> float:
+    """What lies below every score of this type."""
+    return -np.inf if kind == np.float64 else np.iinfo(np.int64).min
+
+
 class DualTreeSearch:
     """Walks a tree of queries and a tree of data together, and keeps each query's `k` highest inner products.
 
     A pair of nodes is pruned if the covering radii show that no score between them can reach the worst k-th
     score among the node's queries. Ties go to the smaller id. With `skip_own`, no query finds its own id.
+    `floors` has, in the order of the query tree, a k-th score that each query has reached elsewhere, or `no_score`.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int, skip_own: bool) -> None:
+    def __init__(
+        self, queries: CoverTree, data: CoverTree, k: int, skip_own: bool, floors: np.ndarray | None = None
+    ) -> None:
         self._queries, self._data, self._k, self._skip_own = queries, data, k, skip_own
         kind = np.result_type(queries.vectors, data.vectors)
-        self._no_score = -np.inf if kind == np.float64 else np.iinfo(np.int64).min
-        self._scores = np.full((len(queries.ids), k), self._no_score, kind)
+        self._no_score = no_score(kind)
+        floors = np.full(len(queries.ids), self._no_score, kind) if floors is None else floors
+        # Empty places hold a score just below the floor, so that a tie with it still gets in.
+        self._empty = np.nextafter(floors, -np.inf) if kind == np.float64 else floors - (floors > self._no_score)
+        self._scores = np.repeat(self._empty[:, None], k, axis=1)
         self._ids = np.zeros((len(queries.ids), k), np.int64)
         self.pairs_scored = 0
 
@@ -99,7 +141,7 @@ class DualTreeSearch:
         while pending:
             asking, offered = pending.pop()
             worst_kth = queries.reduce(np.minimum, self._scores[:, -1], asking)
-            promising = self._ceilings(asking, offered) >= worst_kth[:, None]
+            promising = ceilings(queries.balls(asking), data.balls(offered)) >= worst_kth[:, None]
             asking, offered = asking[promising.any(axis=1)], offered[promising.any(axis=0)]
             if not len(asking):
                 continue
@@ -112,27 +154,13 @@ class DualTreeSearch:
                 pending += [(part, offered) for part in queries.divide(asking[0])]
             else:
                 pending += [(asking, part) for part in self._most_promising_last(asking, data.divide(offered[0]))]
-        found = self._scores > self._no_score
+        found = self._scores > self._empty[:, None]
         return queries.ids[np.nonzero(found)[0]], self._ids[found], self._scores[found]
 
     def _most_promising_last(self, asking: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]:
         centres = self._data.points[self._data.start[[part[0] for part in parts]]]
         return [parts[i] for i in np.argsort(centres @ self._queries.points[self._queries.start[asking[0]]])]
 
-    def _ceilings(self, asking: np.ndarray, offered: np.ndarray) -> np.ndarray:
-        """For each pair of nodes, a score that no two points of theirs exceed."""
-        queries, data = self._queries, self._data
-        q_centre, d_centre = queries.start[asking], data.start[offered]
-        q_norm, q_radius = queries.norms[q_centre, None], queries.radius[asking, None]
-        d_norm, d_radius = data.norms[d_centre], data.radius[offered]
-        between_centres = queries.points[q_centre] @ data.points[d_centre].T
-        by_product = between_centres + q_radius * d_norm + d_radius * (q_norm + q_radius)
-        # Twice a score is the two squared norms less the squared distance. This is tighter if norms are alike.
-        distance = np.sqrt(np.maximum(q_norm**2 + d_norm**2 - 2 * between_centres, 0))
-        gap = np.maximum(distance - q_radius - d_radius, 0)
-        squared_norms = queries.largest_norm[asking, None] ** 2 + data.largest_norm[offered] ** 2
-        return np.minimum(by_product, (squared_norms - gap**2) / 2) + _ROUNDING_MARGIN * squared_norms
-
     def _products(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         # Whole numbers multiply exactly, and much faster, as doubles while they stay well below 2^53.
         largest = self._queries.norms[rows].max() * self._data.norms[columns].max()
@@ -143,6 +171,7 @@ class DualTreeSearch:
 
     def _score(self, rows: np.ndarray, columns: np.ndarray) -> None:
         scores, ids, k = self._products(rows, columns), self._data.ids[columns], self._k
+        self.pairs_scored += scores.size
         if self._skip_own:
             scores[self._queries.ids[rows, None] == ids] = self._no_score
         needed = self._scores[rows, -1]

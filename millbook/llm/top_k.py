@@ -1,31 +1,37 @@
 """Exact top-k search by inner product, with dual cover trees.
 
-Queries and data are each dealt into blocks of bounded size. A task indexes one block of each and walks the
-two trees together. Only its k best rows per query leave the task, and Spark merges those lists.
+The same centres divide queries and data into balls, the top level of both trees. Each ball of queries first searches
+the ball of data that is most promising for it, which gives every query a k-th score. After that, only those pairs
+of balls are brought together whose covering radii leave room to reach the worst of these scores. A task walks the
+trees below such pairs together, and only its k best rows per query leave it.
 
 Odd rows: a row takes no part if its id or vector is null, or if the vector holds a null, NaN or infinity.
-Shorter vectors, the empty one too, are padded with zeros. Equal scores go to the smaller id. Of rows that
-share an id, the one with the greatest vector counts. Without queries or data the result is empty, and other
-columns are ignored.
+Shorter vectors, the empty one too, are padded with zeros. Equal scores go to the smaller id. A whole-number
+score beyond the range of a long is held at its end, and ties with others there. Of rows that share an id, the one
+with the greatest vector counts. Without queries or data the result is empty, and other columns are ignored.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from millbook.llm.ball_index import MOST_BALLS, BallIndex, matrix, spread_centres, stored_trees
 from millbook.llm.corpus import block_count
-from millbook.llm.cover_tree import CoverTree, DualTreeSearch
+from millbook.llm.cover_tree import DualTreeSearch, ceilings, no_score
 from millbook.llm.tasks import prepare_cluster
+from millbook.plans.scratch import materialize
 
 # The vector components of one block. A task holds a few copies of them, at eight bytes each.
 BLOCK_COMPONENTS = 1 << 22
+_BALLS_PER_BLOCK = 4
+_SAMPLE_PER_BALL = 16
 
 
 def top_k_search(
@@ -47,23 +53,51 @@ def top_k_search(
     whole = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, data))
     number = "long" if whole else "double"
     (n_queries, query_width), (n_data, data_width) = _shape(queries), _shape(data)
-    block_rows = rows_per_block(max(query_width, data_width), block_rows)
-    query_blocks = max(1, math.ceil(n_queries / block_rows))
+    width = max(query_width, data_width)
+    block_rows = rows_per_block(width, block_rows)
     data_blocks = block_count(spark, n_data, block_rows)
-    queries, data = _usable(queries, number), _usable(data, number)
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        names = ["query_id", "vec_id", "score"]
-        if not (asking.num_rows and offered.num_rows):
-            return pa.table([np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.int64 if whole else np.float64)], names)
-        width = max(pc.max(pc.list_value_length(side["embedding"])).as_py() for side in (asking, offered))
-        trees = (CoverTree(side["vec_id"].to_numpy(), _matrix(side, width), leaf_size) for side in (asking, offered))
-        return pa.table(list(DualTreeSearch(*trees, k, skip_own).run()), names)
-
-    cell = ["query_block", "data_block"]
-    asking = _dealt(queries, "query_block", query_blocks, "data_block", data_blocks).groupBy(*cell)
-    offered = _dealt(data, "data_block", data_blocks, "query_block", query_blocks).groupBy(*cell)
-    found = asking.cogroup(offered).applyInArrow(search, f"query_id long, vec_id long, score {number}")
+    data = materialize(_first_copies(_usable(data, number), k + 1))
+    centres = _centres(data, n_data, width, min(_BALLS_PER_BLOCK * data_blocks, MOST_BALLS))
+    asking = BallIndex.build(_usable(queries, number), centres, block_rows, leaf_size)
+    offered = BallIndex.build(data, centres, max(math.ceil(n_data / data_blocks), 1), leaf_size)
+
+    occupied = (asking.sizes > 0)[:, None] & (offered.sizes > 0)
+    promise = np.where(offered.sizes > k, centres @ centres.T, -np.inf)
+    first_pairs = occupied & (np.arange(len(centres)) == promise.argmax(axis=1)[:, None])
+    first = materialize(_best(_searched(asking, offered, first_pairs, k, skip_own, leaf_size), k))
+
+    floors = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    asking = replace(asking, rows=materialize(asking.rows.join(floors, "vec_id", "left")))
+    worst = np.zeros(len(centres))
+    lowest = F.min(F.coalesce(F.col("floor").cast("double"), F.lit(-np.inf)))
+    for ball, floor in asking.rows.groupBy("ball").agg(lowest).collect():
+        worst[ball] = floor
+    later_pairs = occupied & ~first_pairs & (ceilings(asking.balls, offered.balls) >= worst[:, None])
+    return _best(first.drop("rank").union(_searched(asking, offered, later_pairs, k, skip_own, leaf_size)), k)
+
+
+def _searched(
+    asking: BallIndex, offered: BallIndex, pairs: np.ndarray, k: int, skip_own: bool, leaf_size: int
+) -> DataFrame:
+    """The best rows within each of these pairs of a query ball and a data ball. Other rows aren't shuffled."""
+    width, number = asking.balls.centres.shape[1], asking.rows.schema["embedding"].dataType.elementType.simpleString()
+    kind = np.dtype(np.float64 if number == "double" else np.int64)
+
+    def search(query_rows: pa.Table, data_rows: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, kind))]
+        data_trees = list(stored_trees(data_rows, width, leaf_size))
+        for ball, queries, rows in stored_trees(query_rows, width, leaf_size):
+            floors = rows["floor"].fill_null(no_score(kind)).to_numpy() if "floor" in rows.column_names else None
+            met = (tree for other, tree, _ in data_trees if pairs[ball, other])
+            found += [DualTreeSearch(queries, tree, k, skip_own, floors).run() for tree in met]
+        return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "vec_id", "score"])
+
+    query_side = asking.sent_to(offered, pairs).groupBy("block", "other_block")
+    data_side = offered.sent_to(asking, pairs.T).groupBy("other_block", "block")
+    return query_side.cogroup(data_side).applyInArrow(search, f"query_id long, vec_id long, score {number}")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
@@ -87,14 +121,14 @@ def _usable(rows: DataFrame, number: str) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
-def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each row in its own block, once for every block of the other side."""
-    in_block = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_blocks)))
-    return in_block.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+def _first_copies(data: DataFrame, count: int) -> DataFrame:
+    """Of equal vectors, only the first few by id. Ties go to the smaller id, so no later one can be among the best."""
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return data.withColumn("place", place).where(F.col("place") <= count).drop("place")
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    components = pc.list_flatten(rows["embedding"]).to_numpy()
-    matrix = np.zeros((rows.num_rows, width), components.dtype)
-    matrix[np.arange(width) < pc.list_value_length(rows["embedding"]).to_numpy()[:, None]] = components
-    return matrix
+def _centres(data: DataFrame, n_rows: int, width: int, count: int) -> np.ndarray:
+    """Centres from a sample of at most two blocks. They decide how much is pruned, but never what is found."""
+    size = rows_per_block(width, _SAMPLE_PER_BALL * count)
+    sample = data.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(math.ceil(n_rows / size), 1))) == 0).limit(2 * size)
+    return spread_centres(matrix(sample.toArrow().sort_by("vec_id")["embedding"], width), count)

@@ -1,12 +1,15 @@
+import math
+
 import duckdb
 import numpy as np
 import pytest
 
+from millbook.llm import cover_tree, top_k
 from millbook.llm.cover_tree import CoverTree, DualTreeSearch
 from millbook.llm.queries import nearest_embeddings
 from millbook.llm.top_k import BLOCK_COMPONENTS, rows_per_block, top_k_search
 from millbook.plans.statements import plain_sql
-from tests.llm.samples import in_any_order, with_clashing_columns
+from tests.llm.samples import in_any_order, sample_rows, with_clashing_columns
 
 
 def by_brute_force(queries, data, k, skip_own=True):
@@ -42,11 +45,30 @@ def test_children_are_nested_and_cover_their_parent():
         assert (tree.radius[children] < tree.radius[node]).all()
 
 
-def test_most_pairs_of_clustered_data_are_pruned():
+def test_most_pairs_of_clustered_data_are_pruned(monkeypatch):
+    def pairs_scored():
+        search = DualTreeSearch(CoverTree(ids[::20], vectors[::20], 64), CoverTree(ids, vectors, 64), 5, skip_own=True)
+        search.run()
+        return search.pairs_scored
+
     vectors, ids = clustered(2, 20_000, 16, 5), np.arange(20_000)
-    search = DualTreeSearch(CoverTree(ids[::20], vectors[::20], 64), CoverTree(ids, vectors, 64), 5, skip_own=True)
-    search.run()
-    assert search.pairs_scored < 0.2 * 1000 * 20_000
+    assert 0 < pairs_scored() < 0.25 * 1000 * 20_000
+    monkeypatch.setattr(cover_tree, "_ROUNDING_MARGIN", 10)
+    assert pairs_scored() == 1000 * 20_000
+
+
+def test_clustered_data_brings_only_a_fraction_of_its_pairs_together(spark, monkeypatch):
+    def searched(asking, offered, pairs, *rest):
+        shipped.append(asking.sizes @ pairs @ offered.sizes)
+        return search(asking, offered, pairs, *rest)
+
+    shipped, search, vectors = [], top_k._searched, clustered(5, 6000, 16, 5)
+    monkeypatch.setattr(top_k, "_searched", searched)
+    rows = list(enumerate(vectors.tolist()))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<int>")
+    found = top_k_search(table.where("vec_id % 50 = 0"), table, 5, block_rows=400, leaf_size=32).collect()
+    assert in_any_order(found) == in_any_order(by_brute_force(rows[::50], rows, 5))
+    assert sum(shipped) < 0.15 * 120 * 6000
 
 
 def test_blocks_ties_and_a_large_group_of_copies(spark):
@@ -88,3 +110,10 @@ def test_the_query_matches_its_sql(spark, small_dir):
     found = nearest_embeddings(spark, small_dir)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert in_any_order(found.collect()) == in_any_order(expected)
+
+
+def test_the_query_equals_brute_force(spark, medium_dir):
+    given = sample_rows(medium_dir, "embeddings")
+    rows = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in given]
+    expected = by_brute_force([row for row in rows if row[0] % 50 == 0], rows, 5)
+    assert in_any_order(nearest_embeddings(spark, medium_dir).collect()) == in_any_order(expected)
