@@ -17,13 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millbook.llm.chat_template import TURN_END, parse_turns, turn_body, turn_header, unescaped
+from millbook.llm.chat_template import TURN_END, TURN_START, parse_turns, turn_body, turn_header, unescaped
 from millbook.operators.joins import join_skewed
 from millbook.operators.ordered import total_before
-from millbook.plans.scratch import materialize
+from millbook.plans.scratch import materialize, observed
 from millbook.plans.session import split_hot_keys
 
-# The start marker, the role, the end marker and two line breaks.
+# For a tokenizer that knows the markers: the start marker, the role, the end marker and two line breaks.
 TOKENS_AROUND_TURN = 5
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 
@@ -33,7 +33,7 @@ class WindowBudget:
     """A window has at most `tokens`, of which the repeated history has at most `history_tokens` in `history_turns`.
 
     A conversation is planned in sections of `section_turns`, so that no task has to hold all of a huge one.
-    Each section begins a new window, with the system turn and history like any other.
+    A window that is open at the end of a section is carried on, so the size of the sections changes no window.
     """
 
     tokens: int = 2048
@@ -42,29 +42,34 @@ class WindowBudget:
     section_turns: int = 1024
 
 
-def estimated_tokens(text: Column) -> Column:
-    """The usual rule of thumb for byte-level tokenizers: a token for every four bytes."""
-    return F.ceil(F.octet_length(text) / 4)
+def token_bound(role: Column, text: Column) -> Column:
+    """The UTF-8 bytes of a formatted turn. No byte-level tokenizer makes more tokens of it than that."""
+    return F.octet_length(turn_header(role)) + F.octet_length(turn_body(text)) + len(TURN_END)
 
 
 def format_windows(turns: DataFrame, budget: WindowBudget = WindowBudget(), tokens: Column | None = None) -> DataFrame:
-    """Format rows of (conv_id, turn, role, text). `tokens` counts a text's tokens; by default they are estimated.
+    """Format rows of (conv_id, turn, role, text).
+
+    `tokens` is the exact count for a text, to which `TOKENS_AROUND_TURN` is added. Without it, a turn counts as its
+    `token_bound`, so windows keep the budget under any tokenizer but may stay well below it.
 
     Per window: conv_id; `first_turn`, the place from 0 of its first new turn; `n_repeated`, the turns before
     that one; `n_tokens`; `over_budget`; `text`; and `loss_spans` (start, end) in code points, end exclusive.
     """
     split_hot_keys(turns.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    counted = F.greatest(estimated_tokens(text) if tokens is None else tokens, F.lit(0)).cast("long")
+    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
+    counted = token_bound(role, text) if tokens is None else F.greatest(tokens, F.lit(0)) + TOKENS_AROUND_TURN
+    fewest = len(TURN_START + TURN_END) if tokens is None else TOKENS_AROUND_TURN
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
-        F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
+        role.alias("role"),
         text.alias("text"),
-        (counted + TOKENS_AROUND_TURN).alias("tokens"),
+        counted.cast("long").alias("tokens"),
     )
-    sections = _gathered(_in_sections(rows, budget))
+    sections = _sections(rows, budget, most_turns=max(budget.tokens // fewest, 2))
     windows = F.transform(_planned(budget), lambda span: _window(span, budget))
     return sections.select("conversation.conv_id", F.inline(windows))
 
@@ -83,29 +88,62 @@ def loss_text(window: Column) -> Column:
     return F.array_join(F.transform(window["loss_spans"], covered), "")
 
 
-def _in_sections(rows: DataFrame, budget: WindowBudget) -> DataFrame:
-    """Add each turn's `section`. Later sections also get `carried` copies of the turns they may have to repeat.
+def _sections(rows: DataFrame, budget: WindowBudget, most_turns: int) -> DataFrame:
+    """The `_gathered` sections in which a window starts, with the `entry` turn at which the first of them does.
 
-    The first of a section's `opening` turns is the first turn of the conversation.
+    A section of a long conversation also has copies of the turns that its windows may need: `carried` ones before it,
+    which they may repeat, and those `beyond` it that a window of `most_turns` can reach. The first of a section's
+    `opening` turns is the first turn of the conversation.
     """
     size = budget.section_turns
     lengths = rows.groupBy("conversation").agg(F.ceil(F.count("*") / size).alias("sections"))
-    long = materialize(lengths.where("sections > 1"))
+    long, found = observed(lengths.where("sections > 1"), most_sections="max(sections)")
     whole = join_skewed(rows, long, "conversation", "left_anti")
-    whole = whole.selectExpr("*", "0L AS section", "false AS carried", "true AS opening")
-    if long.isEmpty():
+    whole = _gathered(whole.selectExpr("*", "0L AS section", "false AS carried", "false AS beyond", "true AS opening"))
+    whole = whole.withColumn("entry", F.lit(0))
+    if not found["most_sections"]:
         return whole
 
     numbered = join_skewed(rows, long, "conversation", "inner").withColumn("one", F.lit(1))
     numbered = total_before(numbered, ["conversation"], _TURN_ORDER, "one", "place")
+    first_needed = f"greatest(place - {most_turns - 1}, 0) DIV {size}"
     last_needed = f"IF(place = 0 AND role = 'system', sections, (place + {budget.history_turns}) DIV {size})"
-    sections = f"explode(sequence(place DIV {size}, least({last_needed}, sections - 1))) AS section"
-    flags = (f"section > place DIV {size} AS carried", "place = 0 AS opening")
-    return whole.unionByName(numbered.selectExpr("*", sections).selectExpr(*rows.columns, "section", *flags))
+    needed = f"sequence({first_needed}, least({last_needed}, sections - 1))"
+    copies = numbered.selectExpr("*", f"explode({needed}) AS section")
+    flags = (f"section > place DIV {size} AS carried", f"section < place DIV {size} AS beyond", "place = 0 AS opening")
+    sections = materialize(_gathered(copies.selectExpr(*rows.columns, "section", *flags)))
+    starts = _window_starts(sections, budget, most_turns, found["most_sections"])
+    entered = sections.join(starts, ["conversation", "section"]).where("skipped < own")
+    return whole.unionByName(entered.withColumn("entry", F.expr("carried + int(skipped)")).drop("skipped"))
+
+
+def _window_starts(sections: DataFrame, budget: WindowBudget, most_turns: int, most_sections: int) -> DataFrame:
+    """Per section, how many of its turns are `skipped` because a window of an earlier section has them.
+
+    Each section works out, for every turn at which it may be entered, where the first window after it starts. These
+    hops are followed from the conversation's first turn. Doubling them takes log2 of the sections as many steps.
+    """
+    end, before = F.col("carried") + F.col("own"), f"section * {budget.section_turns}"
+    stops = F.transform(F.sequence(end - 1, "carried"), lambda turn: _opened_at(turn, budget)["stop"])
+
+    def with_exit(later: Column, stop: Column) -> Column:
+        return F.array_prepend(later, F.when(stop >= end, stop).otherwise(F.try_element_at(later, stop - end)))
+
+    exits = F.slice(F.aggregate(stops, F.array().cast("array<int>"), with_exit), 1, most_turns)
+    hops = sections.select("conversation", "section", "carried", F.posexplode(exits).alias("skipped", "exit"))
+    hops = hops.selectExpr("conversation", f"{before} + skipped AS place", f"{before} + exit - carried AS target")
+    reached = sections.where("section = 0").selectExpr("conversation", "0L AS place")
+    for _ in range((most_sections - 1).bit_length()):
+        hops, key = materialize(hops), ["conversation", "place"]
+        reached = materialize(reached.union(reached.join(hops, key).select("conversation", "target")))
+        first_hops = hops.selectExpr("conversation", "place AS origin", "target AS place")
+        hops = first_hops.join(hops, key).selectExpr("conversation", "origin AS place", "target")
+    per_section = reached.groupBy("conversation", F.expr(f"place DIV {budget.section_turns} AS section"))
+    return per_section.agg(F.expr(f"min(place % {budget.section_turns}) AS skipped"))
 
 
 def _gathered(rows: DataFrame) -> DataFrame:
-    """Per section: its `turns` in order, their prefix `sums` from 0, and how many are `carried` or `system`."""
+    """Per section: its `turns` in order, their prefix `sums` from 0, and how many are `carried`, `own` or `system`."""
     in_order = Window.partitionBy("conversation", "section").orderBy(F.desc("opening"), F.desc("carried"), *_TURN_ORDER)
     summed = rows.withColumn("total", F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     turn = F.struct(
@@ -117,6 +155,7 @@ def _gathered(rows: DataFrame) -> DataFrame:
     gathered = summed.groupBy("conversation", "section").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
         F.count_if("carried").cast("int").alias("carried"),
+        F.count_if(F.expr("NOT carried AND NOT beyond")).cast("int").alias("own"),
         F.count_if(F.expr("opening AND role = 'system' AND total = tokens")).cast("int").alias("system"),
     )
     return gathered.withColumn("sums", F.array_prepend(F.col("turns.total"), F.lit(0).cast("long")))
@@ -130,29 +169,36 @@ def _window_tokens(context: Column, stop: Column) -> Column:
     return F.get("sums", F.col("system")) + _tokens(context, stop)
 
 
-def _planned(budget: WindowBudget) -> Column:
-    """The section's windows as (context, start, stop): history from `context`, new turns from `start`."""
+def _opened_at(turn: Column, budget: WindowBudget) -> Column:
+    """The window that a turn opens, as (context, start, stop): history from `context`, new turns from `start`."""
+
+    def affordable(context: Column) -> Column:
+        within_history = _tokens(context, turn) <= budget.history_tokens
+        return (context >= F.col("system")) & within_history & (_window_tokens(context, turn + 1) <= budget.tokens)
 
-    def span(context: Column, start: Column, stop: Column) -> Column:
-        return F.struct(context.alias("context"), start.alias("start"), stop.alias("stop"))
+    def span(context: Column) -> Column:
+        def further(stop: Column, stride: Column) -> Column:
+            return F.when(_window_tokens(context, stop + stride) <= budget.tokens, stop + stride).otherwise(stop)
 
-    def opened_at(turn: Column) -> Column:
-        def affordable(context: Column) -> Column:
-            within_history = _tokens(context, turn) <= budget.history_tokens
-            return (context >= F.col("system")) & within_history & (_window_tokens(context, turn + 1) <= budget.tokens)
+        # A binary search in the prefix sums. The system turn is never left alone in a window.
+        strides = F.lit([1 << bit for bit in range(min(budget.tokens.bit_length(), 30), -1, -1)])
+        stop = F.aggregate(strides, F.least(F.greatest(turn, context) + 1, F.size("turns")), further)
+        return F.struct(context.alias("context"), turn.alias("start"), stop.alias("stop"))
 
-        context = F.array_min(F.filter(F.sequence(turn - budget.history_turns, turn), affordable))
-        return span(F.coalesce(context, F.greatest(turn, "system")), turn, turn + 1)
+    longest_history = F.array_min(F.filter(F.sequence(turn - budget.history_turns, turn), affordable))
+    # A one-element list binds the context, so that it is worked out only once.
+    return F.transform(F.array(F.coalesce(longest_history, F.greatest(turn, "system"))), span)[0]
+
+
+def _planned(budget: WindowBudget) -> Column:
+    """The windows that start in the section, each where the one before it stops."""
 
     def with_turn(spans: Column, turn: Column) -> Column:
-        last = F.try_element_at(spans, F.lit(-1))
-        # A window with nothing but the system turn takes the next turn in any case.
-        fits = (_window_tokens(last["context"], turn + 1) <= budget.tokens) | (last["context"] == turn)
-        longer = F.array_append(F.slice(spans, 1, F.size(spans) - 1), span(last["context"], last["start"], turn + 1))
-        return F.when(fits, longer).otherwise(F.array_append(spans, opened_at(turn)))
+        is_covered = turn < F.try_element_at(spans, F.lit(-1))["stop"]
+        return F.when(is_covered, spans).otherwise(F.array_append(spans, _opened_at(turn, budget)))
 
     nothing = F.array().cast("array<struct<context: int, start: int, stop: int>>")
-    return F.aggregate(F.sequence("carried", F.size("turns") - 1), nothing, with_turn)
+    return F.aggregate(F.sequence("entry", F.col("carried") + F.col("own") - 1), nothing, with_turn)
 
 
 def _window(span: Column, budget: WindowBudget) -> Column:

@@ -41,7 +41,8 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
     """For each embedding whose id `query_every` divides, the `k` others with the highest inner product.
 
-    Components are first rounded down to 256ths, which makes the scores exact whole numbers.
+    Components are first rounded down to 256ths, which makes the scores exact whole numbers. One that is then
+    beyond the range of a long is held at its end.
     """
 
     def in_256ths(component: Column) -> Column:
@@ -99,13 +100,15 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     This is an audit of `format_windows`. Unlike the formatting, a digest needs a whole conversation in one row.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("first_turn", "n_repeated", "text", "loss_spans")))
+    in_order = F.sort_array(F.collect_list(F.struct("first_turn", "n_repeated", "text", "loss_spans", "over_budget")))
     conversations = format_windows(turns).groupBy("conv_id").agg(in_order.alias("windows"))
     read_back = conversations.select(
         "conv_id",
         F.flatten(F.transform("windows", new_turns)).alias("turns"),
         F.array_join(F.transform("windows", loss_text), "").alias("loss"),
         F.expr("aggregate(windows, 0L, (total, window) -> total + length(window.text))").alias("formatted_chars"),
+        F.size("windows").cast("long").alias("n_windows"),
+        F.expr("bigint(size(filter(windows, window -> window.over_budget)))").alias("n_over_budget"),
     )
     listing = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     return read_back.select(
@@ -115,6 +118,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
+        "n_windows",
+        "n_over_budget",
     )
 
 
@@ -169,5 +174,6 @@ def manifest_audit(docs: DataFrame, presented_leaf: Column) -> DataFrame:
     return (
         build_manifest(docs, presented=presented_leaf)
         .withColumns({"proof_sha256": F.sha2(siblings, 256), "folded_root": folded_root(F.col("presented"), "witness")})
-        .selectExpr("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "folded_root = root AS verified")
+        .select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root")
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
     )

@@ -5,10 +5,11 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from millbook.llm.chat import TOKENS_AROUND_TURN, WindowBudget, format_windows, loss_text
 from millbook.llm.chat_template import parse_turns
-from millbook.llm.queries import chat_digests
+from millbook.llm.queries import BYTE_LEVEL_TOKENIZER, chat_digests, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, in_any_order, sample_rows, with_clashing_columns
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -30,7 +31,7 @@ def windows_by_hand(turns, budget):
     system, windows = turns[:1] if turns[0][0] == "system" else [], []
     for at, turn in enumerate(turns):
         fits = at and (cost([*windows[-1][1], *windows[-1][2], turn]) <= budget.tokens or at == len(system))
-        if fits and at % budget.section_turns:
+        if fits:
             windows[-1][2].append(turn)
             continue
         history = turns[max(at - budget.history_turns, len(system)) : at]
@@ -43,7 +44,8 @@ def windows_by_hand(turns, budget):
 def test_a_worked_example(spark):
     turns = [("system", "s"), ("user", "u1"), ("assistant", "a&1"), ("user", "u2"), ("assistant", "a2")]
     table = spark.createDataFrame([(7, at, *turn) for at, turn in enumerate(turns)], SCHEMA)
-    first, second = format_windows(table, WindowBudget(tokens=24, history_tokens=12)).orderBy("first_turn").collect()
+    windows = format_windows(table, WindowBudget(tokens=24, history_tokens=12), tokens=F.lit(1))
+    first, second = windows.orderBy("first_turn").collect()
     assert [first.text[start:end] for start, end in first.loss_spans] == ["a&amp;1"]
     assert second.text == (
         "<|im_start|>system\ns<|im_end|>\n<|im_start|>assistant\na&amp;1<|im_end|>\n"
@@ -71,6 +73,21 @@ def test_windows_equal_those_made_turn_by_turn(spark, budget):
     assert in_any_order((*r[:5], list(map(tuple, r[5])), r[6]) for r in found.collect()) == in_any_order(expected)
 
 
+def test_a_conversation_that_fits_one_window_has_one_however_many_turns_it_has(spark):
+    table = spark.createDataFrame([(1, at, "user", "x") for at in range(1025)], SCHEMA)
+    windows = format_windows(table, WindowBudget(tokens=8192), tokens=F.length("text"))
+    assert windows.select("first_turn", "n_tokens").collect() == [(0, 6 * 1025)]
+
+
+def test_no_unflagged_window_exceeds_the_budget_under_a_real_tokenizer(spark, medium_dir):
+    windows = format_windows(spark.read.parquet(f"{medium_dir}/conversations.parquet")).collect()
+    encoded = Tokenizer.from_file(tokenizer_file(BYTE_LEVEL_TOKENIZER)).encode_batch([row.text for row in windows])
+    for window, tokens in zip(windows, encoded, strict=True):
+        assert len(tokens) <= window.n_tokens == len(window.text.encode())
+        assert window.over_budget or len(tokens) <= WindowBudget().tokens
+    assert any(window.first_turn and window.n_repeated > 1 for window in windows)
+
+
 def test_every_conversation_reads_back_exactly(spark, small_dir):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
