@@ -51,8 +51,9 @@ class Signal:
 class QualityRules:
     """A cutoff lies `reach` spreads beyond a tail quantile; a spread is that quantile's distance from the median.
 
-    A group with fewer than `min_group` documents takes the cutoffs of its language's merged sketches. If
-    the whole language has fewer, there is no evidence of what is normal, and only the base rules apply.
+    Each source's sketch is blended with its language's, which weighs as much as `prior_docs` documents, and each
+    language's likewise with that of the corpus. So a small group is judged mostly by the larger one around it, a large
+    group by itself, and there is no size at which that changes abruptly.
     """
 
     signals: tuple[Signal, ...] = (
@@ -66,10 +67,11 @@ class QualityRules:
     )
     tail: float = 0.15
     reach: float = 4.0
-    min_group: int = 50
+    prior_docs: int = 100
 
 
-def _fails_base(counts: Column) -> Column:
+def fails_base_rules(counts: Column) -> Column:
+    """Whether a text with these `text_counts` is too short or too repetitive for any group."""
     return (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
 
 
@@ -85,23 +87,20 @@ def learn_cutoffs(counted: DataFrame, rules: QualityRules = QualityRules()) -> D
     """
     counts = F.col("counts")
     measured = (F.struct(F.lit(s.name).alias("signal"), s.of(counts).alias("value")) for s in rules.signals)
-    values = counted.where(~_fails_base(counts)).select("lang", "source", F.inline(F.array(*measured)))
+    values = counted.where(~fails_base_rules(counts)).select("lang", "source", F.inline(F.array(*measured)))
     sketches = materialize(quantiles.sketch(values, ["lang", "source", "signal"], "value"))
 
-    def bulk(keys: list[str], name: str) -> DataFrame:
-        levels = {"low": rules.tail, "median": 0.5, "high": 1 - rules.tail}
-        found = quantiles.quantiles(quantiles.merge(sketches, [*keys, "signal"]), [*keys, "signal"], levels)
-        trusted = F.when(F.col("n") >= rules.min_group, F.struct(*levels))
-        return found.withColumns({name: trusted, "scope": F.struct("lang", "signal")})
-
-    both = bulk(["lang", "source"], "own").join(bulk(["lang"], "shared").select("scope", "shared"), "scope")
-    chosen = F.coalesce("own", "shared")
+    blended, wider = quantiles.merge(sketches, ["signal"]), ["signal"]
+    for keys in (["signal", "lang"], ["signal", "lang", "source"]):
+        prior = quantiles.condense(blended, wider, rules.prior_docs)
+        blended, wider = materialize(quantiles.blend(sketches, keys, prior, wider)), keys
+    bulk = quantiles.quantiles(blended, wider, {"low": rules.tail, "median": 0.5, "high": 1 - rules.tail})
     least = F.create_map(*(F.lit(x) for s in rules.signals for x in (s.name, s.least_spread)))[F.col("signal")]
-    low = chosen["low"] - rules.reach * F.greatest(chosen["median"] - chosen["low"], least)
-    high = chosen["high"] + rules.reach * F.greatest(chosen["high"] - chosen["median"], least)
+    low = F.col("low") - rules.reach * F.greatest(F.col("median") - F.col("low"), least)
+    high = F.col("high") + rules.reach * F.greatest(F.col("high") - F.col("median"), least)
     entries = F.collect_list(F.struct("signal", F.struct(low.alias("low"), high.alias("high"))))
     # On disk its size is known, so Spark broadcasts it if it is small and splits the hot groups if not.
-    return materialize(both.groupBy(_group().alias("group")).agg(F.map_from_entries(entries).alias("cutoffs")))
+    return materialize(bulk.groupBy(_group().alias("group")).agg(F.map_from_entries(entries).alias("cutoffs")))
 
 
 def _outliers(counts: Column, cutoffs: Column, rules: QualityRules) -> Column:
@@ -120,7 +119,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """
     counted = materialize(docs.select("doc_id", "lang", "source", text_counts(docs.sparkSession).alias("counts")))
     joined = counted.withColumn("group", _group()).join(learn_cutoffs(counted, rules), "group", "left")
-    failed, outliers = _fails_base(F.col("counts")), _outliers(F.col("counts"), F.col("cutoffs"), rules)
+    failed, outliers = fails_base_rules(F.col("counts")), _outliers(F.col("counts"), F.col("cutoffs"), rules)
     kept = ~failed & (F.size(outliers) == 0)
     return joined.select(
         "doc_id", "counts.*", failed.alias("base_failed"), kept.alias("kept"), outliers.alias("outliers")
@@ -136,5 +135,5 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     counts, group, cutoffs = (unused_name(docs, stem) for stem in ("counts", "group", "cutoffs"))
     learned = learn_cutoffs(docs.select("lang", "source", text_counts(spark).alias("counts")), rules)
     counted = docs.withColumns({counts: text_counts(spark), group: _group()})
-    kept = ~_fails_base(F.col(counts)) & (F.size(_outliers(F.col(counts), F.col(cutoffs), rules)) == 0)
+    kept = ~fails_base_rules(F.col(counts)) & (F.size(_outliers(F.col(counts), F.col(cutoffs), rules)) == 0)
     return counted.join(learned.toDF(group, cutoffs), group, "left").where(kept).drop(counts, group, cutoffs)

@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millbook.operators.joins import join_skewed
+
 RELATIVE_ERROR = 0.005
 _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 _ZERO_BUCKET = -(2**31)
@@ -29,6 +31,23 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
 
 
+def condense(sketches: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Each group's sketch as one of `size` values, which lie at evenly spaced quantiles of it."""
+    group = Window.partitionBy(*keys)
+    so_far, scale = F.sum("n").over(group.orderBy("bucket")), size / F.sum("n").over(group)
+    share = F.round(so_far * scale) - F.round((so_far - F.col("n")) * scale)
+    return sketches.withColumn("n", share.cast("long")).where("n > 0")
+
+
+def blend(sketches: DataFrame, keys: Sequence[str], priors: DataFrame, prior_keys: Sequence[str]) -> DataFrame:
+    """`merge` by `keys`, with one sketch more for each group: that of `priors` which agrees with it in fewer keys."""
+    # As a struct, the keys join even where they are null.
+    scope = F.struct(*prior_keys).alias("scope")
+    groups = sketches.select(*keys, scope).distinct()
+    borrowed = join_skewed(groups, priors.select(scope, "bucket", "n"), "scope", "inner")
+    return merge(borrowed.drop("scope").unionByName(sketches.select(*keys, "bucket", "n")), keys)
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     """Per group, its number of values `n` and one column for each named quantile level."""
     group = Window.partitionBy(*keys)

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millbook.llm import quantiles
-from millbook.llm.quality import drop_low_quality, judge_quality
+from millbook.llm.quality import QualityRules, drop_low_quality, judge_quality
 from millbook.llm.queries import document_quality
 from millbook.llm.text_counts import BASE_COUNTS
 from tests.llm.samples import (
@@ -61,9 +62,10 @@ def test_cutoffs_follow_the_group_and_small_groups_follow_their_language(spark):
         return prose(rng, 60).replace(" ", "$ ")
 
     kept = [(prose(rng, 60), "en", "web") for _ in range(600)] + [(code(), "en", "code") for _ in range(60)]
-    kept += [(prose(rng, 60), None, None) for _ in range(60)] + [(code(), "rare", "web")]
+    kept += [(prose(rng, 60), None, None) for _ in range(60)]
     rejected = [(code(), "en", "web"), (code(), "en", "tiny"), (code(), None, None), ("too short", "en", "web")]
     rejected += [(prose(rng, 60).upper(), "en", "web"), (None, "en", "web"), (prose(rng, 10) * 9, "rare", "web")]
+    rejected.append((code(), "rare", "web"))
     rows = [(at % 300 or None, *row) for at, row in enumerate(kept + kept[:1] + rejected)]
     table = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
 
@@ -72,7 +74,58 @@ def test_cutoffs_follow_the_group_and_small_groups_follow_their_language(spark):
     assert result.dtypes == table.dtypes and has_clashing_columns(found)
     assert in_any_order(row[:4] for row in found) == in_any_order(rows[: len(kept) + 1])
     verdicts = judge_quality(table).where("NOT kept AND NOT base_failed").collect()
-    assert sorted(row.outliers for row in verdicts) == [["capitals"], ["symbols"], ["symbols"], ["symbols"]]
+    assert sorted(row.outliers for row in verdicts) == [["capitals"], *[["symbols"]] * 4]
+
+
+def test_groups_of_any_size_reject_the_same_junk(spark):
+    rng, rows = random.Random(3), []
+    for size in (1, 2, 10, 49, 50, 51, 300):
+        texts = [prose(rng, 60).replace(" ", "$ "), *(prose(rng, 60) for _ in range(size - 1))]
+        rows += [(at, text, lang, f"source {size}") for at, text in enumerate(texts) for lang in ("en", f"lang {size}")]
+    assert all(row.kept == (row.doc_id > 0) for row in judge_quality(spark.createDataFrame(rows, SCHEMA)).collect())
+
+
+def kept_by_brute_force(docs, rules=QualityRules()):
+    """The ids that stay, from plain sorted lists of all values, each rounded as the sketch rounds it."""
+    growth = (1 + quantiles.RELATIVE_ERROR) / (1 - quantiles.RELATIVE_ERROR)
+
+    def counts_of(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        return dict(zip(BASE_COUNTS, base_counts(text), strict=True)) | {
+            "n_lines": sum(bool(line.strip(" \t\v\f\r")) for line in text.split("\n")),
+            "n_echoes": sum(a == b for a, b in zip(words, words[1:], strict=False)),
+            "n_capitals": len(re.findall("[A-Z]", text)),
+            "n_digits": len(re.findall("[0-9]", text)),
+        }
+
+    def at(values, level):
+        return np.quantile(values, level, method="inverted_cdf")
+
+    counted = [(doc["doc_id"], (doc["lang"], doc["source"]), counts_of(doc["text"])) for doc in docs]
+    counted = [row for row in counted if row[2]["n_words"] >= max(20, row[2]["n_repeat_words"] * 100 / 30)]
+    kept, evenly = {id_ for id_, _, _ in counted}, (np.arange(rules.prior_docs) + 0.5) / rules.prior_docs
+    for signal in rules.signals:
+        rows = [(id_, own, n[signal.numerator] / (n[signal.denominator] + signal.padding)) for id_, own, n in counted]
+        rounded = [(own, x and growth ** math.ceil(math.log(x, growth)) * 2 / (growth + 1)) for _, own, x in rows]
+        for group in {own for own, _ in rounded}:
+            values = [x for _, x in rounded]
+            for depth in (1, 2):
+                values = [*at(values, evenly), *(x for own, x in rounded if own[:depth] == group[:depth])]
+            low, median, high = at(values, [rules.tail, 0.5, 1 - rules.tail])
+            low = low - rules.reach * max(median - low, signal.least_spread) if signal.two_sided else 0
+            high += rules.reach * max(high - median, signal.least_spread)
+            kept -= {id_ for id_, own, x in rows if own == group and not low <= x <= high}
+    return kept
+
+
+def test_the_verdicts_equal_brute_force(spark, small_dir):
+    docs = sample_rows(small_dir)
+    kept = document_quality(spark, small_dir).where("kept").collect()
+    assert {row.doc_id for row in kept} == kept_by_brute_force(docs)
+    # With cutoffs this close to the bulk, any difference in a quantile changes some verdict.
+    strict = QualityRules(reach=0.2)
+    judged = judge_quality(spark.read.parquet(f"{small_dir}/documents.parquet"), strict)
+    assert {row.doc_id for row in judged.where("kept").collect()} == kept_by_brute_force(docs, strict)
 
 
 def test_an_empty_table(spark):
