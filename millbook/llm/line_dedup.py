@@ -3,9 +3,13 @@
 A line goes if it lies in a large enough block of lines that any earlier document has too. Overlapping documents
 are found through the hashes of their passages: a long line alone, or a short one with just enough neighbours to
 make such a block. A shared passage links each of its holders to the first one only, so a group of copies makes
-as many pairs as it has members. Each pair is aligned with patience diff, on line hashes alone, and what that
-leaves, such as moved or repeated lines, is matched against the whole earlier document. The common blocks are
-deleted from the later one. Pairs are judged on the input, and the first holder of a line always keeps it.
+as many pairs as it has members.
+
+Shared passages that touch form a stretch. Its partner is the first holder of its rarest passage, the likeliest to
+have all of it. Patience diff aligns the stretch with the partner's lines around that passage, on line hashes alone,
+and the aligned blocks are deleted. Passages that this leaves, because they were moved, repeated or come from
+elsewhere, are aligned with their own first holders. A pair never carries whole documents, so the work is linear in
+the shared lines. Pairs are judged on the input, and the first holder of a line always keeps it.
 
 Odd rows: a null text stays null, and a text that loses all its lines becomes empty. A row with a null id has no
 place in the order, so it neither loses nor removes anything. Rows that share an id are not earlier than each
@@ -19,10 +23,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millbook.llm.arrays import offsets_of
 from millbook.llm.corpus import row_identity, unused_name, with_text
 from millbook.llm.patience import common_blocks
 from millbook.llm.tasks import prepare_cluster
@@ -75,66 +82,84 @@ def _passages(hashes: list[int], sizes: list[int], least: int) -> Iterator[tuple
             yield (prefixes[stop] - prefixes[start] * shift) % _PRIME - 2**63, start, stop
 
 
-def _passages_among(hashes: list[int], size_of: dict[int, int], least: int) -> Iterator[tuple[int, int, int]]:
-    """Those `_passages` whose lines all have an entry in `size_of`."""
-    places = [place for place, line in enumerate(hashes) if line in size_of]
-    known = set(places)
-    starts = (place for place in places if place - 1 not in known)
-    stops = (place + 1 for place in places if place + 1 not in known)
-    for first, last in zip(starts, stops, strict=True):
-        sizes = [size_of[line] for line in hashes[first:last]]
-        if sum(sizes) >= least:
-            for passage, start, stop in _passages(hashes[first:last], sizes, least):
-                yield passage, first + start, first + stop
-
-
-def _lines_to_go(old: list[int], new: list[int], sizes: list[int], least: int) -> list[int]:
-    """The places in `new` that lie in a block of `least` bytes which `old` has anywhere."""
-    blocks = (block for block in common_blocks(old, new) if sum(sizes[block.start : block.stop]) >= least)
-    gone = {place for block in blocks for place in block}
-    in_old = set(old)
-    shared = [place for place, line in enumerate(new) if line in in_old]
-    if len(gone) < len(shared):
-        # Aligned lines take part again, since a short line may need them as its neighbours.
-        size_of = {new[place]: sizes[place] for place in shared}
-        held = {passage for passage, _, _ in _passages_among(old, size_of, least)}
-        reached = 0
-        for start, stop in sorted(span for passage, *span in _passages_among(new, size_of, least) if passage in held):
-            gone.update(range(max(start, reached), stop))
-            reached = max(reached, stop)
-    return sorted(gone)
-
-
-def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
-    @F.arrow_udf("array<bigint>")
+def _shared_passages(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
+    """Each passage of a `doc` that an `earlier` one has too, `shift` lines further on, with its number of `holders`."""
+
+    @F.arrow_udf("array<struct<passage: bigint, start: int, stop: int>>")
     def passages(hashes: pa.Array, sizes: pa.Array) -> pa.Array:
         docs = zip(_as_lists(hashes), _as_lists(sizes), strict=True)
-        found = [list({passage for passage, _, _ in _passages(*doc, rules.block_bytes)}) for doc in docs]
-        return pa.array(found, pa.list_(pa.int64()))
+        kind = pa.list_(pa.struct({"passage": pa.int64(), "start": pa.int32(), "stop": pa.int32()}))
+        return pa.array([list(_passages(*doc, rules.block_bytes)) for doc in docs], kind)
 
-    held = outlines.select("doc", F.explode(passages("hashes", "sizes")).alias("passage"))
-    shared = held.groupBy("passage").agg(F.min("doc").alias("earlier"), F.count("*").alias("holders"))
+    held = outlines.select("doc", F.inline(passages("hashes", "sizes")))
+    shared = held.groupBy("passage").agg(F.expr("min(struct(doc, start)) AS first"), F.count("*").alias("holders"))
     return (
         join_skewed(held, shared.where("holders > 1"), "passage", "inner")
-        .where("earlier.doc_id < doc.doc_id")
-        .select("doc", "earlier")
-        .distinct()
+        .where("first.doc.doc_id < doc.doc_id")
+        .selectExpr("doc", "start", "stop", "holders", "first.doc AS earlier", "first.start - start AS shift")
     )
 
 
+def _stretches(passages: DataFrame, *alike: str) -> DataFrame:
+    """Join a document's passages that touch and agree in the named columns. The rarest gives `earlier` and `shift`."""
+    in_order = Window.partitionBy("doc", *alike).orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        passages.withColumn("after_gap", F.col("start") > reached)
+        .withColumn("stretch", F.count_if("after_gap").over(in_order))
+        .groupBy("doc", *alike, "stretch")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("stop").alias("stop"),
+            F.min(F.struct("holders", "earlier", "shift")).alias("rarest"),
+            F.collect_list(F.struct(*passages.drop("doc").columns)).alias("passages"),
+        )
+        .select("doc", "start", "stop", "rarest.earlier", "rarest.shift", "passages")
+    )
+
+
+def _aligned(stretches: DataFrame, outlines: DataFrame, rules: OverlapRules, margin: str) -> DataFrame:
+    """Per stretch: the `lines` in its aligned blocks, and the `passages` that these don't cover.
+
+    The partner's lines reach `margin` further on both sides, in case lines were added or left out.
+    """
+
+    def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets, starts = offsets_of(pc.list_value_length(batch["new"]).to_numpy()), batch["start"].to_numpy()
+            gone, pairs = np.zeros(offsets[-1], bool), (_as_lists(batch[name]) for name in ("old", "new", "sizes"))
+            for offset, old, new, sizes in zip(offsets.tolist(), *pairs, strict=False):
+                for block in common_blocks(old, new):
+                    large_enough = sum(sizes[block.start : block.stop]) >= rules.block_bytes
+                    gone[offset + block.start : offset + block.stop] = large_enough
+
+            gone_before, to_flat = offsets_of(gone), offsets[:-1] - starts
+            lines = (np.arange(len(gone)) - np.repeat(to_flat, np.diff(offsets)))[gone].astype(np.int32)
+            passages, owners = batch["passages"].flatten(), pc.list_parent_indices(batch["passages"]).to_numpy()
+            first, last = (passages.field(end).to_numpy() + to_flat[owners] for end in ("start", "stop"))
+            left = gone_before[last] - gone_before[first] < last - first
+            left_offsets = offsets_of(np.bincount(owners[left], minlength=len(batch)))
+            lists = {"passages": (left_offsets, passages.filter(left)), "lines": (gone_before[offsets], lines)}
+            found = {name: pa.ListArray.from_arrays(at.astype(np.int32), flat) for name, (at, flat) in lists.items()}
+            yield pa.record_batch({"doc": batch["doc"], "earlier": batch["earlier"], **found})
+
+    own = ("slice(hashes, start + 1, stop - start) AS new", "slice(sizes, start + 1, stop - start) AS sizes")
+    pairs = join_skewed(stretches, outlines, "doc", "inner").selectExpr(*stretches.columns, *own)
+    pairs = join_skewed(pairs, outlines.selectExpr("doc AS earlier", "hashes"), "earlier", "inner")
+    first = f"greatest(start + shift - ({margin}), 0)"
+    pairs = pairs.withColumn("old", F.expr(f"slice(hashes, {first} + 1, stop + shift + ({margin}) - {first})"))
+    result = pairs.selectExpr("doc", "earlier", "passages", "array(0) AS lines").schema.simpleString()
+    return materialize(pairs.drop("hashes").mapInArrow(align_all, result))
+
+
 def _copied_lines(docs: DataFrame, rules: OverlapRules) -> DataFrame:
     """For each `doc` that loses lines, their sorted numbers from 0, and the ids of the documents they came from."""
     prepare_cluster(docs.sparkSession)
-
-    @F.arrow_udf("array<int>")
-    def copied(earlier: pa.Array, later: pa.Array, sizes: pa.Array) -> pa.Array:
-        pairs = zip(_as_lists(earlier), _as_lists(later), _as_lists(sizes), strict=True)
-        return pa.array([_lines_to_go(*pair, rules.block_bytes) for pair in pairs], pa.list_(pa.int32()))
-
     outlines = materialize(_outlines(docs).distinct())
-    pairs = join_skewed(_overlapping_pairs(outlines, rules), outlines, "doc", "inner")
-    pairs = join_skewed(pairs, outlines.selectExpr("doc AS earlier", "hashes AS earlier_hashes"), "earlier", "inner")
-    lines = pairs.select("doc", "earlier.doc_id", F.explode(copied("earlier_hashes", "hashes", "sizes")).alias("line"))
+    by_rarest = _aligned(_stretches(_shared_passages(outlines, rules)), outlines, rules, margin="stop - start")
+    left = _stretches(by_rarest.select("doc", F.inline("passages")), "earlier", "shift")
+    aligned = by_rarest.union(_aligned(left, outlines, rules, margin="0"))
+    lines = aligned.select("doc", "earlier.doc_id", F.explode("lines").alias("line"))
     found = (F.sort_array(F.collect_set(name)) for name in ("line", "doc_id"))
     # This table grows with the corpus, so it is never broadcast. Hashing it spares sorting the texts.
     return materialize(lines.groupBy("doc").agg(*found).toDF("doc", "lines", "sources")).hint("shuffle_hash")

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from millbook.llm import line_dedup
 from millbook.llm.line_dedup import OverlapRules, line_overlaps, remove_copied_lines
 from millbook.llm.patience import align, common_blocks
 from millbook.llm.queries import copied_lines
@@ -127,3 +128,27 @@ def test_the_query_equals_comparing_with_every_earlier_document(spark, small_dir
         assert row.removed_lines == gone
         assert row.text == "\n".join(line for at, line in enumerate(docs[row.doc_id]) if at not in gone)
     assert len(found) == len(docs) and any(row.removed_lines for row in found)
+
+
+def test_nothing_goes_that_was_not_aligned(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(line_dedup, "common_blocks", lambda old, new: [])
+    assert copied_lines(spark, small_dir).where("n_removed_lines > 0").isEmpty()
+
+
+def test_the_rarest_passage_chooses_the_partner_and_alignment_bridges_left_out_lines(spark):
+    texts = [[A], [A, "x"], [B], [B, "y"], [A, "left out", D, C, "also left out", B], [A, C, B]]
+    found = line_overlaps(documents(spark, ["\n".join(lines) for lines in texts])).where("doc_id = 5").first()
+    assert (found.removed_lines, found.copied_from) == ([0, 1, 2], [4])
+
+
+def test_a_document_with_thousands_of_partners_takes_linear_work(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        line_dedup, "common_blocks", lambda old, new: compared.add(len(old) + len(new)) or common_blocks(old, new)
+    )
+    quotes = [f"{A} {number}" for number in range(3000)]
+    texts = ["\n".join(quotes[:1500]), *quotes, "\n".join(quotes[1500:])]
+    found = line_overlaps(documents(spark, texts)).where("size(removed_lines) > 0").orderBy("doc_id").collect()
+    assert [len(row.removed_lines) for row in found] == [1] * 1500 + [1500]
+    assert found[-1].copied_from == list(range(1501, 3001))
+    assert 3000 < compared.value < 5 * 3000
