@@ -118,7 +118,7 @@ class SimHash:
             yield pa.record_batch({"node": fingerprints[linked], "parent": parents[linked]})
 
 
-def _with_keepers(docs: DataFrame, method: SimHash) -> DataFrame:
+def _with_keepers(docs: DataFrame, method: SimHash, without: DataFrame | None) -> DataFrame:
     """Per row: its `doc` identity, its `fingerprint`, and the `keeper`, the first identity of its component."""
 
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -126,6 +126,9 @@ def _with_keepers(docs: DataFrame, method: SimHash) -> DataFrame:
 
     fingerprint = text_function(docs.sparkSession, fingerprints, "long")(whole_text())
     rows = materialize(docs.select(row_identity().alias("doc"), fingerprint.alias("fingerprint")))
+    if without is not None:
+        absent = without.selectExpr("doc_id AS absent")
+        rows = materialize(rows.join(absent, F.col("doc.doc_id") == F.col("absent"), "left_anti"))
     first = F.min(F.struct(F.col("doc.doc_id").isNull(), "doc"))
     distinct = materialize(rows.groupBy("fingerprint").agg(first.alias("first")))
 
@@ -136,15 +139,18 @@ def _with_keepers(docs: DataFrame, method: SimHash) -> DataFrame:
     return join_skewed(rows, per_fingerprint, "fingerprint", "inner")
 
 
-def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
-    """Per row of (doc_id, text): doc_id, `fingerprint`, and `component_id`, the least id that links reach."""
-    return _with_keepers(docs, method).select("doc.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
+def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash(), without: DataFrame | None = None) -> DataFrame:
+    """Per row of (doc_id, text): doc_id, `fingerprint`, and `component_id`, the least id that links reach.
 
+    Rows whose doc_id is in `without` count as absent. Unlike joining them away first, that shuffles no text.
+    """
+    return _with_keepers(docs, method, without).selectExpr("doc.doc_id", "fingerprint", "keeper.doc_id AS component_id")
 
-def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
-    """One row of each component, with all its columns: the one with the least id, and by hash among equals."""
+
+def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash(), without: DataFrame | None = None) -> DataFrame:
+    """One row of each of the `near_duplicate_groups`, with all its columns: that of the least id, then by hash."""
     key, place = unused_name(docs, "doc"), unused_name(docs, "place")
-    keepers = materialize(_with_keepers(docs, method).where("doc = keeper").select("doc").toDF(key))
+    keepers = materialize(_with_keepers(docs, method, without).where("doc = keeper").select("doc").toDF(key))
     kept = docs.withColumn(key, row_identity()).join(keepers, key, "left_semi")
     kept = kept.withColumn(place, F.xxhash64(F.to_json(F.struct(F.col("*")).dropFields("text"))))
     one_each = F.row_number().over(Window.partitionBy(key).orderBy(place))

@@ -48,3 +48,17 @@ def test_stages_that_are_given_null_and_empty_texts(spark):
 def test_an_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_no_scrap_of_a_copy_is_packed(spark, tmp_path):
+    rng = random.Random(2)
+    lines, footer = [prose(rng, 60) for _ in range(100)], prose(rng, 30)
+    edited = "\n".join([f"Edited {lines[0]}", *lines[1:]])
+    # In capitals, the first text fails the quality rules, so it mustn't count against the near copies after it.
+    texts = ["\n".join(lines).upper(), "\n".join(lines), edited, "\n".join(lines)]
+    texts += [f"{prose(rng, words)}\n{footer}" for words in (40, 19, 20)] + [prose(rng, 40) for _ in range(30)]
+    rows = [(at, text, "en", "web", len(text)) for at, text in enumerate(texts)]
+    rows += [rows[6], (None, prose(rng, 40), None, None, None), (99, None, None, None, None)]
+    with_clashing_columns(spark.createDataFrame(rows, SCHEMA)).write.parquet(str(tmp_path / "documents.parquet"))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0").select("doc_id").collect()
+    assert in_any_order(packed) == in_any_order((id_,) for id_ in (None, 1, 4, *range(6, 37)))
