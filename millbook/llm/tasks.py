@@ -45,14 +45,20 @@ def prepare_cluster(spark: SparkSession) -> None:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """`materialize`, and let Spark free the shuffle files at once. The written table makes them useless."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    """`materialize`, and let Spark free the shuffle files at once. The written table makes them useless.
+
+    That takes a session-wide setting, so the write runs in a session of its own and no other query sees it.
+    """
+    spark, name = rows.sparkSession, f"millbook_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in (spark.conf.getAll | {_SHUFFLE_CLEANUP: "true"}).items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    rows.createGlobalTempView(name)
     try:
-        return materialize(rows)
+        return materialize(own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}"), spark)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        spark.catalog.dropGlobalTempView(name)
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
