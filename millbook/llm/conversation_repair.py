@@ -52,7 +52,8 @@ def repair_edits(turns: DataFrame) -> DataFrame:
     prepare_cluster(turns.sparkSession)
     planned = materialize(_diagnosed(turns).mapInPandas(_plan, _PLANNED))
     exits = planned.where(f"NOT is_turn AND page <> {_NOT_SPILLED}").selectExpr("conversation", "page", "moves AS exit")
-    spilled = join_skewed(planned.where(f"is_turn AND page <> {_NOT_SPILLED}"), exits, ["conversation", "page"], "inner")
+    spilled = planned.where(f"is_turn AND page <> {_NOT_SPILLED}")
+    spilled = join_skewed(spilled, exits, ["conversation", "page"], "inner")
     picked = spilled.withColumn("moves", F.expr("shiftright(moves, int(8 * exit)) & 255")).drop("exit")
     return _spelled_out(planned.where(F.col("page") == _NOT_SPILLED).unionByName(picked))
 
@@ -79,7 +80,8 @@ def repair_report(turns: DataFrame, expected: DataFrame | None = None) -> DataFr
     }
     counted = edits if expected is None else edits.unionByName(expected.select(_conversation()), True)
     totals = counted.groupBy("conversation").agg(*(F.coalesce(n, F.lit(0)).alias(name) for name, n in counts.items()))
-    in_order = edits.select("conversation", "position", "edit", F.expr("IF(edit = 'D', NULL, role || ':' || text) line"))
+    line = "IF(edit = 'D', NULL, role || ':' || text) AS line"
+    in_order = edits.selectExpr("conversation", "position", "edit", line)
     in_order = in_order.repartition("conversation").sortWithinPartitions("conversation", "position")
     digests = in_order.mapInPandas(_digests, "conversation string, audit string, digest string")
     return totals.join(digests, "conversation", "left").selectExpr(

@@ -97,7 +97,8 @@ def _appended(nodes: DataFrame, shape: TreeShape) -> DataFrame:
 
     nodes = nodes.withColumn("block", F.expr(f"place DIV {shape.arity**shape.block_height}"))
     added = StructType.fromDDL("witness array<struct<left: string, right: string>>, top string")
-    return materialize(nodes.groupBy("tree", "block").applyInArrow(append_in_order, StructType([*nodes.schema, *added])))
+    schema = StructType([*nodes.schema, *added])
+    return materialize(nodes.groupBy("tree", "block").applyInArrow(append_in_order, schema))
 
 
 def _block_roots(blocks: DataFrame) -> DataFrame:

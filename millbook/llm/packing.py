@@ -116,7 +116,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 20_
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its `ids`, and the `doc_ids` and `lengths` of the pieces in order."""
+    """One row per sequence of packed pieces: its `ids`, and the `doc_ids` and `lengths` of the pieces in order.
+
+    A piece that `pack_pieces` could not place has no sequence_id, and is left out.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(in_order.alias("pieces"))
     return sequences.select(

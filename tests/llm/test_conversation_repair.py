@@ -20,7 +20,8 @@ def faults_of(turns):
     seen, faults = set(), []
     for turn in turns:
         ending = turn[1].strip(" \t\n\v\f\r")[-1:]
-        faults.append("blank" if not ending else "duplicate" if turn in seen else "" if ending in ".!?" else "truncated")
+        holds = {"blank": not ending, "duplicate": turn in seen, "truncated": ending not in ".!?", "": True}
+        faults.append(next(filter(holds.get, holds)))
         seen.add(turn)
     return faults
 
@@ -146,8 +147,10 @@ def test_a_giant_conversation_is_spilled_page_by_page(spark, configure):
 
 def test_odd_rows_and_columns(spark):
     rows = [(2**62 + 1, 2**60 + at, SPEAKERS[at % 2], text) for at, text in enumerate([*ODD_TEXTS, "long. " * 300_000])]
-    rows += [(None, None, "user", "First."), (None, -3, None, "b."), (None, -3, "", "a"), (2**62, None, "User", "x.")] * 2
-    table = with_clashing_columns(spark.createDataFrame(rows, SCHEMA)).selectExpr("*", "0 AS conversation", "0 AS fault")
+    rows += [(None, None, "user", "First."), (None, -3, None, "b."), (None, -3, "", "a")] * 2
+    rows += [(2**62, None, "User", "x.")] * 2
+    table = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
+    table = table.selectExpr("*", "0 AS conversation", "0 AS fault")
     expected = spark.createDataFrame([(5,), (5,), (None,)], "conv_id long")
     assert in_any_order(repair_report(table, expected).collect()) == in_any_order(report_by_brute_force(rows, [5]))
     assert repair_report(table.limit(0)).isEmpty() and repair_conversations(table.limit(0)).isEmpty()

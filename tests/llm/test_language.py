@@ -66,3 +66,18 @@ def test_accuracy_on_held_out_documents(spark, small_dir):
     assert len(found) == len(truth) and all(0 <= row.score <= 1 for row in found)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out]) > 0.95
+
+
+def test_predictions_and_scores_equal_those_by_definition(spark, tiny_dir):
+    docs, space, sums = sample_rows(tiny_dir), ProfileSpace(), {}
+    profiles = {doc["doc_id"]: profile_by_definition(space, doc["text"]) for doc in docs}
+    for doc in docs:
+        if zlib.crc32(str(doc["doc_id"]).encode()) % 4 != 2:
+            sums[doc["lang"]] = sums.get(doc["lang"], 0) + profiles[doc["doc_id"]]
+    for row in document_languages(spark, tiny_dir).collect():
+        own = profiles.pop(row.doc_id)
+        length = np.linalg.norm(own)
+        cosines = {lang: own @ total / length / np.linalg.norm(total) for lang, total in sums.items() if length}
+        assert row.lang_pred == max(cosines, key=cosines.get, default="und")
+        assert abs(row.score - max([0, *cosines.values()])) < 1e-9
+    assert not profiles

@@ -93,7 +93,8 @@ def test_a_later_copy_is_checked_row_by_row(spark):
     rows = [(number, f"source {number % 2}", "en", 4, "text") for number in range(8)]
     manifest = build_manifest(spark.createDataFrame(rows, SCHEMA)).drop("source")
     # Deliberately altered for the test: another text, and a letter moved from one field to the next.
-    copy = spark.createDataFrame([(0, "source 0", "en", 4, "next"), (1, "source 1e", "n", 4, "text"), *rows[2:]], SCHEMA)
+    changed = [(0, "source 0", "en", 4, "next"), (1, "source 1e", "n", 4, "text")]
+    copy = spark.createDataFrame([*changed, *rows[2:]], SCHEMA)
     altered = copy.join(manifest, "doc_id").where(folded_root(leaf_digest(), "witness") != F.col("root"))
     assert sorted(row.doc_id for row in altered.collect()) == [0, 1]
 

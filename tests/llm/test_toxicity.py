@@ -86,7 +86,8 @@ def test_hidden_toxic_texts_are_found_and_odd_rows_are_clean(spark):
     scores = [row.score for row in score_toxicity(corpus, model).orderBy("doc_id").collect()]
     assert min(scores[:60]) > 0.5 > max(scores[60:])
     found = Counter((row.doc_id, row.score) for row in score_toxicity(documents(spark, odd), model).collect())
-    assert {(id_, score > 0.5, n) for (id_, score), n in found.items()} == {(None, 1, 1), (1, 1, 2), (2, 0, 1), (3, 1, 1)}
+    verdicts = {(id_, score > 0.5, copies) for (id_, score), copies in found.items()}
+    assert verdicts == {(None, True, 1), (1, True, 2), (2, False, 1), (3, True, 1)}
 
 
 def test_the_wording_of_a_much_copied_text_does_not_crowd_out_the_cues(spark):
