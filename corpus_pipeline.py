@@ -22,15 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook import RunContext, Store
+from millbook.llm.corpus import read_table
 from millbook.llm.line_dedup import remove_copied_lines
 from millbook.llm.packing import pack_pieces
 from millbook.llm.pii import redact_personal_data
 from millbook.llm.quality import drop_low_quality
 from millbook.llm.queries import BYTE_LEVEL_TOKENIZER, tokenizer_file
+from millbook.llm.scraps import scrap_ids
 from millbook.llm.simhash import SimHash, drop_near_duplicates
 from millbook.llm.stages import run_stages
 from millbook.llm.token_pieces import cut_into_pieces
 from millbook.plans.session import build_session
+from millbook.sources.files import Location
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +47,14 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates. The emptied copies are one such group."""
-    return drop_near_duplicates(docs, SimHash(shingle_words=4, radius=4))
+    """Keep the first document of each group of near duplicates, by its text now and as the folder has it.
+
+    So a near copy goes although line dedup has left only its edits, and so does a text that it has cut to a stub.
+    """
+    method = SimHash(shingle_words=4, radius=4)
+    has_originals = (Location(spark, sf_dir) / "documents.parquet").exists()
+    scraps = scrap_ids(docs, read_table(spark, sf_dir, "documents"), method) if has_originals else None
+    return drop_near_duplicates(docs, method, without=scraps)
 
 
 def redact_pii(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
