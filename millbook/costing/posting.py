@@ -24,7 +24,8 @@ def compare_with_current(new_costs: DataFrame, item_costs: DataFrame, period: st
         .agg(F.expr("max(item_cost) AS old_cost"), F.expr("'UPDATED' AS action"), F.expr("count(*) AS replaced"))
     )
     compared = new_costs.join(current, list(COST_KEY), "left").fillna({"action": "INSERTED"})
-    return compared.withColumn("differs", F.expr("NOT (replaced = 1 AND old_cost = new_cost) <=> true")).drop("replaced")
+    differs = F.expr("NOT (replaced = 1 AND old_cost = new_cost) <=> true")
+    return compared.withColumn("differs", differs).drop("replaced")
 
 
 def live_costs_with_actions(item_costs: DataFrame, changes: DataFrame) -> DataFrame:

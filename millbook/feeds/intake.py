@@ -131,7 +131,7 @@ class Drop:
 
     @cached_property
     def _files(self) -> DataFrame:
-        """The touched files, now recorded as taken. One that changed again since it was listed waits for the next run."""
+        """The touched files, now recorded as taken. One that has changed since it was listed waits for a later run."""
         files = self._touched.join(content_digests(self._lines), "file_name")
         files = files.withColumn("resent", F.expr("digest <=> taken.digest"))
         files = materialize(self._run.counted(files, files="NOT resent", skipped_files="resent"))

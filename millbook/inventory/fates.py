@@ -30,7 +30,8 @@ def row_fates(store: Store, tables: Tables) -> DataFrame:
         )
     )
     archived = store.read(ARCHIVE).selectExpr(key, "true AS archived").distinct()
-    joined = staging.join(STAGING_VERDICTS.read(store), key, "left").join(posted, key, "left").join(archived, key, "left")
+    judged = staging.join(STAGING_VERDICTS.read(store), key, "left")
+    joined = judged.join(posted, key, "left").join(archived, key, "left")
     return joined.selectExpr(
         key,
         "coalesce(status_flag, given) AS status",

@@ -14,7 +14,7 @@ STAGING_FIX_SCHEMA = f"fix_id bigint, source_header_id bigint, {FIXABLE_STAGING_
 def effective_staging_fixes(rejected: DataFrame, fixes: DataFrame, applied: DataFrame) -> DataFrame:
     """One row per rejected row whose fixed values differ from those `applied` before.
 
-    Each field takes its non-null value of the highest fix_id. Fixes may lack fields, and those of other rows are ignored.
+    Each field takes its non-null value of the highest fix_id. Fixes may lack fields. Those of other rows are ignored.
     """
     fields = applied.drop("source_header_id").columns
     latest = (F.expr(f"max_by({name}, fix_id) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in fields)

@@ -72,7 +72,8 @@ def fix_staging(run: Run, *, fixes: str) -> None:
 
 def record_staging_fixes(run: Run, *, fixes: DataFrame) -> None:
     """`fix_staging` for rows of fix_id, source_header_id and any fixable fields."""
-    rejected = open_staging_rows(Backlog(run, "inv_staging", "source_header_id"), "ERROR").where("status_flag = 'ERROR'")
+    backlog = Backlog(run, "inv_staging", "source_header_id")
+    rejected = open_staging_rows(backlog, "ERROR").where("status_flag = 'ERROR'")
     effective = effective_staging_fixes(rejected, fixes, STAGING_FIXES.read(run.store))
     STAGING_FIXES.upsert(run, materialize(run.counted(effective, fixed="true")))
 

@@ -44,7 +44,8 @@ def inventory_reprocess_errors(
     """Requeue failed staging and outbox rows, run the interface, and return the new state of staging."""
     tables, store = Tables.of(spark, data), Store(spark, output)
     result = store.execute(jobs.post_inventory, tables, RunContext(run_date=run_date), reprocess=True)
-    states = with_additions(store, "inv_staging", tables.inv_staging).select("source_header_id", "status_flag", "outbox")
+    staging = with_additions(store, "inv_staging", tables.inv_staging)
+    states = staging.select("source_header_id", "status_flag", "outbox")
     before = lay_over(store.as_of(result.version - 1), "inv_staging", states)
     verdicts = store.read(STAGING_VERDICTS.name, written_by=result).select("source_header_id", "errors")
     after = lay_over(store, "inv_staging", before.selectExpr("*", "status_flag AS old_status"))

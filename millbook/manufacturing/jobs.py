@@ -20,7 +20,7 @@ SKIPPED_ITEMS = "yield_usage_skipped_items"
 def maintain_operations(run: Run, *, source: str, archive: str | None = None, reprocess: bool = False) -> None:
     """Load new versions of operation files: first create operations and resources, then apply the usage updates.
 
-    Rejected records, and updates that applied to nothing, are tried again when their file is resent, or with `reprocess`.
+    Rejects, and updates that applied to nothing, are tried again when their file is resent, or with `reprocess`.
     """
     drop = Drop(run, [CREATE_OPERATION, UPDATE_OPERATION], source, archive)
     creations, updates = (drop.delivery(layout, reprocess) for layout in (CREATE_OPERATION, UPDATE_OPERATION))

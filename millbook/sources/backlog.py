@@ -22,10 +22,14 @@ from millbook.sources.files import FILE_VERSION, among_versions, list_files
 from millbook.sources.overlays import ADDITIONS, has_overlays, lay_over
 from millbook.sources.store import Run
 
-# The keys that pick the open rows out of a file are broadcast only up to this number.
+# The keys that pick open rows, and the versions of unchanged files, are broadcast only up to this number.
 BROADCAST_KEYS = 2_000_000
 
 
+def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(keys) if count <= BROADCAST_KEYS else keys
+
+
 class Parted(NamedTuple):
     """The open rows, whole and as they were given; and the settled ones, as an outline of their present state."""
 
@@ -51,9 +55,12 @@ class Backlog:
             self._files = self._files.union(list_files(self._store.spark, folders).select("file_version"))
             self.unseen = add_unseen(self.unseen, added.select(*self.unseen.columns), [key])
         if self.last_kept:
-            # One number per new file. Spark itself holds more than that of every file that it lists.
-            new = self._files.join(self._store.read(self._files_table), "file_version", "left_anti").collect()
-            self.unseen = self.unseen.where(F.isnull("file_version") | among_versions(version for (version,) in new))
+            seen = self._store.read(self._files_table).withColumn("seen", F.lit(True))
+            # One number is collected per new file. Spark itself holds more than that of every file that it lists.
+            listed = {"new": "collect_list(IF(seen, NULL, file_version))", "unchanged": "count(seen)"}
+            files, found = observed(self._files.join(seen, "file_version", "left"), **listed)
+            self.unseen = self.unseen.where(F.isnull("file_version") | among_versions(found["new"]))
+            self._unchanged = _broadcast_if_few(files.where("seen").select("file_version"), found["unchanged"])
 
     @staticmethod
     def files_table(table: str) -> str:
@@ -66,8 +73,7 @@ class Backlog:
 
     def in_unchanged_files(self, rows: DataFrame) -> DataFrame:
         """Those of an earlier run's findings whose `file_version` still stands."""
-        unchanged = self._store.read(self._files_table).join(self._files, "file_version", "left_semi")
-        return join_skewed(rows, unchanged, "file_version", "left_semi")
+        return join_skewed(rows, self._unchanged, "file_version", "left_semi")
 
     def parted(self, rows: DataFrame, is_open: Column, outline: Callable[[DataFrame], DataFrame]) -> Parted:
         """Tell open rows from settled ones by their `outline`: the few columns that `is_open` and the overlays need.
@@ -83,7 +89,7 @@ class Backlog:
         if found["settled"]:
             fewer_open = found["open"] <= found["settled"]
             keys = states.where(F.col("is_open") == fewer_open).select(self._key)
-            keys = F.broadcast(keys) if min(found.values()) <= BROADCAST_KEYS else keys
+            keys = _broadcast_if_few(keys, min(found.values()))
             rows = rows.join(keys, self._key, "left_semi" if fewer_open else "left_anti")
         return Parted(rows, states.where("NOT is_open").drop("is_open"))
 

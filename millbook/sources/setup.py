@@ -82,7 +82,8 @@ class Setup:
         )
         dated = rows.withColumn("_day", F.expr(f"CAST({moment} AS date)"))
         covers = F.expr(f"{bin_of('_day')} = _bin AND _day BETWEEN _first AND _last")
-        return dated.join(F.broadcast(bins) if self.small else bins, covers, how).drop("_day", "_bin", "_first", "_last")
+        joined = dated.join(F.broadcast(bins) if self.small else bins, covers, how)
+        return joined.drop("_day", "_bin", "_first", "_last")
 
     def checked_period(self, code: str) -> str:
         """The code itself, once it is found in the calendar. Without any calendar there is nothing to check it by."""

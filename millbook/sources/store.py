@@ -77,7 +77,7 @@ class _Folder(NamedTuple):
 class Store:
     """A folder of job-written tables. Without a root it lasts as long as the Spark application.
 
-    Keyed tables are spread over `buckets`, by default the session's shuffle partitions. The first run fixes that number.
+    Keyed tables are spread over `buckets`, by default the session's shuffle partitions. The first run fixes them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, buckets: int | None = None) -> None:
@@ -264,7 +264,8 @@ class Run:
         That write adds to the control totals how many of them meet each SQL condition, so totals cost no job.
         """
         self._totals.append(Observation())
-        return rows.observe(self._totals[-1], *(F.expr(f"count_if({sql}) AS {name}") for name, sql in conditions.items()))
+        totals = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+        return rows.observe(self._totals[-1], *totals)
 
     def append(self, table: str, rows: DataFrame, scope: str = MAIN, by: Sequence[str] = ()) -> Future[DataFrame]:
         """Add rows to a table, partitioned `by` the same columns in every run."""

@@ -2,7 +2,8 @@
 -- uses: inventory_valuation, unit_costs
 WITH stock_lines AS (
     SELECT txn_id, sum(base_value) AS booked FROM acct_lines
-    WHERE costing = 'PROCESS' AND valuation_type = 'STD' AND line_type = 'INV' OR costing = 'DISCRETE' AND line_type <> '2'
+    WHERE costing = 'PROCESS' AND valuation_type = 'STD' AND line_type = 'INV'
+       OR costing = 'DISCRETE' AND line_type <> '2'
     GROUP BY ALL
 ), movements AS (
     SELECT t.org_id, t.item_id, coalesce(c.component_cost, 0)::DECIMAL(18, 6) AS unit_cost, l.txn_id IS NULL AS no_line,

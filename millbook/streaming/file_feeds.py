@@ -80,7 +80,7 @@ def process_cost_stream(
 
 
 def upsert_cost_batch(run: Run, *, batch: DataFrame, source: str, archive: str | None) -> None:
-    """Add the latest costs in new versions of files, and in resent rejects, to the table. It needn't be read for that."""
+    """Add the latest costs of new file versions and resent rejects to the table, which needn't be read for that."""
     drop = Drop(run, [PROCESS_COST], source, archive, streamed=batch)
     if drop.is_empty():
         return

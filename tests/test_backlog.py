@@ -39,7 +39,8 @@ def row(key, **changes):
 
 def test_a_later_night_opens_no_old_file_and_still_sees_every_kind_of_fix(spark, store, land, tmp_path):
     failed = dict(request_id=1, process_flag=3)
-    land("inv_staging", "a", row(1), row(2, transaction_quantity=-2), row(3, status_flag="ERROR"), row(4, outbox=failed))
+    rows = row(1), row(2, transaction_quantity=-2), row(3, status_flag="ERROR"), row(4, outbox=failed)
+    land("inv_staging", "a", *rows)
     tables = land("inv_staging", "b", row(5), row(6, item_segment1="typo"))
     store.execute(inventory.post_inventory, tables, RunContext("first", date(2024, 6, 20)))
     spoil(tmp_path / "inv_staging/a.parquet")

@@ -229,7 +229,8 @@ def test_the_cost_sheet_has_a_column_per_class_and_skips_periods_without_costs(s
     }
     costs = [process_cost(period_code=p, cost_class=c, item_cost=n) for p, own in details.items() for c, n in own]
     costs += [costs[0] | {"cost_level": 0}, process_cost(period_code="MAY-24", item_cost=100, delete_mark=1)]
-    data = company_dir(item_costs=costs, lookups=[*COMPANY["lookups"], lookup("PERIOD", "ADJ-2"), lookup("PERIOD", "ADJ-1")])
+    undated = [lookup("PERIOD", "ADJ-2"), lookup("PERIOD", "ADJ-1")]
+    data = company_dir(item_costs=costs, lookups=COMPANY["lookups"] + undated)
     sheet = queries.item_cost_sheet(spark, data)
     assert rows_of(sheet) == [
         (7, PLANT, "ADJ-1", None, None, None, None, None, None, 0, -12.5),

@@ -105,7 +105,8 @@ def test_the_cost_stream_takes_each_version_of_a_file_exactly_once(company, stor
     source = drop("process_cost.csv", *records)
     for _ in range(2):
         catch_up(file_feeds.process_cost_stream(source, store, company(org_items=WITH_NEW_ITEM)))
-    assert rows_of(file_feeds.MATERIAL_COSTS.read(store), "item_id", "material_cost", "versions") == [*expected, (8, 6, 1)]
+    costs = rows_of(file_feeds.MATERIAL_COSTS.read(store), "item_id", "material_cost", "versions")
+    assert costs == [*expected, (8, 6, 1)]
     assert store.version == 4
 
 

@@ -137,10 +137,11 @@ def test_an_open_ended_period_causes_no_shuffle(spark, company, configure):
 
 
 def hot_pool(spark, name, count, label):
-    return spark.range(count).selectExpr("1 AS pool", f"struct(id) AS {name}", f"string({label}) AS label", "2.0 quantity")
+    columns = ("1 AS pool", f"struct(id) AS {name}", f"string({label}) AS label", "2.0 AS quantity")
+    return spark.range(count).selectExpr(*columns)
 
 
-@pytest.mark.parametrize("demand_label", ["NULL", "id % 50", "IF(id = 0, NULL, id % 50)", "IF(id = 2000, NULL, id % 50)"])
+@pytest.mark.parametrize("demand_label", ["NULL", "id % 50", *(f"IF(id = {n}, NULL, id % 50)" for n in (0, 2000))])
 def test_a_hot_pool_without_rivals_takes_no_python_and_a_fixed_number_of_steps(spark, demand_label):
     demands, supplies = hot_pool(spark, "demand", 5000, demand_label), hot_pool(spark, "supply", 4000, "id % 50")
     with written_frames(spark) as frames:

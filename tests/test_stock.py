@@ -112,7 +112,8 @@ def test_four_causes_lead_from_the_valuation_to_the_books(spark, company_dir):
     movements = [(10, 4, "BULK"), (-5, None, "BULK"), (3, 3, None), (2, 2, "BULK"), (100, 100, "YIELD COMP")]
     txns = [txn(quantity=moved, onhand_qty=left, subinventory=area) for moved, left, area in movements]
     txns.append(txn(item_id=99, org_id=77, quantity=1, onhand_qty=1, subinventory="BULK"))
-    lines = [stock_line(txn_id=id_, base_value=value) for id_, value in [(1, 60), (1, 30), (2, -50), (3, None), (5, 9), (6, 8)]]
+    booked = [(1, 60), (1, 30), (2, -50), (3, None), (5, 9), (6, 8)]
+    lines = [stock_line(txn_id=id_, base_value=value) for id_, value in booked]
     lines.append(stock_line(txn_id=4, base_value=20, line_type="IVA"))
     data = company_dir(material_txns=numbered("txn_id", *txns), acct_lines=numbered("line_id", *lines))
     # At a cost of 10: six units are reported, three lie in no area, one is in no layer, and two were never booked.
