@@ -1,4 +1,4 @@
-"""The command line: `millbook run JOB`, `millbook query NAME` and `millbook stream NAME`.
+"""The command line: `millbook run JOB`, `millbook query NAME`, `millbook stream NAME` and `millbook unused`.
 
 The options of a command are the keyword parameters of its function, so the two can't drift apart.
 """
@@ -73,10 +73,13 @@ def build_parser() -> ArgumentParser:
     for_streams.set_defaults(handler=_run_stream)
 
     parser = ArgumentParser(prog="millbook", description="Inventory and cost accounting on Spark.")
-    kinds = parser.add_subparsers(required=True, metavar="run|query|stream")
+    kinds = parser.add_subparsers(required=True, metavar="run|query|stream|unused")
     _add_commands(kinds.add_parser("run", help="run a job that changes the store"), JOBS, for_jobs)
     _add_commands(kinds.add_parser("query", help="run a ready-made query or report"), QUERIES, for_queries)
     _add_commands(kinds.add_parser("stream", help="process files as they arrive"), STREAMS, for_streams)
+    unused = kinds.add_parser("unused", help="list the replaced and expired folders that housekeeping may clear")
+    unused.add_argument("--store", required=True, help="folder of the tables that jobs and streams write")
+    unused.set_defaults(handler=_list_unused, function=Store.unused_folders)
     return parser
 
 
@@ -116,6 +119,12 @@ def _run_stream(spark: SparkSession, arguments: Namespace, options: dict[str, ob
     return SUCCESS
 
 
+def _list_unused(spark: SparkSession, arguments: Namespace, options: dict[str, object]) -> int:
+    for folder in arguments.function(Store(spark, arguments.store), **options):
+        print(folder)
+    return SUCCESS
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Exit with 0 if all went through, 1 if a job set rows aside, and 2 on failure."""
     arguments = build_parser().parse_args(argv)

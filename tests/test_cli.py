@@ -1,10 +1,12 @@
 import json
+from datetime import date
 
 import pytest
 
+from millbook import RunContext, Tables
 from millbook.catalog import JOBS, QUERIES, STREAMS
 from millbook.cli import main
-from millbook.inventory.jobs import ERRORS, OUTBOX
+from millbook.inventory.jobs import ERRORS, OUTBOX, archive_rows
 from millbook.streaming.registers import STOCK_BALANCES
 from tests.company import numbered, rows_of, staged, txn, write_rows
 
@@ -62,3 +64,10 @@ def test_a_query_extracts_the_rejects_of_the_run_before_it(spark, company_dir, s
     assert rows_of(spark.read.parquet(saved), "source_header_id", "error_description", "pallet", "dest_warehouse") == [
         (2, "The quantity is negative", "0042", None)
     ]
+
+
+def test_the_folders_of_expired_days_are_listed_for_housekeeping(spark, store, capsys):
+    for day in (22, 23, 30):
+        store.execute(archive_rows, Tables(spark), RunContext(run_date=date(2024, 6, day)), rows=spark.range(1))
+    assert main(["unused", "--store", store.root.uri]) == 0
+    assert [line.split("/")[-2] for line in capsys.readouterr().out.splitlines()] == ["scope=2024-06-22"]
