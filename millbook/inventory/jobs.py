@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import Future
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,11 +12,12 @@ from millbook.feeds.layouts import ONHAND
 from millbook.inventory.derivation import IS_NEW
 from millbook.inventory.fixes import STAGING_FIX_SCHEMA, effective_staging_fixes
 from millbook.inventory.posting import outbox_rows
-from millbook.inventory.validation import as_staged, judge_new_rows, requeue_errors
+from millbook.inventory.validation import as_staged, judge_new_rows, requeue_errors, tables_for
 from millbook.plans.scratch import materialize
 from millbook.sources.backlog import Backlog
 from millbook.sources.overlays import FAILED, REQUEUED_FAILURES, STAGING_FIXES, STAGING_VERDICTS
 from millbook.sources.store import MAIN, Run
+from millbook.sources.tables import Tables
 
 OUTBOX = "inventory_outbox"
 ERRORS = "inventory_errors"
@@ -40,7 +40,7 @@ def open_staging_rows(backlog: Backlog, *waiting_as: str) -> DataFrame:
         rows = rows.unionByName(waiting.drop("waits_as"))
     is_open = F.expr(f"{IS_NEW} OR {_WAITS_AS} IS NOT NULL")
     parted = backlog.parted(rows, is_open, lambda wide: wide.select("source_header_id", "status_flag", "outbox"))
-    return backlog.current(parted.open)
+    return backlog.current(parted.open.where(parted.key_range))
 
 
 def post_inventory(run: Run, *, reprocess: bool = False) -> None:
@@ -54,7 +54,9 @@ def post_inventory(run: Run, *, reprocess: bool = False) -> None:
         failures = staging.where(F.col("outbox.process_flag") == FAILED).select("source_header_id", "outbox.*")
         REQUEUED_FAILURES.upsert(run, failures.drop("process_flag"))
         staging = requeue_errors(staging)
-    judged, posted = judge_and_post(run, staging)
+    # The first run takes up the whole history, which names nearly every item.
+    tables = tables_for(staging, run.tables) if backlog.last_kept else run.tables
+    judged = judge_and_post(run, staging, tables, archive=True)
     verdicts = ("source_header_id", "status_flag", "error_description", "errors", "1 AS judged")
     STAGING_VERDICTS.upsert(run, as_staged(judged).selectExpr(*verdicts))
     run.replace(ERRORS, run.stamp(rejects(judged).drop("file_version")))
@@ -62,7 +64,6 @@ def post_inventory(run: Run, *, reprocess: bool = False) -> None:
     left = rejects(judged) if reprocess else as_staged(judged).unionByName(staging.where(f"NOT {IS_NEW}"), True)
     left = left.select(*staging.columns, F.expr(f"{_WAITS_AS} AS waits_as")).where("waits_as IS NOT NULL")
     backlog.keep(left, by=["waits_as"], instead=reprocess)
-    archive_rows(run, rows=posted.result())
 
 
 def fix_staging(run: Run, *, fixes: str) -> None:
@@ -101,12 +102,19 @@ def adopt_archive(run: Run, *, rows: DataFrame) -> None:
     run.append_by(ARCHIVE, rows, "archived_on")
 
 
-def judge_and_post(run: Run, staging: DataFrame) -> tuple[DataFrame, Future[DataFrame]]:
-    """Post the acceptable new rows and report the totals. Returns all judged rows, and the written outbox rows."""
+def judge_and_post(run: Run, staging: DataFrame, tables: Tables, archive: bool = False) -> DataFrame:
+    """Post the acceptable new rows, on request to the `archive` too, and report the totals. Returns all judged rows."""
     totals = {"total": "true", "valid": "status = 'PROCESSED'", "errors": "status = 'ERROR'"}
-    judged = materialize(run.counted(judge_new_rows(staging, run.tables), **totals))
-    outbox = outbox_rows(judged, run.tables.setup).withColumn("posted_on", F.lit(run.context.run_date))
-    return judged, run.append(OUTBOX, run.stamp(outbox))
+    judged = materialize(run.counted(judge_new_rows(staging, tables), **totals))
+
+    def post() -> None:
+        outbox = run.stamp(outbox_rows(judged, run.tables.setup).withColumn("posted_on", F.lit(run.context.run_date)))
+        run.append(OUTBOX, outbox)
+        if archive:
+            archive_rows(run, rows=outbox)
+
+    run.start(post)
+    return judged
 
 
 def rejects(judged: DataFrame) -> DataFrame:

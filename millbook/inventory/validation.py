@@ -56,6 +56,12 @@ def requeue_errors(staging: DataFrame) -> DataFrame:
     return staging.withColumn("status_flag", F.expr("IF(status_flag = 'ERROR', 'NEW', status_flag)"))
 
 
+def tables_for(staging: DataFrame, tables: Tables) -> Tables:
+    """The tables with only the items and costs that these rows name. Judging a few rows then shuffles few costs."""
+    tables = tables.narrowed(staging.select(trimmed("item_segment1").alias("item_number")), "org_items")
+    return tables.narrowed(tables.org_items.select("item_id"), "item_costs")
+
+
 def judge_new_rows(staging: DataFrame, tables: Tables) -> DataFrame:
     """For each new row: what was looked up for it, its `errors`, and its `status`, PROCESSED or ERROR.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,12 +12,14 @@ from millbook.receipts.corrections import IS_CORRECTION, deliveries_of, judge_co
 from millbook.receipts.errors import LOG_COLUMNS
 from millbook.receipts.events import LINE_KEY, PENDING, pending_lines
 from millbook.receipts.matching import MATCH_FIELDS, explain_matches, match_shipments
+from millbook.receipts.nights import retire_night_by_night
 from millbook.receipts.reconciliation import import_outcomes
 from millbook.receipts.resends import keys_and_statuses
 from millbook.receipts.round_trip import run_cycle
 from millbook.receipts.validation import (
     check_headers,
     check_lines,
+    item_facts,
     matched_lines,
     pending_corrections,
     trial_allocations,
@@ -142,6 +144,14 @@ def dedupe_receipts(spark: SparkSession, data: Data, *, output: str | None = Non
     return store.read(jobs.RESENDS)
 
 
+def dedupe_receipts_nightly(
+    spark: SparkSession, data: Data, *, run_date: date = BOOKS_DATE, runs: int = 3, days_apart: int = 30
+) -> DataFrame:
+    """Retire resends in several runs on kept state; show when each pending event came and when it was retired."""
+    nights = sorted({run_date - timedelta(days=days_apart * number) for number in range(runs)})
+    return retire_night_by_night(Tables.of(spark, data).receipt_events, nights)
+
+
 def validate_receipt_headers(spark: SparkSession, data: Data) -> DataFrame:
     """Check pending receipt headers and derive their dates, supplier and site."""
     tables = Tables.of(spark, data)
@@ -172,7 +182,7 @@ def validate_receipt_lines(spark: SparkSession, data: Data, *, run_date: date =
     tables = Tables.of(spark, data)
     lines = matched_lines(tables.receipt_events, tables)
     deliveries = deliveries_of(lines.where(IS_CORRECTION), tables.receipt_history)
-    return check_lines(lines, deliveries, tables, run_date).select(*LINE_KEY, "errors")
+    return check_lines(lines, deliveries, item_facts(tables), tables, run_date).select(*LINE_KEY, "errors")
 
 
 def check_receipt_corrections(spark: SparkSession, data: Data) -> DataFrame:

@@ -31,10 +31,15 @@ def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
 
 
 class Parted(NamedTuple):
-    """The open rows, whole and as they were given; and the settled ones, as an outline of their present state."""
+    """The open rows, whole and as they were given; and the settled ones, as an outline of their present state.
+
+    All open rows meet `key_range`. Spark carries such a filter over to the decisions that the rows are joined with,
+    where it skips those about older rows.
+    """
 
     open: DataFrame
     settled: DataFrame
+    key_range: Column
 
 
 class Backlog:
@@ -83,26 +88,30 @@ class Backlog:
         """
         is_open = is_open.eqNullSafe(True)
         if not has_overlays(self._store, self._table):
-            return Parted(rows.where(is_open), outline(rows.where(~is_open)))
-        flagged = self._laid_over(outline(rows)).withColumn("is_open", is_open)
-        states, found = observed(flagged, open="count_if(is_open)", settled="count_if(NOT is_open)")
+            return Parted(rows.where(is_open), outline(rows.where(~is_open)), F.lit(True))
+        key = F.col(self._key)
+        outlines, ends = observed(outline(rows), low=f"min({self._key})", high=f"max({self._key})")
+        states, found = observed(
+            lay_over(self._store, self._table, outlines.where(key.between(*ends.values()))).withColumn("open", is_open),
+            open="count_if(open)",
+            settled="count_if(NOT open)",
+            low=f"min(IF(open, {self._key}, NULL))",
+            high=f"max(IF(open, {self._key}, NULL))",
+        )
         if found["settled"]:
             fewer_open = found["open"] <= found["settled"]
-            keys = states.where(F.col("is_open") == fewer_open).select(self._key)
-            keys = _broadcast_if_few(keys, min(found.values()))
+            keys = states.where(F.col("open") == fewer_open).select(key)
+            keys = _broadcast_if_few(keys, min(found["open"], found["settled"]))
             rows = rows.join(keys, self._key, "left_semi" if fewer_open else "left_anti")
-        return Parted(rows, states.where("NOT is_open").drop("is_open"))
+        return Parted(rows, states.where("NOT open").drop("open"), key.between(found["low"], found["high"]))
 
     def current(self, rows: DataFrame) -> DataFrame:
         """Open rows, with what the jobs have decided about them."""
-        return materialize(self._laid_over(rows)) if has_overlays(self._store, self._table) else rows
+        if not has_overlays(self._store, self._table):
+            return rows
+        return materialize(lay_over(self._store, self._table, rows))
 
     def keep(self, rows: DataFrame, by: Sequence[str] = (), instead: bool = True) -> Future[DataFrame]:
         """Mark all files as seen, and keep these open rows `instead` of the waiting ones, or beside them."""
         self._run.replace(self._files_table, self._files)
         return (self._run.replace if instead else self._run.append)(self._open_table, rows, by=by)
-
-    def _laid_over(self, rows: DataFrame) -> DataFrame:
-        """Spark carries the range of the keys over to the stored decisions, where it skips those of older rows."""
-        rows, keys = observed(rows, low=f"min({self._key})", high=f"max({self._key})")
-        return lay_over(self._store, self._table, rows.where(F.col(self._key).between(keys["low"], keys["high"])))

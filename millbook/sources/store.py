@@ -84,6 +84,8 @@ class Store:
         self.spark = spark
         self.root = Location(spark, root or scratch_path(spark, "store"))
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if (self.root / "_versions").exists():
+            raise ValueError(f"{self.root.uri} has an older layout. Taken as a new store, it would post rows twice")
         self._markers: list[str] = []
         self.refresh()
 
@@ -298,7 +300,7 @@ class Run:
         return self._folder(table, mode, scope)
 
     def start(self, action: Callable[[], object]) -> Future:
-        """Start any Spark action that must succeed before the run is published."""
+        """Start any Spark action that must succeed before the run is published. It may start further ones."""
         self._actions.append(self._pool.submit(inheritable_thread_target(self.store.spark)(action)))
         return self._actions[-1]
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.operators.merge import no_rows
+from millbook.plans.scratch import observed
 from millbook.plans.session import split_hot_keys
 from millbook.settings import Settings
 from millbook.sources.files import FILE_VERSION, Location, list_files
@@ -18,6 +19,8 @@ from millbook.sources.setup import Setup
 # The set-up tables are broadcast only up to this size on disk, or, if given as DataFrames, this many rows.
 SETUP_BROADCAST_BYTES = 2 * 1024 * 1024
 SETUP_BROADCAST_ROWS = 200_000
+# So are the keys by which a table is narrowed, at eight bytes and their text each.
+KEY_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def _table(name: str) -> property:
@@ -80,6 +83,19 @@ class Tables:
         tables._conditions = self._conditions | {name: f"{self._conditions.get(name, 'true')} AND ({condition})"}
         return tables
 
+    def narrowed(self, keys: DataFrame, *names: str) -> Tables:
+        """For a job that needs only these values of one column: the named tables lose other rows right at their scans.
+
+        Too many keys for a broadcast would cost the very shuffle that this is to spare, so the tables then stay whole.
+        """
+        (key,) = keys.columns
+        keys, found = observed(keys.distinct(), size=f"coalesce(sum(8 + octet_length(string({key}))), 0)")
+
+        def with_keys(rows: DataFrame) -> DataFrame:
+            return rows.join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
+
+        return self.changed(*((name, with_keys) for name in names)) if found["size"] <= KEY_BROADCAST_BYTES else self
+
     def read(self, name: str) -> DataFrame:
         if name not in self._opened:
             rows = self._scan(name)

@@ -39,7 +39,6 @@ BATCH_LOTS = KeyedTable(
     (*PRODUCT_LOT, "signed_ts"),
     """batch_id string, item_id bigint, lot string,
        signed_ts timestamp_ntz, yield_qty decimal(38,3), completed_qty decimal(38,3)""",
-    bucket_by=PRODUCT_LOT,
 )
 
 _BATCH_STATE = """

@@ -5,7 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 from collections.abc import Iterator
+from itertools import takewhile
 from pathlib import Path
 from unittest.mock import patch
 
@@ -18,6 +20,32 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def steps_above(frame: DataFrame, table: str) -> list[list[str]]:
+    """For each scan of a table, the logical operators from that scan up to the result."""
+    scans = _scans(frame._jdf.queryExecution().optimizedPlan(), table, [])
+    return [[node.nodeName() for node in above] for _, above in scans]
+
+
+def before_any_shuffle(frame: DataFrame, table: str, field: str) -> list[str]:
+    """For each scan that reads a field of a table, the physical operators that its rows pass before any shuffle."""
+    plan = frame._jdf.queryExecution().executedPlan()
+    scans = _scans(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan, table, [])
+    return [
+        "\n".join(node.simpleString(99) for node in takewhile(lambda node: node.nodeName() != "Exchange", above))
+        for scan, above in scans
+        if field in scan.requiredSchema().json()
+    ]
+
+
+def _scans(node, table: str, above: list) -> Iterator[tuple]:
+    children = node.children()
+    if node.getClass().getSimpleName() in ("LogicalRelation", "FileSourceScanExec"):
+        if re.search(rf"/{table}(\.parquet)?\)", node.relation().location().rootPaths().toString()):
+            yield node, above
+    for index in range(children.size()):
+        yield from _scans(children.apply(index), table, [node, *above])
+
+
 @contextlib.contextmanager
 def written_frames(spark) -> Iterator[list[DataFrame]]:
     """Collects every DataFrame that is written inside the block."""

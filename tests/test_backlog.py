@@ -11,14 +11,15 @@ from millbook.housekeeping import compact_store
 from millbook.inventory import jobs as inventory
 from millbook.inventory.fates import row_fates
 from millbook.inventory.fixes import STAGING_FIX_SCHEMA
+from millbook.plans.statements import plain_sql
 from millbook.receipts import jobs as receipts
 from millbook.receipts.backlog import IMPORTED_KEYS
+from millbook.receipts.queries import dedupe_receipts_nightly
 from millbook.streaming.intake import staging_intake_stream
 from millbook.streaming.runner import catch_up, watch_table
 from tests.company import event, june_run, line, rows_of, shipment, staged, write_rows
-from tests.plans import plan_of, spoil, written_frames
-
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.comparison import sql_connection
+from tests.plans import before_any_shuffle, plan_of, spoil, written_frames
 
 
 @pytest.fixture
@@ -91,21 +92,29 @@ def test_rows_that_the_intake_stream_admits_are_posted_by_the_next_night(spark,
 
 
 @pytest.mark.parametrize(
-    ("table", "job", "make", "wide_field"),
+    ("job", "make", "wide"),
     [
-        ("inv_staging", inventory.post_inventory, row, "dsp_segment1"),
-        ("receipt_events", receipts.retire_resent_receipts, lambda key: event(key, line(), number="R"), "txn_date"),
+        (inventory.post_inventory, row, {"inv_staging": "dsp_segment1", "item_costs": "item_cost"}),
+        (
+            receipts.post_receipts,
+            lambda key: event(key, line(), number="R"),
+            {"receipt_events": "txn_date", "item_costs": "item_cost", "po_shipments": "approval"},
+        ),
     ],
     ids=["inventory", "receipts"],
 )
-def test_no_wide_row_of_a_rewritten_file_enters_a_shuffle(spark, store, land, configure, table, job, make, wide_field):
+def test_only_the_nights_own_rows_enter_a_shuffle(spark, store, land, configure, job, make, wide):
+    table = next(iter(wide))
     store.execute(job, land(table, "all", *map(make, range(50))))
-    configure(NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "10000"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     with written_frames(spark) as frames:
         store.execute(job, land(table, "all", *map(make, range(52))))
-    wide_scan = rf"Location: .*/{table}\]\n(PushedFilters: .*\n)?ReadSchema: .*{wide_field}"
-    [wide] = [plan for frame in frames if re.search(wide_scan, plan := plan_of(frame, "formatted"))]
-    assert "BroadcastHashJoin LeftSemi" in wide and not re.search(r"\bExchange", wide)
+    for name, field in wide.items():
+        scans = [steps for frame in frames for steps in before_any_shuffle(frame, name, field)]
+        assert scans and all(re.search("BroadcastHashJoin .* LeftSemi", steps) for steps in scans), name
+    plans = "".join(plan_of(frame, "formatted") for frame in frames)
+    pushed = re.findall(r"Bucketed: .*\nLocation: .*\nPushedFilters: .*", plans)
+    assert any(re.search(r"GreaterThanOrEqual\(\w+_id,(49|50)\)", each) for each in pushed)
 
 
 def test_waiting_rows_are_pruned_by_their_reason(spark, store, land):
@@ -169,3 +178,18 @@ def test_nights_decide_as_if_every_event_were_read_each_time(spark, store, land)
             states.append(rows_of(own.read(receipts.RESENDS)))
             own.execute(job, tables)
         assert states[0] == states[1] and len({reason for *_, reason in states[0]}) > 2
+
+
+def test_nightly_dedupe_equals_its_sql_applied_night_after_night(spark, small_dir):
+    expected = {}
+    with sql_connection(small_dir) as connection:
+        given = f"read_parquet('{small_dir}/receipt_events.parquet')"
+        for night in (date(2024, 5, 1), date(2024, 5, 31), date(2024, 6, 30)):
+            retired = ", ".join(str(id_) for id_, row in expected.items() if row[-1]) or "-1"
+            landed = f"(created_ts::DATE <= '{night}' OR {night.month == 6}) AND event_id NOT IN ({retired})"
+            connection.execute(f"CREATE OR REPLACE VIEW receipt_events AS SELECT * FROM {given} WHERE {landed}")
+            for id_, number, status, reason in connection.execute(plain_sql("dedupe_receipts")).fetchall():
+                landed_on = expected[id_][2] if id_ in expected else night
+                expected[id_] = (id_, number, landed_on, status, reason, reason and night)
+    assert rows_of(dedupe_receipts_nightly(spark, small_dir)) == sorted(expected.values())
+    assert len({row[-1] for row in expected.values()}) == 4

@@ -17,7 +17,7 @@ from millbook.sources import tables as tables_module
 from millbook.sources.overlays import OVERLAYS
 from millbook.stock.valuation import valued_stock
 from tests.company import lookup, rows_of
-from tests.plans import jobs_of, plan_of, written_frames
+from tests.plans import jobs_of, plan_of, steps_above, written_frames
 
 # Queries whose work shows in one plan, or for receipt lines all that follows the matching of orders.
 SINGLE_PLAN_QUERIES = [
@@ -87,20 +87,6 @@ def test_unused_fields_of_receipt_lines_are_not_read(spark, tiny_dir):
     assert not re.search("txn_date|receipt_header|invoices", read)
 
 
-def steps_above(frame, table):
-    """For each scan of a table, the operators from that scan up to the result."""
-
-    def walk(node, above):
-        children = node.children()
-        if children.isEmpty() and node.nodeName() == "LogicalRelation":
-            if table in node.relation().location().rootPaths().toString():
-                yield above
-        for index in range(children.size()):
-            yield from walk(children.apply(index), [node.nodeName(), *above])
-
-    return list(walk(frame._jdf.queryExecution().optimizedPlan(), []))
-
-
 @pytest.mark.parametrize(
     ("table", "report"),
     [
@@ -145,9 +131,10 @@ def hot_pool(spark, name, count, label):
 def test_a_hot_pool_without_rivals_takes_no_python_and_a_fixed_number_of_steps(spark, demand_label):
     demands, supplies = hot_pool(spark, "demand", 5000, demand_label), hot_pool(spark, "supply", 4000, "id % 50")
     with written_frames(spark) as frames:
-        assert allocation.allocate(demands, supplies, block_rows=10).count() == 4000
-    assert len(frames) == (12 if "IF" in demand_label else 5)
-    assert not any("Arrow" in plan_of(frame) for frame in frames)
+        draws = allocation.allocate(demands, supplies, block_rows=10)
+    assert draws.count() == 4000
+    assert len(frames) == (11 if "IF" in demand_label else 4)
+    assert not any("Arrow" in plan_of(frame) for frame in [*frames, draws])
 
 
 def test_only_the_rivals_within_reach_of_free_demands_are_swept(spark, monkeypatch):

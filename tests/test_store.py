@@ -118,6 +118,12 @@ def test_a_marker_stays_small_and_old_runs_stay_finished_and_readable(spark, sto
     assert rows_of(spark.read.parquet(str(tmp_path / "store/log")), "id") == rows_of(reopened.read("log"), "id")
 
 
+def test_a_store_of_the_older_layout_is_not_mistaken_for_a_new_one(spark, tmp_path):
+    (tmp_path / "_versions").mkdir()
+    with pytest.raises(ValueError, match="older layout"):
+        Store(spark, str(tmp_path))
+
+
 def test_control_totals_cost_no_job(spark, store):
     assert jobs_of(spark, lambda: store.execute(add_numbers, Tables(spark), numbers=(0, 9))) == 2
 
