@@ -48,9 +48,9 @@ def predict_risk(examples: DataFrame, train_before: date) -> DataFrame:
     """
     earlier = examples.where(F.col("created_ts") < train_before)
     later = examples.where(F.col("created_ts") >= train_before)
-    patterns = materialize(
-        earlier.groupBy(*_CATEGORIES, *_NUMBERS, F.expr("double(failed) AS label")).agg(F.expr("count(*) AS weight"))
-    )
+    alike = earlier.groupBy(*_CATEGORIES, *_NUMBERS, F.expr("double(failed) AS label"))
+    # A fitted model is sent to executors along with its session, which Spark can't do once that has observed metrics.
+    patterns = materialize(alike.agg(F.expr("count(*) AS weight")), examples.sparkSession.newSession())
     size, has_both = patterns.selectExpr("sum(weight)", "min(label) < max(label)").first()
     if not has_both:
         return later.withColumn("risk", F.lit(0.5))
