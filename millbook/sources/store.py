@@ -265,9 +265,10 @@ class Run:
 
         That write adds to the control totals how many of them meet each SQL condition, so totals cost no job.
         """
-        self._totals.append(Observation())
+        observation = Observation()
+        self._totals.append(observation)
         totals = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
-        return rows.observe(self._totals[-1], *totals)
+        return rows.observe(observation, *totals)
 
     def append(self, table: str, rows: DataFrame, scope: str = MAIN, by: Sequence[str] = ()) -> Future[DataFrame]:
         """Add rows to a table, partitioned `by` the same columns in every run."""
@@ -301,8 +302,9 @@ class Run:
 
     def start(self, action: Callable[[], object]) -> Future:
         """Start any Spark action that must succeed before the run is published. It may start further ones."""
-        self._actions.append(self._pool.submit(inheritable_thread_target(self.store.spark)(action)))
-        return self._actions[-1]
+        started = self._pool.submit(inheritable_thread_target(self.store.spark)(action))
+        self._actions.append(started)
+        return started
 
     def finish(self) -> dict[str, int]:
         """Wait for all actions, and return the control totals."""
