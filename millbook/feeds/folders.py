@@ -59,7 +59,8 @@ def scan_folder(spark: SparkSession, folder: str, patterns: Iterable[str], piece
 
 def watch_folder(spark: SparkSession, folder: str, patterns: Iterable[str], max_bytes: int | None = None) -> DataFrame:
     """The raw lines of matching files as a stream that delivers each path once, however late it arrives."""
-    return _scan(file_stream(spark, max_bytes), _glob(folder, patterns))
+    # The pieces of a file that is replaced meanwhile are gone, which mustn't hold up the batch that had planned them.
+    return _scan(file_stream(spark, max_bytes).option("ignoreMissingFiles", True), _glob(folder, patterns))
 
 
 def _unescaped(text: str) -> str:

@@ -62,8 +62,8 @@ def post_inventory(run: Run, *, reprocess: bool = False) -> None:
     run.replace(ERRORS, run.stamp(rejects(judged).drop("file_version")))
 
     left = rejects(judged) if reprocess else as_staged(judged).unionByName(staging.where(f"NOT {IS_NEW}"), True)
-    left = left.select(*staging.columns, F.expr(f"{_WAITS_AS} AS waits_as")).where("waits_as IS NOT NULL")
-    backlog.keep(left, by=["waits_as"], instead=reprocess)
+    left = left.select(*staging.columns, F.expr(f"{_WAITS_AS} AS waits_as"))
+    backlog.keep(left.dropna(subset=["waits_as", "file_version"]), by=["waits_as"], instead=reprocess)
 
 
 def fix_staging(run: Run, *, fixes: str) -> None:
