@@ -287,7 +287,8 @@ class Run:
 
     def drop(self, table: str, scope: str) -> None:
         """Take the rows that were written under `scope` out of the table. No other row is touched."""
-        self.columns.setdefault(table, self.store.schema(table))
+        if table not in self.columns:
+            self.columns[table] = self.store.schema(table)
         Location(self.store.spark, self._folder(table, DROP, scope)).create()
 
     def new_folder(self, table: str, rows: DataFrame, mode: str, scope: str = MAIN) -> str:
