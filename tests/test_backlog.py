@@ -122,7 +122,8 @@ def test_waiting_rows_are_pruned_by_their_reason(spark, store, land):
     store.execute(inventory.post_inventory, tables)
     with written_frames(spark) as frames:
         store.execute(inventory.record_staging_fixes, tables, fixes=spark.createDataFrame([], STAGING_FIX_SCHEMA))
-    assert re.search(r"PartitionFilters: \[.*waits_as#\d+ = ERROR", plan_of(frames[0], "formatted"))
+    plans = [plan_of(frame, "formatted") for frame in frames if any("_open_rows/" in f for f in frame.inputFiles())]
+    assert plans and all(re.search(r"PartitionFilters: \[.*waits_as#\d+ = ERROR", plan) for plan in plans)
 
 
 def test_new_receipts_open_only_their_own_part_of_the_imported_keys(store, land, tmp_path):
