@@ -6,7 +6,8 @@ counts as taken exactly when its records are posted. A file in the folder is the
 
 - untouched: it has the same stamp, and isn't even opened;
 - resent: it has a new stamp but the same content. Only those of its records that were rejected are judged again;
-- a new version: it loads whole, even if it returns to the content of an earlier version.
+- a new version: it loads whole, even if it returns to the content of an earlier version. A job whose records add
+  up, and so must not be posted twice, asks which of them differ from the version before.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from millbook.feeds.folders import content_digests, list_folder, number_lines, scan_folder, write_files
 from millbook.feeds.layouts import Layout
 from millbook.feeds.parsing import feed_records, loaded, parse_records, quarantined
+from millbook.feeds.revisions import ADDED, compare_versions
 from millbook.operators.joins import join_skewed
 from millbook.plans.scratch import materialize, scratch_path
 from millbook.sources.files import Location, among_versions
@@ -48,6 +50,11 @@ def rejects_table(layout: Layout) -> str:
     return f"{layout.feed}_open_rejects"
 
 
+def versions_table(layout: Layout) -> str:
+    """The store table of the records of each file version, with which the next version is compared."""
+    return f"{layout.feed}_versions"
+
+
 class Delivery(NamedTuple):
     """The `records` that a run is to judge, and the earlier rejects that go on `waiting`."""
 
@@ -101,6 +108,22 @@ class Drop:
         self._run.append(quarantine_table(layout), self._run.stamp(quarantined(parsed)))
         return loaded(parsed)
 
+    def changes(self, layout: Layout) -> DataFrame:
+        """`records`, and those that their files no longer have, each with its `change` since the file's last version.
+
+        Of the kept records, only those are opened that were loaded by the same runs as the replaced versions.
+        """
+        records, run, table = self.records(layout), self._run, versions_table(layout)
+        run.append(table, records.withColumn("loaded_in", F.lit(run.version)), self._reader, by=["loaded_in"])
+        all_added = records.withColumn("change", F.lit(ADDED))
+        replaced = self._files.where("NOT resent AND taken IS NOT NULL").select("file_name", "taken.loaded_in")
+        if not (run.store.has(table) and (loads := replaced.select(F.collect_set("loaded_in")).first()[0])):
+            return all_added
+        kept = run.store.read(table, scope=self._reader, since=min(loads)).where(F.col("loaded_in").isin(loads))
+        before = join_skewed(kept, replaced, ["file_name", "loaded_in"], "left_semi").drop("loaded_in")
+        compared = compare_versions(before, join_skewed(records, replaced, "file_name", "left_semi"), layout.fields)
+        return materialize(join_skewed(all_added, replaced, "file_name", "left_anti").unionByName(compared))
+
     def delivery(self, layout: Layout, reprocess: bool = False) -> Delivery:
         """`records`, and the rejects of resent files, or with `reprocess` of all. Answer it with `hold_back`.
 

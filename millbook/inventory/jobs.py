@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millbook.feeds.intake import Drop
 from millbook.feeds.layouts import ONHAND
+from millbook.feeds.revisions import ADDED, UNCHANGED, WITHDRAWN
 from millbook.inventory.derivation import IS_NEW
 from millbook.inventory.fixes import STAGING_FIX_SCHEMA, effective_staging_fixes
 from millbook.inventory.posting import outbox_rows
@@ -23,6 +24,7 @@ OUTBOX = "inventory_outbox"
 ERRORS = "inventory_errors"
 ARCHIVE = "inventory_archive"
 OPENING_STAGING = "opening_balance_staging"
+OPENING_WITHDRAWALS = "opening_balance_withdrawals"
 
 # Fields of the on-hand feed that the outbox knows under another name.
 OPENING_TO_OUTBOX = {"uom": "transaction_uom", "txn_date": "transaction_date", "lot": "lot_number"}
@@ -79,12 +81,24 @@ def record_staging_fixes(run: Run, *, fixes: DataFrame) -> None:
     STAGING_FIXES.upsert(run, materialize(run.counted(effective, fixed="true")))
 
 
-def load_opening_balances(run: Run, *, source: str, archive: str | None = None, pattern: str | None = None) -> None:
-    """Pass new versions of on-hand files to the outbox as they are. The host does the business checks."""
-    balances = run.stamp(Drop(run, [ONHAND], source, archive, pattern).records(ONHAND).drop("feed"))
-    run.replace(OPENING_STAGING, balances)
-    timed = balances.withColumn("txn_date", F.col("txn_date").cast("timestamp_ntz"))
-    run.append(OUTBOX, timed.withColumnsRenamed(OPENING_TO_OUTBOX))
+def load_opening_balances(
+    run: Run, *, source: str, archive: str | None = None, pattern: str | None = None, reverse: bool = False
+) -> None:
+    """Pass new on-hand records to the outbox as they are. The host does the business checks.
+
+    Balances add up, so of a corrected file only the records that differ are sent. Those that it no longer has are
+    listed as withdrawn. With `reverse` they are sent back with the opposite sign; otherwise the run ends in a warning.
+    """
+    balances = run.stamp(Drop(run, [ONHAND], source, archive, pattern).changes(ONHAND).drop("feed"))
+    is_withdrawn = F.col("change") == WITHDRAWN
+    run.replace(OPENING_STAGING, run.counted(balances.where(~is_withdrawn), unchanged=f"change = '{UNCHANGED}'"))
+    withdrawn = balances.where(is_withdrawn).drop("change").withColumn("reversed", F.lit(reverse))
+    run.append(OPENING_WITHDRAWALS, run.counted(withdrawn, reversed="reversed", unreversed="NOT reversed"))
+
+    sent = balances.where(F.col("change").isin([ADDED, WITHDRAWN] if reverse else [ADDED]))
+    entry = {name: F.when(is_withdrawn, -F.col(name)).otherwise(F.col(name)) for name in ("quantity", "primary_qty")}
+    entry |= {"txn_date": F.col("txn_date").cast("timestamp_ntz"), "is_reversal": is_withdrawn}
+    run.append(OUTBOX, sent.withColumns(entry).drop("change").withColumnsRenamed(OPENING_TO_OUTBOX))
 
 
 def archive_rows(run: Run, *, rows: DataFrame) -> None:

@@ -48,7 +48,7 @@ AUDIT_COLUMNS = ("run_id", "run_by", "run_at")
 MAIN = "main"
 APPEND, REPLACE, DROP = "append", "replace", "drop"
 
-_SET_ASIDE = ("errors", "quarantined", "unserved")
+_SET_ASIDE = ("errors", "quarantined", "unserved", "unreversed")
 _PARALLEL_ACTIONS = 12
 
 

@@ -1,6 +1,8 @@
 """What the file jobs make of files that are corrected, reverted, resent or merely touched."""
 
 import os
+import random
+from collections import Counter
 from datetime import date
 from itertools import count
 
@@ -8,13 +10,16 @@ import pytest
 
 from millbook import RunContext
 from millbook.costing import jobs
-from millbook.feeds.intake import rejects_table
-from millbook.feeds.layouts import DISCRETE_COST, PROCESS_COST
+from millbook.feeds.intake import rejects_table, versions_table
+from millbook.feeds.layouts import DISCRETE_COST, ONHAND, PROCESS_COST
+from millbook.feeds.revisions import compare_versions
+from millbook.inventory.jobs import OPENING_STAGING, OPENING_WITHDRAWALS, OUTBOX, load_opening_balances
 from millbook.manufacturing.jobs import maintain_operations
 from millbook.sources.overlays import POSTED_COSTS
 from millbook.streaming import file_feeds
 from millbook.streaming.runner import catch_up
 from tests.company import COMPANY, DEPOT, PLANT, drop_file, item, process_cost, resource, rows_of
+from tests.plans import spoil
 
 WITH_NEW_ITEM = [*COMPANY["org_items"], *(item(item_id=8, item_number="008", org_id=id_) for id_ in (PLANT, DEPOT))]
 
@@ -123,3 +128,53 @@ def test_a_replaced_operation_file_replaces_its_records_and_a_backlog_comes_in_b
     catch_up(file_feeds.operation_file_stream(source, store, tables, max_bytes=1))
     staged = rows_of(file_feeds.operation_records(store), "substr(file_name, -5, 1)", "line_no", "new_value")
     assert staged == [("1", 2, 4), ("2", 2, 3), ("3", 2, 5)]
+
+
+def balance(item_number, quantity):
+    return f"KG,01-JAN-24{',' * 11}{item_number},RAW MTL,1,{quantity},{quantity}"
+
+
+def test_versions_are_compared_as_bags_of_records(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rng, values = random.Random(5), [None, "", "a", *["hot"] * 6]
+    before, after = (
+        [(name, line_no, rng.choice(values), rng.choice(values)) for name in names for line_no in range(300)]
+        for names in ("xy", "yz")
+    )
+
+    def unmatched(records, others):
+        left = Counter((name, *fields) for name, _, *fields in others)
+        for name, line_no, *fields in records:
+            left[name, *fields] -= 1
+            yield name, line_no, left[name, *fields] < 0
+
+    expected = [(*place, "ADDED" if lone else "UNCHANGED") for *place, lone in unmatched(after, before)]
+    expected += [(*place, "WITHDRAWN") for *place, lone in unmatched(before, after) if lone]
+    schema = "file_name string, line_no long, a string, b string"
+    found = compare_versions(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema), "ab")
+    assert sorted(found.select("file_name", "line_no", "change").collect()) == sorted(expected)
+
+
+def test_a_corrected_on_hand_file_sends_only_what_differs_and_warns_of_what_it_withdraws(company, store, drop):
+    tables = company()
+    store.execute(load_opening_balances, tables, source=drop("onhand.csv", balance("A", 5), balance("B", 2)))
+    source = drop("onhand.csv", balance("B", "2.0"), balance("A", 7), balance("B", 2))
+    corrected = store.execute(load_opening_balances, tables, source=source)
+    sent = rows_of(store.read(OUTBOX, written_by=corrected), "line_no", "item_number", "quantity")
+    assert sent == [(3, "A", 7), (4, "B", 2)]
+    assert rows_of(store.read(OPENING_WITHDRAWALS), "line_no", "item_number", "quantity") == [(2, "A", 5)]
+    assert rows_of(store.read(OPENING_STAGING), "line_no", "change") == [(2, "UNCHANGED"), (3, "ADDED"), (4, "ADDED")]
+    assert (corrected.counts["unchanged"], corrected.counts["unreversed"], corrected.return_code) == (1, 1, 1)
+
+
+def test_with_reversals_the_outbox_adds_up_to_the_latest_version_of_each_file(company, store, drop, tmp_path):
+    tables = company()
+    store.execute(load_opening_balances, tables, source=drop("onhand_1.csv", balance("A", 100)))
+    # No later version replaces this file, so its kept records must never be opened.
+    (kept,) = (tmp_path / "store" / versions_table(ONHAND)).rglob("*.parquet")
+    spoil(kept)
+    for quantities, entries in [((4, 4, 1), 3), ((1, 9, 4), 2), ((4, 4, 1), 2), ((), 3)]:
+        source = drop("onhand_2.csv", *(balance("A", quantity) for quantity in quantities))
+        result = store.execute(load_opening_balances, tables, source=source, reverse=True)
+        assert (store.read(OUTBOX, written_by=result).count(), result.return_code) == (entries, 0)
+        assert rows_of(store.read(OUTBOX), "sum(quantity)", "sum(primary_qty)") == [(100 + sum(quantities),) * 2]
