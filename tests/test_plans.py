@@ -133,7 +133,7 @@ def test_a_hot_pool_without_rivals_takes_no_python_and_a_fixed_number_of_steps(s
     with written_frames(spark) as frames:
         draws = allocation.allocate(demands, supplies, block_rows=10)
     assert draws.count() == 4000
-    assert len(frames) == (11 if "IF" in demand_label else 4)
+    assert len(frames) == (9 if "IF" in demand_label else 3)
     assert not any("Arrow" in plan_of(frame) for frame in [*frames, draws])
 
 
