@@ -3,7 +3,7 @@
 One sequence is filled at a time. A subset-sum over the lengths still available, with the reachable sums as
 the bits of one integer, finds the fullest combination that fits, and that combination is removed. Pieces
 are dealt into shards by hash, so each shard has the corpus's mix of lengths and is packed on its own. That
-costs about half a sequence per shard.
+leaves about half a sequence empty in each, so the sequences that aren't full are dealt out anew and packed once more.
 
 Where short pieces are scarce, they run out early and leave the long ones alone. So each shard is also packed
 with the longest piece fixed in each sequence (Fleszar and Hindi, 2002), and the plan with fewer sequences wins.
@@ -24,6 +24,8 @@ from millbook.llm.corpus import unused_name
 from millbook.llm.tasks import prepare_cluster
 from millbook.plans.scratch import materialize
 
+_PLACED = "row long, length long, sequence_id long, offset long"
+
 
 def fullest_combination(available: dict[int, int], capacity: int) -> list[int]:
     """Lengths with the greatest sum up to `capacity`. `available` counts them, from the longest down.
@@ -101,18 +103,45 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 20_
     row = unused_name(pieces, "row")
     # Once stored, the row numbers are the same for every reader and on every retry.
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()))
-    shards = max(1, math.ceil(stored.count() / shard_pieces))
+    shards = _shard_count(stored, shard_pieces)
 
     def pack_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("piece", "ascending"), ("row", "ascending")])
-        sequence, offset = place(rows["length"].fill_null(0).to_numpy(), capacity)
+        lengths = rows["length"].fill_null(0).to_numpy()
+        sequence, offset = place(lengths, capacity)
         places = {"sequence_id": sequence * shards + rows["shard"][0].as_py(), "offset": offset}
-        return pa.table({"row": rows["row"]} | {name: pa.array(at, mask=sequence < 0) for name, at in places.items()})
+        places = {name: pa.array(at, mask=sequence < 0) for name, at in places.items()}
+        has_room = (sequence >= 0) & (np.bincount(sequence + 1, lengths)[sequence + 1] < capacity)
+        return pa.table({"row": rows["row"], "length": lengths, **places, "has_room": has_room})
 
-    lengths = stored.select(F.col(row).alias("row"), "doc_id", "piece", "length")
+    lengths = stored.select(F.col(row).alias("row"), "doc_id", "piece", F.col("length").cast("long"))
     dealt = lengths.withColumn("shard", F.pmod(F.xxhash64(F.coalesce("doc_id", "row"), "piece", "length"), shards))
-    placed = dealt.groupBy("shard").applyInArrow(pack_shard, "row long, sequence_id long, offset long")
-    return stored.join(placed.withColumnRenamed("row", row).hint("shuffle_hash"), row).drop(row)
+    placed = dealt.groupBy("shard").applyInArrow(pack_shard, f"{_PLACED}, has_room boolean")
+    if shards > 1:
+        placed = _with_leftovers_combined(materialize(placed), capacity, shard_pieces)
+    places = placed.select(F.col("row").alias(row), "sequence_id", "offset")
+    return stored.join(places.hint("shuffle_hash"), row).drop(row)
+
+
+def _with_leftovers_combined(placed: DataFrame, capacity: int, shard_pieces: int) -> DataFrame:
+    """Deal the sequences that have room, each whole, into new shards. One whose pieces fit into fewer is repacked."""
+
+    def repack(rows: pa.Table) -> pa.Table:
+        rows = rows.drop_columns("shard").sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        ids = np.unique(rows["sequence_id"].to_numpy())
+        sequence, offset = place(rows["length"].to_numpy(), capacity)
+        if sequence.max() + 1 >= len(ids):
+            return rows
+        return pa.table([rows["row"], rows["length"], ids[sequence], offset], schema=rows.schema)
+
+    leftovers = placed.where("has_room").drop("has_room")
+    shard = F.pmod(F.xxhash64("sequence_id"), _shard_count(leftovers, shard_pieces))
+    repacked = leftovers.withColumn("shard", shard).groupBy("shard").applyInArrow(repack, _PLACED)
+    return placed.where("NOT has_room").drop("has_room").unionByName(repacked)
+
+
+def _shard_count(pieces: DataFrame, shard_pieces: int) -> int:
+    return max(1, math.ceil(pieces.count() / shard_pieces))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

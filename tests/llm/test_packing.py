@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from millbook.llm import packing
 from millbook.llm.packing import assemble_sequences, fullest_combination, pack_pieces, place
 from millbook.llm.queries import BYTE_LEVEL_TOKENIZER, packed_documents, tokenizer_file
 from millbook.llm.token_pieces import WordwiseTokenizer, cut_into_pieces, read_byte_level_tokenizer
@@ -108,6 +109,25 @@ def test_odd_documents_become_whole_sequences(spark, path, ids_of):
     assert pack_pieces(cut_into_pieces(documents(spark, []), path)).isEmpty()
 
 
+def pieces_of(spark, lengths):
+    return spark.createDataFrame([(at, 0, n) for at, n in enumerate(lengths)], "doc_id long, piece int, length int")
+
+
+def test_the_leftovers_of_all_shards_fill_sequences_together(spark):
+    found = pack_pieces(pieces_of(spark, [16] * 1200 + [None, 0, 65]), capacity=64, shard_pieces=60).collect()
+    placed = [row for row in found if row.sequence_id is not None]
+    assert (len(found), len(placed), count_gapless_sequences(placed, 64)) == (1203, 1200, 300)
+
+
+def test_leftovers_too_many_for_one_task_still_take_fewer_sequences(spark, monkeypatch):
+    pieces = pieces_of(spark, random.Random(2).choices(range(15, 50), k=2000))
+    combined = pack_pieces(pieces, capacity=64, shard_pieces=40).collect()
+    monkeypatch.setattr(packing, "_with_leftovers_combined", lambda placed, *sizes: placed)
+    apart = pack_pieces(pieces, capacity=64, shard_pieces=40).collect()
+    assert sorted(row.doc_id for row in combined) == list(range(2000))
+    assert count_gapless_sequences(combined, 64) < count_gapless_sequences(apart, 64)
+
+
 def test_lengths_without_a_place(spark):
     rows = [(1, 0, None), (2, 0, 0), (3, 0, 11), (4, None, 10)]
     table = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, piece int, length int"))
