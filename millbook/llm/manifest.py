@@ -62,12 +62,45 @@ def build_manifest(docs: DataFrame, shape: TreeShape = TreeShape(), **carried: C
 
     The witness has one (left, right) per level from the leaf up to the root: the digests of the siblings there.
     """
-    prepare_cluster(docs.sparkSession)
+    return _manifest_of(_leaves(docs, leaf_digest(), carried), shape, list(carried))
+
+
+def extend_manifest(manifest: DataFrame, docs: DataFrame, shape: TreeShape = TreeShape()) -> DataFrame:
+    """The manifest of a corpus that has grown by `docs`. Earlier rows count by their leaves; no old text is read."""
+    leaves = _leaves(manifest, F.col("leaf"), {}).unionByName(_leaves(docs, leaf_digest(), {}))
+    return _manifest_of(leaves, shape, [])
+
+
+def check_copy(docs: DataFrame, manifest: DataFrame, root: str) -> DataFrame:
+    """Compare a copy of a corpus with a manifest, trusting only the `root`. Returns doc_id and its `finding`.
+
+    An id is `intact` if its rows are exactly its leaves, repeats included, and `altered` if they aren't. It is
+    `missing` if it has no row, `unlisted` if it has no leaf, and `unproven` if a witness doesn't lead to the root.
+    Null ids count as one. A row that is gone from both tables leaves no trace here; `build_manifest` would tell.
+    """
+    proven = folded_root(F.col("leaf"), "witness").eqNullSafe(root)
+    listed = manifest.select("doc_id", "leaf", F.lit(True).alias("listed"), proven.alias("proven"))
+    rows = listed.union(docs.select("doc_id", leaf_digest(), F.lit(False), F.lit(True)))
+    tallies = ("count_if(listed) AS leaves", "count_if(NOT listed) AS copies", "bool_and(proven) AS proven")
+    finding = """
+        CASE WHEN NOT bool_and(proven) THEN 'unproven'
+             WHEN bool_and(leaves = copies) THEN 'intact'
+             WHEN sum(copies) = 0 THEN 'missing'
+             WHEN sum(leaves) = 0 THEN 'unlisted'
+             ELSE 'altered' END AS finding"""
+    return rows.groupBy("doc_id", "leaf").agg(*map(F.expr, tallies)).groupBy("doc_id").agg(F.expr(finding))
+
+
+def _leaves(rows: DataFrame, leaf: Column, carried: dict[str, Column]) -> DataFrame:
     entry = F.struct("doc_id", *(value.alias(name) for name, value in carried.items()))
     # As a struct, a source joins even if it is null.
     tree = F.struct(F.col("source").cast("string").alias("source"))
-    leaves = materialize(docs.select(tree.alias("tree"), leaf_digest().alias("node"), entry.alias("entry")))
-    blocks = _appended(_placed(leaves, ["entry.doc_id", "node"]), shape)
+    return rows.select(tree.alias("tree"), leaf.alias("node"), entry.alias("entry"))
+
+
+def _manifest_of(leaves: DataFrame, shape: TreeShape, carried: Sequence[str]) -> DataFrame:
+    prepare_cluster(leaves.sparkSession)
+    blocks = _appended(_placed(materialize(leaves), ["entry.doc_id", "node"]), shape)
     in_source = _up_to_the_top(_block_roots(blocks), shape)
 
     subroots = in_source.where("place = 0").selectExpr("0 AS tree", "top AS node", "tree AS entry")

@@ -5,7 +5,15 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from millbook.llm.manifest import LEAF_FIELDS, TreeShape, build_manifest, folded_root, leaf_digest
+from millbook.llm.manifest import (
+    LEAF_FIELDS,
+    TreeShape,
+    build_manifest,
+    check_copy,
+    extend_manifest,
+    folded_root,
+    leaf_digest,
+)
 from millbook.llm.queries import manifest_audit
 from millbook.llm.witnesses import GrowingTree
 from tests.llm.samples import ODD_TEXTS, in_any_order, sample_rows, with_clashing_columns
@@ -99,6 +107,31 @@ def test_a_later_copy_is_checked_row_by_row(spark):
     assert sorted(row.doc_id for row in altered.collect()) == [0, 1]
 
 
+def test_an_extended_manifest_is_that_of_the_whole_corpus(spark):
+    rows = [(number, ["web", None][number % 2], "en", 4, "text") for number in range(0, 60, 3)]
+    later = [(100, "web", None, 0, ""), (1, None, "en", None, None), (None, "books", "en", 1, "a"), rows[0]]
+    manifest = build_manifest(spark.createDataFrame(rows, SCHEMA))
+    extended = extend_manifest(manifest, with_clashing_columns(spark.createDataFrame(later, SCHEMA)))
+    found = [(*row[:5], list(map(tuple, row.witness))) for row in extended.collect()]
+    expected = [(*row[:2], *rest) for row, *rest in manifest_by_brute_force(rows + later)]
+    assert in_any_order(found) == in_any_order(expected)
+
+
+def test_a_copy_is_compared_with_a_manifest_that_is_not_trusted_either(spark):
+    rows = [(id_, "web", "en", 4, None) for id_ in (None, 1, 1, 2, 3, 4, 5)]
+    listed = manifest_by_brute_force(rows)
+    # Deliberately damaged for the test: 2 is edited, 3 doubled, 4 lost, 5 forged along with its leaf, and 6 added.
+    edited, forged, added = ((id_, "web", "en", 4, "") for id_ in (2, 5, 6))
+    entries = [(row[0], leaf_of(forged) if row[0] == 5 else leaf, witness) for row, leaf, *_, witness in listed]
+    steps = "array<struct<left: string, right: string>>"
+    manifest = spark.createDataFrame(entries, f"doc_id long, leaf string, witness {steps}")
+    copy = with_clashing_columns(spark.createDataFrame([*rows[:3], edited, rows[4], rows[4], forged, added], SCHEMA))
+    root = listed[0][3]
+    findings = {None: "intact", 1: "intact", 2: "altered", 3: "altered", 4: "missing", 5: "unproven", 6: "unlisted"}
+    assert dict(check_copy(copy, manifest, root).collect()) == findings
+    assert check_copy(copy.limit(0), manifest.limit(0), root).isEmpty()
+
+
 def test_the_audit_equals_brute_force(spark, small_dir):
     rows = [tuple(row[name] for name in LEAF_FIELDS) for row in sample_rows(small_dir)]
     presented = F.when(F.col("doc_id") % 3 == 0, "forged").otherwise(leaf_digest())
