@@ -50,6 +50,7 @@ JOBS = {
         inventory.post_inventory,
         inventory.fix_staging,
         inventory.load_opening_balances,
+        inventory.settle_withdrawals,
         receipts.post_receipts,
         receipts.reconcile_receipts,
         receipts.fix_receipts,

@@ -6,27 +6,43 @@ of typed values: the n-th copy of a record in one stands for its n-th copy in th
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millbook.functions.text import stable_key
+from millbook.operators.joins import join_skewed
 from millbook.operators.ordered import rank_rows
 
-ADDED, UNCHANGED, WITHDRAWN = "ADDED", "UNCHANGED", "WITHDRAWN"
+ADDED, RESTORED, UNCHANGED, WITHDRAWN = "ADDED", "RESTORED", "UNCHANGED", "WITHDRAWN"
 
 
-def compare_versions(before: DataFrame, after: DataFrame, fields: Iterable[str]) -> DataFrame:
+def compare_versions(
+    before: DataFrame, after: DataFrame, fields: Iterable[str], order: Sequence[str] = ("line_no",)
+) -> DataFrame:
     """Every record of `after` with its `change`, ADDED or UNCHANGED, and the WITHDRAWN records of `before`.
 
     Records are equal if their file_name and `fields` are, nulls too. An edited one is thus withdrawn and added.
-    Copies are numbered in ranges, so neither a huge file nor a much-repeated record is left to one task.
+    Copies are numbered by `order`, in ranges, so neither a huge file nor a much-repeated record is left to one task.
     """
     both = before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
     both = both.withColumn("content", stable_key("file_name", *fields))
-    copies = rank_rows(both, ["content", "is_new"], ["line_no"], "copy_no")
+    copies = rank_rows(both, ["content", "is_new"], order, "copy_no")
     in_both = F.count("*").over(Window.partitionBy("content", "copy_no")) == 2
     change = F.when(in_both, UNCHANGED).when(F.col("is_new"), ADDED).otherwise(WITHDRAWN)
     judged = copies.withColumn("change", change).where(f"is_new OR change = '{WITHDRAWN}'")
     return judged.select(*after.columns, "change")
+
+
+def with_standing(changes: DataFrame, standing: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Add to the changes the `standing` withdrawals: earlier ones whose records are still posted.
+
+    A record that comes back to its file while it stands is RESTORED instead of ADDED, and ends that withdrawal.
+    Both tables have `changed_in`, which ascends with the runs. Of equal withdrawals, the oldest ends first.
+    """
+    marked = join_skewed(changes, standing.selectExpr("file_name", "true AS revised").distinct(), "file_name")
+    may_return = F.expr(f"revised IS NOT NULL AND change = '{ADDED}'")
+    added = marked.where(may_return).drop("revised", "change")
+    compared = compare_versions(standing.drop("change"), added, fields, ["changed_in", "line_no"])
+    return marked.where(~may_return).drop("revised").unionByName(compared.replace(UNCHANGED, RESTORED, "change"))

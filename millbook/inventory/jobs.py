@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from millbook.feeds.intake import Drop
 from millbook.feeds.layouts import ONHAND
-from millbook.feeds.revisions import ADDED, UNCHANGED, WITHDRAWN
+from millbook.feeds.revisions import ADDED, RESTORED, UNCHANGED, WITHDRAWN, with_standing
+from millbook.functions.filters import equal_to
 from millbook.inventory.derivation import IS_NEW
 from millbook.inventory.fixes import STAGING_FIX_SCHEMA, effective_staging_fixes
 from millbook.inventory.posting import outbox_rows
@@ -25,6 +26,8 @@ ERRORS = "inventory_errors"
 ARCHIVE = "inventory_archive"
 OPENING_STAGING = "opening_balance_staging"
 OPENING_WITHDRAWALS = "opening_balance_withdrawals"
+STANDING_WITHDRAWALS = "opening_balance_standing_withdrawals"
+SETTLED_WITHDRAWALS = "opening_balance_settled_withdrawals"
 
 # Fields of the on-hand feed that the outbox knows under another name.
 OPENING_TO_OUTBOX = {"uom": "transaction_uom", "txn_date": "transaction_date", "lot": "lot_number"}
@@ -87,18 +90,45 @@ def load_opening_balances(
     """Pass new on-hand records to the outbox as they are. The host does the business checks.
 
     Balances add up, so of a corrected file only the records that differ are sent. Those that it no longer has are
-    listed as withdrawn. With `reverse` they are sent back with the opposite sign; otherwise the run ends in a warning.
+    listed as withdrawn. With `reverse` they are sent back with the opposite sign. Otherwise the run ends in a warning,
+    and they stand until `settle_withdrawals` ends them or their file restores them, which sends nothing.
     """
-    balances = run.stamp(Drop(run, [ONHAND], source, archive, pattern).changes(ONHAND).drop("feed"))
-    is_withdrawn = F.col("change") == WITHDRAWN
-    run.replace(OPENING_STAGING, run.counted(balances.where(~is_withdrawn), unchanged=f"change = '{UNCHANGED}'"))
+    changes = Drop(run, [ONHAND], source, archive, pattern).changes(ONHAND)
+    changes = changes.drop("feed").withColumn("changed_in", F.lit(run.version))
+    if run.store.has(STANDING_WITHDRAWALS) and not (standing := run.store.read(STANDING_WITHDRAWALS)).isEmpty():
+        changes = materialize(with_standing(changes, standing, ONHAND.fields))
+    is_withdrawn, is_own = F.col("change") == WITHDRAWN, F.col("changed_in") == run.version
+    run.replace(STANDING_WITHDRAWALS, changes.where(is_withdrawn & ~(is_own & F.lit(reverse))))
+
+    balances = run.stamp(changes.where(is_own).drop("changed_in"))
+    not_sent = {"unchanged": f"change = '{UNCHANGED}'", "restored": f"change = '{RESTORED}'"}
+    run.replace(OPENING_STAGING, run.counted(balances.where(~is_withdrawn), **not_sent))
     withdrawn = balances.where(is_withdrawn).drop("change").withColumn("reversed", F.lit(reverse))
     run.append(OPENING_WITHDRAWALS, run.counted(withdrawn, reversed="reversed", unreversed="NOT reversed"))
+    _send_balances(run, balances.where(F.col("change").isin([ADDED, WITHDRAWN] if reverse else [ADDED])))
+
+
+def settle_withdrawals(run: Run, *, file_name: str | None = None, by_hand: bool = False) -> None:
+    """Reverse the opening balances that were withdrawn from their files, or from the named one, but are still posted.
 
-    sent = balances.where(F.col("change").isin([ADDED, WITHDRAWN] if reverse else [ADDED]))
+    With `by_hand`, a clerk has already taken them out of the books, so they are closed and nothing is sent.
+    """
+    if not run.store.has(STANDING_WITHDRAWALS):
+        return
+    standing, chosen = run.store.read(STANDING_WITHDRAWALS), equal_to(file_name=file_name)
+    run.replace(STANDING_WITHDRAWALS, run.counted(standing.where(~chosen), standing="true"))
+    settled = run.stamp(standing.where(chosen).drop("changed_in"))
+    logged = settled.drop("change").withColumn("reversed", F.lit(not by_hand))
+    run.append(SETTLED_WITHDRAWALS, run.counted(logged, reversed="reversed", closed="NOT reversed"))
+    if not by_hand:
+        _send_balances(run, settled)
+
+
+def _send_balances(run: Run, balances: DataFrame) -> None:
+    is_withdrawn = F.col("change") == WITHDRAWN
     entry = {name: F.when(is_withdrawn, -F.col(name)).otherwise(F.col(name)) for name in ("quantity", "primary_qty")}
     entry |= {"txn_date": F.col("txn_date").cast("timestamp_ntz"), "is_reversal": is_withdrawn}
-    run.append(OUTBOX, sent.withColumns(entry).drop("change").withColumnsRenamed(OPENING_TO_OUTBOX))
+    run.append(OUTBOX, balances.withColumns(entry).drop("change").withColumnsRenamed(OPENING_TO_OUTBOX))
 
 
 def archive_rows(run: Run, *, rows: DataFrame) -> None:

@@ -12,8 +12,15 @@ from millbook import RunContext
 from millbook.costing import jobs
 from millbook.feeds.intake import rejects_table, versions_table
 from millbook.feeds.layouts import DISCRETE_COST, ONHAND, PROCESS_COST
-from millbook.feeds.revisions import compare_versions
-from millbook.inventory.jobs import OPENING_STAGING, OPENING_WITHDRAWALS, OUTBOX, load_opening_balances
+from millbook.feeds.revisions import compare_versions, with_standing
+from millbook.inventory.jobs import (
+    OPENING_STAGING,
+    OPENING_WITHDRAWALS,
+    OUTBOX,
+    SETTLED_WITHDRAWALS,
+    load_opening_balances,
+    settle_withdrawals,
+)
 from millbook.manufacturing.jobs import maintain_operations
 from millbook.sources.overlays import POSTED_COSTS
 from millbook.streaming import file_feeds
@@ -178,3 +185,36 @@ def test_with_reversals_the_outbox_adds_up_to_the_latest_version_of_each_file(co
         result = store.execute(load_opening_balances, tables, source=source, reverse=True)
         assert (store.read(OUTBOX, written_by=result).count(), result.return_code) == (entries, 0)
         assert rows_of(store.read(OUTBOX), "sum(quantity)", "sum(primary_qty)") == [(100 + sum(quantities),) * 2]
+
+
+def test_a_record_that_returns_before_it_was_reversed_is_not_posted_again(company, store, drop):
+    tables = company()
+    for quantities in [(5, 2), (2,), (2, 5, 5)]:
+        source = drop("onhand.csv", *(balance("A", quantity) for quantity in quantities))
+        result = store.execute(load_opening_balances, tables, source=source)
+    assert rows_of(store.read(OUTBOX), "quantity") == [(2,), (5,), (5,)]
+    assert rows_of(store.read(OPENING_STAGING), "change") == [("ADDED",), ("RESTORED",), ("UNCHANGED",)]
+    assert (result.counts["restored"], result.return_code) == (1, 0)
+
+
+def test_a_record_restores_only_the_oldest_equal_withdrawal_of_its_own_file(spark):
+    schema = "file_name string, line_no long, value string, changed_in int, change string"
+    standing = [("x", 2, None, 2, "WITHDRAWN"), ("x", 2, None, 3, "WITHDRAWN"), ("x", 3, "a", 3, "WITHDRAWN")]
+    others = [("x", 4, "a", 4, "UNCHANGED"), ("x", 5, "b", 4, "ADDED"), ("y", 2, "a", 4, "ADDED")]
+    changes = spark.createDataFrame([("x", 9, None, 4, "ADDED"), *others], schema)
+    found = with_standing(changes, spark.createDataFrame(standing, schema), ["value"]).collect()
+    assert Counter(map(tuple, found)) == Counter([("x", 9, None, 4, "RESTORED"), *others, *standing[1:]])
+
+
+def test_withdrawals_are_settled_later_by_file_and_only_once(company, store, drop):
+    tables = company()
+    assert store.execute(settle_withdrawals, tables).version == 0
+    for quantity in (5, 7):
+        drop("onhand_1.csv", balance("A", quantity))
+        store.execute(load_opening_balances, tables, source=drop("onhand_2.csv", balance("B", quantity)))
+    settlements = [dict(file_name="onhand_1.csv", by_hand=True), {}, {}]
+    totals = [store.execute(settle_withdrawals, tables, **options).counts for options in settlements]
+    assert [(each["closed"], each["reversed"], each["standing"]) for each in totals] == [(1, 0, 1), (0, 1, 0), (0,) * 3]
+    sent = [("A", 5, False), ("A", 7, False), ("B", -5, True), ("B", 5, False), ("B", 7, False)]
+    assert rows_of(store.read(OUTBOX), "item_number", "quantity", "is_reversal") == sent
+    assert rows_of(store.read(SETTLED_WITHDRAWALS), "item_number", "reversed") == [("A", False), ("B", True)]
