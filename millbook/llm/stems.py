@@ -49,14 +49,19 @@ def _kinds() -> np.ndarray:
     return np.fromiter(map(kind, map(chr, range(sys.maxunicode + 1))), np.uint8)
 
 
+def word_bounds(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of every word among code points that begin and end with a space."""
+    kinds = _kinds()[points]
+    breaks = (kinds[1:] != _LETTER) | (kinds[:-1] != _LETTER)
+    starts = np.flatnonzero(breaks & (kinds[1:] != _GAP)) + 1
+    return starts, np.flatnonzero(breaks & (kinds[:-1] != _GAP)) + 1 - starts
+
+
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text and the 64-bit hash of every stem of every word, and each text's number of words."""
     lowered = pc.utf8_lower(texts)
     points = code_points(" ".join(["", *lowered.to_pylist(), ""]))
-    kinds = _kinds()[points]
-    breaks = (kinds[1:] != _LETTER) | (kinds[:-1] != _LETTER)
-    starts = np.flatnonzero(breaks & (kinds[1:] != _GAP)) + 1
-    lengths = np.flatnonzero(breaks & (kinds[:-1] != _GAP)) + 1 - starts
+    starts, lengths = word_bounds(points)
     n_words = np.diff(np.searchsorted(starts, offsets_of(pc.utf8_length(lowered).to_numpy() + 1)))
 
     owners, hashes, found = np.repeat(np.arange(len(texts)), n_words), np.zeros(len(starts), np.uint64), []
