@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millbook.llm.corpus import read_table
 from millbook.settings import RunContext
+from millbook.sources.files import list_files
 from millbook.sources.store import Run, Store
 from millbook.sources.tables import Tables
 
@@ -29,9 +30,12 @@ def run_stages(
     """Apply the stages in turn to the folder's documents, and write each result to the store under the stage's name.
 
     Each stage is a run of its own. So a restart under the same run id takes up at the stage that stopped, and
-    a stage's intermediate tables are freed before the next one starts.
+    a stage's intermediate tables are freed before the next one starts. If a file of the documents was added,
+    rewritten or removed in between, the finished stages are out of date, and all run again.
     """
     spark, results = store.spark, []
+    files = list_files(spark, [f"{data_dir.rstrip('/')}/documents.parquet"])
+    context = context.step(f"input{files.selectExpr('bit_xor(file_version)').first()[0]}")
     docs = read_table(spark, data_dir, "documents")
     for name, stage in stages:
         step = {"name": name, "stage": stage, "docs": docs, "data_dir": data_dir}
