@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.sources.files import Location
@@ -89,6 +89,15 @@ def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
     return written, observation.get
 
 
+def with_key_range(rows: DataFrame, key: str, among: str = "true") -> tuple[DataFrame, Column]:
+    """`materialize`, along with a filter on the range of `key` in the rows that meet a SQL condition.
+
+    Put on a table that is joined by this key, it lets the scan skip other row groups, or all if there is no such row.
+    """
+    written, found = observed(rows, low=f"min(IF({among}, {key}, NULL))", high=f"max(IF({among}, {key}, NULL))")
+    return written, F.col(key).between(found["low"], found["high"])
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
     """Run independent steps at the same time, so that one's small stages don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -180,8 +180,8 @@ def match_receipts_to_po(spark: SparkSession, data: Data) -> DataFrame:
 def validate_receipt_lines(spark: SparkSession, data: Data, *, run_date: date = BOOKS_DATE) -> DataFrame:
     """Check pending lines against periods, units, orders, items and costs, naming every broken rule."""
     tables = Tables.of(spark, data)
-    lines = matched_lines(tables.receipt_events, tables)
-    deliveries = deliveries_of(lines.where(IS_CORRECTION), tables.receipt_history)
+    lines, shipments = matched_lines(tables.receipt_events, tables)
+    deliveries = deliveries_of(lines.where(IS_CORRECTION), tables.receipt_history.where(shipments))
     return check_lines(lines, deliveries, item_facts(tables), tables, run_date).select(*LINE_KEY, "errors")
 
 

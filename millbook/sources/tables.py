@@ -21,6 +21,8 @@ SETUP_BROADCAST_BYTES = 2 * 1024 * 1024
 SETUP_BROADCAST_ROWS = 200_000
 # So are the keys by which a table is narrowed, at eight bytes and their text each.
 KEY_BROADCAST_BYTES = 16 * 1024 * 1024
+# Up to this number of them are handed to the scans one by one. Of more, the scans get the range.
+LISTED_KEYS = 500
 
 
 def _table(name: str) -> property:
@@ -86,15 +88,22 @@ class Tables:
     def narrowed(self, keys: DataFrame, *names: str) -> Tables:
         """For a job that needs only these values of one column: the named tables lose other rows right at their scans.
 
+        Parquet skips the row groups and pages that hold no such key, which are most if the table is in key order.
         Too many keys for a broadcast would cost the very shuffle that this is to spare, so the tables then stay whole.
         """
         (key,) = keys.columns
-        keys, found = observed(keys.distinct(), size=f"coalesce(sum(8 + octet_length(string({key}))), 0)")
+        size = f"coalesce(sum(8 + octet_length(string({key}))), 0)"
+        keys, found = observed(keys.dropna().distinct(), size=size, n="count(*)", low=f"min({key})", high=f"max({key})")
+        if found["size"] > KEY_BROADCAST_BYTES:
+            return self
+        at_scan = F.col(key).between(found["low"], found["high"])
+        if 1 < found["n"] <= LISTED_KEYS:
+            at_scan = F.col(key).isin([value for (value,) in keys.collect()])
 
         def with_keys(rows: DataFrame) -> DataFrame:
-            return rows.join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
+            return rows.where(at_scan).join(F.broadcast(keys), key, "left_semi").select(*rows.columns)
 
-        return self.changed(*((name, with_keys) for name in names)) if found["size"] <= KEY_BROADCAST_BYTES else self
+        return self.changed(*((name, with_keys) for name in names))
 
     def read(self, name: str) -> DataFrame:
         if name not in self._opened:

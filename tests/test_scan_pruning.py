@@ -1,0 +1,53 @@
+"""A run that names few keys must read only those row groups of a large table that can hold them."""
+
+import pyarrow.parquet as pq
+import pytest
+
+from millbook import Tables
+from millbook.plans.scratch import with_key_range
+from millbook.receipts.corrections import history_for
+from millbook.sources.tables import LISTED_KEYS
+from tests.company import JUNE, process_cost, rows_of, write_rows
+from tests.plans import rows_scanned, written_frames
+
+ROWS, GROUP = 5000, 100
+
+
+@pytest.fixture
+def in_row_groups(spark, configure, tmp_path):
+    """Writes a table in small row groups, and opens it."""
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def written(table, rows):
+        write_rows(table, rows, tmp_path / "whole.parquet")
+        pq.write_table(pq.read_table(tmp_path / "whole.parquet"), tmp_path / f"{table}.parquet", GROUP)
+        return Tables(spark, str(tmp_path))
+
+    return written
+
+
+def test_narrowed_tables_skip_the_row_groups_without_a_key(spark, in_row_groups):
+    tables = in_row_groups("item_costs", [process_cost(item_id=number) for number in range(ROWS)])
+    scattered, many = [*range(20), ROWS - 1], range(1000, 1001 + 2 * LISTED_KEYS, 2)
+    for wanted, groups in [([7], 1), (scattered, 2), (many, 2 * LISTED_KEYS // GROUP + 1), ([], 0)]:
+        keys = spark.createDataFrame([(key,) for key in [*wanted, None, *wanted]], "item_id long")
+        costs = tables.narrowed(keys, "item_costs").item_costs
+        assert rows_scanned(costs, "item_costs") == groups * GROUP
+        assert rows_of(costs, "item_id") == [(key,) for key in wanted]
+
+
+def test_corrections_read_only_their_own_stretch_of_the_history(spark, in_row_groups):
+    def posted(number, txn_type, shipment_id):
+        return dict(rcv_txn_id=number, txn_ts=JUNE, txn_type=txn_type, shipment_id=shipment_id, shipment_line_id=number)
+
+    # The RECEIVE of the corrected arrival lies apart from its delivery, and names no shipment.
+    rows = [*(posted(number, "DELIVER", number) for number in range(ROWS)), posted(250, "RECEIVE", None)]
+    history = in_row_groups("receipt_history", rows).receipt_history
+    lines = spark.createDataFrame([(250, True), (ROWS - 1, False)], "shipment_id long, corrects boolean")
+    for among, delivered, found in [("corrects", GROUP, [("DELIVER",), ("RECEIVE",)]), ("false", 0, [])]:
+        stored, shipments = with_key_range(lines, "shipment_id", among)
+        with written_frames(spark) as frames:
+            _, arrivals = history_for(stored.where(among), history, shipments)
+        assert [rows_scanned(frame.select("*"), "receipt_history") for frame in frames] == [delivered]
+        assert rows_scanned(arrivals, "receipt_history") == delivered + bool(found)
+        assert rows_of(arrivals, "txn_type") == found
