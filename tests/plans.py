@@ -37,13 +37,6 @@ def before_any_shuffle(frame: DataFrame, table: str, field: str) -> list[str]:
     ]
 
 
-def rows_scanned(frame: DataFrame, table: str) -> int:
-    """Run a frame, without adaptive execution, and count the rows that its scans of a table hand on."""
-    frame.collect()
-    scans = _scans(frame._jdf.queryExecution().executedPlan(), table, [])
-    return sum(scan.metrics().apply("numOutputRows").value() for scan, _ in scans)
-
-
 def _scans(node, table: str, above: list) -> Iterator[tuple]:
     children = node.children()
     if node.getClass().getSimpleName() in ("LogicalRelation", "FileSourceScanExec"):
