@@ -182,7 +182,7 @@ def validate_receipt_lines(spark: SparkSession, data: Data, *, run_date: date =
     tables = Tables.of(spark, data)
     lines = matched_lines(tables.receipt_events, tables)
     deliveries = deliveries_of(lines.where(IS_CORRECTION), tables.receipt_history)
-    return check_lines(lines, deliveries, item_facts(tables), tables, run_date).select(*LINE_KEY, "errors")
+    return check_lines(lines, deliveries, item_facts(lines, tables), tables, run_date).select(*LINE_KEY, "errors")
 
 
 def check_receipt_corrections(spark: SparkSession, data: Data) -> DataFrame:

@@ -61,15 +61,16 @@ def take_refusals(run: Run, *, sending: RunResult, run_no: int) -> None:
         .withColumn("imported", F.expr("error IS NULL AND header_error IS NULL"))
     )
     totals = {"sent_lines": "true", "imported_lines": "imported", "refused_lines": "NOT imported"}
-    answered = run.append(SENT_LINES, run.counted(run.stamp(answered), **totals)).result()
-    sent = OpenReceipts(run).events.where("status = 'P'")
+    answering = run.append(SENT_LINES, run.counted(run.stamp(answered), **totals))
+    sent = OpenReceipts.in_status(run, ["P"], header=["record_id", "receipt_num"], lines=["record_id"])
+    answered = answering.result()
     statuses = run.counted(statuses_of(_settled(sent, answered)), imported="status = 'I'", errors="status = 'E'")
 
-    RECEIPT_STATUSES.upsert(run, materialize(statuses))
     # A refused line has no imported draw, or it wouldn't have been pending.
     refused = answered.where("NOT imported")
     run.replace(jobs.OPEN_DRAWS, run.store.read(jobs.OPEN_DRAWS).join(refused, list(LINE_KEY), "left_anti"))
     run.append(jobs.ERROR_LOG, run.stamp(refusal_log(_refused_parts(sent, refused))))
+    RECEIPT_STATUSES.upsert(run, materialize(statuses))
 
 
 def _settled(sent: DataFrame, answered: DataFrame) -> DataFrame:

@@ -72,14 +72,22 @@ class Backlog:
         """The store table with the versions of an input table's files, as they were when its backlog was last kept."""
         return f"{table}_seen_files"
 
-    def waiting(self) -> DataFrame:
-        """The copies of open rows that earlier runs kept, as far as their files are unchanged."""
-        return self.in_unchanged_files(self._store.read(self._open_table))
+    def waiting(self, outline: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The copies of open rows that earlier runs kept, or their `outline`, as far as their files are unchanged."""
+        return self.in_unchanged_files(outline(self._store.read(self._open_table)))
 
     def in_unchanged_files(self, rows: DataFrame) -> DataFrame:
         """Those of an earlier run's findings whose `file_version` still stands."""
         return join_skewed(rows, self._unchanged, "file_version", "left_semi")
 
+    def decided(self, outlines: DataFrame) -> DataFrame:
+        """A few columns of rows, with what the jobs have decided about them. Decisions on older keys are skipped."""
+        if not has_overlays(self._store, self._table):
+            return outlines
+        key = F.col(self._key)
+        ends = outlines.agg(F.min(key), F.max(key)).first()
+        return lay_over(self._store, self._table, outlines.where(key.between(*ends)))
+
     def parted(self, rows: DataFrame, is_open: Column, outline: Callable[[DataFrame], DataFrame]) -> Parted:
         """Tell open rows from settled ones by their `outline`: the few columns that `is_open` and the overlays need.
 
@@ -90,9 +98,8 @@ class Backlog:
         if not has_overlays(self._store, self._table):
             return Parted(rows.where(is_open), outline(rows.where(~is_open)), F.lit(True))
         key = F.col(self._key)
-        outlines, ends = observed(outline(rows), low=f"min({self._key})", high=f"max({self._key})")
         states, found = observed(
-            lay_over(self._store, self._table, outlines.where(key.between(*ends.values()))).withColumn("open", is_open),
+            self.decided(outline(rows)).withColumn("open", is_open),
             open="count_if(open)",
             settled="count_if(NOT open)",
             low=f"min(IF(open, {self._key}, NULL))",

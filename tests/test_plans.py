@@ -13,10 +13,13 @@ from millbook.manufacturing.batches import batch_yields, unsigned_batches, wip_a
 from millbook.operators import allocation
 from millbook.operators.joins import join_skewed
 from millbook.plans.scratch import materialize
+from millbook.receipts import jobs as receipts
+from millbook.receipts import validation
+from millbook.receipts.round_trip import take_refusals
 from millbook.sources import tables as tables_module
-from millbook.sources.overlays import OVERLAYS
+from millbook.sources.overlays import OVERLAYS, RECEIPT_STATUSES
 from millbook.stock.valuation import valued_stock
-from tests.company import lookup, rows_of
+from tests.company import ITEM, PLANT, event, june_run, line, lookup, rows_of, shipment
 from tests.plans import jobs_of, plan_of, steps_above, written_frames
 
 # Queries whose work shows in one plan, or for receipt lines all that follows the matching of orders.
@@ -146,6 +149,47 @@ def test_only_the_rivals_within_reach_of_free_demands_are_swept(spark, monkeypat
     assert swept == [6]
 
 
+def test_a_long_history_of_supplies_is_cut_to_those_that_demands_can_reach(spark):
+    demands = hot_pool(spark, "demand", 5, "CASE id WHEN 1 THEN 0 WHEN 2 THEN 1 WHEN 3 THEN 2999 END")
+    demands = demands.withColumn("quantity", F.expr("IF(demand.id = 4, 4.1, quantity)"))
+    with written_frames(spark) as frames:
+        draws = allocation.allocate(demands, hot_pool(spark, "supply", 3000, "id"), block_rows=20)
+    drawn = rows_of(draws, "demand.id AS d", "supply.id AS s", "double(quantity)")
+    assert drawn == [(0, 0, 2), (2, 1, 2), (3, 2999, 2), (4, 2, 2), (4, 3, 2), (4, 4, 0.1)]
+    assert [frame.count() for frame in frames] == [3005, 3005, 12, 12]
+
+
+def test_answers_and_fixes_leave_the_fields_that_only_sending_needs_unread(spark, company, store):
+    tables = company(
+        receipt_events=[event(1, line()), event(2, line())],
+        host_refusals=[dict(event_id=2, run_no=1, line_pos=1, import_error="Refused")],
+        receipt_fixes=[dict(fix_id=number, event_id=number, line_pos=1, quantity=3) for number in (1, 2)],
+        po_shipments=[shipment()],
+    )
+    sending = store.execute(receipts.post_receipts, tables, june_run())
+    with written_frames(spark) as frames:
+        store.execute(take_refusals, tables, sending=sending, run_no=1)
+        assert store.execute(receipts.fix_receipts, tables).counts == {"headers": 0, "lines": 1}
+        store.execute(receipts.reconcile_receipts, tables)
+    read = " ".join(re.findall("ReadSchema: .*", "".join(plan_of(frame, "formatted") for frame in frames)))
+    assert "receipt_lines" in read
+    assert not re.search("po_num|item_number|shipment_ref", read)
+    assert rows_of(RECEIPT_STATUSES.read(store)) == [(1, "I", None, "I", ["I"]), (2, "E", 1, "E", ["E"])]
+
+
+def test_receipts_need_the_costs_of_their_own_items_and_orgs_only(spark, company, monkeypatch):
+    covered, coverage = [], validation.cost_coverage
+
+    def noting_keys(tables):
+        covered.extend(rows_of(coverage(tables), "item_id", "org_id"))
+        return coverage(tables)
+
+    monkeypatch.setattr(validation, "cost_coverage", noting_keys)
+    tables = company(receipt_events=[event(1, line())], po_shipments=[shipment()])
+    assert rows_of(QUERIES["validate_receipt_lines"](spark, tables)) == [(1, 1, [])]
+    assert covered == [(ITEM, PLANT)]
+
+
 @pytest.mark.parametrize("table", OVERLAYS)
 def test_stored_decisions_are_never_shuffled(spark, company, store, configure, table):
     def decide(run):
