@@ -90,7 +90,7 @@ def test_opening_balances_are_loaded_once_beside_ordinary_postings(company, stor
     source = drop_file(tmp_path / "drop", "onhand_1.csv", "KG,01-JAN-24,OPENING,1,99" + "," * 11 + "-3", "KILO")
     store.execute(jobs.post_inventory, tables)
     first = store.execute(jobs.load_opening_balances, tables, june_run(), source=source)
-    no_corrections = {"unchanged": 0, "reversed": 0, "unreversed": 0}
+    no_corrections = {"unchanged": 0, "restored": 0, "reversed": 0, "unreversed": 0}
     assert first.counts == {"files": 1, "skipped_files": 0, "records": 2, "quarantined": 1} | no_corrections
     assert store.execute(jobs.load_opening_balances, tables, june_run("run-2"), source=source).counts["records"] == 0
     assert rows_of(store.read(jobs.OUTBOX), "source_header_id", "year(transaction_date)", "quantity", "txn_mode") == [
