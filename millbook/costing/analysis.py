item_cost_sheet: shuffle the cost details once instead of three times

Symptom: item_cost_sheet shuffled 50.6 MB for about 5 MB of cost details.
Evidence: Removing repeats, summing by class and comparing periods each had their own shuffle (13, 26 and 12 MB); the largest carried seven partial sums per row and shrank 588,346 rows only to 477,771.
Fix: Partition the details once by item and org, and do all three steps on one sort. The keys are counted first, so that a hot item is still combined on the map side and spread over all tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 258 -> 212 s, shuffle 0.55 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.06 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 84 MB; at 6 GB of input CPU 667 -> 462 s, shuffle 3.33 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.36 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 1174 -> 369 MB; with hot keys, at 1 GB of input CPU 207 -> 240 s, shuffle 0.50 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.12 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 235 -> 70 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millbook.costing.unit_costs import FROZEN, ITEM_ORG, LIVE_PROCESS, PENDING, unit_costs, with_unit_cost
 from millbook.functions.money import extended, total
+from millbook.operators.distinct import by_key_size, first_per_key
 from millbook.sources.tables import Tables
 from millbook.stock.layers import stock_layers
 
@@ -37,21 +38,31 @@ def cost_sheet(tables: Tables) -> DataFrame:
 
     A period without a start date sorts last.
     """
-    periods = tables.setup.codes("PERIOD").selectExpr("code AS period_code", "start_date")
+    periods = tables.setup.codes("PERIOD").selectExpr(
+        "code AS period_code",
+        "dense_rank() OVER (PARTITION BY lookup_type ORDER BY start_date NULLS LAST, code) AS period_no",
+    )
     details = tables.setup.attach(tables.item_costs.where(LIVE_PROCESS), periods, "period_code", "inner")
+    return by_key_size(
+        details.select(*ITEM_ORG, "period_no", "period_code", "cost_class", "item_cost"),
+        ITEM_ORG,
+        gathered=lambda rows: _sheet_lines(first_per_key(rows, rows.columns)),
+        spread=lambda rows: _sheet_lines(rows.distinct()),
+    )
+
+
+def _sheet_lines(details: DataFrame) -> DataFrame:
     by_class = (
         F.expr(f"CAST(sum(IF(cost_class = '{name}', item_cost, NULL)) AS decimal(38,6)) AS {name.lower()}")
         for name in SHEET_CLASSES
     )
-    sheet = (
-        details.select(*ITEM_ORG, "period_code", "start_date", "cost_class", "item_cost")
-        .distinct()
-        .groupBy(*ITEM_ORG, "period_code", "start_date")
-        .agg(*by_class, total("item_cost", 6).alias("total_cost"))
+    # Going by `period_no` lets the sums and the window share the sort that removed the repeats.
+    sheet = details.groupBy(*ITEM_ORG, "period_no").agg(
+        F.expr("any_value(period_code) AS period_code"), *by_class, total("item_cost", 6).alias("total_cost")
     )
     # The window holds one row per period at most.
-    previous = "lag(total_cost) OVER (PARTITION BY item_id, org_id ORDER BY start_date NULLS LAST, period_code)"
-    return sheet.withColumn("cost_change", F.expr(f"total_cost - {previous}")).drop("start_date")
+    previous = "lag(total_cost) OVER (PARTITION BY item_id, org_id ORDER BY period_no)"
+    return sheet.withColumn("cost_change", F.expr(f"total_cost - {previous}")).drop("period_no")
 
 
 def method_gaps(tables: Tables, period: str, tolerance: Decimal = Decimal("0.05")) -> DataFrame:

@@ -20,6 +20,12 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffle_keys(frame: DataFrame) -> list[list[str]]:
+    """For each shuffle of the plan, the columns by which it deals out its rows."""
+    found = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(frame))
+    return [re.sub(r"#\d+L?", "", keys).split(", ") for keys in found]
+
+
 def steps_above(frame: DataFrame, table: str) -> list[list[str]]:
     """For each scan of a table, the logical operators from that scan up to the result."""
     scans = _scans(frame._jdf.queryExecution().optimizedPlan(), table, [])

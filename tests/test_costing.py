@@ -8,6 +8,7 @@ from millbook import RunContext, Store
 from millbook.costing import jobs, queries
 from millbook.costing.rollup import roll_up_costs
 from millbook.costing.unit_costs import unit_costs
+from millbook.operators import distinct
 from millbook.plans.statements import plain_sql
 from millbook.sources.overlays import POSTED_COSTS
 from millbook.sources.setup import UnknownPeriodError
@@ -239,3 +240,25 @@ def test_the_cost_sheet_has_a_column_per_class_and_skips_periods_without_costs(s
         (7, PLANT, "JUN-24", None, None, 3, 4, -0.5, 6, 12.5, -25.5),
     ]
     assert_matches_sql(sheet, plain_sql("item_cost_sheet"), data)
+
+
+@pytest.fixture(params=[distinct.HOT_ROWS, 20, 0], ids=["no_hot_item", "one_hot_item", "any_item_may_be_hot"])
+def hot_rows(request, monkeypatch):
+    """Runs a test with ever more of its items counted as hot."""
+    monkeypatch.setattr(distinct, "HOT_ROWS", request.param)
+
+
+def test_the_cost_sheet_keeps_null_keys_and_counts_repeats_once(spark, company_dir, hot_rows):
+    costs = [process_cost(item_cost=cost) for cost in (1, 2, None)] * 10
+    costs += [process_cost(item_id=None, period_code=code, item_cost=4) for code in ("APR-24", "JUN-24", "JUN-24")]
+    costs += [process_cost(item_id=8, org_id=None, cost_class=None, item_cost=6)] * 2
+    costs += [process_cost(item_id=9, period_code=None, item_cost=100)]
+    data = company_dir(item_costs=costs, lookups=COMPANY["lookups"] * 2)
+    sheet = queries.item_cost_sheet(spark, data)
+    assert rows_of(sheet, "item_id", "org_id", "period_code", "rmw", "total_cost", "cost_change") == [
+        (None, PLANT, "APR-24", 4, 4, None),
+        (None, PLANT, "JUN-24", 4, 4, 0),
+        (7, PLANT, "JUN-24", 3, 3, None),
+        (8, None, "JUN-24", None, 6, None),
+    ]
+    assert queries.item_cost_sheet(spark, company_dir(item_costs=[])).isEmpty()

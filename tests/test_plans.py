@@ -20,7 +20,7 @@ from millbook.sources import tables as tables_module
 from millbook.sources.overlays import OVERLAYS, RECEIPT_STATUSES
 from millbook.stock.valuation import valued_stock
 from tests.company import ITEM, PLANT, event, june_run, line, lookup, rows_of, shipment
-from tests.plans import jobs_of, plan_of, steps_above, written_frames
+from tests.plans import jobs_of, plan_of, shuffle_keys, steps_above, written_frames
 
 # Queries whose work shows in one plan, or for receipt lines all that follows the matching of orders.
 SINGLE_PLAN_QUERIES = [
@@ -75,6 +75,15 @@ def test_setup_tables_are_broadcast_only_while_they_are_small(spark, tiny_dir, c
     assert rows_of(large) == rows_of(small)
 
 
+@pytest.mark.parametrize("name", ["item_cost_sheet"])
+def test_cost_details_are_shuffled_once_and_sorted_once(spark, tiny_dir, name):
+    result = QUERIES[name](spark, tiny_dir)
+    assert shuffle_keys(result) == [["item_id", "org_id"]]
+    after_the_shuffle = plan_of(result).partition("Exchange")[0]
+    assert after_the_shuffle.count("Sort [") == 1
+    assert "HashAggregate" not in after_the_shuffle
+
+
 def test_report_parameters_reach_the_scans(spark, tiny_dir):
     plan = plan_of(valued_stock(Tables(spark, tiny_dir), "MAY-24", item_from="0000005"), "formatted")
     pushed = " ".join(re.findall("PushedFilters: .*", plan))
