unit_costs: shuffle the cost details once instead of twice

Symptom: unit_costs shuffled 49.4 MB for about 5 MB of cost details.
Evidence: Removing repeats and summing each had their own shuffle (24 and 25 MB), and combining on the map side hardly shrank them: 936,590 and 721,151 rows were sent for 264,279 results.
Fix: With the new gather option, the details are partitioned once by item and org, and repeats are removed and summed on one sort. A hot item is still combined on the map side and spread over all tasks. Other callers keep the two steps.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 229 -> 212 s, shuffle 0.58 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 606 -> 547 s, shuffle 3.65 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.44 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 224 -> 286 s, shuffle 0.54 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.14 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 117 MB.

@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 
 def unit_costs(spark: SparkSession, data: Data) -> DataFrame:
     """Unit cost of each item in each org by that org's costing method, on the three bases in use."""
-    return costs.unit_costs(Tables.of(spark, data)).select(*ITEM_ORG, "period_code", *BASES)
+    return costs.unit_costs(Tables.of(spark, data), gather=True).select(*ITEM_ORG, "period_code", *BASES)
 
 
 def cost_txns_by_period(spark: SparkSession, data: Data) -> DataFrame:

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millbook.operators.distinct import by_key_size, first_per_key
 from millbook.operators.joins import join_skewed
 from millbook.sources.tables import Tables
 
@@ -29,12 +30,21 @@ BASES = {
     "lower_cost": f"({FROZEN} AND cost_level = 2) OR ({LIVE_PROCESS} AND cost_level = 1)",
 }
 
+_COST_KEY = (*ITEM_ORG, "period_code", "is_discrete")
+# Details that are equal in these count once.
+_DETAIL_KEY = (*_COST_KEY, "component", "resource_code", "rate", "item_cost")
 
-def unit_costs(tables: Tables, bases: Sequence[str] = tuple(BASES), period: str | None = None) -> DataFrame:
+
+def unit_costs(
+    tables: Tables, bases: Sequence[str] = tuple(BASES), period: str | None = None, *, gather: bool = False
+) -> DataFrame:
     """One row per item, org and period (ALL in a discrete org), with `is_discrete` and a column per basis.
 
     `accounting_cost` is the ledger's total, `component_cost` the sum of the cost components, and
     `lower_cost` the part of it that comes from lower production levels.
+
+    `gather` gives the same rows with one shuffle instead of two, but first counts the keys in a scan of their own.
+    That pays where the whole table is read.
     """
     details = tables.item_costs.where(" OR ".join(BASES[basis] for basis in bases))
     in_period = F.isnotnull("period_code") if period is None else F.col("period_code") == period
@@ -44,20 +54,47 @@ def unit_costs(tables: Tables, bases: Sequence[str] = tuple(BASES), period: str
         .where("process_enabled = IF(is_discrete, 'N', 'Y')")
         .where(F.col("is_discrete") | in_period)
     )
-    distinct = details.groupBy(
+    details = details.selectExpr(
         *ITEM_ORG,
+        f"IF(is_discrete, '{ALL_PERIODS}', period_code) AS period_code",
         "is_discrete",
-        F.expr(f"IF(is_discrete, '{ALL_PERIODS}', period_code) AS period_code"),
-        F.expr("CASE cost_kind WHEN 'DISCRETE' THEN cost_element WHEN 'PROCESS' THEN cost_class END"),
-        F.expr("IF(is_discrete, resource_code, NULL)"),
-        F.expr("IF(is_discrete, rate, NULL)"),
+        "CASE cost_kind WHEN 'DISCRETE' THEN cost_element WHEN 'PROCESS' THEN cost_class END AS component",
+        "IF(is_discrete, resource_code, NULL) AS resource_code",
+        "IF(is_discrete, rate, NULL) AS rate",
         "item_cost",
-    ).agg(*(F.expr(f"bool_or({BASES[basis]}) AS in_{basis}") for basis in bases))
-    return distinct.groupBy(*ITEM_ORG, "period_code", "is_discrete").agg(
-        *(F.expr(f"CAST(sum(IF(in_{basis}, item_cost, NULL)) AS decimal(18,6)) AS {basis}") for basis in bases)
+        *(f"{BASES[basis]} AS in_{basis}" for basis in bases),
+    )
+    if not gather:
+        return _sum_in_steps(details, bases)
+    return by_key_size(
+        details,
+        ITEM_ORG,
+        gathered=lambda rows: _sum_on_one_sort(rows, bases),
+        spread=lambda rows: _sum_in_steps(rows, bases),
     )
 
 
+def _sum_in_steps(details: DataFrame, bases: Sequence[str]) -> DataFrame:
+    distinct = details.groupBy(*_DETAIL_KEY).agg(*(F.expr(f"bool_or(in_{basis}) AS in_{basis}") for basis in bases))
+    return distinct.groupBy(*_COST_KEY).agg(*map(_sum_of, bases))
+
+
+def _sum_on_one_sort(details: DataFrame, bases: Sequence[str]) -> DataFrame:
+    # Only `lower_cost` depends on the level. Of equal details of one kind, one that counts towards it is kept.
+    kind = [f"in_{basis}" for basis in bases if basis != "lower_cost"]
+    distinct = first_per_key(details, [*_DETAIL_KEY, *kind], *(F.desc(f"in_{basis}") for basis in bases))
+    # With a string among the aggregates, Spark adds up along that sort instead of filling two hash tables.
+    return (
+        distinct.groupBy(*_COST_KEY)
+        .agg(F.expr("any_value(period_code) AS period"), *map(_sum_of, bases))
+        .selectExpr(*ITEM_ORG, "period AS period_code", "is_discrete", *bases)
+    )
+
+
+def _sum_of(basis: str) -> Column:
+    return F.expr(f"CAST(sum(IF(in_{basis}, item_cost, NULL)) AS decimal(18,6)) AS {basis}")
+
+
 def with_unit_cost(rows: DataFrame, tables: Tables, basis: str) -> DataFrame:
     """Add `unit_cost` for each row's item, org and `period_code`; null where there is none."""
     methods = tables.orgs.selectExpr("org_id", "process_enabled = 'N' AS _is_discrete")

@@ -7,7 +7,7 @@ import pytest
 from millbook import RunContext, Store
 from millbook.costing import jobs, queries
 from millbook.costing.rollup import roll_up_costs
-from millbook.costing.unit_costs import unit_costs
+from millbook.costing.unit_costs import BASES, unit_costs
 from millbook.operators import distinct
 from millbook.plans.statements import plain_sql
 from millbook.sources.overlays import POSTED_COSTS
@@ -262,3 +262,23 @@ def test_the_cost_sheet_keeps_null_keys_and_counts_repeats_once(spark, company_d
         (8, None, "JUN-24", None, 6, None),
     ]
     assert queries.item_cost_sheet(spark, company_dir(item_costs=[])).isEmpty()
+
+
+def test_gathered_unit_costs_keep_null_keys_and_count_repeats_once(company, hot_rows):
+    costs = [process_cost(item_cost=5, cost_class=None, cost_level=level) for level in (0, 1, None)] * 10
+    costs += [process_cost(item_cost=5, cost_kind="ACCOUNTING", cost_class=name) for name in (None, "RMW")]
+    costs += [process_cost(item_cost=2, cost_level=None), process_cost(item_cost=100, period_code=None)]
+    costs += [process_cost(item_id=None, item_cost=4), process_cost(item_id=8, item_cost=None)] * 2
+    costs += [process_cost(org_id=None, item_cost=100)]
+    costs += [frozen_cost(item_cost=3, rate=rate, cost_level=level) for rate, level in [(None, 1), (None, 2), (1, 1)]]
+    tables = company(item_costs=costs, orgs=COMPANY["orgs"] * 2)
+    for gather in (False, True):
+        assert rows_of(unit_costs(tables, gather=gather), "item_id", "org_id", "period_code", *BASES) == [
+            (None, PLANT, "JUN-24", None, 4, 4),
+            (7, PLANT, "JUN-24", 5, 7, 5),
+            (7, DEPOT, "ALL", 6, 6, 3),
+            (8, PLANT, "JUN-24", None, None, None),
+        ]
+    for basis in BASES:
+        assert rows_of(unit_costs(tables, [basis], gather=True)) == rows_of(unit_costs(tables, [basis]))
+    assert unit_costs(company(item_costs=[]), gather=True).isEmpty()

@@ -75,7 +75,7 @@ def test_setup_tables_are_broadcast_only_while_they_are_small(spark, tiny_dir, c
     assert rows_of(large) == rows_of(small)
 
 
-@pytest.mark.parametrize("name", ["item_cost_sheet"])
+@pytest.mark.parametrize("name", ["item_cost_sheet", "unit_costs"])
 def test_cost_details_are_shuffled_once_and_sorted_once(spark, tiny_dir, name):
     result = QUERIES[name](spark, tiny_dir)
     assert shuffle_keys(result) == [["item_id", "org_id"]]
