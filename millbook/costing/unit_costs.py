stock_roll_forward: shuffle less on the way to the cost join

Symptom: stock_roll_forward shuffled 61.4 MB for about 20 MB of input.
Evidence: The cost details went through two shuffles before the join (16 and 11 MB), and the 15 MB of balances sent to it carried an opening quantity that follows from their other columns.
Fix: Gather the cost details once by item and org, with hot items still spread over all tasks, and work out the opening quantity after the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 323 -> 303 s, shuffle 0.68 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 218 -> 117 MB; at 6 GB of input CPU 832 -> 790 s, shuffle 4.19 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.98 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 309 -> 320 s, shuffle 0.63 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 218 -> 117 MB.

@@ -95,13 +95,16 @@ def _sum_of(basis: str) -> Column:
     return F.expr(f"CAST(sum(IF(in_{basis}, item_cost, NULL)) AS decimal(18,6)) AS {basis}")
 
 
-def with_unit_cost(rows: DataFrame, tables: Tables, basis: str) -> DataFrame:
-    """Add `unit_cost` for each row's item, org and `period_code`; null where there is none."""
+def with_unit_cost(rows: DataFrame, tables: Tables, basis: str, *, gather: bool = False) -> DataFrame:
+    """Add `unit_cost` for each row's item, org and `period_code`; null where there is none.
+
+    See `unit_costs` for `gather`.
+    """
     methods = tables.orgs.selectExpr("org_id", "process_enabled = 'N' AS _is_discrete")
     keyed = tables.setup.attach(rows, methods, "org_id").withColumn(
         "_cost_period", F.expr(f"IF(_is_discrete, '{ALL_PERIODS}', period_code)")
     )
-    costs = unit_costs(tables, [basis]).selectExpr(
+    costs = unit_costs(tables, [basis], gather=gather).selectExpr(
         *ITEM_ORG, "period_code AS _cost_period", f"{basis} AS unit_cost"
     )
     return join_skewed(keyed, costs, [*ITEM_ORG, "_cost_period"]).drop("_is_discrete", "_cost_period")

@@ -56,10 +56,11 @@ def roll_forward(tables: Tables, through: date) -> DataFrame:
             "IF(period_no = active_no, removed, 0) AS qty_out",
             "balance AS closing_qty",
         )
-        .withColumn("opening_qty", F.expr("closing_qty - (qty_in + qty_out)"))
     )
     named = setup.attach(balances, calendar.drop("periods"), "period_no", "inner")
-    return with_unit_cost(named, tables, "component_cost").select(
+    costed = with_unit_cost(named, tables, "component_cost", gather=True)
+    # The opening follows from the other quantities, so it need not travel through the join's shuffle.
+    return costed.withColumn("opening_qty", F.expr("closing_qty - (qty_in + qty_out)")).select(
         *ITEM_ORG,
         "period_code",
         *(F.col(name).cast("decimal(38,3)") for name in ("opening_qty", "qty_in", "qty_out", "closing_qty")),

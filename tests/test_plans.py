@@ -84,6 +84,15 @@ def test_cost_details_are_shuffled_once_and_sorted_once(spark, tiny_dir, name):
     assert "HashAggregate" not in after_the_shuffle
 
 
+def test_the_roll_forward_shuffles_cost_details_once_and_no_opening_quantity(spark, tiny_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rolled = QUERIES["stock_roll_forward"](spark, tiny_dir)
+    shuffles = shuffle_keys(rolled)
+    assert len(shuffles) == 5
+    assert not any("item_cost" in keys for keys in shuffles)
+    assert "opening_qty" not in plan_of(rolled).partition("Exchange")[2]
+
+
 def test_report_parameters_reach_the_scans(spark, tiny_dir):
     plan = plan_of(valued_stock(Tables(spark, tiny_dir), "MAY-24", item_from="0000005"), "formatted")
     pushed = " ".join(re.findall("PushedFilters: .*", plan))

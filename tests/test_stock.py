@@ -1,9 +1,12 @@
 from datetime import date, datetime
 
+import pytest
+
 from millbook import Settings, Tables
+from millbook.operators import distinct
 from millbook.stock import queries, recall
 from millbook.stock.valuation import valued_stock
-from tests.company import DEPOT, MASTER, PLANT, numbered, rows_of, stock_line, txn
+from tests.company import DEPOT, MASTER, PLANT, frozen_cost, numbered, process_cost, rows_of, stock_line, txn
 from tests.comparison import sql_connection
 
 
@@ -51,6 +54,29 @@ def test_stock_rolls_through_idle_periods(spark, company_dir):
     ]
 
 
+@pytest.mark.parametrize("hot_rows", [distinct.HOT_ROWS, 20, 0])
+def test_rolled_stock_keeps_null_keys_and_counts_repeated_costs_once(spark, company_dir, monkeypatch, hot_rows):
+    monkeypatch.setattr(distinct, "HOT_ROWS", hot_rows)
+    may = datetime(2024, 5, 2)
+    txns = [txn(txn_id=1, quantity=2, txn_ts=may)] * 2
+    txns += [txn(txn_id=2, org_id=DEPOT, txn_ts=may), txn(txn_id=3, item_id=None), txn(txn_id=4, org_id=None)]
+    txns += [txn(txn_id=5, item_id=8, quantity=None), txn(txn_id=6, txn_ts=None)]
+    costs = [process_cost(item_cost=cost) for cost in (1, 2, None)] * 10
+    costs += [frozen_cost(item_cost=5), process_cost(item_id=None, item_cost=100)] * 2
+    assert rows_of(queries.stock_roll_forward(spark, company_dir(material_txns=txns, item_costs=costs))) == [
+        (None, PLANT, "JUN-24", 0, 1, 0, 1, 0),
+        (7, None, "JUN-24", 0, 1, 0, 1, 0),
+        (7, PLANT, "JUN-24", 4, 0, 0, 4, 12),
+        (7, PLANT, "MAY-24", 0, 4, 0, 4, 0),
+        (7, DEPOT, "JUN-24", 1, 0, 0, 1, 5),
+        (7, DEPOT, "MAY-24", 0, 1, 0, 1, 5),
+        (8, PLANT, "JUN-24", 0, 0, 0, 0, 0),
+    ]
+    uncosted = queries.stock_roll_forward(spark, company_dir(material_txns=txns, item_costs=[]))
+    assert rows_of(uncosted, "closing_value") == [(0,)] * 7
+    assert queries.stock_roll_forward(spark, company_dir(material_txns=[])).isEmpty()
+
+
 def test_arrivals_use_up_the_oldest_dispatches(spark, company_dir):
     moves = [(4, 20), (10, 1), (5, 10), (-12, 2)]
     txns = [txn(subinventory="INTRANSIT", quantity=qty, txn_ts=datetime(2024, 6, day, 23)) for qty, day in moves]
